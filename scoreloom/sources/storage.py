@@ -1,0 +1,80 @@
+"""Output tables, and intermediate tables in the folder that all executors share."""
+
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from py4j.java_gateway import JavaObject
+from pyspark.sql import DataFrame, SparkSession
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named by `spark.checkpoint.dir`. Only a local session may leave it unset."""
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if folder:
+        return folder
+    if not context.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="scoreloom-"))
+    return context.getCheckpointDir()
+
+
+def new_folder(spark: SparkSession, purpose: str) -> str:
+    """A path in the shared folder that no other run uses."""
+    return f"{shared_folder(spark).rstrip('/')}/scoreloom/{purpose}-{uuid.uuid4().hex}"
+
+
+def write_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
+    """Write the Parquet table `<folder>/<name>`, in place of an earlier run's, and read it back."""
+    path = f"{folder}/{name}"
+    rows.write.mode("overwrite").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def write_json(rows: DataFrame, folder: str, name: str) -> DataFrame:
+    """Like `write_table`, as JSON lines. Times keep their microseconds, and an infinity is the text "Infinity"."""
+    path, options = f"{folder}/{name}", {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+    rows.write.mode("overwrite").options(**options).json(path, ignoreNullFields=False)
+    return rows.sparkSession.read.schema(rows.schema).options(**options).json(path)
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute rows once, into the shared folder, where they outlive the loss of any executor.
+
+    Spark then also knows their true size. It broadcasts them in a join only if they are small, and
+    otherwise can split a hot key of the other side, which it cannot do next to an aggregation.
+    """
+    return write_table(rows, new_folder(rows.sparkSession, "stage"), "rows")
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows on the executors while several outputs are written from them. Lost blocks are recomputed."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
+def list_folder(spark: SparkSession, folder: str, marker: str | None = None) -> list[str]:
+    """The sorted names in a folder; with a `marker`, only of subfolders that hold a file of that name."""
+    file_system, root = _locate(spark, folder)
+    if not file_system.exists(root):
+        return []
+    paths = [status.getPath() for status in file_system.listStatus(root)]
+    return sorted(path.getName() for path in paths if not marker or file_system.exists(path.suffix(f"/{marker}")))
+
+
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files below a folder."""
+    file_system, root = _locate(spark, path)
+    return file_system.getContentSummary(root).getLength()
+
+
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system and path objects, through which every store that Spark reads can be listed."""
+    context = spark.sparkContext
+    hadoop_path = context._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(context._jsc.hadoopConfiguration()), hadoop_path
