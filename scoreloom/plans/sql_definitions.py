@@ -1,7 +1,8 @@
 """Plain SQL definitions of the jobs' results, which the tests run on DuckDB and compare the jobs with.
 
 Each `<name>.sql` lies beside its job and holds one SELECT over the input tables. A line
-`-- uses: a, b` lets it select from other such files by name.
+`-- uses: a, b` lets it select from other such files by name, and `$number(x)` and the other
+`VALUE_RULES` stand for the rules by which raw values are read.
 """
 
 import re
@@ -9,6 +10,23 @@ from graphlib import TopologicalSorter
 from pathlib import Path
 
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
+_RULE = re.compile(r"\$(\w+)\(([^()]*)\)")
+
+# In each rule, @ is the raw value.
+VALUE_RULES = {
+    "text": "nullif(nullif(@, ''), 'null')",
+    "json_text": r"""CASE WHEN json_type(@) IN ('VARCHAR', 'BIGINT', 'UBIGINT')
+        THEN nullif(nullif(json_extract_string(@, '$'), ''), 'null') END""",
+    "number": r"""CASE WHEN regexp_full_match(@, ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *')
+        AND isfinite(TRY_CAST(@ AS DOUBLE)) THEN TRY_CAST(@ AS DOUBLE) END""",
+    "day": r"""CASE WHEN regexp_full_match(@, '\d{7,8}') AND @ NOT LIKE '%0000'
+        THEN CAST(try_strptime(lpad(@, 8, '0'), '%d%m%Y') AS DATE) END""",
+    "month": r"""CASE WHEN regexp_full_match(@, '\d{4}-\d\d?') AND @ NOT LIKE '0000%'
+        THEN TRY_CAST(@ || '-01' AS DATE) END""",
+    "time": r"""CASE WHEN @ NOT LIKE '0000%'
+        AND regexp_full_match(@, '\d{4}-\d\d-\d\d([ T]([01]\d|2[0-3]):\d\d:\d\d(\.\d{1,6})?(Z|[+-]\d\d:\d\d)?)?')
+        THEN TRY_CAST(regexp_replace(@, '(Z|[+-]\d\d:\d\d)$', '') AS TIMESTAMP) END""",
+}
 
 
 class SqlDefinitions:
@@ -16,7 +34,7 @@ class SqlDefinitions:
 
     def __init__(self, *folders: Path):
         paths = [path for folder in (Path(__file__).parent, *folders) for path in folder.rglob("*.sql")]
-        self._texts = {path.stem: path.read_text(encoding="utf-8") for path in paths}
+        self._texts = {path.stem: _RULE.sub(_expand, path.read_text(encoding="utf-8")) for path in paths}
 
     def __contains__(self, name: str) -> bool:
         return name in self._texts
@@ -30,3 +48,8 @@ class SqlDefinitions:
             pending += [used for used in needs[current] if used not in needs]
         tables = [f"{used} AS (\n{self._texts[used]})" for used in TopologicalSorter(needs).static_order()]
         return "WITH " + ",\n".join(tables) + f"\nSELECT * FROM {name}"
+
+
+def _expand(use: re.Match) -> str:
+    rule, value = use.groups()
+    return VALUE_RULES[rule].replace("@", f"({value})")
