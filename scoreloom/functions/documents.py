@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from scoreloom.functions.columns import named
 from scoreloom.functions.values import BLANKS
 
-# A walk first takes the few levels that most documents have, and only then, if need be, the rest of the
-# 1,000 levels that Spark's JSON parser accepts.
-_STRETCHES = [8, 992]
+# A loop within a row cannot stop early, so a walk goes down in stretches and skips those it does not need.
+# Together they cover the 1,000 levels that Spark's JSON parser accepts.
+_STRETCHES = [4, 8, 32, 156, 800]
 _MEMBERS = "map<string,variant>"
 # Variant types of strings and integers; integers beyond 64 bits are held as decimals.
 _TEXT_TYPES = ("STRING", "BIGINT", *(f"DECIMAL({digits},0)" for digits in range(19, 39)))

@@ -113,12 +113,10 @@ def report_features(reports: DataFrame, counters: DataFrame, contracts: DataFram
     """One row per report with `customer_id`, `as_of` and the nine features, null where missing."""
     months = feature_months(lookback_filter(feature_profiles(profiles, reports, contracts), LONG_HORIZON))
     windowed = months.groupBy("report_id").agg(*named(windowed_aggregates()))
-    return consolidate_features(reports, counters, contracts, windowed)
+    return complete_features(reports, counters, contracts, windowed)
 
 
-def consolidate_features(
-    reports: DataFrame, counters: DataFrame, contracts: DataFrame, windowed: DataFrame
-) -> DataFrame:
+def complete_features(reports: DataFrame, counters: DataFrame, contracts: DataFrame, windowed: DataFrame) -> DataFrame:
     """One row per report with all nine features, followed by any further columns of `windowed`."""
     joined = attach_by_report(reports, windowed, summary_features(counters), living_totals(contracts))
     further = [name for name in windowed.columns if name not in ("report_id", *FEATURES)]

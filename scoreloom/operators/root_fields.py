@@ -9,6 +9,7 @@ from scoreloom.definitions import CARDS, INSTALMENTS, NON_INSTALMENTS, RENOUNCED
 from scoreloom.functions.columns import exact_column
 from scoreloom.functions.documents import json_kind, json_scalar
 from scoreloom.functions.values import read_number
+from scoreloom.operators.frames import conform_schema
 from scoreloom.operators.history import history_fields
 from scoreloom.sources.storage import materialize
 
@@ -26,7 +27,7 @@ _RARE_FIELDS = "rare_fields"
 def widen_root_fields(reports: DataFrame, max_columns: int = 2000) -> DataFrame:
     """One row per accepted request, with each path's value as text in a column named after the path.
 
-    The required paths always have a column. Should the bureau send more than `max_columns` other paths,
+    The required paths always have a column. Should the bureau send more than `max_columns` paths,
     the rarest are kept in the map `rare_fields`, so the schema is bounded and yet no field is lost.
     """
 
@@ -37,13 +38,13 @@ def widen_root_fields(reports: DataFrame, max_columns: int = 2000) -> DataFrame:
     rows = materialize(reports.select(*_KEYS, F.map_from_entries(F.transform(scalars, entry)).alias("fields")))
 
     required = list(REQUIRED_PATHS.values())
-    others = rows.select(F.explode(F.map_keys("fields")).alias("path")).where(~F.col("path").isin(required))
-    commonest = others.groupBy("path").count().orderBy(F.desc("count"), "path").limit(max_columns)
-    paths = required + sorted(row.path for row in commonest.collect())
+    counts = rows.select(F.explode(F.map_keys("fields")).alias("path")).groupBy("path").count()
+    commonest = counts.orderBy(F.col("path").isin(required).desc(), F.desc("count"), "path").limit(max_columns)
+    paths = sorted(row.path for row in commonest.collect())
 
-    columns = [F.col("fields")[path].alias(name) for path, name in zip(paths, _column_names(paths))]
+    columns = [F.col("fields")[path].alias(name) for path, name in _column_names(paths).items()]
     rare = F.map_filter("fields", lambda path, _: ~path.isin(paths))
-    return rows.select(*_KEYS, *columns, rare.alias(_RARE_FIELDS))
+    return conform_schema(rows.select(*_KEYS, *columns, rare.alias(_RARE_FIELDS)), dict.fromkeys(required, "string"))
 
 
 def summarize_root_fields(wide: DataFrame) -> DataFrame:
@@ -54,12 +55,14 @@ def summarize_root_fields(wide: DataFrame) -> DataFrame:
     return wide.select(*_KEYS, *required, F.size(F.array_compact(values)).cast("bigint").alias("other_fields"))
 
 
-def _column_names(paths: Sequence[str]) -> list[str]:
+def _column_names(paths: Sequence[str]) -> dict[str, str]:
     """Paths are case-sensitive and Spark's column names are not, so a name that is taken gets a `~` added."""
-    taken, names = {"", *_KEYS, _RARE_FIELDS}, []
-    for name in paths:
-        while name.casefold() in taken:
+    required = REQUIRED_PATHS.values()
+    taken, names = {name.casefold() for name in ("", *_KEYS, _RARE_FIELDS, *required)}, {}
+    for path in paths:
+        name = path
+        while path not in required and name.casefold() in taken:
             name += "~"
         taken.add(name.casefold())
-        names.append(name)
+        names[path] = name
     return names

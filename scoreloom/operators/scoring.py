@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from scoreloom.definitions import FEATURES
 from scoreloom.functions.columns import built_once, named
 from scoreloom.operators.document_features import with_document_features
+from scoreloom.operators.frames import flatten_structs
 from scoreloom.scorecard import Binning, Scaling, Scorecard
 
 MISSING_BIN = -1
@@ -124,8 +125,8 @@ def request_responses(parsed: DataFrame, scorecard: Scorecard, keep: Sequence[st
 
 def flatten_responses(rows: DataFrame) -> DataFrame:
     """`responses` with the two records spread into `<feature>` and `points_<feature>` columns."""
-    points = [F.col("points")[feature].alias(points_name(feature)) for feature in FEATURES]
-    return rows.select("*", "features.*", *points).drop("features", "points")
+    plain = [name for name in rows.columns if name not in ("features", "points")]
+    return flatten_structs(rows.select(*plain, "features.*", "points"), separator="_")
 
 
 def binned_features(features: DataFrame, binnings: Sequence[Binning], keep: Sequence[str | Column]) -> DataFrame:

@@ -9,7 +9,7 @@ from scoreloom.definitions import LONG_HORIZON, SHORT_HORIZON
 from scoreloom.functions.columns import named
 from scoreloom.functions.credit import peak_overdraft_usage
 from scoreloom.operators import features, lookback
-from scoreloom.operators.frames import attach_by_report
+from scoreloom.operators.frames import attach_by_report, line_up
 from scoreloom.operators.lookback import lookback_aggregates, lookback_filter
 from scoreloom.operators.panels import card_panel, monthly_panel, overdraft_panel, payment_panel, status_panel
 from scoreloom.plans.inputs import Inputs
@@ -68,6 +68,12 @@ def status_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return _per_report(inputs, monthly_panel(inputs.dated_profiles, [status_panel]), SHORT_HORIZON, aggregates)
 
 
+def consolidate_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Line up the six feature tables in one row per report, with the columns that the model does not use."""
+    jobs = summary_features, card_usage_features, living_totals, overdraft_features, payment_features, status_features
+    return line_up([job(spark, data_dir) for job in jobs], ["report_id"])
+
+
 def lookback_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every statistic of card spending and usage over horizons of 3, 6 and 9 months, as candidate features."""
     cards = monthly_panel(Inputs(spark, data_dir).enriched_profiles, [card_panel])

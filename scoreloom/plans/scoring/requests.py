@@ -47,3 +47,13 @@ def reason_codes(spark: SparkSession, data_dir: str, model_name: str = CHAMPION)
     inputs = Inputs(spark, data_dir)
     scorecard = inputs.scorecard(model_name)
     return scoring.reason_codes(scoring.feature_points(inputs.request_scores(scorecard), scorecard), scorecard)
+
+
+def export_responses(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_name: str = CHAMPION
+) -> DataFrame:
+    """Write each accepted request's response as one line of JSON to `responses`, for systems without Parquet."""
+    inputs = Inputs(spark, data_dir)
+    responses = accepted(scoring.request_responses(inputs.requests, inputs.scorecard(model_name)))
+    output_dir = output_dir or new_folder(spark, "export_responses")
+    return scoring.flatten_responses(write_json(responses, output_dir, "responses"))

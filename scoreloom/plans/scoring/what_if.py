@@ -9,7 +9,7 @@ from scoreloom.definitions import CHAMPION, LONG_HORIZON
 from scoreloom.functions.arithmetic import or_zero, ratio
 from scoreloom.functions.columns import named
 from scoreloom.functions.credit import is_card
-from scoreloom.operators.features import consolidate_features, feature_months, windowed_aggregates
+from scoreloom.operators.features import complete_features, feature_months, windowed_aggregates
 from scoreloom.operators.lookback import lookback_aggregates, lookback_filter, total
 from scoreloom.operators.profiles import flag_stale, unless_stale
 from scoreloom.operators.scoring import with_score
@@ -57,6 +57,6 @@ def _rescore(inputs: Inputs, model_name: str, months: DataFrame, changed: Mappin
     windowed = months.groupBy("report_id").agg(
         *named(windowed_aggregates()), F.struct(*named(changed)).alias("changed"), F.sum("affected").alias("affected")
     )
-    usual = with_score(consolidate_features(inputs.reports, inputs.counters, inputs.contracts, windowed), scorecard)
+    usual = with_score(complete_features(inputs.reports, inputs.counters, inputs.contracts, windowed), scorecard)
     replaced = {name: F.col("changed")[name] for name in changed} | {"affected": or_zero(F.col("affected"))}
     return with_score(usual.withColumnRenamed("score", "usual_score").withColumns(replaced), scorecard)
