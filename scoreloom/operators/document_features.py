@@ -78,13 +78,19 @@ def _remaining_share(living: Column) -> Column:
 
 
 def _payments(loans: Column, financing_type: str, horizon: int) -> Column:
-    """A loan pays once for each of its profiles in the window. Loans of other types pay nothing."""
+    """A loan pays once for each of its profiles in the window. Loans of other types only make the sum 0."""
 
     def payments(loan: Column) -> Column:
-        payment = F.when(loan["financing_type"] == financing_type, monthly_payment(loan))
-        return F.array_repeat(payment, F.size(_within(loan["profiles"], horizon)))
+        payment = monthly_payment(loan).alias("payment")
+        return F.transform(_within(loan["profiles"], horizon), lambda row: F.struct(row["month"].alias("month"), payment))
 
-    return array_total(F.flatten(F.transform(F.filter(loans, is_paying_loan), payments)))
+    def total(paying: Column) -> Column:
+        of_type = F.filter(paying, lambda loan: loan["financing_type"] == financing_type)
+        monthly = _per_month(F.flatten(F.transform(of_type, payments)), lambda rows: array_total(rows["payment"]))
+        has_months = F.exists(F.flatten(paying["profiles"]), lambda row: _is_within(row, horizon))
+        return F.when(has_months, array_total(F.array_append(monthly, 0.0)))
+
+    return using(F.filter(loans, is_paying_loan), total)
 
 
 @built_once
@@ -111,15 +117,25 @@ def _usage(profile: Column, used: Column, limit: Column) -> Column:
 def _monthly_rates(usage: Column, divide: Callable[[Column, Column], Column]) -> Column:
     """For each month of the long window that has usage: the summed use over the summed limits."""
 
-    def rate(of_month: Column) -> Column:
-        return divide(array_total(of_month["used"]), array_total(of_month["limit"]))
+    def rate(rows: Column) -> Column:
+        return divide(array_total(rows["used"]), array_total(rows["limit"]))
+
+    return _per_month(_within(usage, LONG_HORIZON), rate)
+
 
-    def rates(rows: Column) -> Column:
-        months = F.array_distinct(rows["month"])
-        return F.transform(F.transform(months, lambda month: F.filter(rows, lambda row: row["month"] == month)), rate)
+def _per_month(rows: Column, aggregate: Callable[[Column], Column]) -> Column:
+    """Group an array of structs by their `month`, and give the aggregate of each month's structs."""
 
-    return using(_within(usage, LONG_HORIZON), rates)
+    def grouped(all_rows: Column) -> Column:
+        months = F.array_distinct(all_rows["month"])
+        return F.transform(months, lambda month: F.filter(all_rows, lambda row: row["month"] == month))
+
+    return F.transform(using(rows, grouped), aggregate)
 
 
 def _within(profiles: Column, horizon: int) -> Column:
-    return F.filter(profiles, lambda row: in_window(month_lag(row["month"], F.col("as_of")), horizon))
+    return F.filter(profiles, lambda row: _is_within(row, horizon))
+
+
+def _is_within(profile: Column, horizon: int) -> Column:
+    return in_window(month_lag(profile["month"], F.col("as_of")), horizon)

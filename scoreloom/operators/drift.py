@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scoreloom.definitions import FEATURES
-from scoreloom.functions.arithmetic import array_total, finite, or_zero
+from scoreloom.functions.arithmetic import array_total, finite, nan_to_null, or_zero
 from scoreloom.functions.columns import named, using
 from scoreloom.functions.credit import score_band
 from scoreloom.functions.periods import month_start, quarter_start
@@ -86,8 +86,9 @@ def feature_stability(features: DataFrame, scorecard: Scorecard) -> DataFrame:
 
 
 def feature_values(features: DataFrame, keep: Sequence[str | Column] = ()) -> DataFrame:
-    """One row per report and feature: the `keep` columns, `feature` and `value`."""
-    return features.unpivot(list(keep), list(FEATURES), "feature", "value")
+    """One row per report and feature: the `keep` columns, `feature` and `value`, which is never NaN."""
+    values = features.unpivot(list(keep), list(FEATURES), "feature", "value")
+    return values.withColumn("value", nan_to_null(F.col("value")))
 
 
 def feature_coverage(features: DataFrame) -> DataFrame:

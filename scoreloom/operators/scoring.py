@@ -203,7 +203,7 @@ def _verdict(scorecard: Scorecard) -> Column:
 
 def _per_bin(binning: Binning, missing: float, special: float, regular: Sequence[float]) -> Column:
     value = F.col(binning.feature)
-    chosen = F.when(value.isNull(), missing)
+    chosen = F.when(value.isNull() | value.isNaN(), missing)
     if binning.special_values:
         chosen = chosen.when(F.array_contains(F.lit(list(binning.special_values)), value), special)
     for split, below_split in zip(binning.splits, regular):

@@ -1,4 +1,4 @@
-"""All batch jobs by name: the public functions of the modules in this package's subpackages."""
+"""All batch jobs by name: the functions of this package's modules that take a data folder."""
 
 import importlib
 import inspect
@@ -18,7 +18,6 @@ def batch_jobs() -> dict[str, Job]:
     return {
         name: job
         for module in modules
-        if module.__package__ != plans.__name__
         for name, job in inspect.getmembers(module, inspect.isfunction)
-        if job.__module__ == module.__name__ and not name.startswith("_")
+        if job.__module__ == module.__name__ and "data_dir" in inspect.signature(job).parameters
     }

@@ -27,6 +27,7 @@ def out_of_fold_probability(
     fold = F.pmod(F.xxhash64("customer_id"), F.lit(folds)).cast("int")
     rows = materialize(labelled.withColumn("fold", fold))
     sizes = dict(rows.groupBy("fold").count().collect())
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     inputs = rows.withColumn("features", array_to_vector(F.array(*(_ordered(F.col(name)) for name in FEATURES))))
 
     def predict(held_out: int) -> DataFrame:
@@ -36,7 +37,9 @@ def out_of_fold_probability(
         forest = RandomForestRegressor(
             predictionCol="probability", numTrees=trees, maxDepth=depth, minInstancesPerNode=min_leaf, seed=seed
         )
-        return forest.fit(training).transform(test)
+        # The forest samples by position, so a fixed layout makes a rerun give the same trees.
+        laid_out = training.repartition(partitions, "report_id").sortWithinPartitions("report_id")
+        return forest.fit(laid_out).transform(test)
 
     with ThreadPoolExecutor(folds) as pool:
         predictions = list(pool.map(inheritable_thread_target(rows.sparkSession)(predict), range(folds)))
@@ -44,4 +47,5 @@ def out_of_fold_probability(
 
 
 def _ordered(value: Column) -> Column:
-    return F.when(value.isNull(), _MISSING).otherwise(F.least(F.greatest(value, F.lit(-_EXTREME)), F.lit(_EXTREME)))
+    clamped = F.least(F.greatest(value, F.lit(-_EXTREME)), F.lit(_EXTREME))
+    return F.when(value.isNull() | value.isNaN(), _MISSING).otherwise(clamped)
