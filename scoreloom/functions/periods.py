@@ -1,6 +1,8 @@
 """Lags, look-back windows and calendar periods. None of them depends on the session's time zone."""
 
 import math
+from collections.abc import Iterable
+from datetime import date
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -56,6 +58,10 @@ def quarter_name(time: Column) -> Column:
     return F.format_string("%04d-Q%d", F.year(time), F.quarter(time))
 
 
+def date_array(days: Iterable[date]) -> Column:
+    return F.lit([day.isoformat() for day in days]).cast("array<date>")
+
+
 def format_time(time: Column, pattern: str) -> Column:
     """Write a wall-clock time in a Spark datetime pattern.
 

@@ -11,9 +11,11 @@ BLANKS = ("", "null")
 _WHOLE_NUMBER = r"\A\d{1,18}\z"
 _DECIMAL_NUMBER = r"\A *[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)? *\z"
 _YEAR = r"\A(?!0000)\d{4}\z"
-_MONTH = r"\A(0?[1-9]|1[0-2])\z"
 _DAY_MONTH_YEAR = r"\A(\d\d?)(\d\d)((?!0000)\d{4})\z"
 _ISO_TIME = r"\A((?!0000)\d{4}-\d\d-\d\d(?:\z|[ T]\d\d:\d\d:\d\d(?:\.\d{1,6})?))(?:Z|[+-]\d\d:\d\d)?\z"
+_MONTHS = sorted({spelling for month in range(1, 13) for spelling in (f"{month}", f"{month:02d}")})
+# Only a shortcut: looking a year up costs a fraction of matching it against `_YEAR`.
+_USUAL_YEARS = [str(year) for year in range(2000, 2040)]
 
 
 def read_text(raw: Column) -> Column:
@@ -34,7 +36,7 @@ def read_number(raw: Column) -> Column:
 def read_month(year: Column, month: Column) -> Column:
     """The first day of the month named by a four-digit year and a one- or two-digit month."""
     first_day = F.make_date(year.try_cast("int"), month.try_cast("int"), F.lit(1))
-    return F.when(year.rlike(_YEAR) & month.rlike(_MONTH), first_day)
+    return F.when((year.isin(_USUAL_YEARS) | year.rlike(_YEAR)) & month.isin(_MONTHS), first_day)
 
 
 def read_day(raw: Column) -> Column:

@@ -17,8 +17,6 @@ from scoreloom.scorecard import Binning, Scorecard
 
 # Added to every count of a stability index, so that a bucket which is empty on one side stays finite.
 _SMOOTHING = 0.5
-# Quantile sketches miss the true rank by at most one part in this many.
-_RANK_ACCURACY = 10_000
 
 
 def histogram(bucket: str, count: str) -> Column:
@@ -109,10 +107,13 @@ def feature_coverage(features: DataFrame) -> DataFrame:
     )
 
 
-def quantiles(rows: DataFrame, keys: Sequence[str], value: str, percentiles: Sequence[int]) -> DataFrame:
-    """Per group with finite values: their `value_count`, and an array `quantiles` from a mergeable sketch."""
+def quantiles(rows: DataFrame, keys: Sequence[str], value: str, percentiles: Sequence[int], accuracy: int) -> DataFrame:
+    """Per group with finite values: their `value_count`, and an array `quantiles` from a mergeable sketch.
+
+    A quantile misses its true rank by at most one part in `accuracy`.
+    """
     shares = [percentile / 100 for percentile in percentiles]
-    sketched = F.percentile_approx(value, shares, _RANK_ACCURACY)
+    sketched = F.percentile_approx(value, shares, accuracy)
     return (
         rows.withColumn(value, finite(F.col(value)))
         .groupBy(*keys)

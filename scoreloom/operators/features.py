@@ -128,17 +128,15 @@ def backdated_features(reports: DataFrame, profiles: DataFrame, months: int = 12
 
     The `feature_profiles` are rolled up once. Only the monthly rows are repeated per date, after their last shuffle.
     """
-
-    def per_date(rows: DataFrame) -> DataFrame:
-        steps = rows.withColumn("months_back", F.explode(F.sequence(F.lit(0), F.lit(months))))
-        return steps.withColumn("as_of_date", F.add_months(F.col("as_of").cast("date"), -F.col("months_back")))
-
+    dates = [F.add_months("as_of_date", -months_back) for months_back in range(months + 1)]
+    keys = ["report_id", "months_back"]
     # A calendar month is at most half a day longer than a month of lag.
     reach = LONG_HORIZON + months + months // 60 + 1
-    monthly = feature_months(lookback_filter(profiles, reach), {"as_of": F.max("as_of")})
-    relagged = per_date(monthly.repartition("report_id")).withColumn(
-        "lag", month_lag(F.col("month"), F.col("as_of_date"))
-    )
-    keys = ["report_id", "months_back"]
+    monthly = feature_months(lookback_filter(profiles, reach), {"as_of_date": F.max("as_of_date")}).drop("lag")
+    lags = F.posexplode(F.array(*(month_lag(F.col("month"), day) for day in dates))).alias("months_back", "lag")
+    relagged = monthly.repartition("report_id").sortWithinPartitions("report_id").select("*", lags)
     features = lookback_filter(relagged, LONG_HORIZON).groupBy(*keys).agg(*named(windowed_aggregates()))
-    return per_date(reports).select(*keys, "as_of_date").join(features, keys, "left")
+
+    dated = reports.withColumn("as_of_date", F.col("as_of").cast("date"))
+    steps = dated.select("report_id", F.posexplode(F.array(*dates)).alias("months_back", "as_of_date"))
+    return steps.join(features, keys, "left")

@@ -17,6 +17,7 @@ from scoreloom.functions.arithmetic import ratio, unbounded_ratio
 from scoreloom.functions.columns import built_once, named
 from scoreloom.functions.credit import is_card, is_overdraft, is_paying_loan
 from scoreloom.operators.lookback import total
+from scoreloom.operators.profiles import attach_as_of
 
 STATUS_MEASURES = {CARDS: "cc_ln_grp", INSTALMENTS: "in_ln_grp", NON_INSTALMENTS: "nonin_ln_group"}
 
@@ -70,9 +71,9 @@ ALL_PANELS = (card_panel, overdraft_panel, payment_panel, status_panel)
 
 
 def monthly_panel(profiles: DataFrame, panels: Sequence[Callable[[], Panel]] = ALL_PANELS) -> DataFrame:
-    """One row per report and month that any of the panels covers, with its `lag` and their measures.
+    """One row per report and month that any of the panels covers, with their measures.
 
-    The profiles come from `attach_as_of` and, unless only statuses are wanted, `attach_contracts`.
+    Unless only statuses are wanted, the profiles come from `attach_contracts`.
     """
     chosen = [panel() for panel in panels]
     covered = profiles.where(F.col("month").isNotNull() & reduce(or_, (panel.covers for panel in chosen)))
@@ -80,4 +81,12 @@ def monthly_panel(profiles: DataFrame, panels: Sequence[Callable[[], Panel]] = A
 
 
 def roll_up_months(profiles: DataFrame, measures: Mapping[str, Column]) -> DataFrame:
-    return profiles.groupBy("report_id", "month", "lag").agg(*named(measures))
+    """The aggregates per report and month, with the month's `lag` if the profiles have one."""
+    lag = ["lag"] if "lag" in profiles.columns else []
+    return profiles.groupBy("report_id", "month", *lag).agg(*named(measures))
+
+
+def status_months(profiles: DataFrame, reports: DataFrame) -> DataFrame:
+    """The status panel of the given reports. It needs no contracts, so it is rolled up before any join."""
+    months = attach_as_of(monthly_panel(profiles, [status_panel]), reports)
+    return months.select("report_id", "month", "lag", *STATUS_MEASURES.values())

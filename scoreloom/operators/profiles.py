@@ -16,14 +16,15 @@ from scoreloom.functions.periods import month_lag
 _CONTRACT_ATTRIBUTES = ("contract_code", "financing_type", "last_update", "credit_limit")
 
 
-def attach_as_of(rows: DataFrame, reports: DataFrame, how: str = "inner") -> DataFrame:
-    """Add the columns of each row's report, and the `lag` from the row's month to the as-of date.
+def attach_as_of(rows: DataFrame, reports: DataFrame) -> DataFrame:
+    """Add the columns of each row's report, its `as_of_date`, and the `lag` from the row's month to that date.
 
-    Where both have a column, such as `customer_id`, the report's value is the one that counts.
+    Rows without a report are dropped. Where both have a column, such as `customer_id`, the report's counts.
     """
-    repeated = [name for name in reports.columns if name != "report_id"]
-    joined = rows.drop(*repeated).join(reports, "report_id", how)
-    return joined.withColumn("lag", month_lag(F.col("month"), F.col("as_of")))
+    dated = reports.withColumn("as_of_date", F.col("as_of").cast("date"))
+    repeated = [name for name in dated.columns if name != "report_id"]
+    joined = rows.drop(*repeated).join(dated, "report_id")
+    return joined.withColumn("lag", month_lag(F.col("month"), F.col("as_of_date")))
 
 
 def attach_contracts(profiles: DataFrame, contracts: DataFrame, how: str = "left") -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scoreloom.operators.panels import card_panel, monthly_panel, overdraft_panel, payment_panel, status_panel
+from scoreloom.operators.panels import card_panel, monthly_panel, overdraft_panel, payment_panel, status_months
 from scoreloom.plans.inputs import Inputs
 
 
@@ -23,7 +23,8 @@ def instalment_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def status_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """The worst loan status per report, month and contract family."""
-    return monthly_panel(Inputs(spark, data_dir).dated_profiles, [status_panel])
+    inputs = Inputs(spark, data_dir)
+    return status_months(inputs.profiles, inputs.reports)
 
 
 def align_monthly(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from scoreloom.functions.credit import peak_overdraft_usage
 from scoreloom.operators import features, lookback
 from scoreloom.operators.frames import attach_by_report, line_up
 from scoreloom.operators.lookback import lookback_aggregates, lookback_filter
-from scoreloom.operators.panels import card_panel, monthly_panel, overdraft_panel, payment_panel, status_panel
+from scoreloom.operators.panels import card_panel, monthly_panel, overdraft_panel, payment_panel, status_months
 from scoreloom.plans.inputs import Inputs
 from scoreloom.sources.storage import new_folder, write_table
 
@@ -65,7 +65,7 @@ def status_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The worst status of each contract family over the short window."""
     inputs = Inputs(spark, data_dir)
     aggregates = lookback_aggregates(["in_ln_grp", "cc_ln_grp", "nonin_ln_group"], ["max"], [SHORT_HORIZON])
-    return _per_report(inputs, monthly_panel(inputs.dated_profiles, [status_panel]), SHORT_HORIZON, aggregates)
+    return _per_report(inputs, status_months(inputs.profiles, inputs.reports), SHORT_HORIZON, aggregates)
 
 
 def consolidate_features(spark: SparkSession, data_dir: str) -> DataFrame:

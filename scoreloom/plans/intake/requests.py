@@ -6,7 +6,7 @@ from scoreloom.operators import history
 from scoreloom.operators.envelope import accepted
 from scoreloom.operators.root_fields import summarize_root_fields, widen_root_fields
 from scoreloom.plans.inputs import Inputs
-from scoreloom.sources.storage import cached, new_folder, write_table
+from scoreloom.sources.storage import materialize, new_folder, write_table
 
 
 def extract_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,6 +47,6 @@ def ingest_reports(spark: SparkSession, data_dir: str, output_dir: str | None =
     Bad requests go to `quarantine` with their payload. Returns each request's error and stored row counts.
     """
     output_dir = output_dir or new_folder(spark, "ingest_reports")
-    with cached(history.nest_reports(Inputs(spark, data_dir).requests)) as nested:
-        stored = {name: write_table(rows, output_dir, name) for name, rows in history.report_tables(nested).items()}
+    nested = materialize(history.nest_reports(Inputs(spark, data_dir).requests))
+    stored = {name: write_table(rows, output_dir, name) for name, rows in history.report_tables(nested).items()}
     return history.stored_row_counts(stored).select("report_id", "error", *history.CHILD_COUNTS.values())

@@ -34,7 +34,7 @@ def feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate quantiles of each feature's finite values, as candidate cut points for new bins."""
     values = drift.feature_values(Inputs(spark, data_dir).features)
     by_percentile = F.explode(F.map_from_arrays(F.lit(_CUT_PERCENTILES), "quantiles")).alias("percentile", "value")
-    rows = drift.quantiles(values, ["feature"], "value", _CUT_PERCENTILES).select("*", by_percentile)
+    rows = drift.quantiles(values, ["feature"], "value", _CUT_PERCENTILES, accuracy=5000).select("*", by_percentile)
     return rows.select("feature", "percentile", "value_count", "value")
 
 

@@ -36,7 +36,7 @@ def contract_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 def balance_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The approximate median and tail of the reported balances per family and month."""
     dated = Inputs(spark, data_dir).profiles.dropna(subset="month")
-    sketched = quantiles(dated, ["family", "month"], "residual_amount", _BALANCE_PERCENTILES)
+    sketched = quantiles(dated, ["family", "month"], "residual_amount", _BALANCE_PERCENTILES, accuracy=1000)
     columns = {f"p{percentile}": F.col("quantiles")[index] for index, percentile in enumerate(_BALANCE_PERCENTILES)}
     return sketched.withColumns(columns).drop("quantiles")
 

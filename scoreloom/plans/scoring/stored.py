@@ -1,13 +1,16 @@
 """Score tables that are kept up to date across runs."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoreloom.definitions import CHALLENGER, CHAMPION
-from scoreloom.functions.periods import month_start
+from scoreloom.functions.periods import date_array, month_start
+from scoreloom.operators.features import report_features
 from scoreloom.operators.frames import split_by_time
+from scoreloom.operators.scoring import with_score
 from scoreloom.plans.inputs import Inputs
 from scoreloom.sources.merge_table import MergeTable
 from scoreloom.sources.monthly_table import MonthlyTable
@@ -43,26 +46,42 @@ def upsert_customer_scores(
     return table.read()
 
 
+def backfill_table(spark: SparkSession, output_dir: str, model_name: str) -> MonthlyTable:
+    """The archive's scores under one model, by as-of month."""
+    schema = "report_id bigint, as_of_month date, model_name string, probability double, score bigint"
+    return MonthlyTable(spark, output_dir, "scores", schema, month="as_of_month", source=model_name)
+
+
 def backfill_scores(
     spark: SparkSession,
     data_dir: str,
     output_dir: str,
     model_name: str = CHALLENGER,
+    months_per_step: int = 18,
     max_months: int | None = None,
     redo_month: date | None = None,
 ) -> DataFrame:
     """Rescore the archive under a new model into the table `scores`, divided by as-of month.
 
-    A run does only the unfinished months, and stops after `max_months` of them if that is given. With
-    `redo_month` it replaces that one month instead. Returns the table as stored so far.
+    A run does only the unfinished months, oldest first, and stops after `max_months` of them if that is given.
+    Each step reads the archive and is then safe from a stop, so larger steps are faster and smaller ones lose
+    less. With `redo_month`, that one month is replaced instead. Returns the table as stored so far.
     """
-    table = _backfill_table(spark, output_dir)
-    scores = _monthly_scores(Inputs(spark, data_dir), model_name)
+    inputs, table = Inputs(spark, data_dir), backfill_table(spark, output_dir, model_name)
+    scorecard, finished = inputs.scorecard(model_name), table.finished_months()
+    month, model = month_start(F.col("as_of")).alias(table.month), F.lit(model_name).alias("model_name")
     if redo_month:
-        table.write_months(scores, [redo_month.replace(day=1)])
+        due = [redo_month.replace(day=1)]
     else:
-        table.fill(scores, max_months)
-    return spark.read.schema(scores.schema).parquet(table.path).select(scores.columns)
+        due = sorted({day for (day,) in inputs.reports.select(month).distinct().collect()} - finished)[:max_months]
+
+    # Even an empty archive takes one step, so that there is a table to read.
+    for start in range(0, len(due) if finished else max(len(due), 1), months_per_step):
+        step = due[start : start + months_per_step]
+        reports = inputs.reports.where(F.array_contains(date_array(step), month))
+        scores = with_score(report_features(reports, inputs.counters, inputs.contracts, inputs.profiles), scorecard)
+        table.write_months(scores.select("report_id", month, model, "probability", "score"), step)
+    return table.read()
 
 
 def staged_backfill(
@@ -72,22 +91,12 @@ def staged_backfill(
     model_name: str = CHALLENGER,
     trial_months: int = 6,
 ) -> DataFrame:
-    """Take a backfill through its stages: a trial on the oldest months, then the rest, then the newest again.
+    """Roll a backfill out in three runs: a trial on the oldest months, the rest, and the newest month again.
 
-    Each stage learns from the stored ledger alone where to go on, as a restarted `backfill_scores` would.
+    The newest month is redone because it is the one that may have gained reports while the others ran.
     """
-    table = _backfill_table(spark, output_dir or new_folder(spark, "backfill_scores"))
-    scores = materialize(_monthly_scores(Inputs(spark, data_dir), model_name))
-    if table.fill(scores, trial_months):
-        table.fill(scores)
-    table.write_months(scores, sorted(table.finished_months())[-1:])
-    return spark.read.schema(scores.schema).parquet(table.path).select(scores.columns)
-
-
-def _backfill_table(spark: SparkSession, output_dir: str) -> MonthlyTable:
-    return MonthlyTable(spark, output_dir, "scores", month="as_of_month")
-
-
-def _monthly_scores(inputs: Inputs, model_name: str) -> DataFrame:
-    month, model = month_start(F.col("as_of")).alias("as_of_month"), F.lit(model_name).alias("model_name")
-    return inputs.archive_scores(inputs.scorecard(model_name)).select("report_id", month, model, "probability", "score")
+    output_dir = output_dir or new_folder(spark, "backfill_scores")
+    run = partial(backfill_scores, spark, data_dir, output_dir, model_name)
+    run(max_months=trial_months)
+    run()
+    return run(redo_month=max(backfill_table(spark, output_dir, model_name).finished_months(), default=None))

@@ -39,7 +39,7 @@ def rescore_without_future(spark: SparkSession, data_dir: str, model_name: str =
     The windows admit months up to 30 days ahead, which leaks the future into reports that were pulled late.
     """
     inputs = Inputs(spark, data_dir)
-    is_future = F.col("month") > F.col("as_of").cast("date")
+    is_future = F.col("month") > F.col("as_of_date")
     extra = {"is_past": ~F.bool_or(is_future), "affected": F.count_if(is_future)}
     months = feature_months(lookback_filter(inputs.feature_profiles, LONG_HORIZON), extra)
     return _rescore(inputs, model_name, months, windowed_aggregates(only_if="is_past")).select(

@@ -6,47 +6,52 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from scoreloom.functions.periods import date_array
 from scoreloom.sources.storage import list_folder
 
 
 @dataclass(frozen=True)
 class MonthlyTable:
-    """The table `<folder>/<name>`, partitioned by the date column `month`, and its ledger of finished months."""
+    """The table `<folder>/<name>`, partitioned by the date column `month`, beside a ledger of finished months.
+
+    `source` says what the rows are made with. A table that was begun with another source is refused, since
+    going on would mix the two.
+    """
 
     spark: SparkSession
     folder: str
     name: str
+    schema: str
     month: str
+    source: str
 
     def finished_months(self) -> set[date]:
         if not list_folder(self.spark, self._ledger):
             return set()
-        return {row.month for row in self.spark.read.schema("month date").parquet(self._ledger).collect()}
-
-    def fill(self, rows: DataFrame, max_months: int | None = None) -> list[date]:
-        """Write the months of `rows` that are not finished yet, oldest first, and give those that are left."""
-        months = {month for (month,) in rows.select(self.month).distinct().collect()}
-        pending = sorted(months - self.finished_months())
-        now = pending[:max_months]
-        self.write_months(rows, now)
-        return pending[len(now) :]
+        entries = self.spark.read.schema("month date, source string").parquet(self._ledger).collect()
+        if others := {entry.source for entry in entries} - {self.source}:
+            raise ValueError(f"{self._path} was begun with {others.pop()!r}, not with {self.source!r}")
+        return {entry.month for entry in entries}
 
     def write_months(self, rows: DataFrame, months: Collection[date]) -> None:
-        """Replace the given months by their `rows`, and leave all other months untouched.
+        """Store the `rows` of the given months in place of any earlier ones, leaving other months untouched.
 
         A month enters the ledger only after its rows are stored, so a stop in between merely repeats it.
         """
-        chosen = rows.where(F.col(self.month).isin(list(months))).hint("rebalance", self.month)
-        writer = chosen.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(self.month).parquet(self.path)
-        entries = self.spark.range(1).select(F.explode(F.lit(list(months)).cast("array<date>")).alias("month"))
-        entries.write.mode("append").parquet(self._ledger)
+        writer = rows.hint("rebalance", self.month).write.partitionBy(self.month)
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self._path)
+        entry = F.explode(date_array(months)).alias("month"), F.lit(self.source).alias("source")
+        self.spark.range(1, numPartitions=1).select(*entry).write.mode("append").parquet(self._ledger)
+
+    def read(self) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(self._path).select(StructType.fromDDL(self.schema).names)
 
     @property
-    def path(self) -> str:
+    def _path(self) -> str:
         return f"{self.folder}/{self.name}"
 
     @property
     def _ledger(self) -> str:
-        return f"{self.path}_finished_months"
+        return f"{self._path}_finished_months"

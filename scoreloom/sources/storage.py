@@ -45,8 +45,13 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     Spark then also knows their true size. It broadcasts them in a join only if they are small, and
     otherwise can split a hot key of the other side, which it cannot do next to an aggregation.
+    The new folder that holds them is removed when the application ends.
     """
-    return write_table(rows, new_folder(rows.sparkSession, "stage"), "rows")
+    folder = new_folder(rows.sparkSession, "stage")
+    stored = write_table(rows, folder, "rows")
+    file_system, made_here = _locate(rows.sparkSession, folder)
+    file_system.deleteOnExit(made_here)
+    return stored
 
 
 @contextmanager

@@ -17,6 +17,8 @@ from scoreloom.streaming.job import BATCH_ID, StreamJob, merge_batch, update_int
 
 # Outcomes are matched to a request for this long after its as-of time.
 _OUTCOME_PERIOD = "INTERVAL 365 DAYS"
+# Spark cannot split a hot key of a join between streams, so each loan's outcomes are dealt over this many keys.
+_JOIN_SALTS = 8
 
 
 class ScoringJob(StreamJob):
@@ -147,10 +149,12 @@ class OutcomeJoin(ScoringJob):
 
     def _writer(self, requests: DataFrame, outcomes: DataFrame) -> DataStreamWriter:
         scores = self._score(accepted(parse_requests(requests))).select("report_id", "as_of", "probability", "score")
+        salted_scores = scores.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_JOIN_SALTS - 1))))
         distinct_outcomes = known_outcomes(outcomes).dropna(subset="observed_at").dropDuplicates()
         as_of = F.col("as_of")
         matches = (
-            distinct_outcomes.join(scores, "report_id")
+            distinct_outcomes.withColumn("salt", F.pmod(F.hash("observed_at"), F.lit(_JOIN_SALTS)))
+            .join(salted_scores, ["report_id", "salt"])
             .where(F.col("observed_at").between(as_of, as_of + F.expr(_OUTCOME_PERIOD)))
             .select(*outcomes.columns, F.datediff("observed_at", as_of).alias("days_on_book"), "probability", "score")
         )

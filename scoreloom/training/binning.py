@@ -14,9 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scoreloom.definitions import FEATURES
-from scoreloom.functions.arithmetic import finite
+from scoreloom.functions.arithmetic import finite, or_zero
 from scoreloom.functions.columns import named
 from scoreloom.operators.drift import feature_values
+from scoreloom.operators.frames import stack
 from scoreloom.operators.performance import label_counts, with_information_value
 from scoreloom.operators.scoring import MISSING_BIN
 from scoreloom.operators.sequences import with_preceding
@@ -56,13 +57,16 @@ def fit_bins(labelled: DataFrame, rules: BinningRules = BinningRules()) -> DataF
         cuts = [Cut(-math.inf, 0, 0), *sorted({Cut(*cut) for cut in found.cuts}), Cut(math.inf, *found.present)]
         splits[found.feature] = best_monotone_splits(cuts, *found.everyone, rules)
 
-    of_feature = [F.when(F.col("feature") == name, F.lit(list(points))) for name, points in splits.items()]
     value, points, position = F.col("value"), F.col("splits"), F.col("bin")
     bin_ = F.when(value.isNull(), MISSING_BIN).otherwise(F.size(F.filter(points, lambda point: point <= value)))
+    of_feature = [F.when(F.col("feature") == name, F.lit(list(chosen))) for name, chosen in splits.items()]
+    # A value that counts for nobody gives every feature its first interval, even if it is always missing.
+    lowest = F.explode(F.lit(list(FEATURES))).alias("feature"), F.lit(-math.inf).alias("value")
     counts = (
-        values.withColumn("splits", F.coalesce(*of_feature).cast("array<double>"))
+        stack(values, labelled.sparkSession.range(1).select(*lowest))
+        .withColumn("splits", F.coalesce(*of_feature).cast("array<double>"))
         .groupBy("feature", "splits", bin_.alias("bin"))
-        .agg(F.sum("goods").alias("goods"), F.sum("bads").alias("bads"))
+        .agg(*(or_zero(F.sum(name)).alias(name) for name in _LABELS))
     )
     return with_information_value(counts).select(
         "feature",

@@ -77,7 +77,7 @@ def fit_scorecard(labelled: DataFrame, name: str, rules: BinningRules = BinningR
         intervals = [row for row in bins if row.feature == feature and row.bin != MISSING_BIN]
         missing = [row.woe for row in bins if row.feature == feature and row.bin == MISSING_BIN]
         splits, weights = [row.lower_bound for row in intervals[1:]], [row.woe for row in intervals]
-        return Binning(feature, splits, weights or [0.0], beta=0.0, missing_woe=missing[0] if missing else 0.0)
+        return Binning(feature, splits, weights, beta=0.0, missing_woe=missing[0] if missing else 0.0)
 
     binnings = [binning(feature) for feature in FEATURES]
     return fit_logistic(weight_patterns(labelled, binnings), binnings, name, ridge)

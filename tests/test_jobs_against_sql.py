@@ -21,7 +21,7 @@ NEED_ONLY_TABLES = sorted(
     if all(option.default is not option.empty for option in list(inspect.signature(job).parameters.values())[2:])
 )
 # The jobs that have rows even when there are no reports.
-ROWS_WITHOUT_REPORTS = {"portfolio_exposure": 1, "gini_interval": 1, "woe_correlations": 36}
+ROWS_WITHOUT_REPORTS = {"portfolio_exposure": 1, "gini_interval": 1, "fit_bins": 9, "woe_correlations": 36}
 
 
 @pytest.fixture(scope="module")

@@ -94,6 +94,16 @@ def test_a_backfill_resumes_and_redoes_single_months(spark, messy_dir, tmp_path)
     assert {path.parent.name for path in files_in(scores) ^ finished} == {"as_of_month=2024-06-01"}
 
 
+def test_a_backfill_takes_any_month_and_never_mixes_models(spark, tmp_path):
+    times = ["0001-01-01", "1582-10-10", "9999-12-31"]
+    headers = [(index, "C1", time, date(2024, 1, 1)) for index, time in enumerate(times)]
+    data_dir, output_dir = write_tables(tmp_path, report_headers=headers), str(tmp_path / "out")
+    stored = backfill_scores(spark, data_dir, output_dir, months_per_step=2)
+    assert rows_of(stored, "as_of_month") == [(date(1, 1, 1),), (date(1582, 10, 1),), (date(9999, 12, 1),)]
+    with pytest.raises(ValueError, match="begun with 'challenger'"):
+        backfill_scores(spark, data_dir, output_dir, "champion")
+
+
 def test_ingesting_twice_adds_nothing_and_empty_tables_keep_their_columns(spark, tmp_path):
     data_dir = write_tables(tmp_path, score_requests=requests_of(payload({"a": 1}), "made-up gateway timeout"))
     for _ in range(2):

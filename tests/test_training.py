@@ -57,14 +57,17 @@ def test_fitted_bins_cover_all_values_and_follow_the_rules(reports, bins, featur
     own, present = bins[bins.feature == feature], reports.dropna(subset=feature)
     intervals = own[own.bin >= 0]
     assert (own.goods + own.bads).sum() == len(reports)
-    assert list(intervals.bin) == list(range(len(intervals))) and len(intervals) <= 6
+    assert list(intervals.bin) == list(range(len(intervals))) and 1 <= len(intervals) <= 6
 
     splits = intervals.upper_bound.to_numpy()[:-1]
     assert np.isfinite(splits).all() and list(splits) == list(intervals.lower_bound[1:])
-    labels = present.label.groupby(np.searchsorted(splits, present[feature], side="right"))
-    assert list(labels.sum()) == list(intervals.bads) and list(labels.size() - labels.sum()) == list(intervals.goods)
-    assert (labels.size() >= 0.05 * len(present)).all()
-    assert labels.mean().is_monotonic_increasing or labels.mean().is_monotonic_decreasing
+    positions = np.searchsorted(splits, present[feature], side="right")
+    goods, bads = (np.bincount(positions[present.label == label], minlength=len(intervals)) for label in (0, 1))
+    assert (list(goods), list(bads)) == (list(intervals.goods), list(intervals.bads))
+    assert (goods + bads >= 0.05 * len(present)).all()
+    if len(intervals) > 1:
+        steps = np.diff(bads / (goods + bads))
+        assert goods.all() and bads.all() and ((steps >= 0).all() or (steps <= 0).all())
 
 
 @pytest.mark.parametrize("feature", [RISING, FALLING, STEP, INFINITE])
