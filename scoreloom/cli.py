@@ -46,8 +46,8 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="scoreloom", description="Credit-report features and scores on Spark.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for name, job in {**dict(sorted(batch_jobs().items())), **STREAM_JOBS}.items():
-        description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0].replace("%", "%%"), description=description)
+        summary = inspect.getdoc(job).splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(name, help=summary, description=inspect.getdoc(job))
         (_add_stream_options if name in STREAM_JOBS else _add_batch_options)(command, job)
     return parser
 

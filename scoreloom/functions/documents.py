@@ -5,7 +5,6 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from scoreloom.functions.columns import named
 from scoreloom.functions.values import BLANKS
 
 # A loop within a row cannot stop early, so a walk goes down in stretches and skips those it does not need.
@@ -74,72 +73,57 @@ def json_scalar(value: Column) -> Column:
 
 
 def leaves_at(document: Column, path: str) -> Column:
-    """`(path, value)` of every member below an object that is not itself an object.
-
-    Objects are followed to any depth, one level per step, within the row. Lists are not entered.
-    """
-
-    def descend(walk: Column) -> Column:
-        level = walk["level"]
-        below = F.transform(
-            level, lambda member: _members(F.concat(member["path"], F.lit(".")), member["value"].try_cast(_MEMBERS))
-        )
-        leaves = F.filter(level, lambda member: ~_is_object(member["value"]))
-        return _walk(F.flatten(below), F.concat(walk["found"], leaves))
-
-    nothing = F.array().cast("array<struct<path:string,value:variant>>")
-    return _walk_to_bottom(_walk(_members(F.lit(""), value_at(document, path, _MEMBERS)), nothing), descend)
+    """`(path, value)` of every member below an object that is not itself an object. Lists are not entered."""
+    return _walk(document, path, lambda value: F.when(~_is_object(value), value), "value:variant", enter_lists=False)
 
 
 def member_kinds(document: Column) -> Column:
-    """`(path, kind)` of every object member in a document, at any depth. Lists add nothing to a path."""
-
-    def node(path: Column, value: Column, is_member: bool) -> Column:
-        fields = {"path": path, "kind": json_kind(value), "value": value, "is_member": F.lit(is_member)}
-        return F.struct(*named(fields))
+    """`(path, kind)` of every object member of a document, also inside lists, which add nothing to a path."""
+    return _walk(document, "", json_kind, "kind:string", enter_lists=True)
 
-    def members(prefix: Column, by_key: Column) -> Column:
-        return F.transform(F.map_entries(by_key), lambda entry: node(F.concat(prefix, entry["key"]), entry["value"], True))
 
-    def children(parent: Column) -> Column:
-        path, value = parent["path"], parent["value"]
-        of_object = members(F.concat(path, F.lit(".")), value.try_cast(_MEMBERS))
-        of_list = F.transform(value.try_cast("array<variant>"), lambda element: node(path, element, False))
-        return F.when(parent["kind"] == "object", of_object).otherwise(of_list)
+def _walk(document: Column, path: str, describe: Callable[[Column], Column], field: str, enter_lists: bool) -> Column:
+    """Visit the members below an object, to any depth and within the row, one level per step.
 
-    def descend(walk: Column) -> Column:
-        parents = F.filter(walk["level"], lambda parent: parent["kind"].isin("object", "list"))
-        seen = F.transform(
-            F.filter(walk["level"], lambda member: member["is_member"]),
-            lambda member: F.struct(member["path"].alias("path"), member["kind"].alias("kind")),
-        )
-        return _walk(F.flatten(F.transform(parents, children)), F.concat(walk["found"], seen))
+    Gives `(path, <field>)` for each member whose value `describe` does not turn into null.
+    """
+    found_type = f"array<struct<path:string,{field}>>"
 
-    nothing = F.array().cast("array<struct<path:string,kind:string>>")
-    return _walk_to_bottom(_walk(members(F.lit(""), value_at(document, "", _MEMBERS)), nothing), descend)
+    def children(node: Column) -> Column:
+        members = _member_nodes(F.concat(node["path"], F.lit(".")), node["value"].try_cast(_MEMBERS))
+        if not enter_lists:
+            return members
+        elements = F.transform(node["value"].try_cast("array<variant>"), lambda item: _node(node["path"], item, False))
+        return F.coalesce(members, elements)
 
+    def descend(state: Column) -> Column:
+        members = F.filter(state["level"], lambda node: node["is_member"])
+        described = F.transform(members, lambda node: F.struct(node["path"], describe(node["value"]).alias("about")))
+        found = F.filter(described, lambda member: member["about"].isNotNull()).cast(found_type)
+        below = F.flatten(F.array_compact(F.transform(state["level"], children)))
+        return F.struct(below.alias("level"), F.concat(state["found"], found).alias("found"))
 
-def _walk(level: Column, found: Column) -> Column:
-    return F.struct(level.alias("level"), found.alias("found"))
+    top = F.coalesce(_member_nodes(F.lit(""), value_at(document, path, _MEMBERS)), F.array())
+    start = F.struct(top.alias("level"), F.array().cast(found_type).alias("found"))
+    return _repeat_while(start, lambda state: F.size(state["level"]) > 0, descend)["found"]
 
 
-def _walk_to_bottom(start: Column, descend: Callable[[Column], Column]) -> Column:
-    """Repeat `descend` until a level is empty, and give what was found on the way."""
+def _repeat_while(start: Column, condition: Callable[[Column], Column], step: Callable[[Column], Column]) -> Column:
+    def once(state: Column, _count: Column) -> Column:
+        return F.when(condition(state), step(state)).otherwise(state)
 
-    def unless_done(step: Callable[[Column, Column], Column]) -> Callable[[Column, Column], Column]:
-        return lambda walk, item: F.when(F.size(walk["level"]) == 0, walk).otherwise(step(walk, item))
+    def stretch(state: Column, steps: Column) -> Column:
+        return F.when(condition(state), F.aggregate(F.sequence(F.lit(1), steps), state, once)).otherwise(state)
 
-    def stretch(walk: Column, levels: Column) -> Column:
-        return F.aggregate(F.sequence(F.lit(1), levels), walk, unless_done(lambda above, _: descend(above)))
+    return F.aggregate(F.lit(_STRETCHES), start, stretch)
 
-    return F.aggregate(F.lit(_STRETCHES), start, unless_done(stretch), lambda walk: walk["found"])
 
+def _member_nodes(prefix: Column, members: Column) -> Column:
+    return F.transform(F.map_entries(members), lambda entry: _node(F.concat(prefix, entry["key"]), entry["value"]))
 
-def _members(prefix: Column, members: Column) -> Column:
-    def with_path(entry: Column) -> Column:
-        return F.struct(F.concat(prefix, entry["key"]).alias("path"), entry["value"].alias("value"))
 
-    return F.coalesce(F.transform(F.map_entries(members), with_path), F.array())
+def _node(path: Column, value: Column, is_member: bool = True) -> Column:
+    return F.struct(path.alias("path"), value.alias("value"), F.lit(is_member).alias("is_member"))
 
 
 def _end_mark(payload: Column) -> Column:

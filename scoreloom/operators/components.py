@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scoreloom.sources.storage import materialize
+from scoreloom.storage import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from scoreloom.definitions import ARREARS_STATUS, CONTRACT_ID, LONG_HORIZON
 from scoreloom.functions.periods import month_index, window_month_range
 from scoreloom.operators.frames import stack
 from scoreloom.operators.sequences import with_preceding
-from scoreloom.sources.storage import materialize
+from scoreloom.storage import materialize
 
 _TERMS = ("phase", "credit_limit", "total_amount")
 

@@ -14,7 +14,7 @@ from scoreloom.operators.components import connected_components
 from scoreloom.operators.frames import keep_greatest, stack
 from scoreloom.operators.scoring import in_hundredths, points_name
 from scoreloom.operators.sequences import with_preceding
-from scoreloom.sources.storage import materialize
+from scoreloom.storage import materialize
 
 # Sketches of 2**14 buckets have a standard error below 1%.
 _SKETCH_PRECISION = 14

@@ -81,8 +81,8 @@ def _payments(loans: Column, financing_type: str, horizon: int) -> Column:
     """A loan pays once for each of its profiles in the window. Loans of other types only make the sum 0."""
 
     def payments(loan: Column) -> Column:
-        payment = monthly_payment(loan).alias("payment")
-        return F.transform(_within(loan["profiles"], horizon), lambda row: F.struct(row["month"].alias("month"), payment))
+        months, payment = _within(loan["profiles"], horizon)["month"], monthly_payment(loan)
+        return F.transform(months, lambda month: F.struct(month.alias("month"), payment.alias("payment")))
 
     def total(paying: Column) -> Column:
         of_type = F.filter(paying, lambda loan: loan["financing_type"] == financing_type)

@@ -14,7 +14,7 @@ from scoreloom.functions.documents import (
 )
 from scoreloom.functions.values import read_time
 from scoreloom.operators.frames import with_computed_once
-from scoreloom.sources.storage import materialize
+from scoreloom.storage import materialize
 
 # Where a request holds the customer id, the as-of time and the credit history.
 CUSTOMER_PATH = "contract_info.customer_id"

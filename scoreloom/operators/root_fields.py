@@ -11,7 +11,7 @@ from scoreloom.functions.documents import json_kind, json_scalar
 from scoreloom.functions.values import read_number
 from scoreloom.operators.frames import conform_schema
 from scoreloom.operators.history import history_fields
-from scoreloom.sources.storage import materialize
+from scoreloom.storage import materialize
 
 # The paths that the model requires, under the short names by which they are reported.
 REQUIRED_PATHS = {

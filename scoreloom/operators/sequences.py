@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from scoreloom.functions.arithmetic import or_zero
 from scoreloom.functions.columns import named
-from scoreloom.sources.storage import materialize
+from scoreloom.storage import materialize
 
 _SLICE = "_slice"
 

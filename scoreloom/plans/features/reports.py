@@ -13,7 +13,7 @@ from scoreloom.operators.frames import attach_by_report, line_up
 from scoreloom.operators.lookback import lookback_aggregates, lookback_filter
 from scoreloom.operators.panels import card_panel, monthly_panel, overdraft_panel, payment_panel, status_months
 from scoreloom.plans.inputs import Inputs
-from scoreloom.sources.storage import new_folder, write_table
+from scoreloom.storage import new_folder, write_table
 
 
 def build_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

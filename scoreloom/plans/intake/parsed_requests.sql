@@ -1,6 +1,7 @@
 -- Every request with its document, if that is one JSON object, and its envelope.
 WITH documents AS (
-    SELECT *, CASE WHEN json_valid(payload) AND regexp_matches(payload, '^\s*\{') THEN CAST(payload AS JSON) END AS document
+    SELECT *, CASE WHEN json_valid(payload) AND regexp_matches(payload, '^\s*\{')
+                   THEN CAST(payload AS JSON) END AS document
     FROM score_requests
 ), envelopes AS (
     SELECT *,

@@ -1,7 +1,8 @@
 -- uses: contract_objects, contracts_table
 WITH lists AS (
     SELECT report_id, family, contract_pos, contract -> 'Profiles' AS node,
-           [item FOR item IN if(json_type(node) = 'ARRAY', node -> '$[*]', [node]) IF json_type(item) = 'OBJECT'] AS items
+           [item FOR item IN if(json_type(node) = 'ARRAY', node -> '$[*]', [node])
+            IF json_type(item) = 'OBJECT'] AS items
     FROM contract_objects
 ), objects AS (
     SELECT report_id, family, contract_pos, generate_subscripts(items, 1) - 1 AS profile_pos, unnest(items) AS profile

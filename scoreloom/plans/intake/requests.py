@@ -6,7 +6,7 @@ from scoreloom.operators import history
 from scoreloom.operators.envelope import accepted
 from scoreloom.operators.root_fields import summarize_root_fields, widen_root_fields
 from scoreloom.plans.inputs import Inputs
-from scoreloom.sources.storage import materialize, new_folder, write_table
+from scoreloom.storage import materialize, new_folder, write_table
 
 
 def extract_envelope(spark: SparkSession, data_dir: str) -> DataFrame:

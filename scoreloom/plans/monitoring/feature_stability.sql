@@ -10,7 +10,8 @@ WITH cells AS (
            (coalesce(reports, 0) + 0.5) / sum(coalesce(reports, 0) + 0.5) OVER bins AS seen,
            (all_reports + 0.5) / sum(all_reports + 0.5) OVER bins AS usual
     FROM (SELECT DISTINCT feature, quarter_start FROM cells)
-    JOIN (SELECT feature, bin, sum(reports) AS all_reports, sum(points) AS all_points FROM cells GROUP BY ALL) USING (feature)
+    JOIN (SELECT feature, bin, sum(reports) AS all_reports, sum(points) AS all_points FROM cells GROUP BY ALL)
+        USING (feature)
     LEFT JOIN cells USING (feature, quarter_start, bin)
     WINDOW bins AS (PARTITION BY feature, quarter_start)
 )

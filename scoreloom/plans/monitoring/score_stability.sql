@@ -12,7 +12,9 @@ WITH incoming AS (
     )
     GROUP BY month, band
 ), shares AS (
-    SELECT month, seen / sum(seen) OVER (PARTITION BY month) AS seen, usual / sum(usual) OVER (PARTITION BY month) AS usual
+    SELECT month,
+           seen / sum(seen) OVER (PARTITION BY month) AS seen,
+           usual / sum(usual) OVER (PARTITION BY month) AS usual
     FROM counts
     WHERE EXISTS (FROM champion_scores)
 )

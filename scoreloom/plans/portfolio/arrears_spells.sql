@@ -8,8 +8,9 @@ WITH statuses AS (
     SELECT report_id, family, contract_pos,
            min(month) AS first_month, max(month) AS last_month, count(*) AS months, max(status) AS worst_status
     FROM (
-        SELECT *, month - to_months(row_number() OVER (PARTITION BY report_id, family, contract_pos ORDER BY month)) AS run
+        SELECT *, month - to_months(row_number() OVER contract) AS run
         FROM statuses WHERE status >= 2
+        WINDOW contract AS (PARTITION BY report_id, family, contract_pos ORDER BY month)
     )
     GROUP BY report_id, family, contract_pos, run
 )

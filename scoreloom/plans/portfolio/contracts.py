@@ -11,7 +11,7 @@ from scoreloom.operators.frames import split_by_time
 from scoreloom.operators.profiles import attach_contracts
 from scoreloom.plans.inputs import Inputs
 from scoreloom.sources.merge_table import MergeTable
-from scoreloom.sources.storage import materialize, new_folder, write_table
+from scoreloom.storage import materialize, new_folder, write_table
 
 _BALANCE_PERCENTILES = (50, 90, 99)
 

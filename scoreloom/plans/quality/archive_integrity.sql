@@ -13,7 +13,8 @@ FROM (
     UNION ALL
     SELECT report_id, 'refiled' FROM usable_reports QUALIFY count(*) OVER (PARTITION BY customer_id, as_of) > 1
     UNION ALL
-    SELECT report_id, 'no_contract' FROM report_profiles ANTI JOIN report_contracts USING (report_id, family, contract_pos)
+    SELECT report_id, 'no_contract'
+    FROM report_profiles ANTI JOIN report_contracts USING (report_id, family, contract_pos)
     UNION ALL
     SELECT report_id, 'repeated_code' FROM typed_contracts WHERE contract_code IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY report_id, contract_code) > 1

@@ -7,7 +7,7 @@ from scoreloom.definitions import CHALLENGER, CHAMPION
 from scoreloom.operators import scoring
 from scoreloom.plans.inputs import Inputs
 from scoreloom.sources.scorecards import read_binnings, read_scorecards
-from scoreloom.sources.storage import new_folder, write_table
+from scoreloom.storage import new_folder, write_table
 
 
 def score_archive(

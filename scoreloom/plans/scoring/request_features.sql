@@ -33,7 +33,8 @@ WITH recent AS (
     FROM recent WHERE family = 'Instalments' GROUP BY report_id
 ), living AS (
     SELECT report_id,
-           nullif(coalesce(sum(remaining_instalments), 0) / coalesce(sum(total_instalments), 0), 'NaN') AS pct_rm_term_lv
+           nullif(coalesce(sum(remaining_instalments), 0) / coalesce(sum(total_instalments), 0), 'NaN')
+               AS pct_rm_term_lv
     FROM contracts_table WHERE family = 'Instalments' AND phase = 'LV' GROUP BY report_id
 ), summaries AS (
     SELECT report_id,

@@ -9,7 +9,7 @@ from scoreloom.operators.frames import stack
 from scoreloom.plans.inputs import Inputs
 from scoreloom.sources.report_files import read_report_files
 from scoreloom.sources.scorecards import read_scorecard
-from scoreloom.sources.storage import materialize, new_folder, write_json, write_table
+from scoreloom.storage import materialize, new_folder, write_json, write_table
 
 
 def score_reports(

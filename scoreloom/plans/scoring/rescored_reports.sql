@@ -12,7 +12,8 @@ WITH profiles AS (
     SELECT rule, report_id, family, lag, max(status) AS status,
            coalesce(sum(residual_amount), 0) / nullif(sum(credit_limit), 0) AS card_rate,
            nullif(sum(coalesce(utilization, 0)) FILTER (financing_type = '41' AND contract_code IS NOT NULL)
-                  / sum(coalesce(granted, 0)) FILTER (financing_type = '41' AND contract_code IS NOT NULL), 'NaN') AS usage,
+                  / sum(coalesce(granted, 0)) FILTER (financing_type = '41' AND contract_code IS NOT NULL),
+                  'NaN') AS usage,
            sum(if(financing_type = '22', coalesce(payment, 0), 0)) FILTER (contract_code IS NOT NULL) AS cash,
            sum(if(financing_type = '23', coalesce(payment, 0), 0)) FILTER (contract_code IS NOT NULL) AS consumer
     FROM profiles

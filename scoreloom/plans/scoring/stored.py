@@ -14,7 +14,7 @@ from scoreloom.operators.scoring import with_score
 from scoreloom.plans.inputs import Inputs
 from scoreloom.sources.merge_table import MergeTable
 from scoreloom.sources.monthly_table import MonthlyTable
-from scoreloom.sources.storage import materialize, new_folder
+from scoreloom.storage import materialize, new_folder
 
 
 def customer_scores_table(spark: SparkSession, output_dir: str) -> MergeTable:

@@ -5,7 +5,8 @@ WITH reports AS (
     UNION ALL
     SELECT 'request', * FROM request_features
 ), feature_values AS (
-    FROM reports UNPIVOT INCLUDE NULLS (value FOR feature IN (COLUMNS(* EXCLUDE (origin, report_id, customer_id, as_of))))
+    SELECT * FROM reports
+    UNPIVOT INCLUDE NULLS (value FOR feature IN (COLUMNS(* EXCLUDE (origin, report_id, customer_id, as_of))))
 )
 SELECT feature_values.*, model_name, intercept, beta,
        CAST(CASE WHEN value IS NULL THEN -1
@@ -13,6 +14,6 @@ SELECT feature_values.*, model_name, intercept, beta,
                  ELSE len([point FOR point IN splits IF point <= value]) END AS INTEGER) AS bin,
        CASE bin WHEN -1 THEN missing_woe WHEN -2 THEN special_woe ELSE woe[bin + 1] END AS weight,
        round_even(100 * (487.122876205 / 9 - 28.853900818 * (beta * weight + intercept / 9)), 0) AS hundredths,
-       list_max([round_even(100 * (487.122876205 / 9 - 28.853900818 * (beta * entry + intercept / 9)), 0) FOR entry IN woe])
-           AS best_hundredths
+       list_max([round_even(100 * (487.122876205 / 9 - 28.853900818 * (beta * entry + intercept / 9)), 0)
+                 FOR entry IN woe]) AS best_hundredths
 FROM feature_values JOIN scorecard_bins USING (feature) JOIN sound_models USING (model_name)

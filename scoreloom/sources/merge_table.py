@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from scoreloom.operators.frames import keep_greatest
-from scoreloom.sources.storage import list_folder
+from scoreloom.storage import list_folder
 
 _CHANGES = "changes"
 _SNAPSHOT = "snapshot"

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from scoreloom.functions.periods import date_array
-from scoreloom.sources.storage import list_folder
+from scoreloom.storage import list_folder
 
 
 @dataclass(frozen=True)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scoreloom.sources.storage import stored_bytes
+from scoreloom.storage import stored_bytes
 
 _ROW_GROUP_BYTES = 128 * 2**20
 

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from scoreloom.operators.envelope import parse_requests
 from scoreloom.operators.history import CHILD_COUNTS, REPORT_TABLES, nest_reports, report_tables, stored_row_counts
 from scoreloom.sources.merge_table import MergeTable
-from scoreloom.sources.storage import cached, materialize, write_table
+from scoreloom.storage import cached, materialize, write_table
 from scoreloom.streaming.job import BATCH_ID, StreamJob, update_into
 
 

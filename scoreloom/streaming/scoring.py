@@ -12,7 +12,7 @@ from scoreloom.operators.performance import known_outcomes
 from scoreloom.operators.scoring import flatten_responses, request_responses, with_score
 from scoreloom.scorecard import Scorecard
 from scoreloom.sources.merge_table import MergeTable
-from scoreloom.sources.storage import cached
+from scoreloom.storage import cached
 from scoreloom.streaming.job import BATCH_ID, StreamJob, merge_batch, update_into
 
 # Outcomes are matched to a request for this long after its as-of time.
@@ -81,7 +81,8 @@ class DailyMonitor(ScoringJob):
                 *(F.count_if(error == name).alias(name) for name in (BAD_JSON, NO_CUSTOMER, BAD_TIME)),
                 F.count_if(error.isNull()).alias("scored"),
                 F.count_if(error.isNull() & ~F.col("has_history")).alias("no_history"),
-                *(F.avg(F.when(error.isNull(), F.col(name))).alias(f"mean_{name}") for name in ("score", "probability")),
+                F.avg(F.when(error.isNull(), F.col("score"))).alias("mean_score"),
+                F.avg(F.when(error.isNull(), F.col("probability"))).alias("mean_probability"),
             )
         )
         return update_into(self._days, days)

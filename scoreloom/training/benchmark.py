@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from scoreloom.definitions import FEATURES
 from scoreloom.operators.frames import stack
-from scoreloom.sources.storage import materialize
+from scoreloom.storage import materialize
 
 # Trees need finite inputs but use only their order: infinities become extremes, and missing lies below them.
 _EXTREME = 1e30

@@ -21,7 +21,7 @@ from scoreloom.operators.frames import stack
 from scoreloom.operators.performance import label_counts, with_information_value
 from scoreloom.operators.scoring import MISSING_BIN
 from scoreloom.operators.sequences import with_preceding
-from scoreloom.sources.storage import materialize
+from scoreloom.storage import materialize
 
 # Values closer than this share of their size differ only by rounding, and are never cut apart.
 _ROUNDING_GAP = 1e-9
@@ -139,10 +139,9 @@ def _candidate_cuts(values: DataFrame, rules: BinningRules) -> DataFrame:
     cut = F.struct("point", *below)
     alone = F.struct(*named({"information": information(*lower) + information(*upper), "cut": cut}))
     step = F.floor(rules.grid_steps * (lower[0] + lower[1]) / size)
-    steps = cuts.groupBy("feature", "present", "everyone", step).agg(F.min(cut).alias("cut"), F.max(alone).alias("alone"))
-    return steps.groupBy("feature", "present", "everyone").agg(
-        F.array_append(F.collect_list("cut"), F.max("alone")["cut"]).alias("cuts")
-    )
+    steps = cuts.groupBy(*totals.columns, step).agg(F.min(cut).alias("cut"), F.max(alone).alias("alone"))
+    grid_and_best = F.array_append(F.collect_list("cut"), F.max("alone")["cut"])
+    return steps.groupBy(*totals.columns).agg(grid_and_best.alias("cuts"))
 
 
 def _between(lower: Column, upper: Column) -> Column:

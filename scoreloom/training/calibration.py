@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from scoreloom.functions.arithmetic import or_zero
 from scoreloom.operators.performance import ranking_power
-from scoreloom.sources.storage import materialize
+from scoreloom.storage import materialize
 
 
 def calibrate_scores(counts: DataFrame) -> DataFrame:

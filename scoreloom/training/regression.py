@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from scoreloom.definitions import FEATURES
 from scoreloom.operators.scoring import MISSING_BIN, predict_probability, woe_name, woe_transform
 from scoreloom.scorecard import Binning, Scorecard
-from scoreloom.sources.storage import materialize
+from scoreloom.storage import materialize
 from scoreloom.training.binning import BinningRules, fit_bins
 
 INTERCEPT_TERM = "const"
@@ -69,7 +69,9 @@ def coefficient_table(patterns: DataFrame, scorecard: Scorecard) -> DataFrame:
     return fit.where(has_both).select(F.explode(by_term).alias("term", "coefficient"), *fit.columns)
 
 
-def fit_scorecard(labelled: DataFrame, name: str, rules: BinningRules = BinningRules(), ridge: float = 1.0) -> Scorecard:
+def fit_scorecard(
+    labelled: DataFrame, name: str, rules: BinningRules = BinningRules(), ridge: float = 1.0
+) -> Scorecard:
     """Learn a sound scorecard: monotone bins and their weights, then the coefficients."""
     bins = sorted(fit_bins(labelled, rules).collect(), key=lambda row: row.bin)
 

@@ -178,7 +178,8 @@ def frame(spark: SparkSession, schema: str, rows: Sequence) -> DataFrame:
 
 def arrow_table(schema: str, rows: Sequence) -> pa.Table:
     types = {name: _ARROW_TYPES[kind] for name, kind in map(str.split, schema.split(","))}
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(types, row)) for row in rows], pa.schema(types))
+    records = [row if isinstance(row, dict) else dict(zip(types, row)) for row in rows]
+    return pa.Table.from_pylist(records, pa.schema(types))
 
 
 def _objects(value: object) -> list[dict]:

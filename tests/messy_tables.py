@@ -31,7 +31,8 @@ TIMES = [
     "2025-01-31 08:00:00",
 ]
 BAD_TIMES = ["soon", "2024-02-30", "2024-05-01 24:00:00", "0000-01-01", " 2024-05-01", "2024-05-01Z", "", None]
-ODD_NUMBERS = [0, 0, "0", -35, " 7.50 ", ".5", "1.2E+03", "01", "N/A", "NaN", "Infinity", "1e999", "1,200", "1d", "", None]
+NOT_NUMBERS = ["N/A", "NaN", "Infinity", "1e999", "1,200", "1d", "", None]
+ODD_NUMBERS = [0, 0, "0", -35, " 7.50 ", ".5", "1.2E+03", "01", *NOT_NUMBERS]
 DAYS = ["01032024", 1122024, "15062024", "30122025", "10092023", "31022024", "00000000", "2024-03-01", "null", None]
 # Payloads that are corrupted on purpose.
 BROKEN_PAYLOADS = [None, "", "  ", "[]", "7", "timeout", '{"contract_info": {"customer_id": "a"', "{} {}", "{}"]
@@ -55,7 +56,7 @@ def write_messy_tables(folder: Path, seed: int = 7, reports: int = 150) -> str:
         payload(_history(draw), draw.choice([*CUSTOMERS, 7, 7.5, True]), _time(draw), indent=draw.choice([None, 1]))
         for _ in range(reports // 2)
     ]
-    payloads += [*payloads[:5], *BROKEN_PAYLOADS, *(payload(empty) for empty in (None, {}, [], "none", {"Contract": 3}))]
+    payloads += [*payloads[:5], *BROKEN_PAYLOADS, *map(payload, [None, {}, [], "none", {"Contract": 3}])]
     # Half of the requests share their id with an archived report.
     first_id = reports - len(payloads) // 2
     requests = [

@@ -22,8 +22,8 @@ def test_a_batch_job_shows_its_result(spark, data_dir, capsys):
 
 
 def test_a_batch_job_takes_typed_options_and_saves_its_result(spark, messy_dir, tmp_path):
-    options = ["--output-dir", str(tmp_path / "out"), "--redo-month", "2024-06-01", "--save-to", str(tmp_path / "saved")]
-    cli.main(["backfill_scores", "--data-dir", messy_dir, "--model-name", "late", *options])
+    folders = ["--data-dir", messy_dir, "--output-dir", str(tmp_path / "out"), "--save-to", str(tmp_path / "saved")]
+    cli.main(["backfill_scores", "--model-name", "late", "--redo-month", "2024-06-01", *folders])
     saved = spark.read.parquet(str(tmp_path / "saved"))
     assert set(rows_of(saved, "as_of_month", "model_name")) == {(date(2024, 6, 1), "late")}
 

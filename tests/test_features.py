@@ -51,7 +51,7 @@ CASES = {
     "an older loan leaves the short window missing": (history(loans=[loan("22", "2024-11")]), {CONSUMER: 0}),
     "a repeated month pays again": (history(loans=[loan(22, "2025-02", "2025-2")]), {CASH: 200, CONSUMER: 0}),
     "a month up to 30 days ahead counts": (history(loans=[loan("22", "2025-04", "2025-05")]), {CASH: 100, CONSUMER: 0}),
-    "a loan of no term pays infinitely": (history(loans=[loan("22", "2025-02", term=0)]), {CASH: math.inf, CONSUMER: 0}),
+    "a term of zero pays infinitely": (history(loans=[loan("22", "2025-02", term=0)]), {CASH: math.inf, CONSUMER: 0}),
     "opposite infinities in one month are skipped": (
         history(loans=[loan("22", "2025-02", term=0), loan("22", "2025-02", amount=-1, term=0), loan("22", "2025-01")]),
         {CASH: 100, CONSUMER: 0},
@@ -89,7 +89,7 @@ def computed(spark, tmp_path_factory):
     tables = {"score_requests": requests_of(*map(payload, histories)), **archive_of(histories)}
     inputs = Inputs(spark, write_tables(tmp_path_factory.mktemp("cases"), **tables))
     forms = {"request": with_document_features(inputs.requests), "archive": inputs.features}
-    return {form: dict(zip(CASES, rows.orderBy("report_id").select(*FEATURES).collect())) for form, rows in forms.items()}
+    return {form: dict(zip(CASES, rows.sort("report_id").select(*FEATURES).collect())) for form, rows in forms.items()}
 
 
 @pytest.mark.parametrize("form", ["request", "archive"])

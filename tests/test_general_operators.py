@@ -25,7 +25,8 @@ def test_flattening_names_columns_by_path_and_leaves_arrays_whole(spark):
 
 
 def test_lining_up_keeps_every_key_and_matches_null_keys(spark):
-    left, right = frame(spark, "k int, a int", [(1, 10), (None, 20)]), frame(spark, "k int, b int", [(2, 30), (None, 40)])
+    left = frame(spark, "k int, a int", [(1, 10), (None, 20)])
+    right = frame(spark, "k int, b int", [(2, 30), (None, 40)])
     assert rows_of(line_up([left, right], ["k"])) == [(None, 20, 40), (1, 10, None), (2, None, 30)]
 
 
@@ -42,7 +43,8 @@ def test_time_batches_hold_every_row_once_and_in_order(spark):
 
 def test_grouped_statistics_of_missing_values_and_null_keys(spark):
     rows = frame(spark, "k string, x double", [("a", 1.0), ("a", 5.0), ("a", None), (None, None)])
-    assert rows_of(grouped_stats(rows, ["k"], "x", months=12)) == [(None, None, None, None, 0, 0, 0), ("a", 3, 1, 5, 6, 2, 0.5)]
+    statistics = grouped_stats(rows, ["k"], "x", months=12)
+    assert rows_of(statistics) == [(None, None, None, None, 0, 0, 0), ("a", 3, 1, 5, 6, 2, 0.5)]
     assert grouped_stats(rows, [], "x", ["max", "avg"]).first().asDict() == {"x_max": 5, "x_avg": None}
     with pytest.raises(ValueError, match="unknown statistic 'mode'"):
         grouped_stats(rows, ["k"], "x", ["mode"])
@@ -59,7 +61,8 @@ def test_a_lookback_window_is_one_month_wider_and_null_when_empty(spark):
 def test_looking_back_equals_a_plain_scan_however_the_rows_are_sliced(spark, slices):
     draw = random.Random(slices)
     # The hot key has long stretches without a value, which must be carried across whole slices.
-    rows = [(draw.choice(["hot"] * 20 + list("abcxyz")), step, step if draw.random() < 0.03 else None) for step in range(400)]
+    keys = ["hot"] * 20 + list("abcxyz")
+    rows = [(draw.choice(keys), step, step if draw.random() < 0.03 else None) for step in range(400)]
     expected = []
     for key, step, _ in rows:
         before = [value for other, earlier, value in rows if other == key and earlier < step and value is not None]
@@ -68,12 +71,15 @@ def test_looking_back_equals_a_plain_scan_however_the_rows_are_sliced(spark, sli
     table = frame(spark, "k string, step int, x bigint", draw.sample(rows, len(rows)))
     with session_settings(spark, AS_IF_LARGE | {"spark.sql.shuffle.partitions": str(slices)}):
         scanned = with_preceding(table, ["k"], ["step"], latest={"last": F.col("x")}, totals={"total": F.col("x")})
-        assert rows_of(scanned.drop("x")) == sorted(expected)
+        results = scanned.withColumn("task", F.spark_partition_id()).collect()
+    assert sorted((row.k, row.step, row.last, row.total) for row in results) == sorted(expected)
+    assert len({row.task for row in results if row.k == "hot"}) >= slices / 3
 
 
 def test_components_of_a_long_chain_a_hub_and_small_groups(spark):
     chain = random.Random(1).sample(range(1500), 1500)
-    edges = [*zip(chain, chain[1:]), *((2000, leaf) for leaf in range(2001, 2400)), (3001, 3000), (3000, 3001), (4000, 4000)]
+    hub = [(2000, leaf) for leaf in range(2001, 2400)]
+    edges = [*zip(chain, chain[1:]), *hub, (3001, 3000), (3000, 3001), (4000, 4000)]
     components = connected_components(frame(spark, "node int, other int", edges))
     groups = components.groupBy("component").agg(F.min("node"), F.max("node"), F.count("*")).drop("component")
     assert rows_of(groups) == [(0, 1499, 1500), (2000, 2399, 400), (3000, 3001, 2)]

@@ -26,7 +26,8 @@ ROWS_WITHOUT_REPORTS = {"portfolio_exposure": 1, "gini_interval": 1, "fit_bins":
 
 @pytest.fixture(scope="module")
 def folders(messy_dir, tmp_path_factory) -> dict[str, str]:
-    return {"sample": data_folder("sf0.001"), "messy": messy_dir, "empty": write_tables(tmp_path_factory.mktemp("empty"))}
+    empty_dir = write_tables(tmp_path_factory.mktemp("empty"))
+    return {"sample": data_folder("sf0.001"), "messy": messy_dir, "empty": empty_dir}
 
 
 @pytest.fixture(scope="module")

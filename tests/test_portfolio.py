@@ -29,9 +29,10 @@ def linked_by_brute_force(holdings):
     for customer, code in holdings:
         if customer is not None:
             members, codes = {customer}, {code} - {None}
-            touching = [group for group in groups if group[0] & members or group[1] & codes]
-            groups = [group for group in groups if group not in touching]
-            groups.append((members.union(*(group[0] for group in touching)), codes.union(*(group[1] for group in touching))))
+            for group in [group for group in groups if group[0] & members or group[1] & codes]:
+                groups.remove(group)
+                members, codes = members | group[0], codes | group[1]
+            groups.append((members, codes))
     return sorted((member, min(members), len(members), len(codes)) for members, codes in groups for member in members)
 
 
@@ -58,7 +59,7 @@ def test_linked_borrowers_with_a_hot_code_and_missing_values(spark):
 def test_distinct_borrowers_are_close_to_the_true_counts(spark, data_dir):
     columns, condition = "year(month) * 12 + month(month), customer_id, status", "month NOTNULL AND customer_id NOTNULL"
     rows = set(defined_rows(data_dir, "typed_profiles", columns, condition))
-    estimates = {month.year * 12 + month.month: counts for month, *counts in distinct_borrowers(spark, data_dir).collect()}
+    estimates = {day.year * 12 + day.month: counts for day, *counts in distinct_borrowers(spark, data_dir).collect()}
     assert estimates.keys() == {month for month, _, _ in rows}
     for month, counts in estimates.items():
         truths = (
@@ -75,8 +76,9 @@ def test_balance_percentiles_are_within_their_rank_error(spark, data_dir):
     for family, month, balance in sorted(defined_rows(data_dir, "typed_profiles", columns, condition)):
         balances[family, month].append(balance)
     rows = balance_percentiles(spark, data_dir).collect()
-    assert {(row.family, row.month): row.value_count for row in rows} == {key: len(seen) for key, seen in balances.items()}
+    assert len(rows) == len(balances)
     for row in rows:
+        assert row.value_count == len(balances[row.family, row.month])
         for percentile in (50, 90, 99):
             assert_is_quantile(row[f"p{percentile}"], balances[row.family, row.month], percentile / 100, 0.005)
 

@@ -39,7 +39,8 @@ def test_the_first_fault_of_an_envelope_is_its_error(spark):
 
 
 def test_only_strings_and_integers_are_ids(spark):
-    ids = [("007", "007"), (-7, "-7"), (10**25, str(10**25)), ("true", "true"), (7.0, None), (True, None), (["a"], None)]
+    ids = [("007", "007"), (-7, "-7"), (10**25, str(10**25)), ("true", "true")]
+    ids += [(7.0, None), (True, None), (["a"], None)]
     requests = parsed(spark, *(payload({}, sent) for sent, _ in ids))
     assert rows_of(requests, "report_id", "customer_id") == [(index, read) for index, (_, read) in enumerate(ids)]
 
@@ -129,4 +130,5 @@ def test_paths_beyond_the_column_limit_are_kept_in_a_map(spark):
     requests = accepted(parsed(spark, payload({"usual": 1, "rare": "", **renounced}), payload({"usual": None})))
     wide = widen_root_fields(requests, max_columns=2)
     assert [row.rare_fields for row in wide.orderBy("report_id").collect()] == [{"rare": ""}, {}]
-    assert rows_of(summarize_root_fields(wide), "report_id", "cards_renounced", "other_fields") == [(0, 2, 2), (1, None, 0)]
+    summary = summarize_root_fields(wide)
+    assert rows_of(summary, "report_id", "cards_renounced", "other_fields") == [(0, 2, 2), (1, None, 0)]

@@ -37,8 +37,8 @@ def with_first_binning(**changes):
 @pytest.fixture(scope="module")
 def worked_dir(tmp_path_factory):
     worked = worked_history()
-    requests = requests_of(payload(worked), payload(None), payload(worked, as_of="soon"), payload(worked, sort_keys=True))
-    return write_tables(tmp_path_factory.mktemp("worked"), score_requests=requests)
+    payloads = [payload(worked), payload(None), payload(worked, as_of="soon"), payload(worked, sort_keys=True)]
+    return write_tables(tmp_path_factory.mktemp("worked"), score_requests=requests_of(*payloads))
 
 
 @pytest.fixture(scope="module")

@@ -10,14 +10,14 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from scoreloom.operators.history import CONTRACT_FIELDS, PROFILE_FIELDS
+from scoreloom.operators.history import CONTRACT_FIELDS, PROFILE_FIELDS, REPORT_TABLES
 from scoreloom.plans.intake.requests import ingest_reports
 from scoreloom.plans.portfolio.contracts import merge_contract_history
 from scoreloom.plans.scoring.requests import score_report_files
 from scoreloom.plans.scoring.stored import backfill_scores, upsert_customer_scores
 from scoreloom.scorecard import UnsoundScorecardError
 from scoreloom.sources.merge_table import MergeTable
-from scoreloom.sources.storage import materialize, shared_folder
+from scoreloom.storage import materialize, shared_folder
 from tests.builders import archive_of, contract, frame, history, payload, requests_of, worked_history, write_tables
 from tests.support import rows_of
 
@@ -67,7 +67,8 @@ def test_a_late_request_does_not_overwrite_a_newer_score(spark, tmp_path):
         return rows_of(upsert_customer_scores(spark, data_dir, str(tmp_path / "out")), "customer_id", "origin", "score")
 
     assert upsert("first", payload(worked_history(), as_of="2025-03-16")) == [("C1", "archive", 574)]
-    assert upsert("second", payload(worked_history()), payload({}, "C2")) == [("C1", "request", 530), ("C2", "request", 574)]
+    merged = upsert("second", payload(worked_history()), payload({}, "C2"))
+    assert merged == [("C1", "request", 530), ("C2", "request", 574)]
 
 
 def test_merging_the_history_again_changes_nothing_and_unmatched_profiles_are_set_aside(spark, messy_dir, tmp_path):
@@ -109,7 +110,7 @@ def test_ingesting_twice_adds_nothing_and_empty_tables_keep_their_columns(spark,
     for _ in range(2):
         counts = ingest_reports(spark, data_dir, str(tmp_path / "out"))
         assert rows_of(counts) == [(0, None, 1, 0, 0), (1, "bad_json", 0, 0, 0)]
-    stored = {name: spark.read.parquet(str(tmp_path / "out" / name)) for name in ("contracts", "profiles", "quarantine")}
+    stored = {name: spark.read.parquet(str(tmp_path / "out" / name)) for name in REPORT_TABLES}
     assert set(CONTRACT_FIELDS) < set(stored["contracts"].columns)
     assert set(PROFILE_FIELDS) < set(stored["profiles"].columns)
     assert rows_of(stored["quarantine"], "payload") == [("made-up gateway timeout",)]
@@ -128,7 +129,8 @@ def test_scoring_a_folder_of_report_files(spark, tmp_path):
     (inbox / "older" / "cut.json").write_text(cut_off)
 
     for _ in range(2):
-        assert rows_of(score_report_files(spark, data_dir, str(inbox), str(output)), "customer_id", "error", "score") == [
+        results = score_report_files(spark, data_dir, str(inbox), str(output))
+        assert rows_of(results, "customer_id", "error", "score") == [
             (None, "bad_json", None),
             (None, "bad_json", None),
             ("Zoë", None, 530),

@@ -79,10 +79,12 @@ def test_a_batch_cut_off_between_two_tables_is_completed_without_repeats(spark,
 
 def test_the_last_received_delivery_of_a_report_stands_whenever_it_arrives(spark, tmp_path):
     job = DistinctReports(spark, str(tmp_path), CHAMPION_CARD)
-    deliver(job, score_requests=[request(1, 9, payload(WORKED)), request(2, 0, payload(EMPTY, "C2")), request(3, 0, "{")])
+    retried = payload(EMPTY, "C2")
+    deliver(job, score_requests=[request(1, 9, payload(WORKED)), request(2, 0, retried), request(3, 0, None)])
     earlier = request(4, 1, payload(EMPTY, as_of="2025-03-17T10:30:00Z"))
-    deliver_and_crash(job, MergeTable, "merge", score_requests=[earlier, request(5, 0, payload(EMPTY, "C2"))])
-    assert rows_of(job.result().drop("as_of", "probability")) == [("C1", 2, 4, 1, 530, True), ("C2", 2, 2, 5, 574, False)]
+    deliver_and_crash(job, MergeTable, "merge", score_requests=[earlier, request(5, 0, retried)])
+    reports = job.result().drop("as_of", "probability")
+    assert rows_of(reports) == [("C1", 2, 4, 1, 530, True), ("C2", 2, 2, 5, 574, False)]
 
 
 def test_late_requests_count_for_their_own_day(spark, tmp_path):
@@ -112,7 +114,8 @@ def test_a_late_request_joins_two_bursts_into_one(spark, tmp_path):
     deliver(job, score_requests=[request(index, at, text) for index, at in enumerate([0, 60, 170, 180, just_too_late])])
     assert rows_of(job.result(), "requests", "applications") == [(2, 1), (2, 1)]
 
-    deliver(job, score_requests=[request(8, 110, payload(EMPTY, as_of="soon")), request(9, 1, payload({}, as_of="2025-01-01"))])
+    bridge = request(8, 110, payload(EMPTY, as_of="soon"))
+    deliver(job, score_requests=[bridge, request(9, 1, payload(EMPTY, as_of="2025-01-01"))])
     assert rows_of(job.result()) == [("C1", RECEIVED_AT, RECEIVED_AT + timedelta(hours=3), 6, 2)]
 
 

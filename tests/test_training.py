@@ -206,7 +206,8 @@ def test_a_rebuilt_scorecard_holds_on_later_reports_and_does_not_learn_from_them
     model, again = (read_scorecard(spark, str(tmp_path / name), "rebuilt") for name in ("model", "again"))
     assert again.intercept == pytest.approx(model.intercept)
     for ours, theirs in zip(model.binnings, again.binnings):
-        assert replace(ours, beta=0.0) == replace(theirs, beta=0.0) and ours.beta == pytest.approx(theirs.beta, abs=1e-4)
+        assert replace(ours, beta=0.0) == replace(theirs, beta=0.0)
+        assert ours.beta == pytest.approx(theirs.beta, abs=1e-4)
 
 
 def test_selection_keeps_one_of_equal_candidates_and_drops_those_that_reverse_or_drift(spark, tmp_path):
