@@ -1,4 +1,4 @@
-"""The nine model features of reports that are stored as flat, typed tables."""
+"""The features of reports that are stored as flat, typed tables."""
 
 from collections.abc import Mapping
 
@@ -17,15 +17,26 @@ from scoreloom.definitions import (
 )
 from scoreloom.functions.arithmetic import or_zero, unbounded_ratio
 from scoreloom.functions.columns import built_once, named
-from scoreloom.functions.credit import is_card, is_living_loan, is_paying_loan, peak_overdraft_usage
+from scoreloom.functions.credit import is_card, is_living_loan, is_overdraft, is_paying_loan, peak_overdraft_usage
 from scoreloom.functions.periods import month_lag
 from scoreloom.operators.frames import attach_by_report
 from scoreloom.operators.lookback import lookback_aggregates, lookback_filter
 from scoreloom.operators.panels import ALL_PANELS, roll_up_months
 from scoreloom.operators.profiles import attach_as_of, attach_contracts
 
-# The features that come from monthly profiles, and so depend on the as-of date.
+# The model features that come from monthly profiles, and so depend on the as-of date.
 WINDOWED_FEATURES = tuple(name for name in FEATURES if name.endswith(("_l4m", "_l25m")))
+# The columns of `feature_months` that those features read.
+MODEL_MEASURES = (
+    "has_cards",
+    "cc_os_rate",
+    "has_overdrafts",
+    "od_utl_rate",
+    "has_loans",
+    "cashL_mth_pmt",
+    "consumerL_mth_pmt",
+    "in_ln_grp",
+)
 
 # The one family for which the model reads each value of a profile.
 _READ_FOR = {
@@ -42,6 +53,19 @@ _LIVING_TOTALS = {
 }
 
 
+def report_features(reports: DataFrame, counters: DataFrame, contracts: DataFrame, profiles: DataFrame) -> DataFrame:
+    """One row per report with `customer_id`, `as_of` and the nine model features, null where missing."""
+    months = feature_months(lookback_filter(model_profiles(profiles, reports, contracts), LONG_HORIZON))
+    return complete_features(reports, counters, contracts, per_report(months, model_aggregates()))
+
+
+def complete_features(reports: DataFrame, counters: DataFrame, contracts: DataFrame, windowed: DataFrame) -> DataFrame:
+    """One row per report with all nine model features, followed by any further columns of `windowed`."""
+    joined = attach_by_report(reports, windowed, summary_features(counters), living_totals(contracts))
+    further = [name for name in windowed.columns if name not in ("report_id", *FEATURES)]
+    return joined.select("report_id", "customer_id", "as_of", *FEATURES, *further)
+
+
 def summary_features(counters: DataFrame) -> DataFrame:
     """Per report, the sum of all counters of terminated contracts, and the count of renounced cards."""
     terminated, renounced = F.col("path").contains(TERMINATED_MARK), F.col("path") == RENOUNCED_CARDS_PATH
@@ -62,71 +86,80 @@ def living_instalments(contracts: DataFrame) -> DataFrame:
 def living_totals(contracts: DataFrame) -> DataFrame:
     """Per report with living instalment loans: their amounts and terms, and the share of the term left."""
     sums = {name: or_zero(F.sum(column)) for name, column in _LIVING_TOTALS.items()}
-    totals = living_instalments(contracts).groupBy("report_id").agg(*named(sums))
+    totals = per_report(living_instalments(contracts), sums)
     return totals.withColumn("pct_rm_term_lv", unbounded_ratio(F.col("remain_term"), F.col("total_term")))
 
 
-def feature_profiles(profiles: DataFrame, reports: DataFrame, contracts: DataFrame) -> DataFrame:
-    """Profiles joined to their report and contract, with only the values that their family's features read.
+def model_profiles(profiles: DataFrame, reports: DataFrame, contracts: DataFrame) -> DataFrame:
+    """Profiles joined to their report and contract, with only the values that the model reads for their family.
 
     The other values are blanked first, so they are neither parsed nor shuffled.
     """
-    family = F.col("family")
-    lean = profiles.withColumns({name: F.when(family == reader, F.col(name)) for name, reader in _READ_FOR.items()})
-    return attach_contracts(attach_as_of(lean, reports), contracts)
+    read = {name: F.when(F.col("family") == family, F.col(name)) for name, family in _READ_FOR.items()}
+    return attach_contracts(attach_as_of(profiles.withColumns(read), reports), contracts)
 
 
 def feature_months(profiles: DataFrame, extra: Mapping[str, Column] | None = None) -> DataFrame:
-    """The monthly rows behind the windowed features, with any `extra` aggregates over `feature_profiles`."""
+    """All monthly measures of joined profiles, with any `extra` aggregates. Spark prunes those that go unread.
+
+    The `has_` flags keep a month of only cards from turning a missing payment sum into 0, and so on.
+    """
     return roll_up_months(profiles, {**_monthly_measures(), **(extra or {})})
 
 
 @built_once
 def _monthly_measures() -> dict[str, Column]:
-    measures = {name: value for panel in ALL_PANELS for name, value in panel().measures.items()}
-    read = ("cc_os_rate", "od_utl_rate", "cashL_mth_pmt", "consumerL_mth_pmt", "in_ln_grp")
-    # These keep a month of only cards from turning a missing payment sum into 0, and the other way about.
-    present = {"has_cards": F.bool_or(is_card()), "has_loans": F.bool_or(is_paying_loan())}
-    return {name: measures[name] for name in read} | present
+    kinds = {"has_cards": is_card(), "has_overdrafts": is_overdraft(), "has_loans": is_paying_loan()}
+    flags = {name: F.bool_or(is_of_kind) for name, is_of_kind in kinds.items()}
+    return flags | {name: measure for panel in ALL_PANELS for name, measure in panel().measures.items()}
+
+
+def per_report(rows: DataFrame, aggregates: Mapping[str, Column]) -> DataFrame:
+    return rows.groupBy("report_id").agg(*named(aggregates))
+
+
+# The windowed features, as aggregates over `feature_months`. `only_if` names further boolean columns, and a
+# month where one of them is false is treated as absent.
 
 
 @built_once
-def windowed_aggregates(only_if: str | None = None) -> dict[str, Column]:
-    """The six windowed features as aggregates over `feature_months`.
+def card_aggregates(*only_if: str) -> dict[str, Column]:
+    return lookback_aggregates(["cc_os_rate"], ["max", "avg"], [LONG_HORIZON], ["has_cards", *only_if])
 
-    `only_if` names a boolean column; months where it is false are then treated as absent.
-    """
-    counted = F.lit(True) if only_if is None else F.col(only_if)
-    cards, loans = counted & F.col("has_cards"), counted & F.col("has_loans")
-    features = {
-        **lookback_aggregates(["cc_os_rate"], ["avg", "max"], [LONG_HORIZON], cards),
-        **lookback_aggregates(["od_utl_rate"], ["max"], [LONG_HORIZON], counted),
-        **lookback_aggregates(["cashL_mth_pmt"], ["sum"], [SHORT_HORIZON], loans),
-        **lookback_aggregates(["consumerL_mth_pmt"], ["sum"], [LONG_HORIZON], loans),
-        **lookback_aggregates(["in_ln_grp"], ["max"], [SHORT_HORIZON], counted),
-    }
-    features["od_utl_rate_max_l25m"] = peak_overdraft_usage(features["od_utl_rate_max_l25m"])
-    return {name: features[name] for name in WINDOWED_FEATURES}
 
+@built_once
+def overdraft_aggregates(*only_if: str) -> dict[str, Column]:
+    present = ["has_overdrafts", *only_if]
+    peaks = lookback_aggregates(["od_utl_rate"], ["max"], [LONG_HORIZON], present)
+    amounts = lookback_aggregates(["od_lmt", "od_utl"], ["max", "sum", "avg"], [LONG_HORIZON], present)
+    return {name: peak_overdraft_usage(peak) for name, peak in peaks.items()} | amounts
 
-def report_features(reports: DataFrame, counters: DataFrame, contracts: DataFrame, profiles: DataFrame) -> DataFrame:
-    """One row per report with `customer_id`, `as_of` and the nine features, null where missing."""
-    months = feature_months(lookback_filter(feature_profiles(profiles, reports, contracts), LONG_HORIZON))
-    windowed = months.groupBy("report_id").agg(*named(windowed_aggregates()))
-    return complete_features(reports, counters, contracts, windowed)
 
+@built_once
+def payment_aggregates(*only_if: str) -> dict[str, Column]:
+    payments = ["cashL_mth_pmt", "consumerL_mth_pmt"]
+    return lookback_aggregates(payments, ["sum"], [SHORT_HORIZON, LONG_HORIZON], ["has_loans", *only_if])
 
-def complete_features(reports: DataFrame, counters: DataFrame, contracts: DataFrame, windowed: DataFrame) -> DataFrame:
-    """One row per report with all nine features, followed by any further columns of `windowed`."""
-    joined = attach_by_report(reports, windowed, summary_features(counters), living_totals(contracts))
-    further = [name for name in windowed.columns if name not in ("report_id", *FEATURES)]
-    return joined.select("report_id", "customer_id", "as_of", *FEATURES, *further)
+
+@built_once
+def status_aggregates(*only_if: str) -> dict[str, Column]:
+    return lookback_aggregates(["in_ln_grp", "cc_ln_grp", "nonin_ln_group"], ["max"], [SHORT_HORIZON], only_if)
+
+
+def windowed_aggregates(*only_if: str) -> dict[str, Column]:
+    groups = card_aggregates, overdraft_aggregates, payment_aggregates, status_aggregates
+    return {name: aggregate for group in groups for name, aggregate in group(*only_if).items()}
+
+
+def model_aggregates(*only_if: str) -> dict[str, Column]:
+    aggregates = windowed_aggregates(*only_if)
+    return {name: aggregates[name] for name in WINDOWED_FEATURES}
 
 
 def backdated_features(reports: DataFrame, profiles: DataFrame, months: int = 12) -> DataFrame:
-    """The windowed features of each report as of 0 to `months` calendar months before its as-of date.
+    """The windowed model features of each report as of 0 to `months` calendar months before its as-of date.
 
-    The `feature_profiles` are rolled up once. Only the monthly rows are repeated per date, after their last shuffle.
+    The `model_profiles` are rolled up once. Only the monthly rows are repeated per date, after their last shuffle.
     """
     dates = [F.add_months("as_of_date", -months_back) for months_back in range(months + 1)]
     keys = ["report_id", "months_back"]
@@ -135,7 +168,7 @@ def backdated_features(reports: DataFrame, profiles: DataFrame, months: int = 12
     monthly = feature_months(lookback_filter(profiles, reach), {"as_of_date": F.max("as_of_date")}).drop("lag")
     lags = F.posexplode(F.array(*(month_lag(F.col("month"), day) for day in dates))).alias("months_back", "lag")
     relagged = monthly.repartition("report_id").sortWithinPartitions("report_id").select("*", lags)
-    features = lookback_filter(relagged, LONG_HORIZON).groupBy(*keys).agg(*named(windowed_aggregates()))
+    features = lookback_filter(relagged, LONG_HORIZON).groupBy(*keys).agg(*named(model_aggregates()))
 
     dated = reports.withColumn("as_of_date", F.col("as_of").cast("date"))
     steps = dated.select("report_id", F.posexplode(F.array(*dates)).alias("months_back", "as_of_date"))

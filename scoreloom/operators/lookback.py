@@ -1,6 +1,8 @@
 """Grouped statistics, and the same statistics over look-back windows."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -58,15 +60,16 @@ def lookback_aggregates(
     measures: Sequence[str],
     statistics: Sequence[str],
     horizons: Sequence[int],
-    among: Column | None = None,
+    only_if: Sequence[str] = (),
 ) -> dict[str, Column]:
     """An aggregate `<measure>_<statistic>_l<width>m` for each combination, over rows that have a `lag`.
 
-    `among` limits the rows that count as part of a window.
+    A row is part of a window only if all the boolean columns named in `only_if` are true.
     """
-    windows = {window_width(horizon): in_window(F.col("lag"), horizon) for horizon in horizons}
-    if among is not None:
-        windows = {width: window & among for width, window in windows.items()}
+    conditions = [F.col(name) for name in only_if]
+    windows = {
+        window_width(horizon): reduce(and_, conditions, in_window(F.col("lag"), horizon)) for horizon in horizons
+    }
     return {
         f"{measure}_{name}_l{width}m": statistic(name, F.col(measure), window, width)
         for measure in measures

@@ -1,17 +1,14 @@
 """Features of the usable reports. A missing feature is null; 0 and infinity are values of their own."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoreloom.definitions import LONG_HORIZON, SHORT_HORIZON
-from scoreloom.functions.columns import named
-from scoreloom.functions.credit import peak_overdraft_usage
+from scoreloom.functions.credit import is_card, is_overdraft, is_paying_loan
 from scoreloom.operators import features, lookback
+from scoreloom.operators.features import per_report
 from scoreloom.operators.frames import attach_by_report, line_up
-from scoreloom.operators.lookback import lookback_aggregates, lookback_filter
-from scoreloom.operators.panels import card_panel, monthly_panel, overdraft_panel, payment_panel, status_months
+from scoreloom.operators.panels import card_panel, monthly_panel, status_months
 from scoreloom.plans.inputs import Inputs
 from scoreloom.storage import new_folder, write_table
 
@@ -29,49 +26,48 @@ def build_features(spark: SparkSession, data_dir: str, output_dir: str | None =
 def summary_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two model features that come from summary counters: terminated contracts and renounced cards."""
     inputs = Inputs(spark, data_dir)
-    return attach_by_report(inputs.reports.select("report_id"), features.summary_features(inputs.counters))
+    return _for_every_report(inputs, features.summary_features(inputs.counters))
 
 
 def living_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Amounts and terms of each report's living instalment loans, and the share of the term still to run."""
     inputs = Inputs(spark, data_dir)
-    return attach_by_report(inputs.reports.select("report_id"), features.living_totals(inputs.contracts))
+    return _for_every_report(inputs, features.living_totals(inputs.contracts))
 
 
 def card_usage_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Peak and average card balance-to-limit rate over the long window."""
     inputs = Inputs(spark, data_dir)
-    aggregates = lookback_aggregates(["cc_os_rate"], ["max", "avg"], [LONG_HORIZON])
-    return _per_report(inputs, monthly_panel(inputs.enriched_profiles, [card_panel]), LONG_HORIZON, aggregates)
+    return _for_every_report(inputs, per_report(_recent_months(inputs, is_card()), features.card_aggregates()))
 
 
 def overdraft_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Peak overdraft usage, and the peak, total and average limit and drawing, over the long window."""
     inputs = Inputs(spark, data_dir)
-    peaks = lookback_aggregates(["od_utl_rate"], ["max"], [LONG_HORIZON])
-    amounts = lookback_aggregates(["od_lmt", "od_utl"], ["max", "sum", "avg"], [LONG_HORIZON])
-    aggregates = {name: peak_overdraft_usage(peak) for name, peak in peaks.items()} | amounts
-    return _per_report(inputs, monthly_panel(inputs.enriched_profiles, [overdraft_panel]), LONG_HORIZON, aggregates)
+    months = _recent_months(inputs, is_overdraft())
+    return _for_every_report(inputs, per_report(months, features.overdraft_aggregates()))
 
 
 def payment_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The repayment load of cash loans and of consumer loans over the short and the long window."""
     inputs = Inputs(spark, data_dir)
-    aggregates = lookback_aggregates(["cashL_mth_pmt", "consumerL_mth_pmt"], ["sum"], [SHORT_HORIZON, LONG_HORIZON])
-    return _per_report(inputs, monthly_panel(inputs.enriched_profiles, [payment_panel]), LONG_HORIZON, aggregates)
+    months = _recent_months(inputs, is_paying_loan())
+    return _for_every_report(inputs, per_report(months, features.payment_aggregates()))
 
 
 def status_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The worst status of each contract family over the short window."""
     inputs = Inputs(spark, data_dir)
-    aggregates = lookback_aggregates(["in_ln_grp", "cc_ln_grp", "nonin_ln_group"], ["max"], [SHORT_HORIZON])
-    return _per_report(inputs, status_months(inputs.profiles, inputs.reports), SHORT_HORIZON, aggregates)
+    months = lookback.lookback_filter(status_months(inputs.profiles, inputs.reports), SHORT_HORIZON)
+    return _for_every_report(inputs, per_report(months, features.status_aggregates()))
 
 
 def consolidate_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Line up the six feature tables in one row per report, with the columns that the model does not use."""
-    jobs = summary_features, card_usage_features, living_totals, overdraft_features, payment_features, status_features
-    return line_up([job(spark, data_dir) for job in jobs], ["report_id"])
+    """The columns of all six feature tables in one row per report, from one pass over the profiles."""
+    inputs = Inputs(spark, data_dir)
+    windowed = per_report(_recent_months(inputs, F.lit(True)), features.windowed_aggregates())
+    tables = [features.summary_features(inputs.counters), features.living_totals(inputs.contracts), windowed]
+    return _for_every_report(inputs, line_up(tables, ["report_id"]))
 
 
 def lookback_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +79,7 @@ def lookback_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def backdated_features(spark: SparkSession, data_dir: str, months: int = 12) -> DataFrame:
     """Trace how each report's six windowed features moved over the months before its as-of date."""
     inputs = Inputs(spark, data_dir)
-    return features.backdated_features(inputs.reports, inputs.feature_profiles, months)
+    return features.backdated_features(inputs.reports, inputs.model_profiles, months)
 
 
 def grouped_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,6 +88,9 @@ def grouped_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookback.grouped_stats(profiles, ["customer_id", "family", "ref_year"], "residual_amount", months=12)
 
 
-def _per_report(inputs: Inputs, panel: DataFrame, horizon: int, aggregates: Mapping[str, Column]) -> DataFrame:
-    windowed = lookback_filter(panel, horizon).groupBy("report_id").agg(*named(aggregates))
-    return attach_by_report(inputs.reports.select("report_id"), windowed)
+def _recent_months(inputs: Inputs, of_profiles: Column) -> DataFrame:
+    return features.feature_months(lookback.lookback_filter(inputs.enriched_profiles.where(of_profiles), LONG_HORIZON))
+
+
+def _for_every_report(inputs: Inputs, table: DataFrame) -> DataFrame:
+    return attach_by_report(inputs.reports.select("report_id"), table)

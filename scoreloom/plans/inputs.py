@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from scoreloom.operators import cleaning
 from scoreloom.operators.document_features import with_document_features
 from scoreloom.operators.envelope import accepted, parse_requests, refused
-from scoreloom.operators.features import feature_profiles, report_features
+from scoreloom.operators.features import model_profiles, report_features
 from scoreloom.operators.performance import with_label
 from scoreloom.operators.profiles import attach_as_of, attach_contracts
 from scoreloom.operators.scoring import with_score
@@ -75,9 +75,9 @@ class Inputs:
         return attach_contracts(self.dated_profiles, self.contracts)
 
     @cached_property
-    def feature_profiles(self) -> DataFrame:
+    def model_profiles(self) -> DataFrame:
         """`enriched_profiles` with only the values that the model reads."""
-        return feature_profiles(self.profiles, self.reports, self.contracts)
+        return model_profiles(self.profiles, self.reports, self.contracts)
 
     @cached_property
     def features(self) -> DataFrame:

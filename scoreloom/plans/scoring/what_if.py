@@ -9,7 +9,7 @@ from scoreloom.definitions import CHAMPION, LONG_HORIZON
 from scoreloom.functions.arithmetic import or_zero, ratio
 from scoreloom.functions.columns import named
 from scoreloom.functions.credit import is_card
-from scoreloom.operators.features import complete_features, feature_months, windowed_aggregates
+from scoreloom.operators.features import complete_features, feature_months, model_aggregates, per_report
 from scoreloom.operators.lookback import lookback_aggregates, lookback_filter, total
 from scoreloom.operators.profiles import flag_stale, unless_stale
 from scoreloom.operators.scoring import with_score
@@ -21,8 +21,8 @@ def rescore_without_stale(spark: SparkSession, data_dir: str, model_name: str =
     inputs = Inputs(spark, data_dir)
     balance, limit = (total(unless_stale(name), is_card()) for name in ("residual_amount", "credit_limit"))
     extra = {"fresh_cc_os_rate": ratio(balance, limit), "affected": F.count_if(is_card() & F.col("stale"))}
-    months = feature_months(flag_stale(inputs.feature_profiles), extra)
-    fresh = lookback_aggregates(["fresh_cc_os_rate"], ["max", "avg"], [LONG_HORIZON], F.col("has_cards"))
+    months = feature_months(flag_stale(inputs.model_profiles), extra)
+    fresh = lookback_aggregates(["fresh_cc_os_rate"], ["max", "avg"], [LONG_HORIZON], ["has_cards"])
     changed = {name.removeprefix("fresh_"): feature for name, feature in fresh.items()}
     return _rescore(inputs, model_name, months, changed).select(
         "report_id",
@@ -41,8 +41,8 @@ def rescore_without_future(spark: SparkSession, data_dir: str, model_name: str =
     inputs = Inputs(spark, data_dir)
     is_future = F.col("month") > F.col("as_of_date")
     extra = {"is_past": ~F.bool_or(is_future), "affected": F.count_if(is_future)}
-    months = feature_months(lookback_filter(inputs.feature_profiles, LONG_HORIZON), extra)
-    return _rescore(inputs, model_name, months, windowed_aggregates(only_if="is_past")).select(
+    months = feature_months(lookback_filter(inputs.model_profiles, LONG_HORIZON), extra)
+    return _rescore(inputs, model_name, months, model_aggregates("is_past")).select(
         "report_id",
         F.col("affected").alias("leaked_profiles"),
         F.col("usual_score").alias("score"),
@@ -54,9 +54,8 @@ def rescore_without_future(spark: SparkSession, data_dir: str, model_name: str =
 def _rescore(inputs: Inputs, model_name: str, months: DataFrame, changed: Mapping[str, Column]) -> DataFrame:
     """Reports scored with the `changed` features, beside their `usual_score` and their `affected` profiles."""
     scorecard = inputs.scorecard(model_name)
-    windowed = months.groupBy("report_id").agg(
-        *named(windowed_aggregates()), F.struct(*named(changed)).alias("changed"), F.sum("affected").alias("affected")
-    )
+    further = {"changed": F.struct(*named(changed)), "affected": F.sum("affected")}
+    windowed = per_report(months, model_aggregates() | further)
     usual = with_score(complete_features(inputs.reports, inputs.counters, inputs.contracts, windowed), scorecard)
     replaced = {name: F.col("changed")[name] for name in changed} | {"affected": or_zero(F.col("affected"))}
     return with_score(usual.withColumnRenamed("score", "usual_score").withColumns(replaced), scorecard)

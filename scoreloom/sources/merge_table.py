@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from scoreloom.operators.frames import keep_greatest
-from scoreloom.storage import list_folder
+from scoreloom.storage import finished_folders, list_folder, write_table
 
 _CHANGES = "changes"
 _SNAPSHOT = "snapshot"
@@ -58,13 +58,11 @@ class MergeTable:
     def _commit(self, rows: DataFrame, kind: str) -> DataFrame:
         taken = [name.partition("-")[0] for name in list_folder(self.spark, self.path)]
         number = max((int(prefix) for prefix in taken if prefix.isdigit()), default=0) + 1
-        folder = f"{self.path}/{number:010d}-{kind}"
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
-        return self.spark.read.schema(rows.schema).parquet(folder)
+        return write_table(rows, self.path, f"{number:010d}-{kind}", mode="error")
 
     def _live_folders(self) -> list[str]:
         """The last finished snapshot and the finished changes after it."""
-        finished = list_folder(self.spark, self.path, marker="_SUCCESS")
+        finished = finished_folders(self.spark, self.path)
         snapshots = [index for index, name in enumerate(finished) if name.endswith(_SNAPSHOT)]
         return finished[max(snapshots, default=0) :]
 

@@ -26,10 +26,10 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/scoreloom/{purpose}-{uuid.uuid4().hex}"
 
 
-def write_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
-    """Write the Parquet table `<folder>/<name>`, in place of an earlier run's, and read it back."""
+def write_table(rows: DataFrame, folder: str, name: str, mode: str = "overwrite") -> DataFrame:
+    """Write the Parquet table `<folder>/<name>`, by default in place of an earlier run's, and read it back."""
     path = f"{folder}/{name}"
-    rows.write.mode("overwrite").parquet(path)
+    rows.write.mode(mode).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -63,13 +63,17 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def list_folder(spark: SparkSession, folder: str, marker: str | None = None) -> list[str]:
-    """The sorted names in a folder; with a `marker`, only of subfolders that hold a file of that name."""
+def list_folder(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names in a folder; none if it does not exist."""
     file_system, root = _locate(spark, folder)
-    if not file_system.exists(root):
-        return []
-    paths = [status.getPath() for status in file_system.listStatus(root)]
-    return sorted(path.getName() for path in paths if not marker or file_system.exists(path.suffix(f"/{marker}")))
+    statuses = file_system.listStatus(root) if file_system.exists(root) else []
+    return sorted(status.getPath().getName() for status in statuses)
+
+
+def finished_folders(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names of the subfolders that Spark has marked as completely written."""
+    file_system, root = _locate(spark, folder)
+    return [name for name in list_folder(spark, folder) if file_system.exists(root.suffix(f"/{name}/_SUCCESS"))]
 
 
 def stored_bytes(spark: SparkSession, path: str) -> int:

@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from scoreloom.functions.columns import named
 from scoreloom.operators.cleaning import clean_profiles
-from scoreloom.operators.features import feature_months, feature_profiles, windowed_aggregates
+from scoreloom.operators.features import MODEL_MEASURES, feature_months, model_aggregates, model_profiles, per_report
 from scoreloom.streaming.job import BATCH_ID, StreamJob, merge_batch
 
 
@@ -27,18 +26,15 @@ class ProfileFeatures(StreamJob):
         self._features = self._keyed_table("features", "report_id")
 
     def _writer(self, profiles: DataFrame) -> DataStreamWriter:
-        joined = feature_profiles(clean_profiles(profiles), self.reports, self.contracts)
+        joined = model_profiles(clean_profiles(profiles), self.reports, self.contracts)
         months = feature_months(joined, {"profile_rows": F.count("*")})
-        return months.writeStream.outputMode("update").foreachBatch(self._refresh)
+        state = months.select("report_id", "month", "lag", "profile_rows", *MODEL_MEASURES)
+        return state.writeStream.outputMode("update").foreachBatch(self._refresh)
 
     def _refresh(self, changed_months: DataFrame, batch_id: int) -> None:
         touched = merge_batch(self._months, changed_months, batch_id).select("report_id").distinct()
-        features = (
-            self._months.read_matching(touched)
-            .groupBy("report_id")
-            .agg(F.sum("profile_rows").alias("profile_rows"), *named(windowed_aggregates()))
-        )
-        merge_batch(self._features, features, batch_id)
+        aggregates = {"profile_rows": F.sum("profile_rows")} | model_aggregates()
+        merge_batch(self._features, per_report(self._months.read_matching(touched), aggregates), batch_id)
 
     def result(self) -> DataFrame:
         return self._features.read().drop(BATCH_ID)

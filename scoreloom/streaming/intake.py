@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from scoreloom.operators.envelope import parse_requests
 from scoreloom.operators.history import CHILD_COUNTS, REPORT_TABLES, nest_reports, report_tables, stored_row_counts
 from scoreloom.sources.merge_table import MergeTable
-from scoreloom.storage import cached, materialize, write_table
+from scoreloom.storage import cached, finished_folders, materialize, write_table
 from scoreloom.streaming.job import BATCH_ID, StreamJob, update_into
 
 
@@ -27,7 +27,12 @@ class IngestStream(StreamJob):
                 write_table(rows, self.path(name), f"{BATCH_ID}={batch_id}")
 
     def tables(self) -> dict[str, DataFrame]:
-        return {name: self.spark.read.parquet(self.path(name)).drop(BATCH_ID) for name in REPORT_TABLES}
+        """The stored tables, without any batch that has not reached all of them yet."""
+        finished = set.intersection(*(set(finished_folders(self.spark, self.path(name))) for name in REPORT_TABLES))
+        return {
+            name: self.spark.read.parquet(*(self.path(f"{name}/{batch}") for batch in sorted(finished)))
+            for name in REPORT_TABLES
+        }
 
     def result(self) -> DataFrame:
         """The stored rows of each table per day of arrival."""

@@ -44,7 +44,7 @@ def write_messy_tables(folder: Path, seed: int = 7, reports: int = 150) -> str:
         (report_id, draw.choice(CUSTOMERS), _time(draw), date(2024, draw.randint(8, 12), 1))
         for report_id in range(reports)
     ]
-    archive = archive_of([_history(draw) for _ in headers], headers)
+    archive = archive_of([messy_history(draw) for _ in headers], headers)
     for name in ("report_headers", "report_contracts"):
         archive[name] = [row for row in archive[name] if draw.random() > 0.05]
     for name in ("report_contracts", "report_profiles"):
@@ -52,8 +52,9 @@ def write_messy_tables(folder: Path, seed: int = 7, reports: int = 150) -> str:
     archive["report_profiles"] += draw.sample(archive["report_profiles"], 200)
     draw.shuffle(archive["report_profiles"])
 
+    json_ids = [*CUSTOMERS, 7, 7.5, True]
     payloads = [
-        payload(_history(draw), draw.choice([*CUSTOMERS, 7, 7.5, True]), _time(draw), indent=draw.choice([None, 1]))
+        payload(messy_history(draw), draw.choice(json_ids), _time(draw), indent=draw.choice([None, 1]))
         for _ in range(reports // 2)
     ]
     payloads += [*payloads[:5], *BROKEN_PAYLOADS, *map(payload, [None, {}, [], "none", {"Contract": 3}])]
@@ -116,7 +117,7 @@ def _contract(draw: random.Random) -> dict:
     )
 
 
-def _history(draw: random.Random) -> dict:
+def messy_history(draw: random.Random) -> dict:
     built = history(*(_children(draw, [_contract(draw) for _ in range(draw.randint(0, 4))]) for _ in FAMILIES))
     for family in FAMILIES:
         counters = draw.sample(["NumberOfTerminated", "NumberOfRenounced", "NumberOfLiving"], draw.randint(0, 3))

@@ -1,6 +1,7 @@
 """Scorecards: their soundness, their storage, and the scores and points that they give."""
 
 import math
+import random
 from dataclasses import replace
 from datetime import datetime
 
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from scoreloom.definitions import FEATURES
 from scoreloom.operators import scoring
+from scoreloom.operators.envelope import parse_requests
 from scoreloom.plans.scoring.archive import score_all_models, score_archive
 from scoreloom.plans.scoring.requests import reason_codes, score_reports
 from scoreloom.scorecard import Binning, Scaling, UnsoundScorecardError
@@ -24,7 +26,8 @@ from tests.builders import (
     worked_history,
     write_tables,
 )
-from tests.support import rows_of
+from tests.messy_tables import messy_history
+from tests.support import assert_same_table, rows_of
 
 POINTS = [scoring.points_name(feature) for feature in FEATURES]
 
@@ -65,6 +68,29 @@ def test_a_retry_with_other_key_order_scores_the_same(scored):
     assert scored[3][1:] == scored[0][1:]
 
 
+def respelled(value: object, key: str = "") -> object:
+    """The same report with keys and lists reversed, lone objects and lists of one swapped, and amounts quoted."""
+    if isinstance(value, dict):
+        members = {name: respelled(member, name) for name, member in reversed(value.items())}
+        return [members] if key in ("GrantedContract", "Profiles") else members
+    if isinstance(value, list):
+        items = [respelled(item) for item in reversed(value)]
+        return items[0] if len(items) == 1 and key in ("GrantedContract", "Profiles") else items
+    return str(value) if type(value) is int else value
+
+
+def test_the_spelling_of_a_report_does_not_change_its_response(spark):
+    draw = random.Random(11)
+    histories = [messy_history(draw) for _ in range(60)]
+
+    def respond(*payloads: str):
+        requests = parse_requests(frame(spark, "score_requests", requests_of(*payloads)))
+        return scoring.flatten_responses(scoring.request_responses(requests, CHAMPION_CARD)).toArrow()
+
+    as_sent = respond(*map(payload, histories))
+    assert_same_table(respond(*(payload(respelled(history), indent="\t") for history in histories)), as_sent)
+
+
 def test_the_stored_scores_nest_features_and_points(spark, worked_dir, scored):
     schema = spark.read.parquet(f"{worked_dir}/out/scores").schema
     assert schema["features"].dataType.names == schema["points"].dataType.names == list(FEATURES)
