@@ -26,17 +26,6 @@ from scoreloom.operators.profiles import attach_as_of, attach_contracts
 
 # The model features that come from monthly profiles, and so depend on the as-of date.
 WINDOWED_FEATURES = tuple(name for name in FEATURES if name.endswith(("_l4m", "_l25m")))
-# The columns of `feature_months` that those features read.
-MODEL_MEASURES = (
-    "has_cards",
-    "cc_os_rate",
-    "has_overdrafts",
-    "od_utl_rate",
-    "has_loans",
-    "cashL_mth_pmt",
-    "consumerL_mth_pmt",
-    "in_ln_grp",
-)
 
 # The one family for which the model reads each value of a profile.
 _READ_FOR = {

@@ -9,6 +9,8 @@ SETTINGS = {
     "spark.sql.requireAllClusterKeysForCoPartition": "false",
     # A hot join key is split even where that costs a further shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Profiles need no sort for a join where every partition of the other side proves to be small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Sketches are kept per family and month: a few hundred groups, which need no sort.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # Raw text compresses well and is costly to read, so even a file of a few megabytes is worth splitting.

@@ -5,36 +5,41 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from scoreloom.operators.cleaning import clean_profiles
-from scoreloom.operators.features import MODEL_MEASURES, feature_months, model_aggregates, model_profiles, per_report
+from scoreloom.operators.features import feature_months, model_aggregates, model_profiles, per_report
+from scoreloom.storage import write_table
 from scoreloom.streaming.job import BATCH_ID, StreamJob, merge_batch
 
 
 class ProfileFeatures(StreamJob):
     """Keeps the six windowed features of every report that has a profile.
 
-    A monthly rate needs the whole month, whose profiles may come in any batches. The stream therefore
-    keeps the monthly sums as its state, and each batch recomputes the reports whose months it changed.
+    A monthly rate needs the whole month, whose profiles may come in any batches. Each batch is therefore
+    joined once and kept as its own partition of the table `profiles`, which a replay merely rewrites. The
+    reports that it touches are then recomputed from that table, by the same aggregates as in a batch job.
     """
 
     reads = ("report_profiles",)
 
     def __init__(self, spark: SparkSession, output_dir: str, reports: DataFrame, contracts: DataFrame):
         super().__init__(spark, output_dir)
-        self.reports = reports
+        self.reports = reports.select("report_id", "as_of")
         self.contracts = contracts
-        self._months = self._keyed_table("months", "report_id", "month")
         self._features = self._keyed_table("features", "report_id")
 
     def _writer(self, profiles: DataFrame) -> DataStreamWriter:
-        joined = model_profiles(clean_profiles(profiles), self.reports, self.contracts)
-        months = feature_months(joined, {"profile_rows": F.count("*")})
-        state = months.select("report_id", "month", "lag", "profile_rows", *MODEL_MEASURES)
-        return state.writeStream.outputMode("update").foreachBatch(self._refresh)
-
-    def _refresh(self, changed_months: DataFrame, batch_id: int) -> None:
-        touched = merge_batch(self._months, changed_months, batch_id).select("report_id").distinct()
-        aggregates = {"profile_rows": F.sum("profile_rows")} | model_aggregates()
-        merge_batch(self._features, per_report(self._months.read_matching(touched), aggregates), batch_id)
+        typed = clean_profiles(profiles).drop("customer_id", "default_flag", "guaranteed_amount")
+        return model_profiles(typed, self.reports, self.contracts).writeStream.foreachBatch(self._refresh)
+
+    def _refresh(self, batch: DataFrame, batch_id: int) -> None:
+        arrived = write_table(batch, self.path("profiles"), f"{BATCH_ID}={batch_id}")
+        # Recent reports have nearby ids, so this range lets Parquet skip most of the older batches.
+        lowest, highest = arrived.agg(F.min("report_id"), F.max("report_id")).first()
+        nearby = self.spark.read.parquet(self.path("profiles")).where(F.col("report_id").between(lowest, highest))
+        touched = nearby.join(arrived.select("report_id").distinct(), "report_id", "semi")
+
+        months = feature_months(touched, {"profile_rows": F.count("*")})
+        features = per_report(months, {"profile_rows": F.sum("profile_rows")} | model_aggregates())
+        merge_batch(self._features, features, batch_id)
 
     def result(self) -> DataFrame:
         return self._features.read().drop(BATCH_ID)

@@ -15,7 +15,7 @@ from scoreloom.storage import materialize
 # Trees need finite inputs but use only their order: infinities become extremes, and missing lies below them.
 _EXTREME = 1e30
 _MISSING = -2 * _EXTREME
-_ROWS_PER_TASK = 50_000
+_ROWS_PER_TASK = 200_000
 
 
 def out_of_fold_probability(
@@ -28,7 +28,7 @@ def out_of_fold_probability(
     fold = F.pmod(F.xxhash64("customer_id"), F.lit(folds)).cast("int")
     rows = materialize(labelled.withColumn("fold", fold))
     sizes = dict(rows.groupBy("fold").count().collect())
-    partitions = 1 + sum(sizes.values()) // _ROWS_PER_TASK
+    partitions = max(folds, sum(sizes.values()) // _ROWS_PER_TASK)
     inputs = rows.withColumn("features", array_to_vector(F.array(*(_ordered(F.col(name)) for name in FEATURES))))
 
     def predict(held_out: int) -> DataFrame:
