@@ -40,7 +40,8 @@ def roll_rates(profiles: DataFrame) -> DataFrame:
 def arrears_spells(profiles: DataFrame) -> DataFrame:
     """Each unbroken run of months in arrears on a reported contract, and how it ended."""
     contract = Window.partitionBy(*CONTRACT_ID).orderBy("month")
-    in_arrears, next_month = F.col("status") >= ARREARS_STATUS, F.lead("month").over(contract)
+    in_arrears = F.col("status") >= ARREARS_STATUS
+    next_month = F.lead("month").over(contract)
     months = worst_monthly_status(profiles, CONTRACT_ID).withColumns(
         {
             # Within a run, the calendar and the count of months in arrears advance together.
@@ -78,7 +79,8 @@ def history_gaps(profiles: DataFrame, reports: DataFrame) -> DataFrame:
         ),
     )
     gaps = present.select(*CONTRACT_ID, F.inline(between)).where(F.col("first_month") <= F.col("last_month"))
-    first, last = month_index(F.col("first_month")), month_index(F.col("last_month"))
+    first = month_index(F.col("first_month"))
+    last = month_index(F.col("last_month"))
     window_first, window_last = window_month_range(F.col("as_of"), LONG_HORIZON)
     overlap = F.least(last, window_last) - F.greatest(first, window_first) + 1
     return gaps.join(reports, "report_id").select(
@@ -90,7 +92,8 @@ def history_gaps(profiles: DataFrame, reports: DataFrame) -> DataFrame:
 
 def contract_versions(contracts: DataFrame, reports: DataFrame) -> DataFrame:
     """The successive versions of each customer's contracts, with the period in which each was valid."""
-    keys, order = ["customer_id", "contract_code"], ["as_of", *CONTRACT_ID]
+    keys = ["customer_id", "contract_code"]
+    order = ["as_of", *CONTRACT_ID]
     coded = contracts.drop("customer_id").dropna(subset="contract_code")
     sightings = coded.join(reports, "report_id").select(*keys, *order, F.struct(*_TERMS).alias("terms"))
 
@@ -118,7 +121,8 @@ def history_restatements(profiles: DataFrame) -> DataFrame:
 
     Few months are restated, so an aggregate finds them first and only those are put in order.
     """
-    keys, order = ["family", "contract_code", "month"], ["process_date", "report_id"]
+    keys = ["family", "contract_code", "month"]
+    order = ["process_date", "report_id"]
     statements = materialize(worst_monthly_status(profiles, ["family", "contract_code", *order]))
     spread = statements.groupBy(*keys).agg((F.min("status") < F.max("status")).alias("restated"))
     restated = statements.join(materialize(spread.where("restated")), keys, "semi")

@@ -91,14 +91,14 @@ def compare_with_last_report(requests: DataFrame, archive: DataFrame, contracts:
         "score",
         F.col("last.report_id").alias("last_report_id"),
         F.col("last.score").alias("last_score"),
-        F.explode_outer("codes").alias("contract_code"),
+        # The null matches nothing, and so keeps a row for a request whose codes are all known.
+        F.explode(F.array_append("codes", None)).alias("contract_code"),
     )
-    known = contracts.select(F.col("report_id").alias("last_report_id"), "contract_code", F.lit(True).alias("known"))
-    new_codes = F.count(F.when(F.col("known").isNull(), F.col("contract_code")))
+    known = contracts.select(F.col("report_id").alias("last_report_id"), "contract_code")
     return (
-        codes.join(materialize(known.distinct()), ["last_report_id", "contract_code"], "left")
+        codes.join(known, known.columns, "anti")
         .groupBy("report_id", "customer_id", "score", "last_report_id", "last_score")
-        .agg(F.when(F.col("last_report_id").isNotNull(), new_codes).alias("new_contracts"))
+        .agg(F.when(F.col("last_report_id").isNotNull(), F.count("contract_code")).alias("new_contracts"))
     )
 
 

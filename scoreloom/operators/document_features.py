@@ -48,7 +48,8 @@ _LOAN_COLUMNS = (
 def with_document_features(parsed: DataFrame) -> DataFrame:
     """Add the nine features to the rows of `parse_requests`. A missing feature is null."""
     parts = {"loans": contract_list(_LOAN_COLUMNS, ("month", "status"), (INSTALMENTS,)), "card_rates": _card_rates()}
-    return parsed.withColumns(parts).withColumns(_features()).drop(*parts)
+    dated = parsed.withColumn("as_of_date", F.col("as_of").cast("date"))
+    return dated.withColumns(parts).withColumns(_features()).drop("as_of_date", *parts)
 
 
 @built_once
@@ -81,7 +82,8 @@ def _payments(loans: Column, financing_type: str, horizon: int) -> Column:
     """A loan pays once for each of its profiles in the window. Loans of other types only make the sum 0."""
 
     def payments(loan: Column) -> Column:
-        months, payment = _within(loan["profiles"], horizon)["month"], monthly_payment(loan)
+        months = _within(loan["profiles"], horizon)["month"]
+        payment = monthly_payment(loan)
         return F.transform(months, lambda month: F.struct(month.alias("month"), payment.alias("payment")))
 
     def total(paying: Column) -> Column:
@@ -138,4 +140,4 @@ def _within(profiles: Column, horizon: int) -> Column:
 
 
 def _is_within(profile: Column, horizon: int) -> Column:
-    return in_window(month_lag(profile["month"], F.col("as_of")), horizon)
+    return in_window(month_lag(profile["month"], F.col("as_of_date")), horizon)

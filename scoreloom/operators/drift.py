@@ -67,7 +67,8 @@ def feature_stability(features: DataFrame, scorecard: Scorecard) -> DataFrame:
     cells = features.select(quarter, F.inline(F.array(*map(cell, scorecard.binnings))))
     counts = cells.groupBy("feature", "quarter_start", "bin", "points").count()
 
-    feature, earned = Window.partitionBy("feature"), F.col("count") * F.col("points")
+    feature = Window.partitionBy("feature")
+    earned = F.col("count") * F.col("points")
     in_all_quarters = counts.withColumn("overall", F.sum("count").over(Window.partitionBy("feature", "bin")))
     with_baseline = in_all_quarters.withColumns(
         {

@@ -57,7 +57,8 @@ def complete_features(reports: DataFrame, counters: DataFrame, contracts: DataFr
 
 def summary_features(counters: DataFrame) -> DataFrame:
     """Per report, the sum of all counters of terminated contracts, and the count of renounced cards."""
-    terminated, renounced = F.col("path").contains(TERMINATED_MARK), F.col("path") == RENOUNCED_CARDS_PATH
+    terminated = F.col("path").contains(TERMINATED_MARK)
+    renounced = F.col("path") == RENOUNCED_CARDS_PATH
     return (
         counters.where(terminated | renounced)
         .groupBy("report_id")

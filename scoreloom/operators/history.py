@@ -89,7 +89,8 @@ def counter_list() -> Column:
     """The history's fields as `(path, kind, value)`, where the value is read as a number."""
 
     def counter(field: Column) -> Column:
-        kind, value = json_kind(field["value"]), read_number(json_scalar(field["value"]))
+        kind = json_kind(field["value"])
+        value = read_number(json_scalar(field["value"]))
         return F.struct(field["path"].alias("path"), kind.alias("kind"), value.alias("value"))
 
     return F.transform(history_fields(), counter)
@@ -182,7 +183,8 @@ def _leading(rows: DataFrame, first: Sequence[str]) -> DataFrame:
 
 def _raw_contracts(family: str, field_types: dict[str, str], profile_type: str) -> Column:
     """A family's contracts with undecoded fields. `Profiles` is taken both as a list and as a lone object."""
-    document, path = F.col("document"), f"{HISTORY_PATH}.Contract.{family}.GrantedContract"
+    document = F.col("document")
+    path = f"{HISTORY_PATH}.Contract.{family}.GrantedContract"
     with_list = objects_at(document, path, _struct_type({**field_types, "Profiles": f"array<{profile_type}>"}))
     with_object = objects_at(document, path, _struct_type({"Profiles": profile_type}))
 

@@ -34,7 +34,8 @@ class Panel:
 def card_panel() -> Panel:
     """Card balance, limit, spending and balance-to-limit rate. Each profile adds its card's limit."""
     card = is_card()
-    balance, limit = total(F.col("residual_amount"), card), total(F.col("credit_limit"), card)
+    balance = total(F.col("residual_amount"), card)
+    limit = total(F.col("credit_limit"), card)
     spending = total(F.col("utilization"), card)
     return Panel(card, {"cc_os": balance, "cc_lmt": limit, "cc_utl": spending, "cc_os_rate": ratio(balance, limit)})
 
@@ -43,7 +44,8 @@ def card_panel() -> Panel:
 def overdraft_panel() -> Panel:
     """Overdraft limit, drawn amount and usage rate."""
     overdraft = is_overdraft()
-    limit, drawn = total(F.col("granted"), overdraft), total(F.col("utilization"), overdraft)
+    limit = total(F.col("granted"), overdraft)
+    drawn = total(F.col("utilization"), overdraft)
     return Panel(overdraft, {"od_lmt": limit, "od_utl": drawn, "od_utl_rate": unbounded_ratio(drawn, limit)})
 
 

@@ -34,7 +34,8 @@ def label_counts(labelled: DataFrame, *keys: str | Column) -> DataFrame:
 
 def default_rates(reports: DataFrame, keys: Sequence[str | Column], *further: Column) -> DataFrame:
     """Per group: all `reports`, the `labelled` ones, the `bads`, the `bad_rate` and any further aggregates."""
-    labelled, bads = F.count("label"), F.count_if(F.col("label") == 1)
+    labelled = F.count("label")
+    bads = F.count_if(F.col("label") == 1)
     return reports.groupBy(*keys).agg(
         F.count("*").alias("reports"),
         labelled.alias("labelled"),
@@ -77,7 +78,8 @@ def ranking_power(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     def share(count: Column, label: str) -> Column:
         return F.try_divide(count, F.sum(label).over(group))
 
-    goods_so_far, bads_so_far = F.sum("goods").over(so_far), F.sum("bads").over(so_far)
+    goods_so_far = F.sum("goods").over(so_far)
+    bads_so_far = F.sum("bads").over(so_far)
     steps = counts.withColumns(
         {
             "pairs_won": share(F.col("goods"), "goods") * share(bads_so_far - F.col("bads") / 2, "bads"),
@@ -93,6 +95,18 @@ def ranking_power(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def feature_ablation(scores: DataFrame) -> DataFrame:
+    """Per feature of labelled `score_without_each` rows: the AUC with it and without it, and what is lost."""
+    variants = scores.unpivot(["feature", "label"], ["score", "score_without"], "variant", "value")
+    counts = label_counts(variants, "feature", "variant", F.col("value").alias("score"))
+    auc, auc_without = (F.max(F.when(F.col("variant") == name, F.col("auc"))) for name in ("score", "score_without"))
+    return (
+        ranking_power(counts, ["feature", "variant"])
+        .groupBy("feature")
+        .agg(auc.alias("auc"), auc_without.alias("auc_without"), (auc - auc_without).alias("auc_lost"))
+    )
+
+
 def with_information_value(counts: DataFrame, keys: Sequence[str] = ("feature",)) -> DataFrame:
     """Add `observed_woe`, `bin_iv` and their group's `feature_iv` to `label_counts` per bin.
 

@@ -41,7 +41,9 @@ def field_quality(raw: DataFrame, readers: Mapping[str, Reader]) -> DataFrame:
 
     verdicts = raw.select("family", F.inline(F.array(*(verdict(*entry) for entry in readers.items()))))
     counts = verdicts.groupBy("field", "family", "is_blank", "junk").count()
-    count, is_blank, is_junk = F.col("count"), F.col("is_blank"), F.col("junk").isNotNull()
+    count = F.col("count")
+    is_blank = F.col("is_blank")
+    is_junk = F.col("junk").isNotNull()
     classes = {"blank": is_blank, "readable": ~is_blank & ~is_junk, "unreadable": is_junk}
     return counts.groupBy("field", "family").agg(
         F.sum(count).alias("row_count"),

@@ -58,7 +58,8 @@ def summarize_root_fields(wide: DataFrame) -> DataFrame:
 def _column_names(paths: Sequence[str]) -> dict[str, str]:
     """Paths are case-sensitive and Spark's column names are not, so a name that is taken gets a `~` added."""
     required = REQUIRED_PATHS.values()
-    taken, names = {name.casefold() for name in ("", *_KEYS, _RARE_FIELDS, *required)}, {}
+    taken = {name.casefold() for name in ("", *_KEYS, _RARE_FIELDS, *required)}
+    names = {}
     for path in paths:
         name = path
         while path not in required and name.casefold() in taken:

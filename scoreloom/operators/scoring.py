@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scoreloom.definitions import FEATURES
-from scoreloom.functions.columns import built_once, named
+from scoreloom.functions.columns import built_once, named, using
 from scoreloom.operators.document_features import with_document_features
 from scoreloom.operators.frames import flatten_structs
 from scoreloom.scorecard import Binning, Scaling, Scorecard
@@ -56,9 +56,15 @@ def score_of(log_odds: Column, scaling: Scaling) -> Column:
     return F.rint(scaling.offset - scaling.factor * log_odds).try_cast("bigint")
 
 
+def score_under(scorecard: Scorecard) -> Column:
+    """A scorecard's score, straight from the feature columns."""
+    return score_of(log_odds_of(scorecard), scorecard.scaling)
+
+
 def points_of(scorecard: Scorecard, binning: Binning, weight: Column) -> Column:
     """A feature's share of the score, to two decimals. Offset and intercept are shared out equally."""
-    count, scaling = len(scorecard.binnings), scorecard.scaling
+    count = len(scorecard.binnings)
+    scaling = scorecard.scaling
     points = scaling.offset / count - scaling.factor * (binning.beta * weight + scorecard.intercept / count)
     return in_hundredths(points) / 100
 
@@ -146,6 +152,17 @@ def score_under_each(features: DataFrame, scorecards: Sequence[Scorecard]) -> Da
     return features.select("*", F.inline(verdicts))
 
 
+def score_without_each(scored: DataFrame, scorecard: Scorecard) -> DataFrame:
+    """Repeat each row of `with_score` once per `feature`, with the `score_without` it: as if it were missing."""
+
+    def without(binning: Binning) -> Column:
+        shift = binning.beta * (binning.missing_woe - _woe_column(binning))
+        score = score_of(F.col("log_odds") + shift, scorecard.scaling)
+        return F.struct(F.lit(binning.feature).alias("feature"), score.alias("score_without"))
+
+    return scored.select("*", F.inline(F.array(*map(without, scorecard.binnings))))
+
+
 def score_by_model_in_force(features: DataFrame, scorecards: Sequence[Scorecard]) -> DataFrame:
     """Add `model_name`, `probability` and `score` of the model that had last gone live at `as_of`, if any."""
     verdict = F.lit(None).cast(_VERDICT_TYPE)
@@ -161,7 +178,8 @@ def reason_codes(scored: DataFrame, scorecard: Scorecard, reasons: int = 3) -> D
 
     def candidate(binning: Binning) -> Column:
         best_weight = min(binning.woe, key=lambda weight: binning.beta * weight)
-        points, best = F.col(points_name(binning.feature)), points_of(scorecard, binning, F.lit(best_weight))
+        points = F.col(points_name(binning.feature))
+        best = points_of(scorecard, binning, F.lit(best_weight))
         surplus = in_hundredths(points) - in_hundredths(best)
         fields = {"surplus": surplus, "feature": F.lit(binning.feature), "points": points, "best_points": best}
         return F.struct(*named(fields))
@@ -192,13 +210,16 @@ def _points(scorecard: Scorecard) -> dict[str, Column]:
 
 @built_once
 def _verdict(scorecard: Scorecard) -> Column:
-    odds = log_odds_of(scorecard)
-    fields = {
-        "model_name": F.lit(scorecard.name),
-        "probability": probability_of(odds),
-        "score": score_of(odds, scorecard.scaling),
-    }
-    return F.struct(*named(fields))
+    def verdict(log_odds: Column) -> Column:
+        fields = {
+            "model_name": F.lit(scorecard.name),
+            "probability": probability_of(log_odds),
+            "score": score_of(log_odds, scorecard.scaling),
+        }
+        return F.struct(*named(fields))
+
+    # Written out in line, several scorecards would make one generated method too large for the JVM to compile.
+    return using(log_odds_of(scorecard), verdict)
 
 
 def _per_bin(binning: Binning, missing: float, special: float, regular: Sequence[float]) -> Column:

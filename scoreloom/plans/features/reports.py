@@ -18,7 +18,8 @@ def build_features(spark: SparkSession, data_dir: str, output_dir: str | None =
 
     Headers without a customer or an as-of time go to `unusable_headers`, with the reason.
     """
-    inputs, output_dir = Inputs(spark, data_dir), output_dir or new_folder(spark, "build_features")
+    inputs = Inputs(spark, data_dir)
+    output_dir = output_dir or new_folder(spark, "build_features")
     write_table(inputs.unusable_headers, output_dir, "unusable_headers")
     return write_table(inputs.features, output_dir, "features")
 

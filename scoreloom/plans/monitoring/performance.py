@@ -6,9 +6,8 @@ from pyspark.sql import functions as F
 from scoreloom.definitions import CHALLENGER, CHAMPION
 from scoreloom.functions.credit import score_band
 from scoreloom.functions.periods import quarter_name, quarter_start
-from scoreloom.operators import performance
+from scoreloom.operators import performance, scoring
 from scoreloom.operators.performance import label_counts
-from scoreloom.operators.scoring import binned_features, log_odds_of, score_of, score_under_each
 from scoreloom.plans.inputs import Inputs
 from scoreloom.sources.scorecards import read_binnings
 
@@ -36,7 +35,7 @@ def vintage_curves(spark: SparkSession, data_dir: str, model_name: str = CHAMPIO
 def bin_performance(spark: SparkSession, data_dir: str, model_name: str = CHAMPION) -> DataFrame:
     """Check a scorecard's bins against outcomes: observed weight and information beside the stored weight."""
     binnings = read_binnings(spark, data_dir, model_name)
-    binned = binned_features(Inputs(spark, data_dir).labelled_features, binnings, ["label"])
+    binned = scoring.binned_features(Inputs(spark, data_dir).labelled_features, binnings, ["label"])
     counts = label_counts(binned, "feature", "bin", F.col("woe").alias("model_woe"))
     return performance.with_information_value(counts.select("feature", "bin", "goods", "bads", "model_woe"))
 
@@ -44,7 +43,8 @@ def bin_performance(spark: SparkSession, data_dir: str, model_name: str = CHAMPI
 def ranking_power(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well champion and challenger separate good from bad loans: AUC, Gini and KS, per quarter and overall."""
     inputs = Inputs(spark, data_dir)
-    scores = score_under_each(inputs.labelled_features, [inputs.scorecard(CHAMPION), inputs.scorecard(CHALLENGER)])
+    scorecards = [inputs.scorecard(CHAMPION), inputs.scorecard(CHALLENGER)]
+    scores = scoring.score_under_each(inputs.labelled_features, scorecards)
     quarters = label_counts(scores, "model_name", quarter_start(F.col("as_of")).alias("quarter"), "score")
     counts = (
         quarters.withColumn("period", F.explode(F.array(quarter_name(F.col("quarter")), F.lit("all"))))
@@ -54,11 +54,19 @@ def ranking_power(spark: SparkSession, data_dir: str) -> DataFrame:
     return performance.ranking_power(counts, ["model_name", "period"])
 
 
+def feature_ablation(spark: SparkSession, data_dir: str, model_name: str = CHAMPION) -> DataFrame:
+    """Show how much ranking power a model would lose if the bureau stopped sending the data of one feature."""
+    inputs = Inputs(spark, data_dir)
+    scorecard = inputs.scorecard(model_name)
+    scores = scoring.with_score(inputs.labelled_features, scorecard)
+    return performance.feature_ablation(scoring.score_without_each(scores, scorecard))
+
+
 def challenger_swap_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how many reports would change score band under the challenger, and how their loans performed."""
     inputs = Inputs(spark, data_dir)
     bands = [
-        score_band(score_of(log_odds_of(scorecard), scorecard.scaling)).alias(f"{scorecard.name}_band")
+        score_band(scoring.score_under(scorecard)).alias(f"{scorecard.name}_band")
         for scorecard in map(inputs.scorecard, (CHAMPION, CHALLENGER))
     ]
     banded = performance.with_label(inputs.features.select("report_id", *bands), inputs.outcomes)

@@ -17,7 +17,8 @@ def score_archive(
 
     Headers without a customer or an as-of time go to `unusable_headers`, with the reason.
     """
-    inputs, output_dir = Inputs(spark, data_dir), output_dir or new_folder(spark, "score_archive")
+    inputs = Inputs(spark, data_dir)
+    output_dir = output_dir or new_folder(spark, "score_archive")
     responses = scoring.responses(inputs.features, inputs.scorecard(model_name), ["report_id", "customer_id", "as_of"])
     write_table(inputs.unusable_headers, output_dir, "unusable_headers")
     return scoring.flatten_responses(write_table(responses, output_dir, "scores"))

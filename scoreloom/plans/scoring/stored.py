@@ -67,16 +67,18 @@ def backfill_scores(
     Each step reads the archive and is then safe from a stop, so larger steps are faster and smaller ones lose
     less. With `redo_month`, that one month is replaced instead. Returns the table as stored so far.
     """
-    inputs, table = Inputs(spark, data_dir), backfill_table(spark, output_dir, model_name)
-    scorecard, finished = inputs.scorecard(model_name), table.finished_months()
-    month, model = month_start(F.col("as_of")).alias(table.month), F.lit(model_name).alias("model_name")
+    inputs = Inputs(spark, data_dir)
+    table = backfill_table(spark, output_dir, model_name)
+    scorecard = inputs.scorecard(model_name)
+    finished = table.finished_months()
+    month = month_start(F.col("as_of")).alias(table.month)
+    model = F.lit(model_name).alias("model_name")
     if redo_month:
         due = [redo_month.replace(day=1)]
     else:
         due = sorted({day for (day,) in inputs.reports.select(month).distinct().collect()} - finished)[:max_months]
 
-    # Even an empty archive takes one step, so that there is a table to read.
-    for start in range(0, len(due) if finished else max(len(due), 1), months_per_step):
+    for start in range(0, len(due), months_per_step):
         step = due[start : start + months_per_step]
         reports = inputs.reports.where(F.array_contains(date_array(step), month))
         scores = with_score(report_features(reports, inputs.counters, inputs.contracts, inputs.profiles), scorecard)

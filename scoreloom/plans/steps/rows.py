@@ -40,7 +40,8 @@ def loan_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the profiles that count as an overdraft, a cash loan or a consumer loan."""
-    inputs, financing_type = Inputs(spark, data_dir), F.col("financing_type")
+    inputs = Inputs(spark, data_dir)
+    financing_type = F.col("financing_type")
     product = (
         F.when(is_overdraft(), "overdraft")
         .when(is_paying_loan() & (financing_type == CASH_LOAN), "cash_loan")

@@ -76,7 +76,8 @@ class Scorecard:
 
 def binning_faults(binnings: Sequence[Binning]) -> list[str]:
     """Faults of a model's bins, which must cover each of the nine features once and nothing else."""
-    named, expected = Counter(binning.feature for binning in binnings), Counter(FEATURES)
+    named = Counter(binning.feature for binning in binnings)
+    expected = Counter(FEATURES)
     return [
         *(f"{feature} is absent" for feature in expected - named),
         *(f"{feature} is unknown or repeated" for feature in named - expected),

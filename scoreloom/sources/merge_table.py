@@ -58,7 +58,7 @@ class MergeTable:
     def _commit(self, rows: DataFrame, kind: str) -> DataFrame:
         taken = [name.partition("-")[0] for name in list_folder(self.spark, self.path)]
         number = max((int(prefix) for prefix in taken if prefix.isdigit()), default=0) + 1
-        return write_table(rows, self.path, f"{number:010d}-{kind}", mode="error")
+        return write_table(rows, self.path, f"{number:010d}-{kind}")
 
     def _live_folders(self) -> list[str]:
         """The last finished snapshot and the finished changes after it."""

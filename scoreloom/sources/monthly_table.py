@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from scoreloom.functions.periods import date_array
-from scoreloom.storage import list_folder
+from scoreloom.storage import list_folder, make_way
 
 
 @dataclass(frozen=True)
@@ -40,13 +40,16 @@ class MonthlyTable:
 
         A month enters the ledger only after its rows are stored, so a stop in between merely repeats it.
         """
-        writer = rows.hint("rebalance", self.month).write.partitionBy(self.month)
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self._path)
+        # Files that a killed run left in `_temporary` would otherwise be committed along with these.
+        for name in ("_temporary", *(f"{self.month}={month.isoformat()}" for month in months)):
+            make_way(self.spark, self._path, name)
+        rows.hint("rebalance", self.month).write.partitionBy(self.month).mode("append").parquet(self._path)
         entry = F.explode(date_array(months)).alias("month"), F.lit(self.source).alias("source")
         self.spark.range(1, numPartitions=1).select(*entry).write.mode("append").parquet(self._ledger)
 
     def read(self) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(self._path).select(StructType.fromDDL(self.schema).names)
+        paths = [self._path] if list_folder(self.spark, self._path) else []
+        return self.spark.read.schema(self.schema).parquet(*paths).select(StructType.fromDDL(self.schema).names)
 
     @property
     def _path(self) -> str:

@@ -11,6 +11,8 @@ from scoreloom.definitions import FEATURES
 from scoreloom.scorecard import Binning, Scorecard, UnsoundScorecardError, binning_faults
 from scoreloom.sources.tables import SCHEMAS, read_table, table_path
 
+_MAX_ROWS = 10_000
+
 
 def read_scorecard(spark: SparkSession, data_dir: str, name: str) -> Scorecard:
     """The named scorecard. Raises `UnsoundScorecardError` if it is absent or unsound."""
@@ -62,4 +64,8 @@ def _binnings_by_model(spark: SparkSession, data_dir: str, name: str | None) ->
 
 
 def _model_rows(table: DataFrame, name: str | None) -> list[Row]:
-    return (table if name is None else table.where(F.col("model_name") == name)).collect()
+    wanted = table if name is None else table.where(F.col("model_name") == name)
+    rows = wanted.take(_MAX_ROWS + 1)
+    if len(rows) > _MAX_ROWS:
+        raise ValueError(f"a scorecard table of more than {_MAX_ROWS} rows is too large to load at once")
+    return rows

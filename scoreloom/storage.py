@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from datetime import UTC, datetime
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -26,20 +27,35 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/scoreloom/{purpose}-{uuid.uuid4().hex}"
 
 
-def write_table(rows: DataFrame, folder: str, name: str, mode: str = "overwrite") -> DataFrame:
-    """Write the Parquet table `<folder>/<name>`, by default in place of an earlier run's, and read it back."""
-    path = f"{folder}/{name}"
-    rows.write.mode(mode).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
+def write_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
+    """Write the Parquet table `<folder>/<name>`, in place of an earlier run's, and read it back."""
+    path = make_way(rows.sparkSession, folder, name)
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def write_json(rows: DataFrame, folder: str, name: str) -> DataFrame:
     """Like `write_table`, as JSON lines. Times keep their microseconds, and an infinity is the text "Infinity"."""
-    path, options = f"{folder}/{name}", {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
-    rows.write.mode("overwrite").options(**options).json(path, ignoreNullFields=False)
+    path = make_way(rows.sparkSession, folder, name)
+    options = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+    rows.write.options(**options).json(path, ignoreNullFields=False)
     return rows.sparkSession.read.schema(rows.schema).options(**options).json(path)
 
 
+def make_way(spark: SparkSession, folder: str, name: str) -> str:
+    """Free the path `<folder>/<name>` for a new table. Whatever lies there is kept in `<folder>/_replaced`.
+
+    Decisions were taken on earlier scores, so a rerun must not destroy them. Spark does not read that folder.
+    """
+    path = f"{folder}/{name}"
+    file_system, current = _locate(spark, path)
+    if file_system.exists(current):
+        _, kept = _locate(spark, f"{folder}/_replaced/{name}-{datetime.now(UTC):%Y%m%dT%H%M%S%f}")
+        if not (file_system.mkdirs(kept.getParent()) and file_system.rename(current, kept)):
+            raise OSError(f"cannot set {path} aside")
+    return path
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once, into the shared folder, where they outlive the loss of any executor.
 

@@ -108,7 +108,8 @@ class CustomerState(ScoringJob):
 
     def _absorb(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            candidates, counts = batch, batch.select("customer_id", F.lit(1).alias("requests"))
+            candidates = batch
+            counts = batch.select("customer_id", F.lit(1).alias("requests"))
             if self._customers.exists():
                 known = self._customers.read_matching(batch.select("customer_id").distinct())
                 candidates = stack(candidates, known.select("customer_id", F.inline("newest")))

@@ -32,7 +32,8 @@ def out_of_fold_probability(
     inputs = rows.withColumn("features", array_to_vector(F.array(*(_ordered(F.col(name)) for name in FEATURES))))
 
     def predict(held_out: int) -> DataFrame:
-        test, training = inputs.where(F.col("fold") == held_out), inputs.where(F.col("fold") != held_out)
+        test = inputs.where(F.col("fold") == held_out)
+        training = inputs.where(F.col("fold") != held_out)
         if not sizes.keys() - {held_out}:
             return test.withColumn("probability", F.lit(0.5))
         forest = RandomForestRegressor(

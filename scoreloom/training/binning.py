@@ -132,7 +132,8 @@ def _candidate_cuts(values: DataFrame, rules: BinningRules) -> DataFrame:
     upper = F.col("present.goods") - lower[0], F.col("present.bads") - lower[1]
 
     def information(goods: Column, bads: Column) -> Column:
-        good_share, bad_share = F.try_divide(goods, "everyone.goods"), F.try_divide(bads, "everyone.bads")
+        good_share = F.try_divide(goods, "everyone.goods")
+        bad_share = F.try_divide(bads, "everyone.bads")
         is_large = 100 * (goods + bads) >= rules.min_percent * size
         return F.when(is_large, (good_share - bad_share) * F.log(F.try_divide(good_share, bad_share)))
 

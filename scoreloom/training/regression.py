@@ -41,15 +41,18 @@ def fit_logistic(patterns: DataFrame, binnings: Sequence[Binning], name: str, ri
     inputs = [feature for feature, does_vary in zip(weights, varies) if does_vary]
 
     if not (goods and bads):
-        intercept, betas = math.log((bads + 0.5) / (goods + 0.5)), {}
+        intercept = math.log((bads + 0.5) / (goods + 0.5))
+        betas = {}
     elif not inputs:
-        intercept, betas = math.log(bads / goods), {}
+        intercept = math.log(bads / goods)
+        betas = {}
     else:
         learner = LogisticRegression(weightCol="count", maxIter=500, tol=1e-10)
         if ridge:
             learner = learner.setRegParam(ridge / (goods + bads)).setStandardization(False)
         model = learner.fit(patterns.withColumn("features", array_to_vector(F.array(*map(weights.get, inputs)))))
-        intercept, betas = model.intercept, dict(zip(inputs, model.coefficients.toArray().tolist()))
+        intercept = model.intercept
+        betas = dict(zip(inputs, model.coefficients.toArray().tolist()))
     return Scorecard(name, intercept, [replace(binning, beta=betas.get(binning.feature, 0.0)) for binning in binnings])
 
 
@@ -78,7 +81,8 @@ def fit_scorecard(
     def binning(feature: str) -> Binning:
         intervals = [row for row in bins if row.feature == feature and row.bin != MISSING_BIN]
         missing = [row.woe for row in bins if row.feature == feature and row.bin == MISSING_BIN]
-        splits, weights = [row.lower_bound for row in intervals[1:]], [row.woe for row in intervals]
+        splits = [row.lower_bound for row in intervals[1:]]
+        weights = [row.woe for row in intervals]
         return Binning(feature, splits, weights, beta=0.0, missing_woe=missing[0] if missing else 0.0)
 
     binnings = [binning(feature) for feature in FEATURES]

@@ -17,15 +17,15 @@ from scoreloom.plans.scoring.requests import score_report_files
 from scoreloom.plans.scoring.stored import backfill_scores, upsert_customer_scores
 from scoreloom.scorecard import UnsoundScorecardError
 from scoreloom.sources.merge_table import MergeTable
-from scoreloom.storage import materialize, shared_folder
+from scoreloom.storage import materialize, shared_folder, write_table
 from tests.builders import archive_of, contract, frame, history, payload, requests_of, worked_history, write_tables
 from tests.support import rows_of
 
 VERSIONED = "k string, version int, value string"
 
 
-def files_in(folder: Path) -> set[Path]:
-    return set(folder.rglob("*.parquet"))
+def files_in(partitioned_table: Path) -> set[Path]:
+    return set(partitioned_table.glob("*=*/*.parquet"))
 
 
 def test_intermediate_tables_lie_in_the_folder_that_the_session_names(spark):
@@ -38,6 +38,13 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
+def test_a_rerun_replaces_a_table_and_keeps_the_earlier_one(spark, tmp_path):
+    write_table(spark.range(3), str(tmp_path), "scores")
+    assert write_table(spark.range(1), str(tmp_path), "scores").count() == 1
+    (earlier,) = (tmp_path / "_replaced").iterdir()
+    assert spark.read.parquet(str(earlier)).count() == 3
+
+
 def test_merges_give_one_table_in_any_order_and_with_replays(spark, tmp_path):
     batches = [[("a", 1, "old"), ("b", 2, "only")], [("a", 3, None), (None, 1, "no key")], [("a", 2, "late")]]
     for index, order in enumerate(list(permutations(batches))[::2]):
