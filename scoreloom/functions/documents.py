@@ -13,6 +13,10 @@ _STRETCHES = [4, 8, 32, 156, 800]
 _MEMBERS = "map<string,variant>"
 # Variant types of strings and integers; integers beyond 64 bits are held as decimals.
 _TEXT_TYPES = ("STRING", "BIGINT", *(f"DECIMAL({digits},0)" for digits in range(19, 39)))
+# JSON escapes for the two halves of a surrogate pair, and for a half on its own after any escaped backslashes.
+_HIGH_HALF = r"\\u[dD][89abAB]\p{XDigit}{2}"
+_LOW_HALF = r"\\u[dD][c-fC-F]\p{XDigit}{2}"
+_LONE_HALF = rf"(?<!\\)((?:\\\\)*+)(?:{_HIGH_HALF}(?!{_LOW_HALF})|(?<!{_HIGH_HALF}){_LOW_HALF})"
 
 
 def parse_document(payload: Column) -> Column:
@@ -21,7 +25,8 @@ def parse_document(payload: Column) -> Column:
     Spark's parser stops after the first value and ignores whatever follows. The text is therefore
     parsed as the list `[text, hash of text]`, which lets `is_single_object` see where it ended.
     """
-    return F.try_parse_json(F.concat(F.lit("["), payload, F.lit(","), _end_mark(payload), F.lit("]")))
+    text = _without_lone_surrogates(payload)
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), _end_mark(payload), F.lit("]")))
 
 
 def is_single_object(document: Column, payload: Column) -> Column:
@@ -126,6 +131,12 @@ def _node(path: Column, value: Column, is_member: bool = True) -> Column:
     return F.struct(path.alias("path"), value.alias("value"), F.lit(is_member).alias("is_member"))
 
 
+def _without_lone_surrogates(payload: Column) -> Column:
+    """Spark turns these into '?' only after parsing, and then fails the task if that makes two keys equal."""
+    may_have_them = payload.contains(r"\ud") | payload.contains(r"\uD")
+    return F.when(may_have_them, F.regexp_replace(payload, _LONE_HALF, "$1?")).otherwise(payload)
+
+
 def _end_mark(payload: Column) -> Column:
     return F.xxhash64(payload).cast("string")
 

@@ -119,17 +119,22 @@ def contract_versions(contracts: DataFrame, reports: DataFrame) -> DataFrame:
 def history_restatements(profiles: DataFrame) -> DataFrame:
     """Contract months on which reports, ordered by `process_date`, state different statuses.
 
-    Few months are restated, so an aggregate finds them first and only those are put in order.
+    Few months have more than one status, so an aggregate finds them first and only those are put in order.
     """
     keys = ["family", "contract_code", "month"]
     order = ["process_date", "report_id"]
-    statements = materialize(worst_monthly_status(profiles, ["family", "contract_code", *order]))
-    spread = statements.groupBy(*keys).agg((F.min("status") < F.max("status")).alias("restated"))
-    restated = statements.join(materialize(spread.where("restated")), keys, "semi")
-    ordered = with_preceding(restated, keys, order, latest={"status_before": F.col("status")})
-    return ordered.groupBy(*keys).agg(
-        F.count("*").alias("reports"),
-        F.min_by("status", F.struct(*order)).alias("first_status"),
-        F.max_by("status", F.struct(*order)).alias("last_status"),
-        F.count_if(F.col("status") != F.col("status_before")).alias("changes"),
+    rows = materialize(profiles.select(*keys, *order, "status").dropna())
+    spread = rows.groupBy(*keys).agg((F.min("status") < F.max("status")).alias("varies"))
+    varying = rows.join(materialize(spread.where("varies")), keys, "semi")
+    statements = worst_monthly_status(varying, ["family", "contract_code", *order])
+    return (
+        with_preceding(statements, keys, order, latest={"status_before": F.col("status")})
+        .groupBy(*keys)
+        .agg(
+            F.count("*").alias("reports"),
+            F.min_by("status", F.struct(*order)).alias("first_status"),
+            F.max_by("status", F.struct(*order)).alias("last_status"),
+            F.count_if(F.col("status") != F.col("status_before")).alias("changes"),
+        )
+        .where(F.col("changes") > 0)
     )

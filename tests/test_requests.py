@@ -45,6 +45,13 @@ def test_only_strings_and_integers_are_ids(spark):
     assert rows_of(requests, "report_id", "customer_id") == [(index, read) for index, (_, read) in enumerate(ids)]
 
 
+def test_half_a_surrogate_pair_never_stops_the_job(spark):
+    ids = [("a\ud800", "a?"), ("\udc00\ud800", "??"), ("\U0001f600", "\U0001f600"), (r"\ud800", r"\ud800")]
+    requests = parsed(spark, *(payload({}, sent) for sent, _ in ids), payload({"a": {"\ud800": 1, "\ud801": 2}}))
+    nested_rows = nested.nest_reports(requests).orderBy("report_id").collect()
+    assert [row.customer_id or row.error for row in nested_rows] == [*(read for _, read in ids), "bad_json"]
+
+
 def test_keys_are_case_sensitive(spark):
     assert rows_of(parsed(spark, payload({}).replace("customer_id", "Customer_ID")), "error") == [("no_customer",)]
 
