@@ -13,7 +13,7 @@ from scoreloom.operators.profiles import attach_as_of, attach_contracts
 from scoreloom.operators.scoring import with_score
 from scoreloom.scorecard import Scorecard
 from scoreloom.sources.scorecards import read_scorecard
-from scoreloom.sources.tables import read_requests, read_table
+from scoreloom.sources.tables import read_spread, read_table
 
 
 class Inputs:
@@ -32,7 +32,7 @@ class Inputs:
     @cached_property
     def requests(self) -> DataFrame:
         """All scoring requests, parsed and validated."""
-        return parse_requests(read_requests(self.spark, self.data_dir))
+        return parse_requests(read_spread(self.spark, self.data_dir, "score_requests"))
 
     @cached_property
     def headers(self) -> DataFrame:
@@ -62,7 +62,7 @@ class Inputs:
 
     @cached_property
     def profiles(self) -> DataFrame:
-        return cleaning.clean_profiles(self.raw("report_profiles"))
+        return cleaning.clean_profiles(read_spread(self.spark, self.data_dir, "report_profiles"))
 
     @cached_property
     def dated_profiles(self) -> DataFrame:

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from scoreloom.storage import stored_bytes
 
-_ROW_GROUP_BYTES = 128 * 2**20
+# From these sizes on, a scan is left as Spark splits it. A payload costs far more to parse than to move.
+_ENOUGH_BYTES_PER_CORE = {"score_requests": 128 * 2**20, "report_profiles": 2**20}
 
 SCHEMAS = {
     "score_requests": "report_id bigint, received_at timestamp_ntz, payload string",
@@ -38,13 +39,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def read_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The scoring requests, in enough partitions to keep every core parsing.
+def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table that is costly to parse, in enough partitions to keep every core busy.
 
-    Parsing costs far more than moving a payload, so a table too small to give each core a row group of
-    its own is shuffled first. A large one never is.
+    A small table has too few row groups for that, so it is first shuffled by report. A large one never is.
     """
-    requests = read_table(spark, data_dir, "score_requests")
-    cores = spark.sparkContext.defaultParallelism
-    is_small = stored_bytes(spark, table_path(data_dir, "score_requests")) < cores * _ROW_GROUP_BYTES
-    return requests.repartition(cores, "report_id") if is_small else requests
+    table = read_table(spark, data_dir, name)
+    cores = int(spark.conf.get("spark.sql.files.minPartitionNum", None) or spark.sparkContext.defaultParallelism)
+    is_small = stored_bytes(spark, table_path(data_dir, name)) < (cores - 1) * _ENOUGH_BYTES_PER_CORE[name]
+    return table.repartition(cores, "report_id") if is_small else table

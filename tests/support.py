@@ -12,8 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from scoreloom.sources.tables import SCHEMAS, table_path
 
-# Settings under which small tables are planned as large ones would be: shuffled, and in many partitions.
-AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+# Settings under which small tables are planned as large ones would be.
+AS_IF_LARGE = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.files.minPartitionNum": "1",
+}
 
 
 def data_folder(name: str) -> str:
@@ -31,14 +35,17 @@ def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    before = {name: spark.conf.get(name) for name in settings}
+    before = {name: spark.conf.get(name, None) for name in settings}
     try:
         for name, value in settings.items():
             spark.conf.set(name, value)
         yield
     finally:
         for name, value in before.items():
-            spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from scoreloom.operators.envelope import accepted, parse_requests
+from scoreloom.operators.envelope import accepted
 from scoreloom.operators.lookback import lookback_features
 from scoreloom.operators.panels import monthly_panel
 from scoreloom.operators.scoring import request_responses
@@ -18,16 +18,15 @@ from tests.support import AS_IF_LARGE, session_settings
 @pytest.fixture
 def plan_of(spark, capsys):
     def explained(rows) -> str:
-        with session_settings(spark, AS_IF_LARGE | {"spark.sql.maxMetadataStringLength": "2000"}):
-            rows.explain()
+        rows.explain()
         return capsys.readouterr().out
 
-    return explained
+    with session_settings(spark, AS_IF_LARGE | {"spark.sql.maxMetadataStringLength": "2000"}):
+        yield explained
 
 
 def test_scoring_requests_parses_once_and_neither_shuffles_nor_leaves_the_jvm(spark, messy_dir, plan_of):
-    requests = parse_requests(Inputs(spark, messy_dir).raw("score_requests"))
-    plan = plan_of(accepted(request_responses(requests, CHAMPION_CARD)))
+    plan = plan_of(accepted(request_responses(Inputs(spark, messy_dir).requests, CHAMPION_CARD)))
     assert plan.count("parseJson") == 1
     assert "Exchange" not in plan and "Python" not in plan
 
@@ -35,7 +34,7 @@ def test_scoring_requests_parses_once_and_neither_shuffles_nor_leaves_the_jvm(sp
 @pytest.mark.parametrize("job", [flatten_history, contracts_table, profiles_table])
 def test_unnesting_parses_once_and_no_filter_repeats_its_work(spark, messy_dir, plan_of, job):
     plan = plan_of(job(spark, messy_dir))
-    assert plan.count("parseJson") == 1
+    assert plan.count("parseJson") == 1 and "Exchange" not in plan
     assert not re.search(r"- Filter .*variant_get", plan)
 
 
