@@ -15,7 +15,10 @@ OVERDRAFT = "41"
 LIVING = "LV"
 ENDED = ("TM", "TA")
 
-# Summary counters: the word that marks a count of terminated contracts, and the path of renounced cards.
+# Summary counters: two that each family has, the word that marks any count of terminated contracts, and the
+# path of renounced cards.
+LIVING_COUNTER = "NumberOfLiving"
+TERMINATED_COUNTER = "NumberOfTerminated"
 TERMINATED_MARK = "Terminated"
 RENOUNCED_CARDS_PATH = "Contract.Cards.Summary.NumberOfRenounced"
 

@@ -13,12 +13,15 @@ from scoreloom.definitions import (
     CARDS,
     CASH_LOAN,
     CONSUMER_LOAN,
+    FAMILIES,
     INSTALMENTS,
     LONG_HORIZON,
     NON_INSTALMENTS,
     RENOUNCED_CARDS_PATH,
     SHORT_HORIZON,
+    TERMINATED_COUNTER,
     TERMINATED_MARK,
+    summary_path,
 )
 from scoreloom.functions.arithmetic import array_total, ratio, unbounded_ratio
 from scoreloom.functions.columns import built_once, using
@@ -70,8 +73,18 @@ def _features() -> dict[str, Column]:
 
 
 def _terminated_contracts() -> Column:
-    marked = F.filter(history_fields(), lambda field: field["path"].contains(TERMINATED_MARK))
-    return array_total(F.array_compact(F.transform(marked, lambda field: read_number(json_scalar(field["value"])))))
+    """The sum of all marked counters. Only a payload that may hold undeclared ones needs a walk of its history."""
+    paths = [f"{HISTORY_PATH}.{summary_path(family, TERMINATED_COUNTER)}" for family in FAMILIES]
+    declared = F.array_compact(F.array(*(value_at(F.col("document"), path) for path in paths)))
+    found = F.filter(history_fields(), lambda field: field["path"].contains(TERMINATED_MARK))["value"]
+
+    payload = F.col("payload")
+    unmarked = F.replace(payload, F.lit(TERMINATED_MARK))
+    mentions = (F.octet_length(payload) - F.octet_length(unmarked)) / len(TERMINATED_MARK)
+    # An escape could spell the mark without the text showing it.
+    may_have_others = (mentions > F.size(declared)) | payload.contains(r"\u")
+    counters = F.when(may_have_others, found).otherwise(declared)
+    return array_total(F.array_compact(F.transform(counters, lambda value: read_number(json_scalar(value)))))
 
 
 def _remaining_share(living: Column) -> Column:

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scoreloom.definitions import CONTRACT_ID, ENDED, FAMILIES, LIVING, summary_path
+from scoreloom.definitions import CONTRACT_ID, ENDED, FAMILIES, LIVING, LIVING_COUNTER, TERMINATED_COUNTER, summary_path
 from scoreloom.functions.arithmetic import or_zero
 from scoreloom.functions.columns import named
 from scoreloom.functions.documents import member_kinds
@@ -15,7 +15,7 @@ from scoreloom.operators.envelope import BAD_JSON, DUPLICATE, flag_duplicates
 from scoreloom.operators.frames import stack
 
 # The summary counters that state how many of a family's contracts are in certain phases.
-_PHASE_COUNTERS = {"NumberOfLiving": (LIVING,), "NumberOfTerminated": ENDED}
+_PHASE_COUNTERS = {LIVING_COUNTER: (LIVING,), TERMINATED_COUNTER: ENDED}
 
 
 def schema_census(parsed: DataFrame) -> DataFrame:

@@ -5,7 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scoreloom.definitions import CARDS, INSTALMENTS, NON_INSTALMENTS, RENOUNCED_CARDS_PATH, summary_path
+from scoreloom.definitions import (
+    CARDS,
+    INSTALMENTS,
+    NON_INSTALMENTS,
+    RENOUNCED_CARDS_PATH,
+    TERMINATED_COUNTER,
+    summary_path,
+)
 from scoreloom.functions.columns import exact_column
 from scoreloom.functions.documents import json_kind, json_scalar
 from scoreloom.functions.values import read_number
@@ -15,9 +22,9 @@ from scoreloom.storage import materialize
 
 # The paths that the model requires, under the short names by which they are reported.
 REQUIRED_PATHS = {
-    "instalments_terminated": summary_path(INSTALMENTS, "NumberOfTerminated"),
-    "noninstalments_terminated": summary_path(NON_INSTALMENTS, "NumberOfTerminated"),
-    "cards_terminated": summary_path(CARDS, "NumberOfTerminated"),
+    "instalments_terminated": summary_path(INSTALMENTS, TERMINATED_COUNTER),
+    "noninstalments_terminated": summary_path(NON_INSTALMENTS, TERMINATED_COUNTER),
+    "cards_terminated": summary_path(CARDS, TERMINATED_COUNTER),
     "cards_renounced": RENOUNCED_CARDS_PATH,
 }
 _KEYS = ("report_id", "customer_id")

@@ -6,12 +6,22 @@ import pytest
 
 from scoreloom.definitions import FEATURES
 from scoreloom.operators.document_features import with_document_features
-from scoreloom.operators.envelope import accepted
+from scoreloom.operators.envelope import accepted, parse_requests
 from scoreloom.operators.features import WINDOWED_FEATURES, report_features
 from scoreloom.plans.features.reports import backdated_features
 from scoreloom.plans.inputs import Inputs
 from scoreloom.plans.intake.requests import ingest_reports
-from tests.builders import archive_of, contract, history, payload, profile, requests_of, worked_history, write_tables
+from tests.builders import (
+    archive_of,
+    contract,
+    frame,
+    history,
+    payload,
+    profile,
+    requests_of,
+    worked_history,
+    write_tables,
+)
 from tests.support import assert_same_table
 
 CARD_AVG, RENOUNCED, TERMINATED, STATUS, CASH, CARD_MAX, OVERDRAFT, TERM_LEFT, CONSUMER = FEATURES
@@ -98,6 +108,12 @@ def test_features(computed, case, form):
     assert computed[form][case].asDict() == pytest.approx(dict.fromkeys(FEATURES) | CASES[case][1])
 
 
+def test_a_terminated_counter_is_found_even_if_its_key_is_escaped(spark):
+    escaped = payload({"Other": {"TerminatedCount": 4}}).replace("Terminated", r"\u0054erminated")
+    features = with_document_features(parse_requests(frame(spark, "score_requests", requests_of(escaped))))
+    assert features.first()[TERMINATED] == 4
+
+
 def test_requests_and_their_ingested_tables_have_the_same_features(spark, messy_dir, tmp_path):
     ingest_reports(spark, messy_dir, str(tmp_path))
     tables = [spark.read.parquet(str(tmp_path / name)) for name in ("reports", "counters", "contracts", "profiles")]
