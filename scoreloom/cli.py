@@ -15,7 +15,7 @@ from scoreloom.plans.inputs import Inputs
 from scoreloom.session import build_session
 from scoreloom.streaming.features import ProfileFeatures
 from scoreloom.streaming.intake import IngestStream, RequestBursts
-from scoreloom.streaming.job import StreamJob, read_table_stream
+from scoreloom.streaming.job import StreamJob, read_json_lines_stream, read_table_stream
 from scoreloom.streaming.scoring import (
     CustomerState,
     DailyMonitor,
@@ -71,6 +71,8 @@ def _add_stream_options(command: argparse.ArgumentParser, job: type[StreamJob])
         command.add_argument("--data-dir", required=True, help="the folder with the tables that are read whole")
     if issubclass(job, ScoringJob):
         command.add_argument("--model-name", default=CHAMPION)
+    if job.reads == ("score_requests",):
+        command.add_argument("--json-lines", action="store_true", help="requests arrive as JSON lines, not as Parquet")
     command.add_argument("--interval", help="keep running, with a batch this often, such as '1 minute'")
     command.add_argument("--files-per-batch", type=int)
     command.set_defaults(run=partial(_run_stream, job))
@@ -92,7 +94,10 @@ def _run_stream(job_type: type[StreamJob], spark: SparkSession, output_dir: str,
         job = ProfileFeatures(spark, output_dir, inputs.reports, inputs.contracts)
     else:
         job = job_type(spark, output_dir)
-    streams = [read_table_stream(spark, options[table], table, options["files_per_batch"]) for table in job.reads]
+    if options.get("json_lines"):
+        streams = [read_json_lines_stream(spark, options["score_requests"], options["files_per_batch"])]
+    else:
+        streams = [read_table_stream(spark, options[table], table, options["files_per_batch"]) for table in job.reads]
     job.start(*streams, interval=options["interval"]).awaitTermination()
 
 

@@ -57,7 +57,7 @@ def backfill_scores(
     data_dir: str,
     output_dir: str,
     model_name: str = CHALLENGER,
-    months_per_step: int = 18,
+    months_per_step: int = 24,
     max_months: int | None = None,
     redo_month: date | None = None,
 ) -> DataFrame:

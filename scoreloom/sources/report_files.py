@@ -21,4 +21,9 @@ def read_report_files(spark: SparkSession, folder: str) -> DataFrame:
         of_this_layout = texts.where(source_file.rlike(_JSON_LINES) != whole_files)
         return of_this_layout.select(source_file.alias("source_file"), F.col("value").alias("payload"))
 
-    return scan(whole_files=False).unionByName(scan(whole_files=True)).where(F.col("payload").rlike(r"(?U)\S"))
+    return scan(whole_files=False).unionByName(scan(whole_files=True)).where(has_content(F.col("payload")))
+
+
+def has_content(text: Column) -> Column:
+    """Whether a text has anything but white space."""
+    return text.rlike(r"(?U)\S")

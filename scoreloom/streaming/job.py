@@ -5,9 +5,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from scoreloom.sources.merge_table import MergeTable
+from scoreloom.sources.report_files import has_content
 from scoreloom.sources.tables import SCHEMAS
 
 BATCH_ID = "batch_id"
@@ -15,11 +16,26 @@ BATCH_ID = "batch_id"
 
 def read_table_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that arrive in a folder, as a stream with the declared schema of an input table."""
-    reader = spark.readStream.schema(SCHEMAS[table])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return _file_reader(spark, files_per_batch).schema(SCHEMAS[table]).parquet(folder)
+
+
+def read_json_lines_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """The JSON-lines files that arrive in a folder, as a stream of requests.
+
+    Files carry no ids, so a request is named by a hash of its file and text, and is received when its file was.
+    """
+    lines = _file_reader(spark, files_per_batch).text(folder).where(has_content(F.col("value")))
+    return lines.select(
+        F.xxhash64("_metadata.file_path", "value").alias("report_id"),
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("received_at"),
+        F.col("value").alias("payload"),
+    )
+
+
+def _file_reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
     # By default Spark skips a file that is a week older than the newest one it has seen.
-    return reader.option("maxFileAge", "36500d").parquet(folder)
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 
 class StreamJob(ABC):

@@ -36,6 +36,15 @@ def test_a_streaming_job_catches_up_and_ends(spark, data_dir, tmp_path):
     assert rows_of(spark.read.parquet(str(output / "scores")), "score") == [(530,)]
 
 
+def test_a_streaming_job_reads_json_lines(spark, data_dir, tmp_path):
+    inbox, output = tmp_path / "inbox", tmp_path / "out"
+    inbox.mkdir()
+    (inbox / "day.jsonl").write_text(f"{payload(worked_history())}\n\n{payload({})}\n")
+    folders = ["--data-dir", data_dir, "--score-requests", str(inbox), "--output-dir", str(output)]
+    cli.main(["score_stream", "--json-lines", *folders])
+    assert rows_of(spark.read.parquet(str(output / "scores")), "score") == [(530,), (574,)]
+
+
 def test_a_missing_option_is_named(capsys):
     with pytest.raises(SystemExit):
         cli.main(["score_report_files", "--data-dir", "tables"])
