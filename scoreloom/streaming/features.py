@@ -6,7 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from scoreloom.operators.cleaning import clean_profiles
 from scoreloom.operators.features import feature_months, model_aggregates, model_profiles, per_report
-from scoreloom.storage import write_table
+from scoreloom.storage import materialize, write_table
 from scoreloom.streaming.job import BATCH_ID, StreamJob, merge_batch
 
 
@@ -28,16 +28,18 @@ class ProfileFeatures(StreamJob):
 
     def _writer(self, profiles: DataFrame) -> DataStreamWriter:
         typed = clean_profiles(profiles).drop("customer_id", "default_flag", "guaranteed_amount")
-        return model_profiles(typed, self.reports, self.contracts).writeStream.foreachBatch(self._refresh)
+        return typed.writeStream.foreachBatch(self._refresh)
 
     def _refresh(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = write_table(batch, self.path("profiles"), f"{BATCH_ID}={batch_id}")
+        # Joined here and not in the stream's own plan, where Spark would not split a hot report.
+        joined = model_profiles(batch, self.reports, self.contracts)
+        arrived = write_table(joined, self.path("profiles"), f"{BATCH_ID}={batch_id}")
+        touched = materialize(arrived.select("report_id").distinct())
+
         # Recent reports have nearby ids, so this range lets Parquet skip most of the older batches.
-        lowest, highest = arrived.agg(F.min("report_id"), F.max("report_id")).first()
+        lowest, highest = touched.agg(F.min("report_id"), F.max("report_id")).first()
         nearby = self.spark.read.parquet(self.path("profiles")).where(F.col("report_id").between(lowest, highest))
-        touched = nearby.join(arrived.select("report_id").distinct(), "report_id", "semi")
-
-        months = feature_months(touched, {"profile_rows": F.count("*")})
+        months = feature_months(nearby, {"profile_rows": F.count("*")}).join(touched, "report_id", "semi")
         features = per_report(months, {"profile_rows": F.sum("profile_rows")} | model_aggregates())
         merge_batch(self._features, features, batch_id)
 
