@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from datetime import UTC, datetime
 
 from py4j.java_gateway import JavaObject
@@ -70,6 +70,34 @@ def materialize(rows: DataFrame) -> DataFrame:
     return stored
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A new folder within the shared one, which is removed when the block ends."""
+    folder = new_folder(spark, purpose)
+    file_system, made_here = _locate(spark, folder)
+    file_system.mkdirs(made_here)
+    try:
+        yield folder
+    finally:
+        file_system.delete(made_here, True)
+
+
+def write_temporary_file(spark: SparkSession, purpose: str, suffix: str, content: bytes) -> str:
+    """The URI of a new file in the shared folder, which is removed when the application ends."""
+    path = qualified(spark, new_folder(spark, purpose) + suffix)
+    file_system, made_here = _locate(spark, path)
+    with closing(file_system.create(made_here, False)) as stream:
+        stream.write(content)
+    file_system.deleteOnExit(made_here)
+    return path
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute form of a path, with the scheme of the store in which Spark would look for it."""
+    file_system, located = _locate(spark, path)
+    return file_system.makeQualified(located).toString()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors while several outputs are written from them. Lost blocks are recomputed."""
