@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from scoreloom.llm.kernels.arrays import Ragged, run_offsets, stable_order
-from scoreloom.llm.kernels.words import lengthen_grams, preceding, word_hashes
+from scoreloom.llm.kernels.words import gram_hashes, preceding, word_hashes
 
 COUNTS = "bucket long, block long, grams binary, target binary, background binary"
 VOCABULARY = "block long, words binary, n_entries long"
@@ -106,9 +106,7 @@ def _tokens(block: pa.Table, vocabulary: pa.Table) -> Ragged:
 def _grams(tokens: Ragged, order: int) -> Iterator[Ragged]:
     """The hashes of the 0 to `order` tokens that end at each token. The count of the empty one is the corpus's size."""
     yield Ragged(np.zeros_like(tokens.values), tokens.offsets)
-    yield (grams := tokens)
-    for _ in range(1, order):
-        yield (grams := lengthen_grams(grams, tokens))
+    yield from gram_hashes(tokens, order)
 
 
 def _counts_in_own_row(entries: np.ndarray, rows: np.ndarray) -> np.ndarray:

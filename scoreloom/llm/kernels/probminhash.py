@@ -5,7 +5,7 @@ from typing import NamedTuple
 import numpy as np
 
 from scoreloom.llm.kernels.arrays import GOLDEN_RATIO, Ragged, count_per_row, dense_codes, mix, ranges, run_offsets
-from scoreloom.llm.kernels.words import lengthen_grams, word_hashes
+from scoreloom.llm.kernels.words import gram_hashes, word_hashes
 
 _ARRIVALS_PER_STEP = 1 << 12
 _MATRIX_CELLS = 1 << 21
@@ -20,9 +20,8 @@ class Shingles(NamedTuple):
     @classmethod
     def of(cls, texts: Ragged, size: int) -> "Shingles":
         """A text with fewer than `size` words is one shingle, even if it has none."""
-        grams = words = word_hashes(texts)
-        for _ in range(1, size):
-            grams = lengthen_grams(grams, words)
+        words = word_hashes(texts)
+        *_, grams = gram_hashes(words, size)
         counts = np.maximum(words.lengths - size + 1, 1)
         firsts = np.where(words.lengths > 0, words.offsets[1:] - counts, len(words.values))
         hashes, repeats = count_per_row(

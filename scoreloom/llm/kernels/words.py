@@ -1,5 +1,7 @@
 """Words, which are maximal runs of anything but ASCII white space, and hashes of word sequences."""
 
+from collections.abc import Iterator
+
 import numpy as np
 
 from scoreloom.llm.kernels.arrays import GOLDEN_RATIO, Ragged, eight_bytes_at, mix, offsets_of, ranges
@@ -49,6 +51,8 @@ def preceding(rows: Ragged, first: int | np.ndarray = 0) -> np.ndarray:
     return shifted
 
 
-def lengthen_grams(grams: Ragged, words: Ragged) -> Ragged:
-    """From the hashes of the n words that end at each word, those of n + 1 words. Texts are padded at the start."""
-    return Ragged(mix(preceding(grams, 1) * GOLDEN_RATIO + words.values), words.offsets)
+def gram_hashes(words: Ragged, longest: int) -> Iterator[Ragged]:
+    """For n from 1 to `longest`, the hashes of the n words that end at each word. Texts are padded at the start."""
+    yield (grams := words)
+    for padding in mix(np.arange(1, longest, dtype=np.uint64)):
+        yield (grams := Ragged(mix(preceding(grams, padding) * GOLDEN_RATIO + words.values), words.offsets))
