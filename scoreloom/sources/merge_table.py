@@ -1,73 +1,78 @@
 """A keyed Parquet table that batches can be merged into safely, on any file system that Spark writes to."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+import json
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from scoreloom.operators.frames import keep_greatest
-from scoreloom.storage import finished_folders, list_folder, write_table
+from scoreloom.storage import OwnFolders, list_folder, read_file, write_file, write_table
 
-_CHANGES = "changes"
-_SNAPSHOT = "snapshot"
+_MANIFEST = "_manifest"
 
 
-@dataclass(frozen=True)
 class MergeTable:
     """Holds, per key, the row that is greatest by the `precedence` columns, with null lowest.
 
-    Replaying a batch or merging batches in another order therefore changes nothing. A merge writes only
-    its batch, into a new numbered folder that counts once Spark has marked it finished, so a merge that
-    stops midway leaves the table as it was. After `max_changes` merges the folders are folded into one
-    snapshot. Earlier folders stay for readers that still use them. There is one writer at a time.
+    Replaying a batch or merging batches in another order therefore changes nothing. A merge writes only its batch, into
+    a new folder, and then a new manifest that lists the live folders, so a merge that stops midway leaves the table as
+    it was. Whenever `fold_at` folders have the same tier they are folded into one of the next, so a row is rewritten a
+    number of times that is logarithmic in the number of batches. There is one writer at a time.
+
+    Superseded folders that this very object wrote are removed one fold later, which gives readers time to finish. Those
+    of earlier runs are never touched.
     """
 
-    spark: SparkSession
-    path: str
-    keys: Sequence[str]
-    precedence: Sequence[str]
-    max_changes: int = 16
+    def __init__(
+        self, spark: SparkSession, path: str, keys: Sequence[str], precedence: Sequence[str], fold_at: int = 16
+    ):
+        if fold_at < 2:
+            raise ValueError("it takes at least two folders to fold them")
+        self.spark, self.path, self.keys, self.precedence, self.fold_at = spark, path, keys, precedence, fold_at
+        self._own = OwnFolders(spark, path)
 
     def exists(self) -> bool:
-        return bool(self._live_folders())
+        return bool(self._manifests())
 
     def read(self) -> DataFrame:
         """The current rows, one per key."""
-        folders = self._live_folders()
-        if not folders:
+        tiers = self._tiers()
+        if not tiers:
             raise FileNotFoundError(f"nothing has been merged into {self.path} yet")
-        return self._current(self._scan(folders), folders)
-
-    def read_matching(self, wanted: DataFrame) -> DataFrame:
-        """The current rows that match a row of `wanted`, whose columns are among the table's keys."""
-        folders = self._live_folders()
-        return self._current(self._scan(folders).join(wanted, wanted.columns, "semi"), folders)
-
-    def merge(self, batch: DataFrame) -> DataFrame:
-        """Insert new keys, and update others where the batch has a greater row. Gives the batch as stored."""
-        stored = self._commit(keep_greatest(batch, self.keys, self.precedence), _CHANGES)
-        if len(self._live_folders()) > self.max_changes:
-            self.compact()
-        return stored
+        return self._current(tiers)
+
+    def merge(self, batch: DataFrame) -> None:
+        """Insert new keys, and update others where the batch has a greater row."""
+        tiers = self._commit(keep_greatest(batch, self.keys, self.precedence), 0, self._tiers())
+        before, tier = set(tiers), 0
+        while len(peers := [name for name in tiers if tiers[name] == tier]) >= self.fold_at:
+            tier += 1
+            tiers = self._commit(self._current(peers), tier, {name: tiers[name] for name in tiers.keys() - peers})
+        if tier:
+            self._own.remove_all_but({*before, *tiers, *self._manifests()[-1 - tier :]})
 
     def compact(self) -> None:
-        """Write the current rows as one snapshot, after which reading the table is a plain scan."""
-        if len(self._live_folders()) > 1:
-            self._commit(self.read(), _SNAPSHOT)
-
-    def _commit(self, rows: DataFrame, kind: str) -> DataFrame:
-        taken = [name.partition("-")[0] for name in list_folder(self.spark, self.path)]
-        number = max((int(prefix) for prefix in taken if prefix.isdigit()), default=0) + 1
-        return write_table(rows, self.path, f"{number:010d}-{kind}")
-
-    def _live_folders(self) -> list[str]:
-        """The last finished snapshot and the finished changes after it."""
-        finished = finished_folders(self.spark, self.path)
-        snapshots = [index for index, name in enumerate(finished) if name.endswith(_SNAPSHOT)]
-        return finished[max(snapshots, default=0) :]
-
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
-        return self.spark.read.parquet(*(f"{self.path}/{name}" for name in folders))
-
-    def _current(self, rows: DataFrame, folders: Sequence[str]) -> DataFrame:
+        """Fold all rows into one folder, after which reading the table is a plain scan."""
+        tiers = self._tiers()
+        if len(tiers) > 1:
+            self._commit(self._current(tiers), max(tiers.values()) + 1, {})
+
+    def _commit(self, rows: DataFrame, tier: int, others: dict[str, int]) -> dict[str, int]:
+        number = max((int(name.split("-")[1]) for name in self._manifests()), default=0) + 1
+        folder, manifest = self._own.new_name(f"{number:010d}"), self._own.new_name(f"{_MANIFEST}-{number:010d}")
+        write_table(rows, self.path, folder)
+        tiers = others | {folder: tier}
+        write_file(self.spark, f"{self.path}/{manifest}", json.dumps(tiers).encode())
+        return tiers
+
+    def _manifests(self) -> list[str]:
+        return [name for name in list_folder(self.spark, self.path) if name.startswith(_MANIFEST)]
+
+    def _tiers(self) -> dict[str, int]:
+        """The live folders, each with its tier."""
+        manifests = self._manifests()
+        return json.loads(read_file(self.spark, f"{self.path}/{manifests[-1]}")) if manifests else {}
+
+    def _current(self, folders: Collection[str]) -> DataFrame:
+        rows = self.spark.read.parquet(*(f"{self.path}/{name}" for name in folders))
         return rows if len(folders) == 1 else keep_greatest(rows, self.keys, self.precedence)

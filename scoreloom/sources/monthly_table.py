@@ -1,15 +1,14 @@
 """A table divided by month that is filled a few months at a time, and knows which months are finished."""
 
+import json
 from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from scoreloom.functions.periods import date_array
-from scoreloom.storage import list_folder, make_way
+from scoreloom.storage import list_folder, read_file, staging_folder, swap_in, write_file
 
 
 @dataclass(frozen=True)
@@ -28,29 +27,40 @@ class MonthlyTable:
     source: str
 
     def finished_months(self) -> set[date]:
-        if not list_folder(self.spark, self._ledger):
+        versions = self._versions()
+        if not versions:
             return set()
-        entries = self.spark.read.schema("month date, source string").parquet(self._ledger).collect()
-        if others := {entry.source for entry in entries} - {self.source}:
-            raise ValueError(f"{self._path} was begun with {others.pop()!r}, not with {self.source!r}")
-        return {entry.month for entry in entries}
+        entry = json.loads(read_file(self.spark, f"{self._ledger}/{versions[-1]}"))
+        if entry["source"] != self.source:
+            raise ValueError(f"{self._path} was begun with {entry['source']!r}, not with {self.source!r}")
+        return set(map(date.fromisoformat, entry["finished"]))
 
     def write_months(self, rows: DataFrame, months: Collection[date]) -> None:
         """Store the `rows` of the given months in place of any earlier ones, leaving other months untouched.
 
-        A month enters the ledger only after its rows are stored, so a stop in between merely repeats it.
+        The earlier rows stay readable until the new ones are complete. While the two are swapped, the ledger shows the
+        months as unfinished, so wherever this stops, each month is either whole or due to be done again.
         """
-        # Files that a killed run left in `_temporary` would otherwise be committed along with these.
-        for name in ("_temporary", *(f"{self.month}={month.isoformat()}" for month in months)):
-            make_way(self.spark, self._path, name)
-        rows.hint("rebalance", self.month).write.partitionBy(self.month).mode("append").parquet(self._path)
-        entry = F.explode(date_array(months)).alias("month"), F.lit(self.source).alias("source")
-        self.spark.range(1, numPartitions=1).select(*entry).write.mode("append").parquet(self._ledger)
+        others = self.finished_months() - set(months)
+        with staging_folder(self.spark, self.folder) as staging:
+            rows.hint("rebalance", self.month).write.partitionBy(self.month).parquet(staging)
+            self._record(others)
+            for partition in (f"{self.month}={month.isoformat()}" for month in months):
+                swap_in(self.spark, f"{staging}/{partition}", self._path, partition)
+        self._record({*others, *months})
 
     def read(self) -> DataFrame:
         paths = [self._path] if list_folder(self.spark, self._path) else []
         return self.spark.read.schema(self.schema).parquet(*paths).select(StructType.fromDDL(self.schema).names)
 
+    def _record(self, finished: set[date]) -> None:
+        version = max(map(int, self._versions()), default=0) + 1
+        entry = {"source": self.source, "finished": sorted(month.isoformat() for month in finished)}
+        write_file(self.spark, f"{self._ledger}/{version:010d}", json.dumps(entry).encode())
+
+    def _versions(self) -> list[str]:
+        return [name for name in list_folder(self.spark, self._ledger) if name.isdigit()]
+
     @property
     def _path(self) -> str:
         return f"{self.folder}/{self.name}"

@@ -2,24 +2,23 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import closing, contextmanager
 from datetime import UTC, datetime
+from functools import cache
 
 from py4j.java_gateway import JavaObject
+from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by `spark.checkpoint.dir`. Only a local session may leave it unset."""
+    """The folder named by `spark.checkpoint.dir`. Only a session within a single process may leave it unset."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder:
-        return folder
-    if not context.master.startswith("local"):
+    if not folder and context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="scoreloom-"))
-    return context.getCheckpointDir()
+    return folder or _folder_of_this_process()
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
@@ -27,36 +26,41 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/scoreloom/{purpose}-{uuid.uuid4().hex}"
 
 
-def write_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
-    """Write the Parquet table `<folder>/<name>`, in place of an earlier run's, and read it back."""
-    path = make_way(rows.sparkSession, folder, name)
-    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
+def write_table(rows: DataFrame, folder: str, name: str, *partition_by: str) -> DataFrame:
+    """Write the Parquet table `<folder>/<name>` and read it back. An earlier one stays until it is complete."""
+    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").partitionBy(*partition_by)
+    path = _write_then_swap(rows.sparkSession, writer.parquet, folder, name)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def write_json(rows: DataFrame, folder: str, name: str) -> DataFrame:
     """Like `write_table`, as JSON lines. Times keep their microseconds, and an infinity is the text "Infinity"."""
-    path = make_way(rows.sparkSession, folder, name)
     options = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
-    rows.write.options(**options).json(path, ignoreNullFields=False)
+    path = _write_then_swap(rows.sparkSession, rows.write.options(ignoreNullFields=False, **options).json, folder, name)
     return rows.sparkSession.read.schema(rows.schema).options(**options).json(path)
 
 
-def make_way(spark: SparkSession, folder: str, name: str) -> str:
-    """Free the path `<folder>/<name>` for a new table. Whatever lies there is kept in `<folder>/_replaced`.
+def swap_in(spark: SparkSession, written: str, folder: str, name: str) -> None:
+    """Move what lies at `written`, if anything, to `<folder>/<name>`. What was there is kept in `<folder>/_replaced`.
 
     Decisions were taken on earlier scores, so a rerun must not destroy them. Spark does not read that folder.
     """
-    path = f"{folder}/{name}"
-    file_system, current = _locate(spark, path)
-    if file_system.exists(current):
-        _, kept = _locate(spark, f"{folder}/_replaced/{name}-{datetime.now(UTC):%Y%m%dT%H%M%S%f}")
-        if not (file_system.mkdirs(kept.getParent()) and file_system.rename(current, kept)):
-            raise OSError(f"cannot set {path} aside")
-    return path
+    _move(spark, f"{folder}/{name}", f"{folder}/_replaced/{name}-{datetime.now(UTC):%Y%m%dT%H%M%S%f}")
+    _move(spark, written, f"{folder}/{name}")
+
+
+@contextmanager
+def staging_folder(spark: SparkSession, folder: str) -> Iterator[str]:
+    """A new path within `folder` that Spark's readers skip. Whatever is still there when the block ends is removed."""
+    path = f"{folder}/_staging-{uuid.uuid4().hex}"
+    try:
+        yield path
+    finally:
+        file_system, made_here = _locate(spark, path)
+        file_system.delete(made_here, True)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Compute rows once, into the shared folder, where they outlive the loss of any executor.
 
     Spark then also knows their true size. It broadcasts them in a join only if they are small, and
@@ -64,12 +68,29 @@ def materialize(rows: DataFrame) -> DataFrame:
     The new folder that holds them is removed when the application ends.
     """
     folder = new_folder(rows.sparkSession, "stage")
-    stored = write_table(rows, folder, "rows")
+    stored = write_table(rows, folder, "rows", *partition_by)
     file_system, made_here = _locate(rows.sparkSession, folder)
     file_system.deleteOnExit(made_here)
     return stored
 
 
+class OwnFolders:
+    """Hands out new names within a folder, and can later remove what was written under them, but nothing else."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._spark, self._folder, self._names = spark, folder, set()
+
+    def new_name(self, prefix: str) -> str:
+        self._names.add(name := f"{prefix}-{uuid.uuid4().hex}")
+        return name
+
+    def remove_all_but(self, needed: set[str]) -> None:
+        for name in self._names - needed:
+            file_system, made_here = _locate(self._spark, f"{self._folder}/{name}")
+            file_system.delete(made_here, True)
+        self._names &= needed
+
+
 @contextmanager
 def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
     """A new folder within the shared one, which is removed when the block ends."""
@@ -85,13 +106,34 @@ def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
 def write_temporary_file(spark: SparkSession, purpose: str, suffix: str, content: bytes) -> str:
     """The URI of a new file in the shared folder, which is removed when the application ends."""
     path = qualified(spark, new_folder(spark, purpose) + suffix)
+    write_file(spark, path, content)
     file_system, made_here = _locate(spark, path)
-    with closing(file_system.create(made_here, False)) as stream:
-        stream.write(content)
     file_system.deleteOnExit(made_here)
     return path
 
 
+def write_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small new file, which appears whole or not at all."""
+    with staging_folder(spark, path.rpartition("/")[0]) as staging:
+        file_system, draft = _locate(spark, staging)
+        with closing(file_system.create(draft, False)) as stream:
+            stream.write(content)
+        _move(spark, staging, path)
+
+
+def read_file(spark: SparkSession, path: str) -> bytes:
+    file_system, located = _locate(spark, path)
+    with closing(file_system.open(located)) as stream:
+        return bytes(stream.readAllBytes())
+
+
+def arrow_location(uri: str) -> tuple[FileSystem, str]:
+    """Arrow's file system and path for a `qualified` one. With these, a task can open files itself."""
+    if uri.startswith("file:"):
+        return LocalFileSystem(), uri.removeprefix("file:")
+    return FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute form of a path, with the scheme of the store in which Spark would look for it."""
     file_system, located = _locate(spark, path)
@@ -120,10 +162,39 @@ def finished_folders(spark: SparkSession, folder: str) -> list[str]:
     return [name for name in list_folder(spark, folder) if file_system.exists(root.suffix(f"/{name}/_SUCCESS"))]
 
 
-def stored_bytes(spark: SparkSession, path: str) -> int:
-    """The size of a file, or of all files below a folder."""
-    file_system, root = _locate(spark, path)
-    return file_system.getContentSummary(root).getLength()
+def find_paths(spark: SparkSession, folder: str, pattern: str) -> Iterator[str]:
+    """The files and folders at any depth below a folder whose name matches a glob, relative to that folder."""
+    file_system, _ = _locate(spark, folder)
+    root = level = qualified(spark, folder)
+    while file_system.globStatus(_locate(spark, f"{level}/*")[1]):
+        found = file_system.globStatus(_locate(spark, f"{level}/{pattern}")[1])
+        yield from (status.getPath().toString().removeprefix(f"{root}/") for status in found)
+        level += "/*"
+
+
+@cache
+def _folder_of_this_process() -> str:
+    return tempfile.mkdtemp(prefix="scoreloom-")
+
+
+def _write_then_swap(spark: SparkSession, write: Callable[[str], None], folder: str, name: str) -> str:
+    path = f"{folder}/{name}"
+    file_system, target = _locate(spark, path)
+    if file_system.exists(target):
+        with staging_folder(spark, folder) as staging:
+            write(staging)
+            swap_in(spark, staging, folder, name)
+    else:
+        write(path)
+    return path
+
+
+def _move(spark: SparkSession, origin: str, destination: str) -> None:
+    (file_system, source), (_, target) = _locate(spark, origin), _locate(spark, destination)
+    if not file_system.exists(source):
+        return
+    if not (file_system.mkdirs(target.getParent()) and file_system.rename(source, target)):
+        raise OSError(f"cannot move {origin} to {destination}")
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
