@@ -11,8 +11,9 @@ from scoreloom.functions.values import BLANKS
 # Together they cover the 1,000 levels that Spark's JSON parser accepts.
 _STRETCHES = [4, 8, 32, 156, 800]
 _MEMBERS = "map<string,variant>"
-# Variant types of strings and integers; integers beyond 64 bits are held as decimals.
-_TEXT_TYPES = ("STRING", "BIGINT", *(f"DECIMAL({digits},0)" for digits in range(19, 39)))
+# An integer that may not fit in 64 bits, and all that precedes the next one: strings, punctuation and other numbers.
+_LONG_INTEGER = r"-?[1-9]\d{18,}+(?![.eE])"
+_UP_TO_LONG_INTEGER = rf'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++|(?!{_LONG_INTEGER})[-\d][-+.\deE]*+)*+)({_LONG_INTEGER})'
 # JSON escapes for the two halves of a surrogate pair, and for a half on its own after any escaped backslashes.
 _HIGH_HALF = r"\\u[dD][89abAB]\p{XDigit}{2}"
 _LOW_HALF = r"\\u[dD][c-fC-F]\p{XDigit}{2}"
@@ -24,15 +25,23 @@ def parse_document(payload: Column) -> Column:
 
     Spark's parser stops after the first value and ignores whatever follows. The text is therefore
     parsed as the list `[text, hash of text]`, which lets `is_single_object` see where it ended.
+
+    A variant cannot tell a very long integer from a fraction, nor keep all its digits. A text that may hold one is
+    parsed with such integers in quotes, and once more as it is, as a third element, for those who need the JSON types.
     """
-    text = _without_lone_surrogates(payload)
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), _end_mark(payload), F.lit("]")))
+    text, ending = _without_lone_surrogates(payload), F.concat(F.lit(","), _end_mark(payload))
+    both_forms = F.concat(F.regexp_replace(text, _UP_TO_LONG_INTEGER, '$1"$2"'), ending, F.lit(","), text)
+    elements = F.when(payload.rlike(r"\d\d{18}"), both_forms).otherwise(F.concat(text, ending))
+    return F.try_parse_json(F.concat(F.lit("["), elements, F.lit("]")))
+
+
+def is_single_value(document: Column, payload: Column) -> Column:
+    """Whether the payload is exactly one valid JSON value, with nothing after it."""
+    return F.try_variant_get(document, "$[1]", "string").eqNullSafe(_end_mark(payload))
 
 
 def is_single_object(document: Column, payload: Column) -> Column:
-    """Whether the payload is exactly one valid JSON object, with nothing after it."""
-    complete = F.try_variant_get(document, "$[1]", "string").eqNullSafe(_end_mark(payload))
-    return complete & value_at(document, "", "struct<>").isNotNull()
+    return is_single_value(document, payload) & value_at(document, "", "struct<>").isNotNull()
 
 
 def value_at(document: Column, path: str, data_type: str = "variant") -> Column:
@@ -64,7 +73,7 @@ def json_kind(value: Column) -> Column:
 
 def json_characters(value: Column) -> Column:
     """A string as it is, an integer as its digits, and null for any other value."""
-    return F.when(F.schema_of_variant(value).isin(*_TEXT_TYPES), value.try_cast("string"))
+    return F.when(F.schema_of_variant(value).isin("STRING", "BIGINT"), value.try_cast("string"))
 
 
 def json_text(value: Column) -> Column:
@@ -108,7 +117,8 @@ def _walk(document: Column, path: str, describe: Callable[[Column], Column], fie
         below = F.flatten(F.array_compact(F.transform(state["level"], children)))
         return F.struct(below.alias("level"), F.concat(state["found"], found).alias("found"))
 
-    top = F.coalesce(_member_nodes(F.lit(""), value_at(document, path, _MEMBERS)), F.array())
+    unquoted = F.try_variant_get(document, f"$[2].{path}".rstrip("."), _MEMBERS)
+    top = F.coalesce(_member_nodes(F.lit(""), F.coalesce(unquoted, value_at(document, path, _MEMBERS))), F.array())
     start = F.struct(top.alias("level"), F.array().cast(found_type).alias("found"))
     return _repeat_while(start, lambda state: F.size(state["level"]) > 0, descend)["found"]
 

@@ -1,29 +1,106 @@
-"""Reports that arrive as JSON files."""
+"""Reports that arrive as JSON files. A file's content decides how it is read, never its name."""
 
+import re
+import shutil
+import uuid
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyarrow.fs import FileSelector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# A file or folder named *.jsonl or *.ndjson, possibly with a compression suffix.
-_JSON_LINES = r"(?i)\.(jsonl|ndjson)(\.\w+)?(/|$)"
+from scoreloom.functions.columns import using
+from scoreloom.functions.documents import is_single_object, is_single_value, parse_document
+from scoreloom.storage import arrow_location, find_paths, materialize, qualified, temporary_folder
+
+# Names that Spark's readers skip, or take as a sign of compression.
+_SUFFIXES = ("_COPYING_", "bz2", "deflate", "gz", "gzip", "lz4", "snappy", "zst", "zstd")
+_SPECIAL_GLOB = "{_*,.*," + ",".join(f"*.{suffix}" for suffix in _SUFFIXES) + "}"
+_SPECIAL_NAME = rf"\A[_.]|\.({'|'.join(_SUFFIXES)})\z"
+_SKIPPED_FOLDER = re.compile(r"(^|/)(\.[^/]*|_(?!(common_)?metadata)[^/=]*|[^/]*\._COPYING_)$")
+# What Spark and Hadoop leave beside the files that they write.
+_BOOKKEEPING = re.compile(r"(^|/)(_SUCCESS|_temporary/.*|_spark_metadata/.*|\.[^/]*\.crc)$")
+# The first bytes of compressed files.
+_CODECS = {b"\x1f\x8b": "gzip", b"BZh": "bz2", b"\x28\xb5\x2f\xfd": "zstd", b"\x04\x22\x4d\x18": "lz4"}
 
 
 def read_report_files(spark: SparkSession, folder: str) -> DataFrame:
     """One row per document below a folder, with its `source_file` and its unparsed `payload`.
 
-    A file named *.jsonl or *.ndjson, or lying in a folder of such a name, holds one document per line.
-    Any other file is one document, so a report cut off midway is one bad document and not many. Blank
-    lines and files hold none.
+    A file that is not one JSON value, but has an unindented line that is a whole JSON object, holds one document per
+    line. Any other file is one document, so a report cut off midway is one bad document and not many. Blank lines
+    and files hold none. Files may be compressed with gzip, bzip2, Zstandard or LZ4.
     """
-    source_file = F.col("_metadata.file_path")
+    documents = _read_documents(spark, folder)
+    special = _specially_named(spark, folder)
+    if not special:
+        return documents
+    with temporary_folder(spark, "report_files") as copies:
+        origins = _copy_plainly(spark, folder, special, copies)
+        copied = _read_documents(spark, copies).withColumn("copy", F.substring_index("source_file", "/", -1))
+        return documents.union(materialize(copied.join(origins, "copy").select("origin", "payload")))
+
+
+def has_content(text: Column) -> Column:
+    """Whether a text has anything but white space."""
+    return text.rlike(r"(?U)\S")
+
+
+def _read_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents in files with ordinary names. Lines are counted first, so that line files stay splittable."""
+    payload, objects, others = F.col("payload"), F.col("object_lines"), F.col("lines") - F.col("object_lines")
 
     def scan(whole_files: bool) -> DataFrame:
         texts = spark.read.text(folder, wholetext=whole_files, recursiveFileLookup=True)
-        of_this_layout = texts.where(source_file.rlike(_JSON_LINES) != whole_files)
-        return of_this_layout.select(source_file.alias("source_file"), F.col("value").alias("payload"))
+        ordinary = texts.where(~F.col("_metadata.file_name").rlike(_SPECIAL_NAME))
+        source = F.col("_metadata.file_path").alias("source_file"), F.col("_metadata.file_size").alias("size")
+        return ordinary.select(*source, F.col("value").alias("payload")).where(has_content(payload))
 
-    return scan(whole_files=False).unionByName(scan(whole_files=True)).where(has_content(F.col("payload")))
+    is_object = F.when(payload.startswith("{"), using(parse_document(payload), lambda d: is_single_object(d, payload)))
+    counts = F.count("*").alias("lines"), F.count_if(is_object).alias("object_lines")
+    files = materialize(scan(whole_files=False).groupBy("source_file", "size").agg(*counts))
 
+    # Within one JSON value, each line that is a whole object has other lines on both sides.
+    may_be_whole = files.where((F.col("lines") == 1) | (objects < others))
+    largest = may_be_whole.agg(F.max("size")).first()[0]
+    texts = scan(whole_files=True).where(F.col("size") <= F.lit(largest)).join(may_be_whole, ["source_file", "size"])
+    is_value = using(parse_document(payload), lambda document: is_single_value(document, payload))
+    whole = materialize(texts.where((objects == 0) | is_value).select("source_file", "payload"))
+    line_files = materialize(files.join(whole, "source_file", "anti").select("source_file"))
+    return whole.union(scan(whole_files=False).join(line_files, "source_file", "semi").drop("size"))
 
-def has_content(text: Column) -> Column:
-    """Whether a text has anything but white space."""
-    return text.rlike(r"(?U)\S")
+
+def _specially_named(spark: SparkSession, folder: str) -> list[str]:
+    """The files that Spark would skip or misread because of their own name, or that of a folder above them."""
+    names = set()
+    for found in find_paths(spark, folder, _SPECIAL_GLOB):
+        if _BOOKKEEPING.search(found):
+            continue
+        store, root = arrow_location(qualified(spark, folder))
+        if store.get_file_info(f"{root}/{found}").is_file:
+            names.add(found)
+        elif _SKIPPED_FOLDER.search(found):
+            below = store.get_file_info(FileSelector(f"{root}/{found}", recursive=True))
+            names.update(entry.path.removeprefix(f"{root}/") for entry in below if entry.is_file)
+    return sorted(name for name in names if not _BOOKKEEPING.search(name))
+
+
+def _copy_plainly(spark: SparkSession, folder: str, names: list[str], destination: str) -> DataFrame:
+    """Let the executors copy files, unpacked and under ordinary names. Gives each `copy`'s name and its `origin`."""
+    folder = qualified(spark, folder)
+    (source, source_root), (target, target_root) = arrow_location(folder), arrow_location(qualified(spark, destination))
+
+    def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for name in (name for batch in batches for name in batch["name"].to_pylist()):
+            with source.open_input_file(f"{source_root}/{name}") as file:
+                head = file.read(4)
+            codec = next((codec for magic, codec in _CODECS.items() if head.startswith(magic)), None)
+            plain = uuid.uuid4().hex
+            with source.open_input_stream(f"{source_root}/{name}", codec) as file:
+                with target.open_output_stream(f"{target_root}/{plain}") as copied:
+                    shutil.copyfileobj(file, copied)
+            yield pa.record_batch({"copy": [plain], "origin": [f"{folder}/{name}"]})
+
+    files = spark.createDataFrame(pa.table({"name": names})).repartition(spark.sparkContext.defaultParallelism)
+    return materialize(files.mapInArrow(copy, "copy string, origin string"))
