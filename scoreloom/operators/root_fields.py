@@ -28,14 +28,14 @@ REQUIRED_PATHS = {
     "cards_renounced": RENOUNCED_CARDS_PATH,
 }
 _KEYS = ("report_id", "customer_id")
-_RARE_FIELDS = "rare_fields"
+# Far more columns than Spark can plan. So many paths mean that the bureau sends data in its keys.
+_UNPLANNABLE_WIDTH = 1_000_000
 
 
-def widen_root_fields(reports: DataFrame, max_columns: int = 2000) -> DataFrame:
+def widen_root_fields(reports: DataFrame) -> DataFrame:
     """One row per accepted request, with each path's value as text in a column named after the path.
 
-    The required paths always have a column. Should the bureau send more than `max_columns` paths,
-    the rarest are kept in the map `rare_fields`, so the schema is bounded and yet no field is lost.
+    Every path that occurs has a column, and so have the required paths.
     """
 
     def entry(field: Column) -> Column:
@@ -44,28 +44,27 @@ def widen_root_fields(reports: DataFrame, max_columns: int = 2000) -> DataFrame:
     scalars = F.filter(history_fields(), lambda field: json_kind(field["value"]) != "list")
     rows = materialize(reports.select(*_KEYS, F.map_from_entries(F.transform(scalars, entry)).alias("fields")))
 
-    required = list(REQUIRED_PATHS.values())
-    counts = rows.select(F.explode(F.map_keys("fields")).alias("path")).groupBy("path").count()
-    commonest = counts.orderBy(F.col("path").isin(required).desc(), F.desc("count"), "path").limit(max_columns)
-    paths = sorted(row.path for row in commonest.collect())
+    found = rows.select(F.explode(F.map_keys("fields")).alias("path")).distinct()
+    paths = sorted(row.path for row in found.take(_UNPLANNABLE_WIDTH))
+    if len(paths) == _UNPLANNABLE_WIDTH:
+        raise ValueError("the histories have too many paths for a wide table; flatten_history gives them as rows")
 
     columns = [F.col("fields")[path].alias(name) for path, name in _column_names(paths).items()]
-    rare = F.map_filter("fields", lambda path, _: ~path.isin(paths))
-    return conform_schema(rows.select(*_KEYS, *columns, rare.alias(_RARE_FIELDS)), dict.fromkeys(required, "string"))
+    return conform_schema(rows.select(*_KEYS, *columns), dict.fromkeys(REQUIRED_PATHS.values(), "string"))
 
 
 def summarize_root_fields(wide: DataFrame) -> DataFrame:
     """The required paths of `widen_root_fields` as numbers, and the count of values at all other paths."""
     required = [read_number(exact_column(path)).alias(name) for name, path in REQUIRED_PATHS.items()]
-    others = [name for name in wide.columns if name not in (*_KEYS, _RARE_FIELDS, *REQUIRED_PATHS.values())]
-    values = F.concat(F.array(*map(exact_column, others)), F.map_values(_RARE_FIELDS))
+    others = [name for name in wide.columns if name not in (*_KEYS, *REQUIRED_PATHS.values())]
+    values = F.array(*map(exact_column, others))
     return wide.select(*_KEYS, *required, F.size(F.array_compact(values)).cast("bigint").alias("other_fields"))
 
 
 def _column_names(paths: Sequence[str]) -> dict[str, str]:
     """Paths are case-sensitive and Spark's column names are not, so a name that is taken gets a `~` added."""
     required = REQUIRED_PATHS.values()
-    taken = {name.casefold() for name in ("", *_KEYS, _RARE_FIELDS, *required)}
+    taken = {name.casefold() for name in ("", *_KEYS, *required)}
     names = {}
     for path in paths:
         name = path

@@ -41,10 +41,18 @@ def test_the_first_fault_of_an_envelope_is_its_error(spark):
 def test_only_strings_and_integers_are_ids(spark):
     ids = [("007", "007"), (-7, "-7"), (10**25, str(10**25)), ("true", "true")]
     ids += [(7.0, None), (True, None), (["a"], None)]
+    ids += [(-(10**39) - 1, str(-(10**39) - 1)), (f'":{10**20}', f'":{10**20}')]
     requests = parsed(spark, *(payload({}, sent) for sent, _ in ids))
     assert rows_of(requests, "report_id", "customer_id") == [(index, read) for index, (_, read) in enumerate(ids)]
 
 
+def test_a_long_number_is_an_id_only_if_written_as_an_integer_and_remains_a_number(spark):
+    spellings = ["1000000000000000000001.0", "1000000000000000000001e0", "0.1000000000000000000001", "0" + "1" * 20]
+    requests = parsed(spark, *(payload({}).replace('"C1"', spelling) for spelling in spellings))
+    assert [error for _, error in rows_of(requests, "report_id", "error")] == ["no_customer"] * 3 + ["bad_json"]
+    assert rows_of(tables_of(spark, {"n": 10**40})["counters"], "kind", "value") == [("number", 1e40)]
+
+
 def test_half_a_surrogate_pair_never_stops_the_job(spark):
     ids = [("a\ud800", "a?"), ("\udc00\ud800", "??"), ("\U0001f600", "\U0001f600"), (r"\ud800", r"\ud800")]
     requests = parsed(spark, *(payload({}, sent) for sent, _ in ids), payload({"a": {"\ud800": 1, "\ud801": 2}}))
@@ -127,15 +135,14 @@ def test_the_wide_table_is_padded_and_keeps_paths_that_differ_only_in_case(spark
         "Other.Count": "1",
         "Other.count~": "two",
         "report_id~": "false",
-        "rare_fields": {},
         **dict.fromkeys(REQUIRED_PATHS.values()),
     }
 
 
-def test_paths_beyond_the_column_limit_are_kept_in_a_map(spark):
+def test_every_path_gets_a_column_however_many_there_are(spark):
     renounced = {"Contract": {"Cards": {"Summary": {"NumberOfRenounced": "2"}}}}
-    requests = accepted(parsed(spark, payload({"usual": 1, "rare": "", **renounced}), payload({"usual": None})))
-    wide = widen_root_fields(requests, max_columns=2)
-    assert [row.rare_fields for row in wide.orderBy("report_id").collect()] == [{"rare": ""}, {}]
+    rare = {f"rare{number}": "" for number in range(2100)}
+    wide = widen_root_fields(accepted(parsed(spark, payload({**rare, **renounced}), payload({"rare0": None}))))
+    assert set(wide.columns) == {"report_id", "customer_id", *REQUIRED_PATHS.values(), *rare}
     summary = summarize_root_fields(wide)
-    assert rows_of(summary, "report_id", "cards_renounced", "other_fields") == [(0, 2, 2), (1, None, 0)]
+    assert rows_of(summary, "report_id", "cards_renounced", "other_fields") == [(0, 2, 2100), (1, None, 0)]
