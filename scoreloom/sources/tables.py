@@ -2,10 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scoreloom.storage import stored_bytes
-
-# From these sizes on, a scan is left as Spark splits it. A payload costs far more to parse than to move.
-_ENOUGH_BYTES_PER_CORE = {"score_requests": 128 * 2**20, "report_profiles": 2**20}
+# A session setting: the number of partitions over which to deal the tables that are costly to parse.
+SPREAD_SETTING = "spark.scoreloom.spreadPartitions"
 
 SCHEMAS = {
     "score_requests": "report_id bigint, received_at timestamp_ntz, payload string",
@@ -40,11 +38,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table that is costly to parse, in enough partitions to keep every core busy.
+    """A table that is costly to parse. It is left as Spark splits it, unless the session sets `SPREAD_SETTING`.
 
-    A small table has too few row groups for that, so it is first shuffled by report. A large one never is.
+    That shuffles it by report first, which pays only where a table has fewer row groups than there are cores.
     """
-    table = read_table(spark, data_dir, name)
-    cores = int(spark.conf.get("spark.sql.files.minPartitionNum", None) or spark.sparkContext.defaultParallelism)
-    is_small = stored_bytes(spark, table_path(data_dir, name)) < (cores - 1) * _ENOUGH_BYTES_PER_CORE[name]
-    return table.repartition(cores, "report_id") if is_small else table
+    table, partitions = read_table(spark, data_dir, name), spark.conf.get(SPREAD_SETTING, None)
+    return table.repartition(int(partitions), "report_id") if partitions else table

@@ -16,7 +16,6 @@ from scoreloom.sources.tables import SCHEMAS, table_path
 AS_IF_LARGE = {
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.files.minPartitionNum": "1",
 }
 
 
