@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from scoreloom.definitions import FEATURES
-from scoreloom.scorecard import Binning, Scorecard, UnsoundScorecardError, binning_faults
+from scoreloom.scorecard import Binning, Scaling, Scorecard, UnsoundScorecardError, binning_faults
 from scoreloom.sources.tables import SCHEMAS, read_table, table_path
 
 _MAX_ROWS = 10_000
@@ -41,7 +41,12 @@ def read_binnings(spark: SparkSession, data_dir: str, name: str) -> list[Binning
 
 
 def write_scorecard(spark: SparkSession, scorecard: Scorecard, folder: str) -> None:
-    """Store a scorecard as two new tables that `read_scorecard` reads. Stored models are never replaced."""
+    """Store a scorecard as two new tables that `read_scorecard` reads. Stored models are never replaced.
+
+    The tables have no place for a scaling, so a scorecard with one of its own is refused rather than changed.
+    """
+    if scorecard.scaling != Scaling():
+        raise ValueError(f"scorecard {scorecard.name!r} has its own scaling, which cannot be stored")
     model = {"model_name": scorecard.name}
     tables = {
         "scorecard_models": [model | {"valid_from": scorecard.valid_from, "intercept": scorecard.intercept}],
@@ -55,7 +60,10 @@ def write_scorecard(spark: SparkSession, scorecard: Scorecard, folder: str) -> N
 def _binnings_by_model(spark: SparkSession, data_dir: str, name: str | None) -> dict[str, list[Binning]]:
     """Each model's bins in the order of `FEATURES`, so that sums do not depend on the stored order."""
     position = {feature: index for index, feature in enumerate(FEATURES)}
-    rows = _model_rows(read_table(spark, data_dir, "scorecard_bins"), name)
+    bins = read_table(spark, data_dir, "scorecard_bins")
+    if name is None:
+        bins = bins.join(read_table(spark, data_dir, "scorecard_models"), "model_name", "semi")
+    rows = _model_rows(bins, name)
     binnings = defaultdict(list)
     for row in sorted(rows, key=lambda row: (position.get(row.feature, len(FEATURES)), row.feature)):
         fields = row.asDict()
