@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 from scoreloom.functions.columns import exact_column, named
+from scoreloom.storage import materialize
 
 
 def conform_schema(rows: DataFrame, required: Mapping[str, str], default: object = None) -> DataFrame:
@@ -78,11 +79,15 @@ def keep_greatest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return greatest.select(*keys, "greatest.*").select(rows.columns)
 
 
-def split_by_time(rows: DataFrame, column: str, batches: int) -> list[DataFrame]:
-    """Cut rows into consecutive batches that each cover an equal number of days of a non-null time column."""
+def split_by_time(rows: DataFrame, column: str, batches: int, calendar: DataFrame | None = None) -> list[DataFrame]:
+    """Cut rows into consecutive batches that each cover an equal number of days of a non-null time column.
+
+    The rows are computed once and stored by batch. `calendar` is a cheaper table that has all their times.
+    """
     day = F.unix_date(F.col(column).cast("date"))
-    first, last = rows.agg(F.min(day), F.max(day)).first()
+    first, last = (rows if calendar is None else calendar).agg(F.min(day), F.max(day)).first()
     if first is None:
         return [rows]
     days = math.ceil((last - first + 1) / batches)
-    return [rows.where(day.between(start, start + days - 1)) for start in range(first, last + 1, days)]
+    staged = materialize(rows.withColumn("time_batch", F.floor((day - first) / days)), "time_batch")
+    return [staged.where(F.col("time_batch") == n).drop("time_batch") for n in range((last - first) // days + 1)]

@@ -7,11 +7,11 @@ from scoreloom.definitions import CONTRACT_ID
 from scoreloom.operators import contracts
 from scoreloom.operators.drift import quantiles
 from scoreloom.operators.envelope import accepted, refused
-from scoreloom.operators.frames import split_by_time
+from scoreloom.operators.frames import split_by_time, stack
 from scoreloom.operators.profiles import attach_contracts
 from scoreloom.plans.inputs import Inputs
 from scoreloom.sources.merge_table import MergeTable
-from scoreloom.storage import materialize, new_folder, write_table
+from scoreloom.storage import new_folder, write_table
 
 _BALANCE_PERCENTILES = (50, 90, 99)
 
@@ -62,11 +62,11 @@ def merge_contract_history(
         .when(F.col("contract_code").isNull(), "no_code")
         .when(F.col("month").isNull(), "no_month")
     )
-    enriched = Inputs(spark, data_dir).enriched_profiles
-    profiles = materialize(enriched.select(*dict.fromkeys([*CONTRACT_ID, *columns]), error.alias("error")))
+    inputs = Inputs(spark, data_dir)
+    profiles = inputs.enriched_profiles.select(*dict.fromkeys([*CONTRACT_ID, *columns]), error.alias("error"))
+    pulls = split_by_time(profiles, "process_date", batches, inputs.raw("report_headers"))
 
-    write_table(refused(profiles), output_dir, "unmatched_profiles")
-    for batch in split_by_time(accepted(profiles).select(columns), "process_date", batches):
-        table.merge(batch)
-    table.compact()
+    write_table(refused(stack(*pulls)), output_dir, "unmatched_profiles")
+    for batch in pulls:
+        table.merge(accepted(batch).select(columns))
     return table.read()

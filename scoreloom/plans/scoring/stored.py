@@ -1,7 +1,9 @@
 """Score tables that are kept up to date across runs."""
 
+from collections.abc import Iterator, Sequence
 from datetime import date
 from functools import partial
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +12,7 @@ from scoreloom.definitions import CHALLENGER, CHAMPION
 from scoreloom.functions.periods import date_array, month_start
 from scoreloom.operators.features import report_features
 from scoreloom.operators.frames import split_by_time
+from scoreloom.operators.pruning import ReportFilter
 from scoreloom.operators.scoring import with_score
 from scoreloom.plans.inputs import Inputs
 from scoreloom.sources.merge_table import MergeTable
@@ -39,10 +42,9 @@ def upsert_customer_scores(
 
     if not table.exists():
         table.merge(entries(inputs.archive_scores(scorecard), "archive"))
-    requests = materialize(entries(inputs.request_scores(scorecard), "request", "received_at"))
-    for batch in split_by_time(requests, "received_at", batches):
+    requests = entries(inputs.request_scores(scorecard), "request", "received_at")
+    for batch in split_by_time(requests, "received_at", batches, inputs.raw("score_requests")):
         table.merge(batch.drop("received_at"))
-    table.compact()
     return table.read()
 
 
@@ -64,8 +66,8 @@ def backfill_scores(
     """Rescore the archive under a new model into the table `scores`, divided by as-of month.
 
     A run does only the unfinished months, oldest first, and stops after `max_months` of them if that is given.
-    Each step reads the archive and is then safe from a stop, so larger steps are faster and smaller ones lose
-    less. With `redo_month`, that one month is replaced instead. Returns the table as stored so far.
+    A finished step is safe from a stop. With `redo_month`, that one month is replaced instead. Returns the table
+    as stored so far.
     """
     inputs = Inputs(spark, data_dir)
     table = backfill_table(spark, output_dir, model_name)
@@ -78,14 +80,31 @@ def backfill_scores(
     else:
         due = sorted({day for (day,) in inputs.reports.select(month).distinct().collect()} - finished)[:max_months]
 
-    for start in range(0, len(due), months_per_step):
-        step = due[start : start + months_per_step]
-        reports = inputs.reports.where(F.array_contains(date_array(step), month))
-        scores = with_score(report_features(reports, inputs.counters, inputs.contracts, inputs.profiles), scorecard)
+    steps = [due[start : start + months_per_step] for start in range(0, len(due), months_per_step)]
+    for step, tables in zip(steps, archive_by_step(inputs, steps)):
+        scores = with_score(report_features(*tables), scorecard)
         table.write_months(scores.select("report_id", month, model, "probability", "score"), step)
     return table.read()
 
 
+def archive_by_step(inputs: Inputs, steps: Sequence[Sequence[date]]) -> Iterator[list[DataFrame]]:
+    """For each list of as-of months: its reports, and the counters, contracts and profiles that these may need.
+
+    The archive is scanned once, and other reports' rows are dropped before any shuffle. What several steps need is
+    stored by step, so that each reads only its own.
+    """
+    numbers = F.lit([number for number, step in enumerate(steps) for _ in step])
+    step_of = F.map_from_arrays(date_array(chain(*steps)), numbers)[month_start(F.col("as_of"))]
+    reports = materialize(inputs.reports.withColumn("step", step_of).dropna(subset="step"))
+    children = list(map(ReportFilter(reports).apply, (inputs.counters, inputs.contracts, inputs.profiles)))
+    if len(steps) == 1:
+        yield [reports, *children]
+        return
+    staged = [materialize(rows.join(reports.select("report_id", "step"), "report_id"), "step") for rows in children]
+    for number in range(len(steps)):
+        yield [rows.where(F.col("step") == number).drop("step") for rows in (reports, *staged)]
+
+
 def staged_backfill(
     spark: SparkSession,
     data_dir: str,

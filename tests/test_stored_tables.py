@@ -1,5 +1,6 @@
 """Jobs that store tables: reruns, replays and stops midway."""
 
+import gzip
 import json
 from datetime import date
 from itertools import permutations
@@ -10,13 +11,17 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from scoreloom import storage
 from scoreloom.operators.history import CONTRACT_FIELDS, PROFILE_FIELDS, REPORT_TABLES
+from scoreloom.plans.inputs import Inputs
 from scoreloom.plans.intake.requests import ingest_reports
 from scoreloom.plans.portfolio.contracts import merge_contract_history
 from scoreloom.plans.scoring.requests import score_report_files
-from scoreloom.plans.scoring.stored import backfill_scores, upsert_customer_scores
+from scoreloom.plans.scoring.stored import archive_by_step, backfill_scores, upsert_customer_scores
 from scoreloom.scorecard import UnsoundScorecardError
 from scoreloom.sources.merge_table import MergeTable
+from scoreloom.sources.monthly_table import MonthlyTable
+from scoreloom.sources.report_files import read_report_files
 from scoreloom.storage import materialize, shared_folder, write_table
 from tests.builders import archive_of, contract, frame, history, payload, requests_of, worked_history, write_tables
 from tests.support import rows_of
@@ -45,10 +50,28 @@ def test_a_rerun_replaces_a_table_and_keeps_the_earlier_one(spark, tmp_path):
     assert spark.read.parquet(str(earlier)).count() == 3
 
 
+def test_a_failed_rerun_leaves_the_earlier_table_where_it_was(spark, tmp_path):
+    write_table(spark.range(3), str(tmp_path), "scores")
+    with pytest.raises(PySparkException):
+        write_table(spark.range(1).select(F.raise_error("made-up outage").cast("long")), str(tmp_path), "scores")
+    assert spark.read.parquet(str(tmp_path / "scores")).count() == 3
+
+
+def test_merged_folders_are_folded_in_tiers_and_only_a_writers_own_ones_expire(spark, tmp_path):
+    MergeTable(spark, str(tmp_path), ["k"], ["version"]).merge(frame(spark, VERSIONED, [("first", 0, None)]))
+    of_earlier_run = set(tmp_path.iterdir())
+    table = MergeTable(spark, str(tmp_path), ["k"], ["version"], fold_at=2)
+    for version in range(5):
+        table.merge(frame(spark, VERSIONED, [("a", version, None)]))
+    assert rows_of(table.read()) == [("a", 4, None), ("first", 0, None)]
+    assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
+    assert of_earlier_run < set(tmp_path.iterdir()) and len(list(tmp_path.glob("0*"))) == 5
+
+
 def test_merges_give_one_table_in_any_order_and_with_replays(spark, tmp_path):
     batches = [[("a", 1, "old"), ("b", 2, "only")], [("a", 3, None), (None, 1, "no key")], [("a", 2, "late")]]
     for index, order in enumerate(list(permutations(batches))[::2]):
-        table = MergeTable(spark, str(tmp_path / str(index)), ["k"], ["version"], max_changes=2)
+        table = MergeTable(spark, str(tmp_path / str(index)), ["k"], ["version"], fold_at=2)
         for batch in (*order, order[0]):
             table.merge(frame(spark, VERSIONED, batch))
         assert rows_of(table.read()) == [(None, 1, "no key"), ("a", 3, None), ("b", 2, "only")]
@@ -102,6 +125,35 @@ def test_a_backfill_resumes_and_redoes_single_months(spark, messy_dir, tmp_path)
     assert {path.parent.name for path in files_in(scores) ^ finished} == {"as_of_month=2024-06-01"}
 
 
+@pytest.mark.parametrize("moves_before_stop", range(4))
+def test_wherever_a_redo_stops_the_month_is_whole_or_due_again(spark, tmp_path, monkeypatch, moves_before_stop):
+    schema, months = "id bigint, month date", [date(2024, 1, 1), date(2024, 2, 1)]
+    table, rows = MonthlyTable(spark, str(tmp_path), "scores", schema, "month", "model"), list(enumerate(months))
+    table.write_months(frame(spark, schema, rows), months)
+    move, allowed = storage._move, iter(range(moves_before_stop))
+
+    def move_or_stop(*arguments) -> None:
+        if next(allowed, None) is None:
+            raise OSError("made-up outage")
+        move(*arguments)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="made-up outage"):
+        patch.setattr(storage, "_move", move_or_stop)
+        table.write_months(frame(spark, schema, rows[1:]), months[1:])
+    if months[1] not in table.finished_months():
+        table.write_months(frame(spark, schema, rows[1:]), months[1:])
+    assert rows_of(table.read()) == rows and table.finished_months() == set(months)
+
+
+@pytest.mark.parametrize("steps", [[[3]], [[1, 2], [7]]])
+def test_a_step_of_a_backfill_gets_only_the_profiles_of_its_months(spark, tmp_path, steps):
+    headers = [(index, "C1", f"2024-{index % 12 + 1:02d}-05", date(2025, 1, 1)) for index in range(120)]
+    archive = archive_of([worked_history()] * len(headers), headers)
+    inputs = Inputs(spark, write_tables(tmp_path, **archive))
+    staged = archive_by_step(inputs, [[date(2024, month, 1) for month in step] for step in steps])
+    assert [tables[-1].count() for tables in staged] == [len(archive["report_profiles"]) // 12 * len(s) for s in steps]
+
+
 def test_a_backfill_takes_any_month_and_never_mixes_models(spark, tmp_path):
     times = ["0001-01-01", "1582-10-10", "9999-12-31"]
     headers = [(index, "C1", time, date(2024, 1, 1)) for index, time in enumerate(times)]
@@ -157,6 +209,27 @@ def test_scoring_a_folder_of_report_files(spark, tmp_path):
     assert cut_off in [document["payload"] for document in written("quarantine")]
 
 
+def test_content_alone_decides_how_a_report_file_is_read(spark, tmp_path):
+    line, indented = payload({}), payload({}, indent=2)
+    lines, broken = [line, line, payload({}, "C2")], ["{", "made-up junk", line, "]"]
+    documents = {
+        **dict.fromkeys(["part-00000.json", "_lines", "plain.gz", "packed.gz", ".hidden/deep/a", "x.gz/a"], lines),
+        **dict.fromkeys(["_17.json", ".18", "x.jsonl/a.json", "_a=b"], [indented]),
+        "mostly-broken": broken,
+        "one-list": [f"[\n{line}\n]"],
+        "one-line": [f"{line}\n"],
+        "indented-lines": [f" {line}\n {line}"],
+        "blank": [],
+    }
+    for name, texts in documents.items():
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        content = "\n".join(texts).encode()
+        (tmp_path / name).write_bytes(gzip.compress(content) if name == "packed.gz" else content)
+    (tmp_path / "_SUCCESS").write_text(line)
+    found = [(file.split(f"{tmp_path}/")[1], text) for file, text in read_report_files(spark, str(tmp_path)).collect()]
+    assert sorted(found) == sorted((name, text) for name, texts in documents.items() for text in texts)
+
+
 def test_nothing_is_written_under_an_unsound_scorecard(spark, messy_dir, tmp_path):
     with pytest.raises(UnsoundScorecardError):
         score_report_files(spark, messy_dir, str(tmp_path), str(tmp_path / "out"), "draft")
