@@ -54,3 +54,8 @@ CONTRACT_ID = ("report_id", "family", "contract_pos")
 def summary_path(family: str, counter: str) -> str:
     """The path of one of a family's summary counters."""
     return f"Contract.{family}.Summary.{counter}"
+
+
+def granted_path(family: str) -> str:
+    """The path of a family's contracts."""
+    return f"Contract.{family}.GrantedContract"

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from scoreloom.definitions import CARDS, INSTALMENTS, LIVING, NON_INSTALMENTS, OVERDRAFT
 from scoreloom.functions.arithmetic import unbounded_ratio
+from scoreloom.functions.periods import month_lag
 
 # Scores are compared in bands of this many points, over which the odds of default halve.
 BAND_POINTS = 20
@@ -43,6 +44,11 @@ def is_living_loan(contract: Contract = _ROW) -> Column:
     return (contract["family"] == INSTALMENTS) & (contract["phase"] == LIVING)
 
 
+def is_stale(last_update: Column, today: Column, fresh_months: int) -> Column:
+    """Whether the lender last updated a contract too long ago, or on an unknown day. A future day is fresh."""
+    return F.coalesce(month_lag(last_update, today) > fresh_months, F.lit(True))
+
+
 def monthly_payment(contract: Contract = _ROW) -> Column:
     """An instalment loan's amount spread evenly over its term; null for the other families."""
     payment = unbounded_ratio(contract["total_amount"], contract["total_instalments"])

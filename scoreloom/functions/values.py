@@ -4,6 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from scoreloom.functions.arithmetic import finite
+from scoreloom.functions.periods import format_time
 
 # Texts that the bureau sends in place of a missing value.
 BLANKS = ("", "null")
@@ -49,13 +50,13 @@ def read_time(raw: Column, pattern: str | None = None) -> Column:
     """A wall-clock time, whatever the session's time zone.
 
     Without a `pattern` this reads an ISO date, alone or with a time, and ignores a trailing zone.
-    With a Spark datetime pattern, the text must follow it exactly.
+    With a Spark datetime pattern, the text must be exactly what that pattern writes for the time.
     """
     if pattern is None:
         return F.regexp_extract(raw, _ISO_TIME, 1).try_cast("timestamp_ntz")
     readable = F.when(F.try_to_timestamp(raw, F.lit(pattern)).isNotNull(), raw)
     time = F.to_timestamp_ntz(readable, F.lit(pattern))
-    return F.when(F.year(time).between(1, 9999), time)
+    return F.when(F.year(time).between(1, 9999) & (format_time(time, pattern) == raw), time)
 
 
 def contract_key(customer_id: Column, contract_code: Column) -> Column:

@@ -13,15 +13,12 @@ from scoreloom.definitions import (
     CARDS,
     CASH_LOAN,
     CONSUMER_LOAN,
-    FAMILIES,
     INSTALMENTS,
     LONG_HORIZON,
     NON_INSTALMENTS,
     RENOUNCED_CARDS_PATH,
     SHORT_HORIZON,
-    TERMINATED_COUNTER,
     TERMINATED_MARK,
-    summary_path,
 )
 from scoreloom.functions.arithmetic import array_total, ratio, unbounded_ratio
 from scoreloom.functions.columns import built_once, using
@@ -29,6 +26,7 @@ from scoreloom.functions.credit import (
     is_living_loan,
     is_overdraft,
     is_paying_loan,
+    is_stale,
     monthly_payment,
     peak_overdraft_usage,
 )
@@ -48,13 +46,23 @@ _LOAN_COLUMNS = (
 )
 
 
-def with_document_features(parsed: DataFrame) -> DataFrame:
-    """Add the nine features to the rows of `parse_requests`. A missing feature is null."""
-    parts = {"loans": contract_list(_LOAN_COLUMNS, ("month", "status"), (INSTALMENTS,)), "card_rates": _card_rates()}
+def with_document_features(parsed: DataFrame, fresh_months: int | None = None) -> DataFrame:
+    """Add the nine features to the rows of `parse_requests`. A missing feature is null.
+
+    With `fresh_months`, a card that was not updated that recently before `received_at` loses its limit and balances.
+    """
+    loans = contract_list(_LOAN_COLUMNS, ("month", "status"), (INSTALMENTS,))
+    parts = {"loans": loans, "card_rates": _card_rates(fresh_months)}
     dated = parsed.withColumn("as_of_date", F.col("as_of").cast("date"))
     return dated.withColumns(parts).withColumns(_features()).drop("as_of_date", *parts)
 
 
+def count_stale_cards(fresh_months: int) -> Column:
+    """How many of a parsed request's cards `with_document_features` treats as stale."""
+    cards = contract_list(("last_update",), (), (CARDS,))
+    return F.size(F.filter(cards, lambda card: _is_stale(card, fresh_months))).cast("bigint")
+
+
 @built_once
 def _features() -> dict[str, Column]:
     loans, card_rates = F.col("loans"), F.col("card_rates")
@@ -73,17 +81,7 @@ def _features() -> dict[str, Column]:
 
 
 def _terminated_contracts() -> Column:
-    """The sum of all marked counters. Only a payload that may hold undeclared ones needs a walk of its history."""
-    paths = [f"{HISTORY_PATH}.{summary_path(family, TERMINATED_COUNTER)}" for family in FAMILIES]
-    declared = F.array_compact(F.array(*(value_at(F.col("document"), path) for path in paths)))
-    found = F.filter(history_fields(), lambda field: field["path"].contains(TERMINATED_MARK))["value"]
-
-    payload = F.col("payload")
-    unmarked = F.replace(payload, F.lit(TERMINATED_MARK))
-    mentions = (F.octet_length(payload) - F.octet_length(unmarked)) / len(TERMINATED_MARK)
-    # An escape could spell the mark without the text showing it.
-    may_have_others = (mentions > F.size(declared)) | payload.contains(r"\u")
-    counters = F.when(may_have_others, found).otherwise(declared)
+    counters = F.filter(history_fields(), lambda field: field["path"].contains(TERMINATED_MARK))["value"]
     return array_total(F.array_compact(F.transform(counters, lambda value: read_number(json_scalar(value)))))
 
 
@@ -109,14 +107,23 @@ def _payments(loans: Column, financing_type: str, horizon: int) -> Column:
 
 
 @built_once
-def _card_rates() -> Column:
+def _card_rates(fresh_months: int | None) -> Column:
     def usage(card: Column) -> Column:
-        return F.transform(card["profiles"], lambda row: _usage(row, row["residual_amount"], card["credit_limit"]))
+        def if_fresh(value: Column) -> Column:
+            return value if fresh_months is None else F.when(~_is_stale(card, fresh_months), value)
 
-    cards = contract_list(("credit_limit",), ("month", "residual_amount"), (CARDS,))
+        limit = if_fresh(card["credit_limit"])
+        return F.transform(card["profiles"], lambda row: _usage(row, if_fresh(row["residual_amount"]), limit))
+
+    columns = ("credit_limit",) if fresh_months is None else ("credit_limit", "last_update")
+    cards = contract_list(columns, ("month", "residual_amount"), (CARDS,))
     return _monthly_rates(F.flatten(F.transform(cards, usage)), ratio)
 
 
+def _is_stale(card: Column, fresh_months: int) -> Column:
+    return is_stale(card["last_update"], F.col("received_at").cast("date"), fresh_months)
+
+
 def _overdraft_rates() -> Column:
     profile_columns = ("month", "utilization", "granted")
     contracts = contract_list(("contract_code", "financing_type"), profile_columns, (NON_INSTALMENTS,))

@@ -30,8 +30,8 @@ DUPLICATE = "duplicate"
 def parse_requests(requests: DataFrame, time_pattern: str | None = None) -> DataFrame:
     """Parse each `payload` once and add `document`, `customer_id`, `as_of`, `has_history` and `error`.
 
-    The error is the first of 'bad_json', 'no_customer' and 'bad_time' that applies. Times are ISO text,
-    unless `time_pattern` says otherwise. Nothing is shuffled, so this also works on a stream.
+    The error is the first of 'bad_json', 'no_customer' and 'bad_time' that applies. A time that is not ISO
+    text is read by `time_pattern`, if given. Nothing is shuffled, so this also works on a stream.
     """
     parsed = with_computed_once(requests, {"document": parse_document(F.col("payload"))})
     checked = parsed.withColumn("readable", is_single_object(F.col("document"), F.col("payload")))
@@ -42,9 +42,10 @@ def parse_requests(requests: DataFrame, time_pattern: str | None = None) -> Data
 @built_once
 def _envelope(time_pattern: str | None) -> dict[str, Column]:
     document = F.col("document")
+    time = json_characters(value_at(document, TIME_PATH))
     fields = {
         "customer_id": json_text(value_at(document, CUSTOMER_PATH)),
-        "as_of": read_time(json_characters(value_at(document, TIME_PATH)), time_pattern),
+        "as_of": F.coalesce(read_time(time), read_time(time, time_pattern)) if time_pattern else read_time(time),
         "has_history": has_members(document, HISTORY_PATH),
     }
     return {name: F.when(F.col("readable"), value) for name, value in fields.items()}

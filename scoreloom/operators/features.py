@@ -1,6 +1,6 @@
 """The features of reports that are stored as flat, typed tables."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -80,13 +80,15 @@ def living_totals(contracts: DataFrame) -> DataFrame:
     return totals.withColumn("pct_rm_term_lv", unbounded_ratio(F.col("remain_term"), F.col("total_term")))
 
 
-def model_profiles(profiles: DataFrame, reports: DataFrame, contracts: DataFrame) -> DataFrame:
+def model_profiles(
+    profiles: DataFrame, reports: DataFrame, contracts: DataFrame, also_on: Sequence[str] = ()
+) -> DataFrame:
     """Profiles joined to their report and contract, with only the values that the model reads for their family.
 
-    The other values are blanked first, so they are neither parsed nor shuffled.
+    The other values are blanked first, so they are neither parsed nor shuffled. `also_on` are further join keys.
     """
     read = {name: F.when(F.col("family") == family, F.col(name)) for name, family in _READ_FOR.items()}
-    return attach_contracts(attach_as_of(profiles.withColumns(read), reports), contracts)
+    return attach_contracts(attach_as_of(profiles.withColumns(read), reports, also_on), contracts, also_on=also_on)
 
 
 def feature_months(profiles: DataFrame, extra: Mapping[str, Column] | None = None) -> DataFrame:

@@ -8,7 +8,7 @@ from operator import getitem
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scoreloom.definitions import FAMILIES
+from scoreloom.definitions import FAMILIES, granted_path
 from scoreloom.functions.columns import built_once, using
 from scoreloom.functions.documents import (
     json_characters,
@@ -56,6 +56,7 @@ def _calendar(reader: Callable[..., Column], *paths: str) -> JsonField:
 
 
 # The bureau's JSON keys for the columns of a contract and of a monthly profile.
+PROFILES_KEY = "Profiles"
 CONTRACT_FIELDS = {
     "contract_code": _text("CommonData.CBContractCode"),
     "financing_type": _text("CommonData.TypeOfFinancing"),
@@ -182,18 +183,17 @@ def _leading(rows: DataFrame, first: Sequence[str]) -> DataFrame:
 
 
 def _raw_contracts(family: str, field_types: dict[str, str], profile_type: str) -> Column:
-    """A family's contracts with undecoded fields. `Profiles` is taken both as a list and as a lone object."""
-    document = F.col("document")
-    path = f"{HISTORY_PATH}.Contract.{family}.GrantedContract"
-    with_list = objects_at(document, path, _struct_type({**field_types, "Profiles": f"array<{profile_type}>"}))
-    with_object = objects_at(document, path, _struct_type({"Profiles": profile_type}))
-
-    def contract(both: Column, position: Column) -> Column:
-        profiles = object_list(both["with_list"]["Profiles"], both["with_object"]["Profiles"])
+    """A family's contracts with undecoded fields. `Profiles` is read as a lone object only if it is no list."""
+    path = f"{HISTORY_PATH}.{granted_path(family)}"
+
+    def contract(fields: Column, position: Column) -> Column:
+        profiles = fields[PROFILES_KEY]
+        profiles = object_list(profiles.try_cast(f"array<{profile_type}>"), profiles.try_cast(profile_type))
         keys = F.lit(family).alias("family"), position.alias("contract_pos")
-        return F.struct(*keys, both["with_list"].alias("fields"), profiles.alias("profiles"))
+        return F.struct(*keys, fields.alias("fields"), profiles.alias("profiles"))
 
-    return F.transform(F.arrays_zip(with_list.alias("with_list"), with_object.alias("with_object")), contract)
+    contract_type = _struct_type({**field_types, PROFILES_KEY: "variant"})
+    return F.transform(objects_at(F.col("document"), path, contract_type), contract)
 
 
 def _raw_types(fields: Iterable[JsonField]) -> dict[str, str]:

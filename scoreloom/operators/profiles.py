@@ -10,38 +10,40 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scoreloom.definitions import CONTRACT_ID, FRESH_MONTHS
-from scoreloom.functions.credit import monthly_payment
+from scoreloom.functions.credit import is_stale, monthly_payment
 from scoreloom.functions.periods import month_lag
 
 _CONTRACT_ATTRIBUTES = ("contract_code", "financing_type", "last_update", "credit_limit")
 
 
-def attach_as_of(rows: DataFrame, reports: DataFrame) -> DataFrame:
+def attach_as_of(rows: DataFrame, reports: DataFrame, also_on: Sequence[str] = ()) -> DataFrame:
     """Add the columns of each row's report, its `as_of_date`, and the `lag` from the row's month to that date.
 
     Rows without a report are dropped. Where both have a column, such as `customer_id`, the report's counts.
     """
     dated = reports.withColumn("as_of_date", F.col("as_of").cast("date"))
-    repeated = [name for name in dated.columns if name != "report_id"]
-    joined = rows.drop(*repeated).join(dated, "report_id")
+    keys = ["report_id", *also_on]
+    joined = rows.drop(*(name for name in dated.columns if name not in keys)).join(dated, keys)
     return joined.withColumn("lag", month_lag(F.col("month"), F.col("as_of_date")))
 
 
-def attach_contracts(profiles: DataFrame, contracts: DataFrame, how: str = "left") -> DataFrame:
+def attach_contracts(
+    profiles: DataFrame, contracts: DataFrame, how: str = "left", also_on: Sequence[str] = ()
+) -> DataFrame:
     """Add `has_contract`, and the attributes and flat monthly `payment` of each profile's own contract.
 
     Contracts are matched by position, not by code, because codes may be missing or repeated.
     """
     derived = monthly_payment().alias("payment"), F.lit(True).alias("has_contract")
-    attributes = contracts.select(*CONTRACT_ID, *_CONTRACT_ATTRIBUTES, *derived)
-    joined = profiles.join(attributes, list(CONTRACT_ID), how)
+    attributes = contracts.select(*CONTRACT_ID, *also_on, *_CONTRACT_ATTRIBUTES, *derived)
+    joined = profiles.join(attributes, [*CONTRACT_ID, *also_on], how)
     return joined.withColumn("has_contract", F.col("has_contract").isNotNull())
 
 
 def flag_stale(rows: DataFrame, fresh_months: int = FRESH_MONTHS) -> DataFrame:
     """Add `update_lag`, from `last_update` to `process_date`, and `stale` if that is unknown or too long."""
-    lagged = rows.withColumn("update_lag", month_lag(F.col("last_update"), F.col("process_date")))
-    return lagged.withColumn("stale", F.coalesce(F.col("update_lag") > fresh_months, F.lit(True)))
+    days = F.col("last_update"), F.col("process_date")
+    return rows.withColumns({"update_lag": month_lag(*days), "stale": is_stale(*days, fresh_months)})
 
 
 def unless_stale(name: str) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from scoreloom.definitions import FEATURES
 from scoreloom.functions.columns import built_once, named, using
-from scoreloom.operators.document_features import with_document_features
+from scoreloom.operators.document_features import count_stale_cards, with_document_features
 from scoreloom.operators.frames import flatten_structs
 from scoreloom.scorecard import Binning, Scaling, Scorecard
 
@@ -124,9 +124,18 @@ def responses(features: DataFrame, scorecard: Scorecard, keep: Sequence[str]) ->
     return fill_reported(scored).select(*keep, *named(results))
 
 
-def request_responses(parsed: DataFrame, scorecard: Scorecard, keep: Sequence[str] = ("report_id",)) -> DataFrame:
-    """The `responses` to parsed requests, each beside its envelope and error."""
-    return responses(with_document_features(parsed), scorecard, [*keep, "customer_id", "as_of", "error"])
+def request_responses(
+    parsed: DataFrame, scorecard: Scorecard, keep: Sequence[str] = ("report_id",), fresh_months: int | None = None
+) -> DataFrame:
+    """The `responses` to parsed requests, each beside its envelope and error.
+
+    With `fresh_months`, stale cards are masked, and `stale_cards` tells how many there were.
+    """
+    keep, features = [*keep, "customer_id", "as_of", "error"], with_document_features(parsed, fresh_months)
+    if fresh_months is not None:
+        features = features.withColumn("stale_cards", F.when(F.col("error").isNull(), count_stale_cards(fresh_months)))
+        keep.append("stale_cards")
+    return responses(features, scorecard, keep)
 
 
 def flatten_responses(rows: DataFrame) -> DataFrame:

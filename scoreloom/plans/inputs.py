@@ -19,9 +19,10 @@ from scoreloom.sources.tables import read_spread, read_table
 class Inputs:
     """Lazy views of one data folder. A table is opened only when a job asks for it."""
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, time_pattern: str | None = None):
         self.spark = spark
         self.data_dir = data_dir
+        self.time_pattern = time_pattern
 
     def raw(self, table: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, table)
@@ -32,7 +33,7 @@ class Inputs:
     @cached_property
     def requests(self) -> DataFrame:
         """All scoring requests, parsed and validated."""
-        return parse_requests(read_spread(self.spark, self.data_dir, "score_requests"))
+        return parse_requests(read_spread(self.spark, self.data_dir, "score_requests"), self.time_pattern)
 
     @cached_property
     def headers(self) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scoreloom.definitions import CHAMPION
+from scoreloom.definitions import CHAMPION, FRESH_MONTHS
 from scoreloom.operators import scoring
 from scoreloom.operators.envelope import accepted, flag_duplicates, parse_requests, refused
 from scoreloom.operators.frames import stack
@@ -13,20 +13,45 @@ from scoreloom.storage import materialize, new_folder, write_json, write_table
 
 
 def score_reports(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_name: str = CHAMPION
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model_name: str = CHAMPION,
+    time_pattern: str | None = None,
+    fresh_months: int | None = None,
 ) -> DataFrame:
     """Score every request: its default probability, scaled score, nine features and their points.
 
     The table `scores` holds features and points as two nested records; the result shows them flat. A bad
     request has its error and no results. Each request is scored within its own row, so nothing is grouped.
+
+    `time_pattern` is a further format for the as-of time. With `fresh_months`, a card that the lender has not updated
+    within so many months before the request came in counts without its limit and balances.
     """
-    inputs = Inputs(spark, data_dir)
-    responses = scoring.request_responses(inputs.requests, inputs.scorecard(model_name))
+    inputs = Inputs(spark, data_dir, time_pattern)
+    responses = scoring.request_responses(inputs.requests, inputs.scorecard(model_name), fresh_months=fresh_months)
     return scoring.flatten_responses(write_table(responses, output_dir or new_folder(spark, "score_reports"), "scores"))
 
 
+def score_feed(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_name: str = CHAMPION
+) -> DataFrame:
+    """Score a feed that may write its dates day first, and whose cards count only if updated within six months.
+
+    The table `scores` is that of `score_reports`. The result shows what the freshness rule touches.
+    """
+    scores = score_reports(spark, data_dir, output_dir, model_name, "dd/MM/yyyy", FRESH_MONTHS)
+    cards = "stale_cards", "cc_os_rate_max_l25m", "cc_os_rate_avg_l25m"
+    return scores.select("report_id", "customer_id", "as_of", "error", *cards, "probability", "score")
+
+
 def score_report_files(
-    spark: SparkSession, data_dir: str, input_dir: str, output_dir: str, model_name: str = CHAMPION
+    spark: SparkSession,
+    data_dir: str,
+    input_dir: str,
+    output_dir: str,
+    model_name: str = CHAMPION,
+    time_pattern: str | None = None,
 ) -> DataFrame:
     """Score a folder of JSON report files into JSON `responses`, and put refused documents in `quarantine`.
 
@@ -34,7 +59,7 @@ def score_report_files(
     duplicates. `data_dir` holds the scorecard tables. Returns each document's envelope, error and score.
     """
     scorecard = read_scorecard(spark, data_dir, model_name)
-    documents = parse_requests(read_report_files(spark, input_dir))
+    documents = parse_requests(read_report_files(spark, input_dir), time_pattern)
     scored = flag_duplicates(materialize(scoring.request_responses(documents, scorecard, ["source_file", "payload"])))
     responses = write_json(accepted(scored).drop("source_file", "payload"), output_dir, "responses")
     envelope = ["customer_id", "as_of", "error"]

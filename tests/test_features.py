@@ -89,6 +89,18 @@ CASES = {
         {"Terminated": {"Old": {"Count": "4"}}, "X": {"terminated": 8, "AllTerminated": True}, "TerminatedNow": 1},
         {TERMINATED: 5},
     ),
+    "terminated counts below a declared counter": (
+        {"Contract": {"Cards": {"Summary": {"NumberOfTerminated": {"Early": 4, "OnTime": 3}}}}},
+        {TERMINATED: 7},
+    ),
+    "an escape elsewhere changes nothing": (
+        {"Contract": {"Cards": {"Summary": {"NumberOfTerminated": {"Early": 4, "OnTime": 3}}}}, "Remark": "é"},
+        {TERMINATED: 7},
+    ),
+    "a very long bare code is a code": (
+        history(loans=[loan("23", "2025-02", contract_code=10**45)]),
+        {CASH: 0, CONSUMER: 100},
+    ),
     "terminated without numbers": ({"NumberOfTerminated": "N/A", "Lists": [{"Terminated": 2}]}, {}),
 }
 

@@ -82,10 +82,11 @@ def test_times_in_another_pattern(spark):
 def test_strict_timestamps_ignore_the_session_zone(spark, zone):
     skipped_by_some_zone = ["2011-12-30 12:00:00", "2024-03-30 23:30:00"]
     others = ["2024-03-30T23:30:00", "2024-03-30", "2024-03-30 23:30:00 ", "2024-3-30 23:30:00", "2024-03-30 24:00:00"]
-    times = frame(spark, "raw string", [(raw,) for raw in [*skipped_by_some_zone, *others, None]])
+    others += ["+02024-01-02 03:04:05", None]
+    times = frame(spark, "raw string", [(raw,) for raw in [*skipped_by_some_zone, *others]])
     with session_settings(spark, {"spark.sql.session.timeZone": zone}):
         normalized = rows_of(normalize_timestamps(times, "raw", "time").drop("raw"))
-    assert normalized == [(None, None, True)] * 6 + [
+    assert normalized == [(None, None, True)] * 7 + [
         (datetime(2011, 12, 30, 12), "20111230", False),
         (datetime(2024, 3, 30, 23, 30), "20240330", False),
     ]
