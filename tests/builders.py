@@ -45,6 +45,7 @@ CHALLENGER_CARD = Scorecard(
 _ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),
+    "boolean": pa.bool_(),
     "double": pa.float64(),
     "string": pa.string(),
     "date": pa.date32(),
