@@ -25,7 +25,7 @@ def cross_entropy_difference(
     prior: float = 1000.0,
     block_bytes: int = 6 << 20,
 ) -> DataFrame:
-    """`(doc_id, n_tokens, n_unknown, target_loss, background_loss, score)`; the lower the score, the more like the target.
+    """`(doc_id, n_tokens, n_unknown, target_loss, background_loss, score)`. A lower score is more like the target.
 
     The target consists of the documents whose `doc_id` is in `target_ids`. The vocabulary is the words that occur
     `least_count` times in it, a token for all other words, and one that ends each text, so a null or empty text is one

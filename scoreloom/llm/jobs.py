@@ -15,6 +15,7 @@ from scoreloom.llm.secret_scan import PATTERNS, secret_spans
 from scoreloom.llm.substring_dedup import attach_spans, kept_bytes, repeated_spans
 from scoreloom.llm.token_files import read_token_files, write_token_files
 from scoreloom.llm.tokenizer_files import BYTE_LEVEL, WORD_LEVEL, tokenizer_path
+from scoreloom.operators.frames import stack
 from scoreloom.sources.tables import table_path
 from scoreloom.storage import new_folder
 
@@ -117,7 +118,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     curated = url_filter.curated_rules(spark, URL_RULES)
     is_bad = (F.col("toxic") == 1) | (F.col("quality") == 0)
     labels = read_corpus_table(spark, data_dir, "labels").select(F.col("doc_id").alias("page_id"), is_bad.alias("bad"))
-    known = pages.join(labels, "page_id").unionByName(url_filter.match_curated(pages, curated), allowMissingColumns=True)
+    known = stack(pages.join(labels, "page_id"), url_filter.match_curated(pages, curated))
     blocked = F.coalesce(F.bool_or(F.col("verdict") == url_filter.BLOCK), F.bool_or("bad"))
     mined = url_filter.mine_rules(known.groupBy("url").agg(blocked.alias("blocked")))
     return url_filter.judge_urls(pages, curated, mined)

@@ -26,7 +26,8 @@ def _count_slice(texts: Ragged) -> np.ndarray:
     word_chars = np.diff(words.offsets[starts.offsets]) - _per_row(data & 0xC0 == 0x80, texts.offsets)
     n_symbols = _per_row(np.any([data == symbol for symbol in SYMBOLS], axis=0), texts.offsets)
     in_repeats = _in_repeated_triples(_pair_codes(starts.row_numbers(), dense_codes(words.to_binary())))
-    return np.array([starts.lengths, word_chars, n_symbols, _repeated_lines(texts), _per_row(in_repeats, starts.offsets)])
+    n_repeat_words = _per_row(in_repeats, starts.offsets)
+    return np.array([starts.lengths, word_chars, n_symbols, _repeated_lines(texts), n_repeat_words])
 
 
 def _per_row(marks: np.ndarray, offsets: np.ndarray) -> np.ndarray:

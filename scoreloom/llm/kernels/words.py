@@ -35,7 +35,8 @@ def _hash_words(texts: Ragged) -> Ragged:
     starts, lengths = find_words(texts)
     n_chunks = (lengths + 7) >> 3
     skipped = 8 * ranges(0, n_chunks)
-    chunks = eight_bytes_at(np.append(texts.values, np.zeros(8, np.uint8)))[np.repeat(starts.values, n_chunks) + skipped]
+    padded = np.append(texts.values, np.zeros(8, np.uint8))
+    chunks = eight_bytes_at(padded)[np.repeat(starts.values, n_chunks) + skipped]
     remaining = (np.repeat(lengths, n_chunks) - skipped).view(np.uint64)
     chunks <<= 64 - 8 * np.minimum(remaining, 8)
     sums = np.zeros(len(chunks) + 1, np.uint64)

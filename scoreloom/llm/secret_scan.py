@@ -94,7 +94,7 @@ def secret_spans(
 
 
 def redact_secrets(docs: DataFrame, marker: str = "[REDACTED]", **options) -> DataFrame:
-    """Every row in the same columns, with `marker` in place of each secret. Other texts, null ones too, are unchanged."""
+    """Every row in the same columns, with `marker` in place of each secret. Other texts and nulls are unchanged."""
 
     def redacted(spans: Column) -> Column:
         # In UTF-32 a piece is found by its offset, where in UTF-8 it would take a scan from the start of the text.

@@ -9,7 +9,6 @@ import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -21,7 +20,7 @@ from scoreloom.llm.kernels.pieces import library_encoder
 from scoreloom.llm.kernels.segments import Segment
 from scoreloom.llm.runtime import interim_tables, share_count, ship_library
 from scoreloom.llm.tokenizer_files import share_tokenizer
-from scoreloom.storage import qualified, write_table
+from scoreloom.storage import arrow_location, qualified, write_table
 
 _SEGMENTS = "part long, file string, position long, n_bytes long, n_ids long"
 _SEGMENTS_PER_READER = 4
@@ -45,7 +44,7 @@ def write_token_files(
     tokenizer, folder = share_tokenizer(spark, tokenizer_file), qualified(spark, folder)
 
     def write_file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, (store, path) = TaskContext.get().partitionId(), _open_store(folder)
+        part, (store, path) = TaskContext.get().partitionId(), arrow_location(folder)
         name, entries = f"ids-{part:06d}-{uuid.uuid4().hex}.s8b", []
         store.create_dir(path)
         with store.open_output_stream(f"{path}/{name}") as file:
@@ -66,12 +65,12 @@ def write_token_files(
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
-    """`(doc_id, start, ids)`: each document's ids as little-endian unsigned 32-bit integers, and how many precede them."""
+    """`(doc_id, start, ids)`: the number of ids before a document, and its own as little-endian 32-bit integers."""
     ship_library(spark)
     folder = qualified(spark, folder)
 
     def read_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, path = _open_store(folder)
+        store, path = arrow_location(folder)
         for entry in (entry for batch in batches for entry in batch.to_pylist()):
             with store.open_input_file(f"{path}/{entry['file']}") as file:
                 doc_ids, offsets, packed = Segment.from_bytes(file.read_at(entry["n_bytes"], entry["position"]))
@@ -89,10 +88,3 @@ def _with_starts(segments: DataFrame) -> DataFrame:
     files = files.select("part", (F.sum("size").over(Window.orderBy("part")) - F.col("size")).alias("start"))
     within = F.sum("n_ids").over(Window.partitionBy("part").orderBy("position")) - F.col("n_ids")
     return segments.join(files, "part").withColumn("start", F.col("start") + within)
-
-
-def _open_store(folder: str) -> tuple[FileSystem, str]:
-    """Arrow's file system and path for a location in Hadoop's spelling."""
-    if folder.startswith("file:"):
-        return LocalFileSystem(), folder.removeprefix("file:")
-    return FileSystem.from_uri(folder.replace("s3a://", "s3://", 1))

@@ -22,7 +22,7 @@ _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 @dataclass(frozen=True)
 class Mining:
-    """A rule needs a share `support` of all labelled URLs, and at least `least_urls`, to hold its tokens and be blocked.
+    """A rule must fit at least `least_urls` blocked URLs, which must be a share `support` of all labelled ones.
 
     FP-growth lists every frequent subset, which is exponential in the tokens that URLs have in common. Rules are
     therefore sought among each labelled URL's `longest_rule` most telling tokens. They are then counted, pruned and
@@ -80,7 +80,7 @@ def match_curated(urls: DataFrame, rules: DataFrame) -> DataFrame:
 def mine_rules(labelled: DataFrame, mining: Mining = Mining()) -> DataFrame:
     """`(tokens, key, n_blocked, confidence)`: token combinations that predict a block in the rows `(url, blocked)`.
 
-    A URL counts once, as blocked if any of its rows says so; rows with a null are ignored. A rule is dropped if it still
+    A URL counts once, as blocked if any of its rows says so; rows with a null are ignored. A rule is dropped if it
     holds with one token less. `key` is its rarest token, under which it is indexed.
     """
     examples = labelled.select("url", "blocked").dropna().groupBy("url").agg(F.bool_or("blocked").alias("blocked"))
@@ -94,7 +94,8 @@ def mine_rules(labelled: DataFrame, mining: Mining = Mining()) -> DataFrame:
         frequent = store(frequent.where(F.col("n_blocked") >= least))
 
         ranked = F.sort_array(F.collect_list(F.struct("confidence", "token")), asc=False)["token"]
-        items = F.concat(F.slice(ranked, 1, mining.longest_rule), F.array_compact(F.array(F.when(F.col("blocked"), BLOCK))))
+        label = F.array_compact(F.array(F.when(F.col("blocked"), BLOCK)))
+        items = F.concat(F.slice(ranked, 1, mining.longest_rule), label)
         baskets = store(occurrences.join(frequent, "token").groupBy("url", "blocked").agg(items.alias("items")))
         growth = FPGrowth(minSupport=min(1.0, (least - 0.5) / max(baskets.count(), 1)), minConfidence=mining.confidence)
         found = growth.fit(baskets).associationRules.where(F.col("consequent")[0] == BLOCK)
