@@ -1,4 +1,4 @@
-"""Cutting a large table down to a few wanted reports before it is shuffled."""
+"""Cutting a large table down to a few wanted keys before it is shuffled."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,27 +8,24 @@ from scoreloom.storage import materialize
 _MOST_WORDS = 1 << 21
 
 
-class ReportFilter:
-    """A blocked Bloom filter of report ids: each id sets three bits in one 64-bit word.
+class KeyFilter:
+    """A blocked Bloom filter of the keys of some rows: each key sets three bits in one 64-bit word.
 
     Only words that are in use are stored, and there are never more than about two million, so the filter is safe to
-    broadcast however many reports it holds. From some tens of millions on it merely lets more of the others through.
+    broadcast however many keys it holds. From some tens of millions on it merely lets more of the others through.
     """
 
-    def __init__(self, reports: DataFrame):
-        self._lowest, self._highest = map(F.lit, reports.agg(F.min("report_id"), F.max("report_id")).first())
-        self._words = materialize(reports.groupBy(_word().alias("_word")).agg(F.bit_or(_bits()).alias("_bits")))
+    def __init__(self, wanted: DataFrame, *keys: str):
+        self._word = F.pmod(F.xxhash64(*keys), F.lit(_MOST_WORDS))
+        first, second, third = (_one_bit(F.hash(*keys, F.lit(seed))) for seed in range(3))
+        self._bits = first.bitwiseOR(second).bitwiseOR(third)
+        self._words = materialize(wanted.groupBy(self._word.alias("_word")).agg(F.bit_or(self._bits).alias("_bits")))
 
     def apply(self, rows: DataFrame) -> DataFrame:
-        """All rows of the wanted reports and few others, without a shuffle. The id range reaches the Parquet scan."""
-        nearby = rows.where(F.col("report_id").between(self._lowest, self._highest))
-        may_be_wanted = (F.col("_word") == _word()) & (F.col("_bits").bitwiseAND(_bits()) == _bits())
-        return nearby.join(F.broadcast(self._words), may_be_wanted, "semi")
+        """All rows with a wanted key and few others, without a shuffle."""
+        may_be_wanted = (F.col("_word") == self._word) & (F.col("_bits").bitwiseAND(self._bits) == self._bits)
+        return rows.join(F.broadcast(self._words), may_be_wanted, "semi")
 
 
-def _word() -> Column:
-    return F.pmod(F.xxhash64("report_id"), F.lit(_MOST_WORDS))
-
-
-def _bits() -> Column:
-    return F.expr(" | ".join(f"shiftleft(1L, hash(report_id, {seed}) & 63)" for seed in range(3)))
+def _one_bit(number: Column) -> Column:
+    return F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(number, F.lit(64)))

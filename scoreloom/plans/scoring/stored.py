@@ -12,7 +12,7 @@ from scoreloom.definitions import CHALLENGER, CHAMPION
 from scoreloom.functions.periods import date_array, month_start
 from scoreloom.operators.features import report_features
 from scoreloom.operators.frames import split_by_time
-from scoreloom.operators.pruning import ReportFilter
+from scoreloom.operators.pruning import KeyFilter
 from scoreloom.operators.scoring import with_score
 from scoreloom.plans.inputs import Inputs
 from scoreloom.sources.merge_table import MergeTable
@@ -96,7 +96,10 @@ def archive_by_step(inputs: Inputs, steps: Sequence[Sequence[date]]) -> Iterator
     numbers = F.lit([number for number, step in enumerate(steps) for _ in step])
     step_of = F.map_from_arrays(date_array(chain(*steps)), numbers)[month_start(F.col("as_of"))]
     reports = materialize(inputs.reports.withColumn("step", step_of).dropna(subset="step"))
-    children = list(map(ReportFilter(reports).apply, (inputs.counters, inputs.contracts, inputs.profiles)))
+    # Reports of one month tend to have nearby ids, so this range lets Parquet skip most of the archive.
+    nearby = F.col("report_id").between(*map(F.lit, reports.agg(F.min("report_id"), F.max("report_id")).first()))
+    due = KeyFilter(reports, "report_id")
+    children = [due.apply(rows.where(nearby)) for rows in (inputs.counters, inputs.contracts, inputs.profiles)]
     if len(steps) == 1:
         yield [reports, *children]
         return
