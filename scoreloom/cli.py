@@ -71,6 +71,11 @@ def _add_stream_options(command: argparse.ArgumentParser, job: type[StreamJob])
         command.add_argument("--data-dir", required=True, help="the folder with the tables that are read whole")
     if issubclass(job, ScoringJob):
         command.add_argument("--model-name", default=CHAMPION)
+        command.add_argument("--fresh-months", type=int, help="mask cards that were last updated longer ago")
+    if "score_requests" in job.reads:
+        command.add_argument("--time-pattern", help="a further format for the as-of time, such as dd/MM/yyyy")
+    if job in (OutcomeJoin, ProfileFeatures):
+        command.add_argument("--salts", type=int, default=1, help="over how many tasks to spread a hot join key")
     if job.reads == ("score_requests",):
         command.add_argument("--json-lines", action="store_true", help="requests arrive as JSON lines, not as Parquet")
     command.add_argument("--interval", help="keep running, with a batch this often, such as '1 minute'")
@@ -87,13 +92,15 @@ def _run_batch(job: Job, spark: SparkSession, save_to: str | None, **options: ob
 
 
 def _run_stream(job_type: type[StreamJob], spark: SparkSession, output_dir: str, **options: typing.Any) -> None:
+    settings = {name: options[name] for name in ("time_pattern", "fresh_months", "salts") if name in options}
     if issubclass(job_type, ScoringJob):
-        job = job_type(spark, output_dir, Inputs(spark, options["data_dir"]).scorecard(options["model_name"]))
+        scorecard = Inputs(spark, options["data_dir"]).scorecard(options["model_name"])
+        job = job_type(spark, output_dir, scorecard, **settings)
     elif job_type is ProfileFeatures:
         inputs = Inputs(spark, options["data_dir"])
-        job = ProfileFeatures(spark, output_dir, inputs.reports, inputs.contracts)
+        job = ProfileFeatures(spark, output_dir, inputs.reports, inputs.contracts, **settings)
     else:
-        job = job_type(spark, output_dir)
+        job = job_type(spark, output_dir, **settings)
     if options.get("json_lines"):
         streams = [read_json_lines_stream(spark, options["score_requests"], options["files_per_batch"])]
     else:

@@ -1,47 +1,98 @@
 """Keeping features current while monthly profiles arrive piecemeal."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from scoreloom.definitions import CASH_LOAN, CONSUMER_LOAN, INSTALMENTS, LONG_HORIZON, SHORT_HORIZON
+from scoreloom.functions.arithmetic import nan_to_null, or_zero, ratio, unbounded_ratio
+from scoreloom.functions.columns import built_once, named
+from scoreloom.functions.credit import is_card, is_overdraft, is_paying_loan
+from scoreloom.functions.periods import month_index, month_lag, window_width
 from scoreloom.operators.cleaning import clean_profiles
-from scoreloom.operators.features import feature_months, model_aggregates, model_profiles, per_report
-from scoreloom.storage import materialize, write_table
-from scoreloom.streaming.job import BATCH_ID, StreamJob, merge_batch
+from scoreloom.operators.features import model_aggregates, model_profiles, per_report
+from scoreloom.streaming.job import BATCH_ID, StreamJob, once_per_salt, salt
+
+# A window reaches 30 days ahead, which can be two calendar months.
+_MONTHS_AHEAD = 2
 
 
 class ProfileFeatures(StreamJob):
     """Keeps the six windowed features of every report that has a profile.
 
-    A monthly rate needs the whole month, whose profiles may come in any batches. Each batch is therefore
-    joined once and kept as its own partition of the table `profiles`, which a replay merely rewrites. The
-    reports that it touches are then recomputed from that table, by the same aggregates as in a batch job.
+    A monthly rate needs the whole month, whose profiles may come in any batches. A report's state is therefore a fixed
+    number of sums and maxima, one for each measure and month of its windows. A batch reads and updates only the states
+    of the reports that it touches, and no profile is ever read twice. Where one report has a large share of a batch,
+    `salts` spreads its profiles over that many tasks of the joins.
     """
 
     reads = ("report_profiles",)
 
-    def __init__(self, spark: SparkSession, output_dir: str, reports: DataFrame, contracts: DataFrame):
+    def __init__(self, spark: SparkSession, output_dir: str, reports: DataFrame, contracts: DataFrame, salts: int = 1):
         super().__init__(spark, output_dir)
-        self.reports = reports.select("report_id", "as_of")
-        self.contracts = contracts
+        self.reports = once_per_salt(reports.select("report_id", "as_of"), salts)
+        self.contracts = once_per_salt(contracts, salts)
+        self.salts = salts
         self._features = self._keyed_table("features", "report_id")
 
     def _writer(self, profiles: DataFrame) -> DataStreamWriter:
-        typed = clean_profiles(profiles).drop("customer_id", "default_flag", "guaranteed_amount")
-        return typed.writeStream.foreachBatch(self._refresh)
-
-    def _refresh(self, batch: DataFrame, batch_id: int) -> None:
-        # Joined here and not in the stream's own plan, where Spark would not split a hot report.
-        joined = model_profiles(batch, self.reports, self.contracts)
-        arrived = write_table(joined, self.path("profiles"), f"{BATCH_ID}={batch_id}")
-        touched = materialize(arrived.select("report_id").distinct())
-
-        # Recent reports have nearby ids, so this range lets Parquet skip most of the older batches.
-        lowest, highest = touched.agg(F.min("report_id"), F.max("report_id")).first()
-        nearby = self.spark.read.parquet(self.path("profiles")).where(F.col("report_id").between(lowest, highest))
-        months = feature_months(nearby, {"profile_rows": F.count("*")}).join(touched, "report_id", "semi")
-        features = per_report(months, {"profile_rows": F.sum("profile_rows")} | model_aggregates())
-        merge_batch(self._features, features, batch_id)
+        typed = clean_profiles(profiles.withColumn("salt", salt(self.salts, *profiles.columns)))
+        joined = model_profiles(typed, self.reports, self.contracts, also_on=["salt"])
+        slot = month_index(F.col("as_of_date")) - month_index(F.col("month")) + _MONTHS_AHEAD
+        states = per_report(joined.select("report_id", "as_of_date", slot.alias("slot"), *named(_terms())), _state())
+        return states.writeStream.outputMode("update").foreachBatch(self._refresh)
+
+    def _refresh(self, touched: DataFrame, batch_id: int) -> None:
+        months = touched.select("report_id", "profile_rows", F.inline(F.transform("cc_os", lambda _, at: _month(at))))
+        features = per_report(months, {"profile_rows": F.max("profile_rows")} | model_aggregates())
+        self._features.merge(features.withColumn(BATCH_ID, F.lit(batch_id).cast("bigint")))
 
     def result(self) -> DataFrame:
         return self._features.read().drop(BATCH_ID)
+
+
+def _terms() -> dict[str, Column]:
+    """What a profile adds to each monthly measure: null if it is of another kind, and 0 if it lacks the number."""
+
+    def payment(financing_type: str) -> Column:
+        return F.when(is_paying_loan(), or_zero(F.when(F.col("financing_type") == financing_type, F.col("payment"))))
+
+    return {
+        "cc_os": F.when(is_card(), or_zero(F.col("residual_amount"))),
+        "cc_lmt": F.when(is_card(), or_zero(F.col("credit_limit"))),
+        "od_utl": F.when(is_overdraft(), or_zero(F.col("utilization"))),
+        "od_lmt": F.when(is_overdraft(), or_zero(F.col("granted"))),
+        "consumerL_mth_pmt": payment(CONSUMER_LOAN),
+        "cashL_mth_pmt": payment(CASH_LOAN),
+        "in_ln_grp": F.when(F.col("family") == INSTALMENTS, F.col("status")),
+    }
+
+
+@built_once
+def _state() -> dict[str, Column]:
+    """For each measure, an array with one aggregate per month that its window can hold, newest first."""
+
+    def by_month(name: str) -> Column:
+        horizon = SHORT_HORIZON if name in ("cashL_mth_pmt", "in_ln_grp") else LONG_HORIZON
+        combine = F.max if name == "in_ln_grp" else F.sum
+        slots = range(_MONTHS_AHEAD + window_width(horizon) + 1)
+        return F.array(*(combine(F.when(F.col("slot") == slot, F.col(name))) for slot in slots))
+
+    whole_report = {"profile_rows": F.count("*"), "as_of_date": F.max("as_of_date")}
+    return whole_report | {name: by_month(name) for name in _terms()}
+
+
+def _month(slot: Column) -> Column:
+    """One month of a report's state, with the columns that the batch features are computed from."""
+    month = F.add_months(F.trunc("as_of_date", "month"), _MONTHS_AHEAD - slot)
+    sums = {name: F.get(name, slot) for name in _terms()}
+    columns = {
+        "lag": month_lag(month, F.col("as_of_date")),
+        "has_cards": sums["cc_os"].isNotNull(),
+        "has_overdrafts": sums["od_utl"].isNotNull(),
+        "has_loans": sums["consumerL_mth_pmt"].isNotNull(),
+        "cc_os_rate": ratio(sums["cc_os"], sums["cc_lmt"]),
+        "od_utl_rate": unbounded_ratio(sums["od_utl"], sums["od_lmt"]),
+        **{name: nan_to_null(value) for name, value in sums.items()},
+    }
+    return F.struct(*named(columns))

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from scoreloom.operators.envelope import parse_requests
 from scoreloom.operators.history import CHILD_COUNTS, REPORT_TABLES, nest_reports, report_tables, stored_row_counts
 from scoreloom.sources.merge_table import MergeTable
 from scoreloom.storage import cached, finished_folders, materialize, write_table
@@ -19,7 +18,7 @@ class IngestStream(StreamJob):
     """
 
     def _writer(self, requests: DataFrame) -> DataStreamWriter:
-        return nest_reports(parse_requests(requests)).writeStream.foreachBatch(self._store)
+        return nest_reports(self._parse(requests)).writeStream.foreachBatch(self._store)
 
     def _store(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
@@ -63,7 +62,7 @@ class RequestBursts(StreamJob):
     def _writer(self, requests: DataFrame) -> DataStreamWriter:
         hour = F.unix_date(F.col("received_at").cast("date")) * 24 + F.hour("received_at")
         calls = (
-            parse_requests(requests)
+            self._parse(requests)
             .dropna(subset="customer_id")
             .groupBy("customer_id", hour.alias("hour"), "as_of")
             .agg(

@@ -1,12 +1,16 @@
 """What all streaming jobs share: their file sources, their progress folder and their two kinds of sink."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
+from itertools import count
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
+from scoreloom.operators.envelope import parse_requests
 from scoreloom.sources.merge_table import MergeTable
 from scoreloom.sources.report_files import has_content
 from scoreloom.sources.tables import SCHEMAS
@@ -22,14 +26,24 @@ def read_table_stream(spark: SparkSession, folder: str, table: str, files_per_ba
 def read_json_lines_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """The JSON-lines files that arrive in a folder, as a stream of requests.
 
-    Files carry no ids, so a request is named by a hash of its file and text, and is received when its file was.
+    Files carry no ids, so a request is named by a hash of its file and its place there, and is received when its file
+    was. Large files are still split among tasks.
     """
+
+    def number_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counters = defaultdict(count)
+        for batch in batches:
+            numbers = [next(counters[split]) for split in batch["split"].to_pylist()]
+            yield batch.append_column("line", pa.array(numbers, pa.int64()))
+
     lines = _file_reader(spark, files_per_batch).text(folder).where(has_content(F.col("value")))
-    return lines.select(
-        F.xxhash64("_metadata.file_path", "value").alias("report_id"),
+    requests = lines.select(
+        F.xxhash64("_metadata.file_path", "_metadata.file_block_start").alias("split"),
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("received_at"),
         F.col("value").alias("payload"),
     )
+    numbered = requests.mapInArrow(number_lines, "split long, received_at timestamp_ntz, payload string, line long")
+    return numbered.select(F.xxhash64("split", "line").alias("report_id"), "received_at", "payload")
 
 
 def _file_reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
@@ -44,9 +58,10 @@ class StreamJob(ABC):
     # The input tables whose streams `start` takes, in order.
     reads: Sequence[str] = ("score_requests",)
 
-    def __init__(self, spark: SparkSession, output_dir: str):
+    def __init__(self, spark: SparkSession, output_dir: str, time_pattern: str | None = None):
         self.spark = spark
         self.output_dir = output_dir
+        self.time_pattern = time_pattern
 
     def start(self, *streams: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start or resume. Without an `interval` such as '1 minute', it ends once it has caught up."""
@@ -64,22 +79,32 @@ class StreamJob(ABC):
     def _writer(self, *streams: DataFrame) -> DataStreamWriter:
         """The job's transformation and sink."""
 
+    def _parse(self, requests: DataFrame) -> DataFrame:
+        return parse_requests(requests, self.time_pattern)
+
     def _append_to(self, name: str, rows: DataFrame) -> DataStreamWriter:
         """Spark's file sink, whose log shows readers the files of each batch exactly once."""
         return rows.writeStream.format("parquet").option("path", self.path(name))
 
     def _keyed_table(self, name: str, *keys: str) -> MergeTable:
-        """A table in which the latest batch's row stands for each key; see `merge_batch`."""
+        """A table in which the latest batch's row stands for each key; see `update_into`."""
         return MergeTable(self.spark, self.path(name), keys, precedence=[BATCH_ID])
 
 
-def merge_batch(table: MergeTable, rows: DataFrame, batch_id: int) -> DataFrame:
-    """Store the rows that a batch changed. A replayed batch stores equal rows again, which changes nothing."""
-    return table.merge(rows.withColumn(BATCH_ID, F.lit(batch_id).cast("bigint")))
-
-
 def update_into(table: MergeTable, aggregates: DataFrame) -> DataStreamWriter:
-    """Keep a table equal to a streaming aggregation, writing only the groups that each batch touches."""
+    """Keep a table equal to a streaming aggregation, writing only the groups that each batch touches.
+
+    A replayed batch stores equal rows again, which changes nothing.
+    """
     return aggregates.writeStream.outputMode("update").foreachBatch(
-        lambda changed, batch_id: merge_batch(table, changed, batch_id)
+        lambda changed, batch_id: table.merge(changed.withColumn(BATCH_ID, F.lit(batch_id).cast("bigint")))
     )
+
+
+def salt(salts: int, *columns: str) -> Column:
+    """Deals rows over `salts` join keys. Spark cannot split a hot key by itself in a stream that keeps state."""
+    return F.pmod(F.hash(*columns), F.lit(salts))
+
+
+def once_per_salt(rows: DataFrame, salts: int) -> DataFrame:
+    return rows.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))

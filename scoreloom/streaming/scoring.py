@@ -1,42 +1,49 @@
 """Streaming jobs over scored requests. Scoring itself is stateless, so stateful steps can follow it."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from scoreloom.functions.credit import BAND_POINTS
 from scoreloom.operators.document_features import with_document_features
-from scoreloom.operators.envelope import BAD_JSON, BAD_TIME, NO_CUSTOMER, accepted, parse_requests
-from scoreloom.operators.frames import keep_greatest, stack
+from scoreloom.operators.envelope import BAD_JSON, BAD_TIME, NO_CUSTOMER, accepted
 from scoreloom.operators.performance import known_outcomes
 from scoreloom.operators.scoring import flatten_responses, request_responses, with_score
 from scoreloom.scorecard import Scorecard
 from scoreloom.sources.merge_table import MergeTable
-from scoreloom.storage import cached
-from scoreloom.streaming.job import BATCH_ID, StreamJob, merge_batch, update_into
+from scoreloom.streaming.job import BATCH_ID, StreamJob, once_per_salt, salt, update_into
 
 # Outcomes are matched to a request for this long after its as-of time.
 _OUTCOME_PERIOD = "INTERVAL 365 DAYS"
-# Spark cannot split a hot key of a join between streams, so each loan's outcomes are dealt over this many keys.
-_JOIN_SALTS = 8
+# The microseconds from the year 1 to any as-of time fit in this many bits.
+_TIME_BITS = 59
 
 
 class ScoringJob(StreamJob):
-    """A streaming job that scores requests under one scorecard."""
-
-    def __init__(self, spark: SparkSession, output_dir: str, scorecard: Scorecard):
-        super().__init__(spark, output_dir)
+    """A streaming job that scores requests under one scorecard, with the feed settings of `score_reports`."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        output_dir: str,
+        scorecard: Scorecard,
+        time_pattern: str | None = None,
+        fresh_months: int | None = None,
+    ):
+        super().__init__(spark, output_dir, time_pattern)
         self.scorecard = scorecard
+        self.fresh_months = fresh_months
 
     def _score(self, parsed: DataFrame) -> DataFrame:
-        return with_score(with_document_features(parsed), self.scorecard)
+        return with_score(with_document_features(parsed, self.fresh_months), self.scorecard)
 
 
 class ScoreStream(ScoringJob):
     """Appends one response per request, or its error, to the table `scores`."""
 
     def _writer(self, requests: DataFrame) -> DataStreamWriter:
-        return self._append_to("scores", request_responses(parse_requests(requests), self.scorecard))
+        responses = request_responses(self._parse(requests), self.scorecard, fresh_months=self.fresh_months)
+        return self._append_to("scores", responses)
 
     def result(self) -> DataFrame:
         return flatten_responses(self.spark.read.parquet(self.path("scores")))
@@ -50,7 +57,7 @@ class DistinctReports(ScoringJob):
         return self._keyed_table("reports", "customer_id", "as_of")
 
     def _writer(self, requests: DataFrame) -> DataStreamWriter:
-        scored = self._score(accepted(parse_requests(requests))).withColumn("digest", F.sha2("payload", 256))
+        scored = self._score(accepted(self._parse(requests))).withColumn("digest", F.sha2("payload", 256))
         delivery = F.struct("received_at", "report_id", "probability", "score")
         reports = scored.groupBy("customer_id", "as_of").agg(
             F.count("*").alias("deliveries"),
@@ -74,7 +81,7 @@ class DailyMonitor(ScoringJob):
     def _writer(self, requests: DataFrame) -> DataStreamWriter:
         error = F.col("error")
         days = (
-            self._score(parse_requests(requests))
+            self._score(self._parse(requests))
             .groupBy(F.col("received_at").cast("date").alias("received_date"))
             .agg(
                 F.count("*").alias("requests"),
@@ -94,8 +101,8 @@ class DailyMonitor(ScoringJob):
 class CustomerState(ScoringJob):
     """Tracks each customer's two newest scores, and alerts where the odds of default have doubled.
 
-    A customer's state is a count and two requests, kept in the table itself. It is updated by aggregates
-    and a top-two window that Spark applies before the shuffle, so a hot customer never fills one task.
+    A customer's state is a count and a fixed number of maxima in Spark's state store. A batch reads only the customers
+    that it touches, and each task reduces a hot customer to one row before the shuffle.
     """
 
     @property
@@ -103,60 +110,44 @@ class CustomerState(ScoringJob):
         return self._keyed_table("customers", "customer_id")
 
     def _writer(self, requests: DataFrame) -> DataStreamWriter:
-        scored = self._score(accepted(parse_requests(requests)))
-        return scored.select("customer_id", "as_of", "report_id", "score").writeStream.foreachBatch(self._absorb)
-
-    def _absorb(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            candidates = batch
-            counts = batch.select("customer_id", F.lit(1).alias("requests"))
-            if self._customers.exists():
-                known = self._customers.read_matching(batch.select("customer_id").distinct())
-                candidates = stack(candidates, known.select("customer_id", F.inline("newest")))
-                counts = stack(counts, known.select("customer_id", "requests", BATCH_ID))
-            states = stack(counts, _two_newest(candidates)).groupBy("customer_id")
-            # The count that a replayed batch has already stored must not grow again.
-            already_counted = F.max(F.when(F.col(BATCH_ID) == batch_id, F.col("requests")))
-            updated = states.agg(
-                F.coalesce(already_counted, F.sum("requests")).alias("requests"),
-                F.sort_array(F.collect_list("request"), asc=False).alias("newest"),
-            )
-            merge_batch(self._customers, updated, batch_id)
-
-    def result(self) -> DataFrame:
-        latest, previous = F.get("newest", 0), F.get("newest", 1)
-        return self._customers.read().select(
-            "customer_id",
-            "requests",
-            latest["as_of"].alias("as_of"),
-            latest["score"].alias("score"),
-            previous["score"].alias("previous_score"),
-            F.coalesce(previous["score"] - latest["score"] >= BAND_POINTS, F.lit(False)).alias("alert"),
+        # Spark has no aggregate for the runner-up. But at the highest bit in which its time differs from the newest,
+        # it has a 0 and the newest a 1, so it is the newest of all requests with a 0 there.
+        request = F.struct("as_of", "report_id", "score")
+        ticks = F.timestamp_diff("MICROSECOND", F.lit("0001-01-01").cast("timestamp_ntz"), "as_of")
+        rivals = F.array(*(F.max(F.when(F.getbit("ticks", F.lit(bit)) == 0, request)) for bit in range(_TIME_BITS)))
+        scored = self._score(accepted(self._parse(requests))).withColumn("ticks", ticks)
+        states = scored.groupBy("customer_id").agg(
+            F.count("*").alias("requests"), F.max(request).alias("newest"), rivals.alias("rivals")
         )
+        previous = F.array_max(F.filter("rivals", lambda rival: rival["as_of"] < F.col("newest.as_of")))["score"]
+        alert = F.coalesce(previous - F.col("newest.score") >= BAND_POINTS, F.lit(False))
+        columns = "newest.as_of", "newest.score", previous.alias("previous_score"), alert.alias("alert")
+        return update_into(self._customers, states.select("customer_id", "requests", *columns))
 
-
-def _two_newest(requests: DataFrame) -> DataFrame:
-    """Each customer's `request` for the two latest as-of times; of equal times the greatest id stands."""
-    standing = keep_greatest(requests, ["customer_id", "as_of"], ["report_id"])
-    recency = F.row_number().over(Window.partitionBy("customer_id").orderBy(F.col("as_of").desc()))
-    newest = standing.withColumn("recency", recency).where(F.col("recency") <= 2)
-    request = F.struct("as_of", "report_id", "score").alias("request")
-    return newest.select("customer_id", request, F.lit(None).cast("bigint").alias(BATCH_ID))
+    def result(self) -> DataFrame:
+        return self._customers.read().drop(BATCH_ID)
 
 
 class OutcomeJoin(ScoringJob):
-    """Shows each distinct loan outcome of the first year beside its request's score, whichever arrives first."""
+    """Shows each distinct loan outcome of the first year beside its request's score, whichever arrives first.
+
+    The state holds each request once. Where one loan has very many outcomes, `salts` spreads them over that many tasks,
+    at the price of as many copies of every request.
+    """
 
     reads = ("score_requests", "loan_outcomes")
 
+    def __init__(self, *arguments, salts: int = 1, **settings):
+        super().__init__(*arguments, **settings)
+        self.salts = salts
+
     def _writer(self, requests: DataFrame, outcomes: DataFrame) -> DataStreamWriter:
-        scores = self._score(accepted(parse_requests(requests))).select("report_id", "as_of", "probability", "score")
-        salted_scores = scores.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_JOIN_SALTS - 1))))
+        scores = self._score(accepted(self._parse(requests))).select("report_id", "as_of", "probability", "score")
         distinct_outcomes = known_outcomes(outcomes).dropna(subset="observed_at").dropDuplicates()
         as_of = F.col("as_of")
         matches = (
-            distinct_outcomes.withColumn("salt", F.pmod(F.hash("observed_at"), F.lit(_JOIN_SALTS)))
-            .join(salted_scores, ["report_id", "salt"])
+            distinct_outcomes.withColumn("salt", salt(self.salts, "observed_at"))
+            .join(once_per_salt(scores, self.salts), ["report_id", "salt"])
             .where(F.col("observed_at").between(as_of, as_of + F.expr(_OUTCOME_PERIOD)))
             .select(*outcomes.columns, F.datediff("observed_at", as_of).alias("days_on_book"), "probability", "score")
         )

@@ -39,10 +39,20 @@ def test_a_streaming_job_catches_up_and_ends(spark, data_dir, tmp_path):
 def test_a_streaming_job_reads_json_lines(spark, data_dir, tmp_path):
     inbox, output = tmp_path / "inbox", tmp_path / "out"
     inbox.mkdir()
-    (inbox / "day.jsonl").write_text(f"{payload(worked_history())}\n\n{payload({})}\n")
+    (inbox / "day.jsonl").write_text(f"{payload(worked_history())}\n\n{payload({})}\n{payload({})}\n")
     folders = ["--data-dir", data_dir, "--score-requests", str(inbox), "--output-dir", str(output)]
     cli.main(["score_stream", "--json-lines", *folders])
-    assert rows_of(spark.read.parquet(str(output / "scores")), "score") == [(530,), (574,)]
+    scores = dict(rows_of(spark.read.parquet(str(output / "scores")), "report_id", "score"))
+    assert sorted(scores.values()) == [530, 574, 574]
+
+
+def test_a_streaming_job_takes_the_settings_of_its_feed(spark, data_dir, tmp_path):
+    inbox, output = tmp_path / "inbox", tmp_path / "out"
+    inbox.mkdir()
+    (inbox / "day").write_text(payload(worked_history(), as_of="17.03.2025"))
+    folders = ["--data-dir", data_dir, "--score-requests", str(inbox), "--output-dir", str(output)]
+    cli.main(["score_stream", "--json-lines", "--time-pattern", "dd.MM.yyyy", "--fresh-months", "6", *folders])
+    assert rows_of(spark.read.parquet(str(output / "scores")), "stale_cards", "score") == [(2, 545)]
 
 
 def test_a_missing_option_is_named(capsys):

@@ -19,8 +19,8 @@ from scoreloom.streaming.features import ProfileFeatures
 from scoreloom.streaming.intake import IngestStream, RequestBursts
 from scoreloom.streaming.job import StreamJob, read_table_stream
 from scoreloom.streaming.scoring import CustomerState, DailyMonitor, DistinctReports, OutcomeJoin, ScoreStream
-from tests.builders import CHAMPION_CARD, RECEIVED_AT, arrow_table, payload, worked_history
-from tests.support import assert_same_table, rows_of
+from tests.builders import CHAMPION_CARD, RECEIVED_AT, archive_of, arrow_table, payload, worked_history, write_tables
+from tests.support import assert_same_table, rows_of, session_settings
 
 # Histories that score 574 and 530.
 EMPTY, WORKED = {}, worked_history()
@@ -138,3 +138,18 @@ def test_features_from_piecemeal_profiles_equal_batch_features(spark, messy_dir,
     counts = inputs.profiles.groupBy("report_id").count().withColumnRenamed("count", "profile_rows")
     expected = counts.join(inputs.features.select("report_id", *WINDOWED_FEATURES), "report_id")
     assert_same_table(job.result().toArrow(), expected.toArrow())
+
+
+def test_a_batch_of_profiles_updates_only_its_own_reports_however_many_came_before(spark, tmp_path):
+    archive = archive_of([WORKED] * 30)
+    inputs, inbox = Inputs(spark, write_tables(tmp_path / "tables", **archive)), tmp_path / "inbox"
+    inbox.mkdir()
+    for batch in range(10):
+        rows = [row for n, row in enumerate(archive["report_profiles"]) if (row["report_id"] + n % 2 * 5) % 10 == batch]
+        pq.write_table(arrow_table(SCHEMAS["report_profiles"], rows), inbox / f"{batch}.parquet")
+    job = ProfileFeatures(spark, str(tmp_path / "out"), inputs.reports, inputs.contracts, salts=2)
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        query = job.start(read_table_stream(spark, str(inbox), "report_profiles", files_per_batch=1))
+    query.awaitTermination()
+    assert [progress.stateOperators[0].numRowsUpdated for progress in query.recentProgress] == [6] * 10
+    assert rows_of(job.result().drop("report_id")) == [pytest.approx((17, 0.066, 3, 300, 0.9, 1, 450))] * 30
