@@ -11,9 +11,9 @@ their corpus-wide counts back. Even the commonest word is thus one entry per blo
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from scoreloom.llm.documents import count_blocks, document_id, keyed_texts, one_task_each
+from scoreloom.llm.documents import count_blocks, document_id, keyed_texts
 from scoreloom.llm.kernels import ngrams
-from scoreloom.llm.runtime import interim_tables, ship_library
+from scoreloom.llm.runtime import deal_to_tasks, interim_tables, ship_library
 from scoreloom.storage import materialize
 
 
@@ -41,11 +41,11 @@ def cross_entropy_difference(
     n_blocks = count_blocks(docs, block_bytes)
 
     def grouped(rows: DataFrame, number: str) -> GroupedData:
-        return one_task_each(rows, number, n_blocks).groupBy(number)
+        return deal_to_tasks(rows, number, n_blocks).groupBy(number)
 
     def blocks(marks: DataFrame) -> GroupedData:
         rows = keyed_texts(docs, n_blocks).unionByName(marks, allowMissingColumns=True)
-        documents = one_task_each(rows, "block", n_blocks).groupBy("block", "doc_id", "text_key")
+        documents = deal_to_tasks(rows, "block", n_blocks).groupBy("block", "doc_id", "text_key")
         merged = documents.agg(F.max("text").alias("text"), F.bool_or(F.col("text").isNull()).alias("in_target"))
         return merged.groupBy("block")
 

@@ -48,8 +48,3 @@ def keyed_texts(docs: DataFrame, n_blocks: int) -> DataFrame:
     """`(block, doc_id, text_key, text)`. Blocks are filled by hash, so that copies and sources spread over them all."""
     rows = docs.select(document_id(), text_key().alias("text_key"), whole_text().alias("text"))
     return rows.select(F.pmod("text_key", F.lit(n_blocks)).alias("block"), "*")
-
-
-def one_task_each(rows: DataFrame, number: str, count: int) -> DataFrame:
-    """Partition rows by a column that holds numbers below `count`, one number to a partition."""
-    return rows.withColumn(number, F.col(number).cast("int")).repartitionById(count, number)

@@ -16,7 +16,7 @@ from scoreloom.llm.classes import class_roots
 from scoreloom.llm.documents import digest
 from scoreloom.llm.kernels.arrays import Ragged, ranges
 from scoreloom.llm.kernels.cosine_tiles import LINKED, by_length, compare_tiles, unit_rows
-from scoreloom.llm.runtime import interim_tables, per_batch, share_count, ship_library
+from scoreloom.llm.runtime import MOST_TASKS, interim_tables, per_batch, share_count, ship_library
 from scoreloom.storage import materialize
 
 # Further dimensions are compared unrotated. This bounds the matrix that is collected and broadcast at 8 MB.
@@ -87,7 +87,7 @@ def _compare(nodes: DataFrame, groups: DataFrame, threshold: float) -> DataFrame
         "label", "length", F.explode(pairs).alias("tiles"), tile.alias("tile"), "node", "copies", "vector", "turned"
     )
     keys = "label", "length", "tiles"
-    tasks = members.repartition(share_count(nodes.sparkSession, n_pairs, _TILE_PAIRS_PER_TASK), *keys)
+    tasks = members.repartition(min(share_count(nodes.sparkSession, n_pairs, _TILE_PAIRS_PER_TASK), MOST_TASKS), *keys)
     return tasks.groupBy(*keys).applyInArrow(lambda pair: compare_tiles(pair, threshold), LINKED)
 
 

@@ -14,18 +14,18 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scoreloom.llm.documents import document_id, one_task_each, text_key, whole_text
+from scoreloom.llm.documents import document_id, text_key, whole_text
 from scoreloom.llm.kernels.arrays import Ragged, count_per_row, mix, regroup
 from scoreloom.llm.kernels.bm25 import CorpusStatistics, retrieval_order
 from scoreloom.llm.kernels.pieces import ID_TYPE, library_encoder
-from scoreloom.llm.runtime import per_batch
+from scoreloom.llm.runtime import MOST_TASKS, deal_to_tasks, per_batch
 from scoreloom.llm.tokenizer_files import share_tokenizer
 from scoreloom.storage import materialize
 
 _PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 _BATCH_BYTES = 8 << 20
 _SIGNATURE_HASHES, _BITS_PER_HASH = 4, 10
-_MOST_TASKS, _SAMPLES_PER_TASK = 1 << 14, 64
+_SAMPLES_PER_TASK = 64
 
 
 def pack_documents(
@@ -53,8 +53,8 @@ def pack_documents(
             yield _cut_pieces(shard.select(["task", "doc_id"]).take(order), terms.take(order), window, filled)
             filled += len(terms.values)
 
-    n_tasks = min(max(1, -(-n_tokens // shard_tokens)), _MOST_TASKS)
-    ordered = _split_by_signature(tokens, n_tasks).sortWithinPartitions("signature", "doc_id", "terms")
+    n_tasks = min(max(1, -(-n_tokens // shard_tokens)), MOST_TASKS)
+    ordered = _split_by_signature(tokens, n_tokens, n_tasks).sortWithinPartitions("signature", "doc_id", "terms")
     return ordered.mapInArrow(pack, _PIECES)
 
 
@@ -107,17 +107,17 @@ def _document_counts(tokens: DataFrame, n_terms: int, term_type: np.dtype) -> np
     return np.bincount(totals["term"].to_numpy(), totals["n_docs"].to_numpy(), n_terms)
 
 
-def _split_by_signature(tokens: DataFrame, n_tasks: int) -> DataFrame:
+def _split_by_signature(tokens: DataFrame, n_tokens: int, n_tasks: int) -> DataFrame:
     """Range partitions with about equally many tokens. Unlike Spark's own, their bounds are the same in every run."""
     uniform = (F.pmod(F.xxhash64("signature"), F.lit(1 << 40)) + 0.5) / (1 << 40)
-    by_size = tokens.select("signature", (-F.log(uniform) / F.col("n_tokens")).alias("draw"))
-    sample = by_size.orderBy("draw", "signature").limit(n_tasks * _SAMPLES_PER_TASK).toArrow()["signature"].to_numpy()
-    bounds = np.sort(sample)[np.arange(1, n_tasks) * len(sample) // n_tasks]
+    by_size = tokens.where(uniform * n_tokens < F.col("n_tokens") * (n_tasks * _SAMPLES_PER_TASK))
+    sample = np.sort(by_size.select("signature").distinct().toArrow()["signature"].to_numpy())
+    bounds = np.array([share[0] for share in np.array_split(sample, n_tasks)[1:] if len(share)], np.int64)
 
     def task_of(signatures: pa.Array) -> pa.Array:
         return pa.array(np.searchsorted(bounds, signatures.to_numpy(), "right"))
 
-    return one_task_each(tokens.withColumn("task", per_batch(task_of, "long", "signature")), "task", n_tasks)
+    return deal_to_tasks(tokens.withColumn("task", per_batch(task_of, "long", "signature")), "task", n_tasks)
 
 
 def _cut_pieces(docs: pa.Table, ids: Ragged, window: int, filled: int) -> pa.RecordBatch:

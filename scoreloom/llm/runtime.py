@@ -18,6 +18,9 @@ from scoreloom.storage import temporary_folder, write_table, write_temporary_fil
 
 Store = Callable[[DataFrame], DataFrame]
 
+# Shares of work stay small at any scale, but beyond this many, each task takes several of them in turn.
+MOST_TASKS = 1 << 15
+
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _supplied: WeakSet[SparkContext] = WeakSet()
 
@@ -48,6 +51,11 @@ def share_count(spark: SparkSession, total: int | None, per_share: int) -> int:
     return max(-(-(total or 0) // per_share), spark.sparkContext.defaultParallelism)
 
 
+def deal_to_tasks(rows: DataFrame, number: str, n_shares: int) -> DataFrame:
+    """Partition rows by the column that numbers their shares. Hashing would give some tasks many and others none."""
+    return rows.withColumn(number, F.col(number).cast("int")).repartitionById(min(n_shares, MOST_TASKS), number)
+
+
 @contextmanager
 def interim_tables(spark: SparkSession) -> Iterator[Store]:
     """Gives a function that computes rows into the shared folder and reads them back. They last until the block ends.

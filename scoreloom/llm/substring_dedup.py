@@ -26,7 +26,6 @@ from scoreloom.llm.documents import (
     digest,
     document_id,
     keyed_texts,
-    one_task_each,
     private_name,
     text_key,
     whole_text,
@@ -35,7 +34,7 @@ from scoreloom.llm.documents import (
 from scoreloom.llm.kernels import repeats
 from scoreloom.llm.kernels.induced_sort import LONGEST_PREFIX
 from scoreloom.llm.kernels.spill import Workspace
-from scoreloom.llm.runtime import Store, interim_tables, share_count, ship_library
+from scoreloom.llm.runtime import MOST_TASKS, Store, deal_to_tasks, interim_tables, share_count, ship_library
 from scoreloom.llm.spans import NO_SPANS, outside_spans, span
 from scoreloom.storage import materialize, qualified, shared_folder
 
@@ -69,7 +68,7 @@ def repeated_spans(
         fragments = store(_fragments(docs, width, n_blocks, common_from).withColumn("digest", digest("bytes")))
         runs = store(_first_holders(fragments, width, shard_bytes, workspace, store))
         answered = fragments.select("block", "digest", "places").join(runs, "digest").drop("digest")
-        by_block = one_task_each(answered, "block", n_blocks).groupBy("block")
+        by_block = deal_to_tasks(answered, "block", n_blocks).groupBy("block")
         return materialize(by_block.applyInArrow(lambda rows: repeats.merge_spans(rows, width), repeats.SPANS))
 
 
@@ -104,13 +103,13 @@ def _fragments(docs: DataFrame, width: int, n_blocks: int, common_from: int) ->
     """Steps 1 and 2. There are as many buckets of anchors as blocks, and both passes read one shuffle of the texts."""
 
     def blocks():
-        rows = one_task_each(keyed_texts(docs, n_blocks), "block", n_blocks)
+        rows = deal_to_tasks(keyed_texts(docs, n_blocks), "block", n_blocks)
         return rows.dropDuplicates(["block", "doc_id", "text_key"]).groupBy("block")
 
     anchors = blocks().applyInArrow(lambda block: repeats.list_anchors(block, width, n_blocks), repeats.ANCHORS)
-    buckets = one_task_each(anchors, "bucket", n_blocks).groupBy("bucket")
+    buckets = deal_to_tasks(anchors, "bucket", n_blocks).groupBy("bucket")
     routes = buckets.applyInArrow(lambda bucket: repeats.route_anchors(bucket, common_from), repeats.ROUTES)
-    answered = blocks().cogroup(one_task_each(routes, "block", n_blocks).groupBy("block"))
+    answered = blocks().cogroup(deal_to_tasks(routes, "block", n_blocks).groupBy("block"))
     return answered.applyInArrow(
         lambda block, replies: repeats.cut_fragments(block, replies, width, n_blocks), repeats.FRAGMENTS
     )
@@ -128,7 +127,7 @@ def _first_holders(fragments: DataFrame, width: int, shard_bytes: int, workspace
     pieces = fragments.where(~is_common).unionByName(windows, allowMissingColumns=True)
     pieces = store(pieces.groupBy("route", "bytes").agg(*holders))
     n_shards = share_count(pieces.sparkSession, pieces.agg(F.sum(F.length("bytes"))).first()[0], shard_bytes)
-    shards = pieces.repartition(n_shards, "route").withColumn("digest", digest("bytes"))
+    shards = pieces.repartition(min(n_shards, MOST_TASKS), "route").withColumn("digest", digest("bytes"))
     runs = store(shards.mapInArrow(lambda shard: repeats.first_holders(shard, width, workspace), repeats.RUNS))
 
     origins = windows.select(F.col("digest").alias("fragment"), "offset", digest("bytes").alias("digest"))

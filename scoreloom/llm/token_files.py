@@ -18,7 +18,7 @@ from scoreloom.llm.kernels import simple8b
 from scoreloom.llm.kernels.arrays import Ragged, regroup
 from scoreloom.llm.kernels.pieces import library_encoder
 from scoreloom.llm.kernels.segments import Segment
-from scoreloom.llm.runtime import interim_tables, share_count, ship_library
+from scoreloom.llm.runtime import MOST_TASKS, interim_tables, share_count, ship_library
 from scoreloom.llm.tokenizer_files import share_tokenizer
 from scoreloom.storage import arrow_location, qualified, write_table
 
@@ -59,7 +59,8 @@ def write_token_files(
 
     order = F.asc_nulls_last("doc_id"), F.col("text_key")
     rows = docs.select(document_id(), text_key().alias("text_key"), whole_text().alias("text"))
-    ordered = rows.repartitionByRange(count_blocks(docs, file_bytes), *order).sortWithinPartitions(*order)
+    n_files = min(count_blocks(docs, file_bytes), MOST_TASKS)
+    ordered = rows.repartitionByRange(n_files, *order).sortWithinPartitions(*order)
     with interim_tables(spark) as store:
         return write_table(_with_starts(store(ordered.mapInArrow(write_file, _SEGMENTS))), folder, "manifest")
 
@@ -78,7 +79,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
             yield pa.record_batch({"doc_id": doc_ids, "start": entry["start"] + offsets[:-1], "ids": ids})
 
     manifest = spark.read.schema(f"{_SEGMENTS}, start long").parquet(f"{folder}/manifest")
-    readers = manifest.repartition(share_count(spark, manifest.count(), _SEGMENTS_PER_READER))
+    readers = manifest.repartition(min(share_count(spark, manifest.count(), _SEGMENTS_PER_READER), MOST_TASKS))
     return readers.mapInArrow(read_segments, "doc_id long, start long, ids binary")
 
 
