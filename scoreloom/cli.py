@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import typing
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 from functools import partial
 
@@ -38,18 +38,21 @@ STREAM_JOBS = {
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(_parser().parse_args(arguments))
-    options.pop("run")(build_session(), **options)
+    parser = argparse.ArgumentParser(prog="scoreloom", description="Credit-report features and scores on Spark.")
+    run_chosen_job(parser, dict(sorted(batch_jobs().items())) | STREAM_JOBS, arguments)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="scoreloom", description="Credit-report features and scores on Spark.")
+def run_chosen_job(
+    parser: argparse.ArgumentParser, jobs: Mapping[str, Job | type[StreamJob]], arguments: Sequence[str] | None
+) -> None:
+    """Give the parser a subcommand for each job, and run the one that the arguments name."""
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in {**dict(sorted(batch_jobs().items())), **STREAM_JOBS}.items():
+    for name, job in jobs.items():
         summary = inspect.getdoc(job).splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=inspect.getdoc(job))
-        (_add_stream_options if name in STREAM_JOBS else _add_batch_options)(command, job)
-    return parser
+        (_add_stream_options if inspect.isclass(job) else _add_batch_options)(command, job)
+    options = vars(parser.parse_args(arguments))
+    options.pop("run")(build_session(), **options)
 
 
 def _add_batch_options(command: argparse.ArgumentParser, job: Job) -> None:
