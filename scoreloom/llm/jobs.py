@@ -131,3 +131,17 @@ def embedding_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _n_ids(ids: str) -> Column:
     return (F.length(ids) / 4).cast("long")
+
+
+JOBS = (
+    adaptive_quality,
+    bpe_codec,
+    cross_entropy_scores,
+    embedding_dedup,
+    near_duplicates,
+    retrieval_packing,
+    secret_scan,
+    substring_dedup,
+    token_files,
+    url_verdicts,
+)

@@ -1,6 +1,6 @@
 """The jobs over whole tables, and the pipeline. The credential in it is made up for the test."""
 
-import inspect
+import runpy
 import zlib
 from collections import defaultdict
 from hashlib import sha256
@@ -16,18 +16,12 @@ from scoreloom.sources.tables import table_path
 from tests.llm.corpus import documents, edited, ids_in, library_ids, prose
 from tests.support import data_folder, rows_of
 
-JOBS = [
-    job
-    for _, job in inspect.getmembers(jobs, inspect.isfunction)
-    if job.__module__ == jobs.__name__ and job.__doc__ and "data_dir" in inspect.signature(job).parameters
-]
-
 
 def id_bytes(ids: list[int]) -> bytes:
     return np.array(ids, "<u4").tobytes()
 
 
-@pytest.mark.parametrize("job", [*JOBS, corpus_pipeline.run])
+@pytest.mark.parametrize("job", [*jobs.JOBS, corpus_pipeline.run])
 def test_empty_tables_give_no_rows(spark, tmp_path, job):
     for name in ("documents", "embeddings", "labels", "pages"):
         schema = pq.read_schema(table_path(data_folder("sf0.001"), name))
@@ -50,6 +44,12 @@ def test_digests(spark, tmp_path):
     assert second(jobs.secret_scan) == (1, 0, 0, sha256(b"assign:8:58").hexdigest(), "assign:8:58")
 
 
+def test_a_job_runs_from_the_command_line(spark, monkeypatch, capsys):
+    monkeypatch.setattr("sys.argv", ["scoreloom.llm", "secret_scan", "--data-dir", data_folder("sf0.001")])
+    runpy.run_module("scoreloom.llm")
+    assert "n_assign" in capsys.readouterr().out
+
+
 def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     passage, clean = prose("passage", 60), {doc_id: prose(doc_id, 80) for doc_id in [*range(10, 20), None]}
     rows = [(1, f"{prose(1, 60)} ({passage})"), (2, f"{prose(2, 60)} [{passage}]")]
