@@ -94,9 +94,16 @@ def compare_with_last_report(requests: DataFrame, archive: DataFrame, contracts:
         # The null matches nothing, and so keeps a row for a request whose codes are all known.
         F.explode(F.array_append("codes", None)).alias("contract_code"),
     )
-    known = contracts.select(F.col("report_id").alias("last_report_id"), "contract_code")
+    # Rows that can match nothing take their own request as key, or they would all meet in one task.
+    can_match = F.col("last_report_id").isNotNull() & F.col("contract_code").isNotNull()
+    keys = {
+        "holder": F.when(can_match, F.col("last_report_id")).otherwise(F.col("report_id")),
+        "contract_code": F.when(can_match, F.col("contract_code")),
+    }
+    known = contracts.select(F.col("report_id").alias("holder"), "contract_code")
     return (
-        codes.join(known, known.columns, "anti")
+        codes.withColumns(keys)
+        .join(known, known.columns, "anti")
         .groupBy("report_id", "customer_id", "score", "last_report_id", "last_score")
         .agg(F.when(F.col("last_report_id").isNotNull(), F.count("contract_code")).alias("new_contracts"))
     )
