@@ -23,6 +23,7 @@ from scoreloom.llm.kernels.arrays import Ragged, regroup
 from scoreloom.llm.kernels.probminhash import Shingles
 from scoreloom.llm.kernels.words import SLICE_BYTES
 from scoreloom.llm.runtime import Store, interim_tables, per_batch, ship_library
+from scoreloom.operators.pruning import KeyFilter
 from scoreloom.storage import materialize
 
 _LINKS = "node long, other long"
@@ -119,8 +120,9 @@ def _bucket_members(nodes: DataFrame, store: Store) -> DataFrame:
 
 
 def _texts_of(docs: DataFrame, nodes: DataFrame) -> DataFrame:
-    """`(node, text)`. Joining on the id too spreads the copies of a text over all tasks, and lets just one through."""
-    rows = docs.select(document_id().alias("id"), digest(whole_text()).alias("digest"), whole_text().alias("text"))
+    """`(node, text)`. Few other texts are shuffled, and of a text's copies only the one with the node's id."""
+    rows = KeyFilter(nodes, "doc_id").apply(docs.select(document_id(), whole_text().alias("text")))
+    rows = rows.select(F.col("doc_id").alias("id"), digest("text").alias("digest"), "text")
     is_first = F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("digest") == F.col("text_digest"))
     return rows.join(nodes, is_first).select("node", "text").dropDuplicates(["node"])
 
