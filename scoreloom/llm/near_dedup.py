@@ -3,10 +3,12 @@
 Exact copies are first merged into one *node*. Nodes whose signatures agree in a band share a *bucket*. The classes are
 the connected components over all pairs that share a bucket and are truly similar, but those pairs are never listed:
 
-1. Each member of a bucket is verified against one of them. That takes linear time and settles most buckets, and
-   most of even the largest group of near copies.
+1. Each member of a bucket is verified against its most central one, which tends to be the text that the others were
+   copied from. That takes linear time and settles most buckets, and most of even the largest group of near copies.
 2. Buckets that still hold several classes are cut into tiles of bounded size. Each pair of tiles is compared in one
    task, which reports only the links that join classes. Two tiles of a bucket's largest class are never compared.
+3. A bucket of many tiles is first compared within random parts, which grow from pass to pass until one is the whole.
+   Members leave as soon as they join the largest class, so only those without a match there meet all the others.
 """
 
 from collections.abc import Iterator
@@ -14,7 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scoreloom.llm.classes import class_roots
@@ -28,6 +30,8 @@ from scoreloom.storage import materialize
 
 _LINKS = "node long, other long"
 _MOST_TEXTS_PER_TILE = 256
+# The tiles in a part of a bucket in the first pass, and the factor by which they grow.
+_PART_GROWTH = 16
 # Lets a pair that lies exactly on the threshold pass, however its sum was rounded.
 _ROUNDING = 1e-9
 
@@ -56,8 +60,10 @@ class Similarity:
 
     def verify_tiles(self, members: pa.Table) -> pa.Table:
         """Links that join the classes in one tile or a pair of tiles, just as all similar pairs among them would."""
-        shingles = Shingles.of(Ragged.of_binary(members["text"]), self.shingle_words)
         before = members["root"].to_numpy()
+        if (before == before[0]).all():
+            return pa.table({"node": before[:0], "other": before[:0]})
+        shingles = Shingles.of(Ragged.of_binary(members["text"]), self.shingle_words)
         roots, possible = before.copy(), np.triu(self._holds(shingles.similarity_bounds()))
         for row in range(len(roots)):
             for other in np.flatnonzero(possible[row] & (roots != roots[row])):
@@ -88,10 +94,8 @@ def near_duplicate_classes(docs: DataFrame, rule: Similarity = Similarity(), til
         pairs = members.where(F.col("node") != F.col("other")).select("node", "other").distinct()
         pairs = pairs.join(texts, "node").join(texts.toDF("other", "other_text"), "other")
         roots = class_roots(pairs.mapInArrow(lambda batches: rule.verify_pairs(batches), _LINKS), store)
-
-        tiles = _tile_pairs(_with_roots(members.drop("other"), roots), texts, tile_bytes, store)
-        links = tiles.groupBy("bucket", "tiles").applyInArrow(lambda tile: rule.verify_tiles(tile), _LINKS)
-        nodes = store(_with_roots(nodes.drop("buckets"), class_roots(links.union(roots), store)))
+        roots = _settle_buckets(members.drop("other"), texts, roots, rule, tile_bytes, store)
+        nodes = store(_with_roots(nodes.drop("buckets"), roots))
 
         rank = F.struct(F.col("doc_id").isNull().alias("lacks_id"), "doc_id", "text_digest")
         keepers = store(nodes.groupBy("root").agg(F.min(rank).alias("keeper")))
@@ -104,7 +108,7 @@ def drop_near_duplicates(docs: DataFrame, rule: Similarity = Similarity()) -> Da
     """Exactly one row of each class, unchanged: the one that `near_duplicate_classes` keeps, or one of its repeats."""
     key = private_name("key")
 
-    def row_key(text_digest):
+    def row_key(text_digest: Column | str) -> Column:
         return F.concat(text_digest, F.coalesce(document_id().cast("string"), F.lit("")).cast("binary")).alias(key)
 
     keepers = near_duplicate_classes(docs, rule).where("kept").select(row_key("text_digest"))
@@ -113,10 +117,14 @@ def drop_near_duplicates(docs: DataFrame, rule: Similarity = Similarity()) -> Da
 
 
 def _bucket_members(nodes: DataFrame, store: Store) -> DataFrame:
-    """`(bucket, node, other)` for buckets with several nodes, where `other` is the same one for the whole bucket."""
+    """`(bucket, node, other)` for buckets with several nodes. `other` is the member whose buckets are the fullest."""
     members = nodes.select(F.explode("buckets").alias("bucket"), "node")
-    ends = members.groupBy("bucket").agg(F.min("node").alias("other"), F.max("node").alias("last"))
-    return store(members.join(store(ends.where(F.col("other") != F.col("last")).drop("last")), "bucket"))
+    shared = store(members.groupBy("bucket").count().where(F.col("count") > 1))
+    # Stored before the window, so that Spark may split a hot bucket in the join.
+    members = store(members.join(shared, "bucket"))
+    ranked = members.withColumn("company", F.sum("count").over(Window.partitionBy("node")))
+    centres = store(ranked.groupBy("bucket").agg(F.max(F.struct("company", "node"))["node"].alias("other")))
+    return store(members.drop("count").join(centres, "bucket"))
 
 
 def _texts_of(docs: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -131,26 +139,45 @@ def _with_roots(rows: DataFrame, roots: DataFrame) -> DataFrame:
     return rows.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
 
 
-def _tile_pairs(members: DataFrame, texts: DataFrame, tile_bytes: int, store: Store) -> DataFrame:
-    """The members of unsettled buckets with their texts, once for each pair of `tiles` in which they take part."""
-    room = F.greatest(F.octet_length("text") / tile_bytes, F.lit(1 / _MOST_TEXTS_PER_TILE))
-    members = store(members.join(texts.select("node", F.least(room, F.lit(1.0)).alias("room")), "node"))
+def _settle_buckets(
+    members: DataFrame, texts: DataFrame, roots: DataFrame, rule: Similarity, tile_bytes: int, store: Store
+) -> DataFrame:
+    """Steps 2 and 3: the `roots` once no bucket holds a similar pair of different classes."""
+    room = F.least(F.greatest(F.octet_length("text") / tile_bytes, F.lit(1 / _MOST_TEXTS_PER_TILE)), F.lit(1.0))
+    members, part_tiles = members.join(texts.select("node", room.alias("room")), "node"), _PART_GROWTH
+    while True:
+        members = store(_with_roots(members.drop("root"), roots))
+        plans = store(_plan_tiles(members, part_tiles))
+        tiles = _tile_pairs(members.join(plans, "bucket").join(texts, "node")).groupBy("bucket", "part", "tiles")
+        roots = class_roots(tiles.applyInArrow(lambda tile: rule.verify_tiles(tile), _LINKS).union(roots), store)
+        unfinished = plans.where(F.col("n_parts") > 1)
+        if unfinished.isEmpty():
+            return roots
+        members, part_tiles = members.join(unfinished, "bucket", "semi"), part_tiles * _PART_GROWTH
+
+
+def _plan_tiles(members: DataFrame, part_tiles: int) -> DataFrame:
+    """For each bucket with several classes: its parts, and a part's tiles for the `largest` class and for the rest."""
     classes = members.groupBy("bucket", "root").agg(
         F.sum("room").alias("room"), F.bit_xor(F.xxhash64("node")).alias("content")
     )
+    n_parts = F.ceil(F.sum("room") / part_tiles)
     plans = classes.groupBy("bucket").agg(
         F.max_by("root", "room").alias("largest"),
-        F.ceil(F.max("room")).alias("n_large"),
-        F.ceil(F.sum("room") - F.max("room")).alias("n_rest"),
+        n_parts.alias("n_parts"),
+        F.ceil(F.max("room") / n_parts).alias("n_large"),
+        F.ceil((F.sum("room") - F.max("room")) / n_parts).alias("n_rest"),
         F.bit_xor("content").alias("content"),
     )
     # Near copies meet in many bands, and buckets with the same members need comparing only once.
-    plans = store(plans.where(F.col("n_rest") > 0).dropDuplicates(["largest", "content"]))
+    return plans.where(F.col("n_rest") > 0).dropDuplicates(["largest", "content"])
+
 
+def _tile_pairs(planned: DataFrame) -> DataFrame:
+    """Each member with its text, once for each pair of `tiles` in which it takes part."""
     n_rest, n_large, in_largest = F.col("n_rest"), F.col("n_large"), F.col("root") == F.col("largest")
-    draw = F.xxhash64("node", "bucket")
+    part, draw = F.pmod(F.hash("node", "bucket", "n_parts"), F.col("n_parts")), F.xxhash64("node", "bucket")
     tile = F.when(in_largest, n_rest + F.pmod(draw, n_large)).otherwise(F.pmod(draw, n_rest))
     partners = F.sequence(F.lit(0), n_rest - 1 + F.when(in_largest, 0).otherwise(n_large))
     pairs = F.transform(F.array_remove(partners, tile), lambda partner: F.array_sort(F.array(tile, partner)))
-    placed = members.join(plans, "bucket").join(texts, "node")
-    return placed.select("bucket", F.explode(pairs).alias("tiles"), "root", "text")
+    return planned.select("bucket", part.alias("part"), F.explode(pairs).alias("tiles"), "root", "text")

@@ -23,7 +23,7 @@ TEXTS = [
     *(edited(prose("chain", 200), *range(5, 5 + 20 * step, 7)) for step in range(8)),
     *(edited(prose("star", 150), 5 * n, 149 - 3 * n, word=f"w{n}") for n in range(25)),
     # A shared passage that is not enough, a pair exactly on the threshold, and one just below it.
-    *(f"{prose('passage', 70)} {prose(n, 15)}" for n in range(25)),
+    *(f"{prose('passage', 70)} {prose(n, 15)}" for n in range(35)),
     *[prose("tie", 44), prose("tie", 54), prose("below", 43), prose("below", 54)],
     *[prose("long", 3000), edited(prose("long", 3000), 9), "a b  c", "a b c\n", "a b", "ha " * 90, "ha " * 7],
 ]
@@ -65,12 +65,13 @@ def test_a_signature_does_not_depend_on_the_other_texts_of_its_batch():
     assert np.array_equal(together, [Shingles.of(as_ragged([text]), 5).signatures(125)[0] for text in TEXTS])
 
 
-def test_classes_are_those_of_comparing_all_pairs(spark):
+@pytest.mark.parametrize("tile_bytes", [3000, 1])
+def test_classes_are_those_of_comparing_all_pairs(spark, tile_bytes):
     rows = [*((37 * n % 211, text) for n, text in enumerate(TEXTS)), *((300 + n, TEXTS[8]) for n in range(20))]
     rows += [(None, TEXTS[9]), (None, "alone"), (400, "twice"), (400, "twice"), (400, "same id")]
     ids, weights = [doc_id for doc_id, _ in rows], [weights_of(text) for _, text in rows]
     classes = smallest_reachable(ids, lambda a, b: probability_jaccard(weights[a], weights[b]) > 0.8 - 1e-9)
-    found = rows_of(near_duplicate_classes(documents(spark, rows), tile_bytes=3000), "doc_id", "class_id", "kept")
+    found = rows_of(near_duplicate_classes(documents(spark, rows), tile_bytes=tile_bytes).drop("text_digest"))
     assert Counter(found) == Counter((doc_id, name, doc_id == name) for doc_id, name in zip(ids, classes))
 
 
