@@ -17,7 +17,7 @@ are dealt to shards in such a way that equal ones always meet:
 
 from urllib.parse import urlparse
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from scoreloom.functions.columns import using
@@ -102,9 +102,10 @@ def remove_repeats(docs: DataFrame, width: int = 50, **options) -> DataFrame:
 def _fragments(docs: DataFrame, width: int, n_blocks: int, common_from: int) -> DataFrame:
     """Steps 1 and 2. There are as many buckets of anchors as blocks, and both passes read one shuffle of the texts."""
 
-    def blocks():
-        rows = deal_to_tasks(keyed_texts(docs, n_blocks), "block", n_blocks)
-        return rows.dropDuplicates(["block", "doc_id", "text_key"]).groupBy("block")
+    def blocks() -> GroupedData:
+        # Routes depend on the order within a block, so a retried task must see the same one.
+        rows, keys = deal_to_tasks(keyed_texts(docs, n_blocks), "block", n_blocks), ["block", "doc_id", "text_key"]
+        return rows.dropDuplicates(keys).sortWithinPartitions(keys).groupBy("block")
 
     anchors = blocks().applyInArrow(lambda block: repeats.list_anchors(block, width, n_blocks), repeats.ANCHORS)
     buckets = deal_to_tasks(anchors, "bucket", n_blocks).groupBy("bucket")
