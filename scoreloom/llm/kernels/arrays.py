@@ -9,6 +9,7 @@ import pyarrow as pa
 
 GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 _ROW_OVERHEAD = 64
+_ROWS_PER_COPY = 1 << 14
 
 
 class Ragged(NamedTuple):
@@ -58,9 +59,14 @@ class Ragged(NamedTuple):
         return np.repeat(np.arange(self.n_rows), self.lengths)
 
     def take(self, rows: np.ndarray) -> "Ragged":
-        starts = self.offsets[rows]
-        lengths = self.offsets[1:][rows] - starts
-        return Ragged.of_lengths(self.values[ranges(starts, lengths)], lengths)
+        """The given rows. They are copied a few at a time, since their indices take more room than their values."""
+        offsets = offsets_of(self.offsets[1:][rows] - self.offsets[rows])
+        values = np.empty(offsets[-1], self.values.dtype)
+        for first in range(0, len(rows), _ROWS_PER_COPY):
+            bounds = offsets[first : first + _ROWS_PER_COPY + 1]
+            sources = ranges(self.offsets[rows[first : first + _ROWS_PER_COPY]], np.diff(bounds))
+            values[bounds[0] : bounds[-1]] = self.values.take(sources)
+        return Ragged(values, offsets)
 
     def slices(self, size: int) -> Iterator["Ragged"]:
         """Consecutive groups of whole rows, each of at most `size` values unless it is a single row."""

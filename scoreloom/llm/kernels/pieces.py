@@ -20,6 +20,7 @@ ID_TYPE = np.dtype("<u4")
 
 _SLICE_BYTES = 9 << 20
 _CACHE_BYTES = 96 << 20
+_PIECES_PER_LOT = 1 << 14
 _PIECES_PER_CALL = 256
 _SEPARATOR = " ~"
 _PROBE = "It's 10 o'clock,  don't\n\nwait... Ünïcode 文字, a\tb.c \n x!? e.g. this. "
@@ -54,6 +55,7 @@ class PieceCache:
         bounds = self._piece_bounds(texts)
         pieces = Ragged(texts.values, bounds).to_binary().dictionary_encode()
         ids = self._look_up(pieces.dictionary).take(pieces.indices.to_numpy())
+        pa.default_memory_pool().release_unused()
         return Ragged(ids.values, ids.offsets[np.searchsorted(bounds, texts.offsets)])
 
     def _piece_bounds(self, texts: Ragged) -> np.ndarray:
@@ -76,7 +78,8 @@ class PieceCache:
         if missing.size:
             entries[missing] = len(places) + np.arange(len(missing))
             fresh = pieces.take(missing)
-            self._ids = Ragged.concatenate([self._ids, self._encode_pieces(fresh.cast(pa.string()))])
+            lots = (fresh.slice(at, _PIECES_PER_LOT).cast(pa.string()) for at in range(0, len(fresh), _PIECES_PER_LOT))
+            self._ids = Ragged.concatenate([self._ids, *map(self._encode_pieces, lots)])
             self._known = pa.concat_arrays([self._known, fresh])
         ids = self._ids.take(entries[:-1])
         if self._known.nbytes + self._ids.values.nbytes + self._ids.offsets.nbytes > _CACHE_BYTES:
