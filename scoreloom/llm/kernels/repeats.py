@@ -29,8 +29,7 @@ FRAGMENTS = (
 RUNS = "digest binary, start long, stop long, first_doc long"
 SPANS = "doc_id long, text_key long, spans array<struct<start: long, stop: long>>"
 
-COMMON_ROUTE = -1
-_NO_ROUTE = -2
+_NO_ROUTE = -1
 _SECTIONS = 256
 _FRAGMENT_WINDOWS = 4096
 _CACHED_WINDOWS = 1 << 15
@@ -70,14 +69,18 @@ def list_anchors(block: pa.Table, width: int, n_buckets: int) -> pa.Table:
 
 
 def route_anchors(bucket: pa.Table, common_from: int) -> pa.Table:
-    """Tell each block the routes of its anchors that several documents hold: the section where each first occurs."""
+    """Tell each block the routes of its anchors that several documents hold.
+
+    That is the section where an anchor first occurs. A common anchor has a route of its own, which is negative.
+    """
     hashes = Ragged.of_binary(bucket["hashes"], "<u4")
     order = stable_order(hashes.values)
     blocks = np.repeat(bucket["block"].to_numpy(), hashes.lengths)[order]
     groups = run_offsets(hashes.values[order])
     holders = np.add.reduceat(Ragged.of_binary(bucket["holders"], "<u4").values[order], groups[:-1], dtype=np.int64)
     routes = np.minimum.reduceat(blocks * _SECTIONS + Ragged.of_binary(bucket["sections"]).values[order], groups[:-1])
-    routes[holders >= common_from] = COMMON_ROUTE
+    own_routes = _NO_ROUTE - 1 - (bucket["bucket"][0].as_py() << 32 | np.arange(len(routes)))
+    routes = np.where(holders >= common_from, own_routes, routes)
 
     shared = np.flatnonzero(np.repeat(holders > 1, np.diff(groups)))
     shared = shared[stable_order(blocks[shared])]
@@ -102,14 +105,14 @@ def cut_fragments(block: pa.Table, replies: pa.Table, width: int, n_buckets: int
     routes = np.append(Ragged.of_binary(replies["routes"], "<i8").values[order], _NO_ROUTE)
     routes = routes[find_sorted(shared[order], anchors)]
 
-    # Common anchors are not joined up, so that the copies of a common passage give the same few fragments.
     within = starts - texts.offsets[rows]
-    joined = run_offsets(rows, within // _FRAGMENT_WINDOWS, routes, np.where(routes == COMMON_ROUTE, starts, 0))
+    joined = run_offsets(rows, within // _FRAGMENT_WINDOWS, routes)
     routed = routes[joined[:-1]] != _NO_ROUTE
     firsts, lasts = joined[:-1][routed], joined[1:][routed] - 1
     lengths = stops[lasts] - starts[firsts] + width - 1
     spans = zip(starts[firsts].tolist(), lengths.tolist())
-    fragments = pa.array([texts.values[at : at + size].tobytes() for at, size in spans], pa.binary()).dictionary_encode()
+    fragments = pa.array([texts.values[at : at + size].tobytes() for at, size in spans], pa.binary())
+    fragments = fragments.dictionary_encode()
 
     order = stable_order(fragments.indices.to_numpy())
     copies, firsts = run_offsets(fragments.indices.to_numpy()[order]), firsts[order]

@@ -9,8 +9,8 @@ are dealt to shards in such a way that equal ones always meet:
    can be a repeat. A hash collision only lets a window through for nothing.
 2. Each shared anchor is routed by the place where it first occurs. Neighbouring windows of a copied passage thus
    travel together as one *fragment*, and equal fragments are merged before they are sorted.
-3. Anchors that very many documents hold would overload their shard. Their distinct fragments are taken apart
-   into single windows, which are merged in turn and routed by their own hash.
+3. An anchor that very many documents hold gets a route of its own. If a route still has more than a shard's worth of
+   fragments, they are taken apart into single windows, which are merged in turn and routed by their own hash.
 4. Each shard's suffixes are sorted by external induced sorting. Common prefixes of `width` bytes mark equal
    windows, which gives each window its first document. Every removal is decided by that.
 """
@@ -65,7 +65,8 @@ def repeated_spans(
     docs = docs.where(F.col("doc_id").isNotNull())
     n_blocks = count_blocks(docs, block_bytes)
     with interim_tables(spark) as store:
-        fragments = store(_fragments(docs, width, n_blocks, common_from).withColumn("digest", digest("bytes")))
+        fragments = _fragments(docs, width, n_blocks, common_from)
+        fragments = store(fragments.withColumns({"digest": digest("bytes"), "size": F.length("bytes")}))
         runs = store(_first_holders(fragments, width, shard_bytes, workspace, store))
         answered = fragments.select("block", "digest", "places").join(runs, "digest").drop("digest")
         by_block = deal_to_tasks(answered, "block", n_blocks).groupBy("block")
@@ -119,16 +120,18 @@ def _fragments(docs: DataFrame, width: int, n_blocks: int, common_from: int) ->
 def _first_holders(fragments: DataFrame, width: int, shard_bytes: int, workspace: Workspace, store: Store) -> DataFrame:
     """Steps 3 and 4: `(digest, runs)`, the runs of each distinct fragment's windows that have one first document."""
     holders = F.min("first_doc").alias("first_doc"), F.max("last_doc").alias("last_doc")
-    is_common = F.col("route") == repeats.COMMON_ROUTE
-    common = fragments.where(is_common).groupBy("digest", "bytes").agg(*holders)
-    common = common.withColumn("offset", F.explode(F.sequence(F.lit(0), F.length("bytes") - width)))
-    windows = common.withColumn("bytes", F.substring("bytes", F.col("offset") + 1, width))
-    windows = store(windows.withColumn("route", F.xxhash64("bytes")))
-
-    pieces = fragments.where(~is_common).unionByName(windows, allowMissingColumns=True)
-    pieces = store(pieces.groupBy("route", "bytes").agg(*holders))
-    n_shards = share_count(pieces.sparkSession, pieces.agg(F.sum(F.length("bytes"))).first()[0], shard_bytes)
-    shards = pieces.repartition(min(n_shards, MOST_TASKS), "route").withColumn("digest", digest("bytes"))
+    loads = store(fragments.groupBy("route").agg(F.sum("size").alias("load")))
+    overloaded = store(loads.where(F.col("load") > shard_bytes).select("route"))
+    crowded = fragments.join(overloaded, "route", "semi").groupBy("digest", "bytes").agg(*holders)
+    crowded = crowded.withColumn("offset", F.explode(F.sequence(F.lit(0), F.length("bytes") - width)))
+    windows = store(crowded.withColumn("bytes", F.substring("bytes", F.col("offset") + 1, width)))
+    singles = windows.groupBy("bytes").agg(*holders)
+    singles = singles.withColumns({"route": F.xxhash64("bytes"), "digest": digest("bytes")})
+
+    pieces = fragments.join(overloaded, "route", "anti").select(singles.columns).union(singles)
+    total = loads.where(F.col("load") <= shard_bytes).select("load").union(singles.select(F.lit(width)))
+    n_shards = share_count(pieces.sparkSession, total.agg(F.sum("load")).first()[0], shard_bytes)
+    shards = pieces.repartition(min(n_shards, MOST_TASKS), "route").groupBy("route", "digest", "bytes").agg(*holders)
     runs = store(shards.mapInArrow(lambda shard: repeats.first_holders(shard, width, workspace), repeats.RUNS))
 
     origins = windows.select(F.col("digest").alias("fragment"), "offset", digest("bytes").alias("digest"))
