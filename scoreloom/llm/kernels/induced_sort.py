@@ -18,6 +18,7 @@ import numpy as np
 from scoreloom.llm.kernels.arrays import run_heads, stable_order
 from scoreloom.llm.kernels.spill import BucketQueue, Spool, Workspace
 
+_SYMBOLS_PER_STEP = 5
 _PREFIX_BITS = 16
 LONGEST_PREFIX = (1 << _PREFIX_BITS) - 1
 
@@ -50,14 +51,18 @@ class _Level:
     def common_prefix(self, first: np.ndarray, second: np.ndarray, most: np.ndarray | int) -> np.ndarray:
         """Compare pairs of suffixes symbol by symbol, up to `most` symbols."""
         most = np.minimum(most, len(self.text) - np.maximum(first, second))
-        lengths = np.zeros(len(first), np.int64)
-        matching, depth = np.flatnonzero(most > 0), 0
-        while matching.size:
-            rest = self.text[depth:]
-            matching = matching[rest[first[matching]] == rest[second[matching]]]
-            depth += 1
-            lengths[matching] = depth
-            matching = matching[most[matching] > depth]
+        lengths = np.maximum(most, 0)
+        pairs = np.flatnonzero(lengths)
+        first, second, most, depth = first.take(pairs), second.take(pairs), most.take(pairs), 0
+        while pairs.size:
+            same, matched = np.ones(len(pairs), bool), np.zeros(len(pairs), np.uint8)
+            for step in range(depth, min(depth + _SYMBOLS_PER_STEP, len(self.text))):
+                same &= self.text[step:].take(first, mode="clip") == self.text[step:].take(second, mode="clip")
+                matched += same
+            lengths[pairs] = np.minimum(matched.astype(np.int64) + depth, most)
+            depth += _SYMBOLS_PER_STEP
+            going_on = np.flatnonzero(same & (most > depth))
+            pairs, first, second, most = (values.take(going_on) for values in (pairs, first, second, most))
         return lengths
 
 
@@ -158,9 +163,9 @@ class _Sweep:
     def run(self, seeds: Iterable[Suffixes]) -> Iterator[tuple[np.ndarray, ...]]:
         with closing(self._queue):
             for positions, prefixes in seeds:
-                symbols = self._text[positions]
-                order = stable_order(symbols)
-                self._push(symbols[order], positions[order], prefixes[order], is_seed=True)
+                symbols = self._text.take(positions)
+                order = np.argsort(symbols, kind="stable") if self._descending else stable_order(symbols)
+                self._push(symbols.take(order), positions.take(order), prefixes.take(order), is_seed=True)
             previous = len(self._text)
             if not self._descending:
                 self._push(self._text[-1:], np.array([previous - 1]), 0, is_seed=False)
@@ -183,15 +188,17 @@ class _Sweep:
 
     def _push_predecessors(self, positions: np.ndarray, prefixes: np.ndarray, inducing: np.ndarray) -> None:
         """Two suffixes with the same first symbol share one more symbol than the suffixes that induced them."""
-        symbols = self._text[positions[inducing] - 1]
+        if not inducing.size:
+            return
+        predecessors = positions.take(inducing) - 1
+        symbols = self._text.take(predecessors)
         order = stable_order(symbols)
-        symbols, inducing = symbols[order], inducing[order]
-        carried = np.zeros(len(inducing), np.int64)
+        symbols, carried = symbols.take(order), np.zeros(len(inducing), np.uint16)
         if self._level.limit:
-            pairs = np.flatnonzero(symbols[1:] == symbols[:-1])
-            shared = _range_minima(prefixes, inducing[pairs] + 1, inducing[pairs + 1] + 1)
-            carried[pairs + 1] = np.minimum(shared, self._level.limit - 1) + 1
-        self._push(symbols, positions[inducing] - 1, carried, is_seed=False)
+            pairs, after = np.flatnonzero(symbols[1:] == symbols[:-1]), inducing.take(order) + 1
+            shared = _range_minima(prefixes, after.take(pairs), after[1:].take(pairs))
+            carried[1:][pairs] = np.minimum(shared, self._level.limit - 1) + 1
+        self._push(symbols, predecessors.take(order), carried, is_seed=False)
 
     def _pop(self) -> tuple[np.ndarray, ...]:
         """The next suffixes in order, their common prefixes, which are seeds, and which have a predecessor to queue."""
@@ -200,11 +207,12 @@ class _Sweep:
             return self._pop_mixed_band(band)
         tuples = self._queue.pop(self._level.workspace.batch)
         positions = tuples >> _PREFIX_BITS
-        inducing = self._induces(positions, self._text[positions[0]], bool(is_seed))
+        inducing = self._induces(positions, self._text[positions[0]], self._text.take(positions - 1), bool(is_seed))
         return positions, tuples.astype(np.uint16), np.full(len(tuples), bool(is_seed)), inducing
 
-    def _induces(self, positions: np.ndarray, symbols: np.ndarray, is_seed: np.ndarray | bool) -> np.ndarray:
-        before = self._text[positions - 1]
+    def _induces(
+        self, positions: np.ndarray, symbols: np.ndarray, before: np.ndarray, is_seed: np.ndarray | bool
+    ) -> np.ndarray:
         further = before < symbols if self._descending else before > symbols
         return (further | ((before == symbols) & np.logical_not(is_seed))) & (positions > 0)
 
@@ -215,24 +223,24 @@ class _Sweep:
             is_seed = self._queue.lowest % 2
             popped[is_seed] = self._queue.pop(self._level.workspace.batch)
         tuples = np.concatenate(popped)
-        low, high = np.concatenate([[0], self._edges, [len(self._text)]])[abs(band) : abs(band) + 2]
+        low, high = np.concatenate([[0], self._edges, [len(self._text)]])[abs(band) : abs(band) + 2].tolist()
 
         positions, parents = tuples >> _PREFIX_BITS, np.arange(len(tuples))
-        kinds = np.repeat([_QUEUED, _SEED], [len(part) for part in popped])
+        kinds = np.repeat(np.uint8([_QUEUED, _SEED]), [len(part) for part in popped])
         generations, size = [], 0
         while positions.size:
-            symbols, before = self._text[positions], self._text[positions - 1]
-            inducing = self._induces(positions, symbols, kinds == _SEED)
+            symbols, before = self._text.take(positions), self._text.take(positions - 1)
+            inducing = self._induces(positions, symbols, before, kinds == _SEED)
             stays = inducing & (before >= low) & (before < high)
             generations.append((positions, symbols, kinds, parents, inducing & ~stays))
             staying = np.flatnonzero(stays)
             parents, size = staying + size, size + len(positions)
-            positions, kinds = positions[staying] - 1, np.full(len(staying), _CHAINED)
+            positions, kinds = positions.take(staying) - 1, np.full(len(staying), _CHAINED, np.uint8)
 
         positions, symbols, kinds, parents, inducing = map(np.concatenate, zip(*generations))
         order = _order_chains(high - symbols if self._descending else symbols - low, kinds, parents)
         prefixes = np.append(tuples.astype(np.uint16), np.zeros(size - len(tuples), np.uint16))
-        return positions[order], prefixes[order], kinds[order] == _SEED, inducing[order]
+        return positions.take(order), prefixes.take(order), kinds.take(order) == _SEED, inducing.take(order)
 
 
 def _order_chains(symbols: np.ndarray, kinds: np.ndarray, parents: np.ndarray) -> np.ndarray:
