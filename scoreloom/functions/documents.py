@@ -31,7 +31,7 @@ def parse_document(payload: Column) -> Column:
     """
     text, ending = _without_lone_surrogates(payload), F.concat(F.lit(","), _end_mark(payload))
     both_forms = F.concat(F.regexp_replace(text, _UP_TO_LONG_INTEGER, '$1"$2"'), ending, F.lit(","), text)
-    elements = F.when(payload.rlike(r"\d\d{18}"), both_forms).otherwise(F.concat(text, ending))
+    elements = F.when(payload.rlike(r":\s*+-?[0-9]{19}"), both_forms).otherwise(F.concat(text, ending))
     return F.try_parse_json(F.concat(F.lit("["), elements, F.lit("]")))
 
 
