@@ -7,11 +7,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from scoreloom.llm.kernels.arrays import Ragged, run_offsets, stable_order
+from scoreloom.llm.kernels.arrays import Ragged, run_heads, run_offsets, stable_order
 from scoreloom.llm.kernels.words import gram_hashes, preceding, word_hashes
 
 COUNTS = "bucket long, block long, grams binary, target binary, background binary"
-VOCABULARY = "block long, words binary, n_entries long"
+VOCABULARY = "block long, bucket long, known binary, n_entries long"
 TOTALS = "block long, bucket long, target binary, background binary"
 LOSSES = "doc_id long, n_tokens long, n_unknown long, target_loss double, background_loss double"
 
@@ -23,15 +23,15 @@ def count_words(block: pa.Table, n_buckets: int) -> pa.Table:
 
 
 def choose_vocabulary(bucket: pa.Table, least_count: int) -> pa.Table:
-    """Tell each block which of its words are in the vocabulary. `n_entries` adds up to the vocabulary's size."""
+    """Flag the words of the vocabulary, in each block's own order. `n_entries` adds up to its size."""
     words = _read_planes(bucket["grams"])
     _, entries = np.unique(words.values, return_inverse=True)
     is_known = np.bincount(entries, _read_planes(bucket["target"]).values) >= least_count
-    known = np.flatnonzero(is_known[entries])
     return pa.table(
         {
             "block": bucket["block"],
-            "words": _planes(words.values[known], np.searchsorted(known, words.offsets)),
+            "bucket": bucket["bucket"].cast(pa.int64()),
+            "known": Ragged(is_known[entries], words.offsets).to_binary(),
             "n_entries": np.where(np.arange(len(bucket)) == 0, np.count_nonzero(is_known), 0),
         }
     )
@@ -54,8 +54,8 @@ def total_counts(bucket: pa.Table) -> pa.Table:
 
 def losses(block: pa.Table, answers: pa.Table, order: int, n_entries: int, prior: float) -> pa.Table:
     """Each document's mean loss in bits under both models. `answers` has the block's vocabulary and its totals."""
-    tokens = _tokens(block, answers.filter(answers["words"].is_valid()))
-    totals = answers.filter(answers["words"].is_null()).sort_by("bucket")
+    tokens = _tokens(block, answers.filter(answers["known"].is_valid()))
+    totals = answers.filter(answers["known"].is_null()).sort_by("bucket")
     grams = np.concatenate([grams.values for grams in _grams(tokens, order)])
     entries = np.unique(grams, return_inverse=True)[1].reshape(order + 1, -1)
     rows = tokens.row_numbers()
@@ -98,7 +98,9 @@ def _token_losses(counts: list[np.ndarray], tokens: Ragged, n_entries: int, prio
 
 def _tokens(block: pa.Table, vocabulary: pa.Table) -> Ragged:
     words = word_hashes(Ragged.of_binary(block["text"]))
-    known = pc.is_in(words.values, pa.array(_read_planes(vocabulary["words"]).values)).to_numpy(zero_copy_only=False)
+    flags = Ragged.of_binary(vocabulary.sort_by("bucket")["known"], "?").values
+    listed = np.sort(words.values)
+    known = pc.is_in(words.values, pa.array(listed[run_heads(listed)][flags])).to_numpy(zero_copy_only=False)
     tokens = np.insert(np.where(known, words.values, _UNKNOWN), words.offsets[1:], _END)
     return Ragged(tokens, words.offsets + np.arange(words.n_rows + 1))
 
