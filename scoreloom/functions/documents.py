@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from scoreloom.functions.columns import using
 from scoreloom.functions.values import BLANKS
 
 # A loop within a row cannot stop early, so a walk goes down in stretches and skips those it does not need.
@@ -88,16 +89,46 @@ def json_scalar(value: Column) -> Column:
 
 def leaves_at(document: Column, path: str) -> Column:
     """`(path, value)` of every member below an object that is not itself an object. Lists are not entered."""
-    return _walk(document, path, lambda value: F.when(~_is_object(value), value), "value:variant", enter_lists=False)
+    return _leaves(_members_at(document, path))
+
+
+def marked_leaves_at(document: Column, path: str, mark: str, usual_depth: int) -> Column:
+    """The values of those `leaves_at` that have `mark` in any key on the way to them, at any depth.
+
+    Taking a member as a variant copies it, so a walk from the top copies a long list once for each level above it.
+    Nested maps reach `usual_depth`, which is 2 or more, without a copy. The walk starts there unless a key further up
+    has the mark, so the result is the same for every `usual_depth`.
+    """
+
+    def starting_nodes(nested: Column) -> Column:
+        objects, keys_above = F.array_compact(F.array(nested)), []
+        for _ in range(usual_depth - 1):
+            keys_above.append(F.flatten(F.transform(objects, lambda members: F.map_keys(members))))
+            objects = F.array_compact(F.flatten(F.transform(objects, lambda members: F.map_values(members))))
+        marked_above = F.exists(F.concat(*keys_above), lambda key: key.contains(mark))
+        deep_nodes = F.flatten(F.transform(objects, lambda members: _member_nodes(F.lit(""), members)))
+        return F.when(marked_above, _members_at(document, path)).otherwise(deep_nodes)
+
+    nested_maps = value_at(document, path, "map<string," * usual_depth + "variant" + ">" * usual_depth)
+    return F.filter(_leaves(using(nested_maps, starting_nodes)), lambda leaf: leaf["path"].contains(mark))["value"]
 
 
 def member_kinds(document: Column) -> Column:
     """`(path, kind)` of every object member of a document, also inside lists, which add nothing to a path."""
-    return _walk(document, "", json_kind, "kind:string", enter_lists=True)
+    return _walk(_members_at(document, ""), json_kind, "kind:string", enter_lists=True)
 
 
-def _walk(document: Column, path: str, describe: Callable[[Column], Column], field: str, enter_lists: bool) -> Column:
-    """Visit the members below an object, to any depth and within the row, one level per step.
+def _members_at(document: Column, path: str) -> Column:
+    unquoted = F.try_variant_get(document, f"$[2].{path}".rstrip("."), _MEMBERS)
+    return F.coalesce(_member_nodes(F.lit(""), F.coalesce(unquoted, value_at(document, path, _MEMBERS))), F.array())
+
+
+def _leaves(top: Column) -> Column:
+    return _walk(top, lambda value: F.when(~_is_object(value), value), "value:variant", enter_lists=False)
+
+
+def _walk(top: Column, describe: Callable[[Column], Column], field: str, enter_lists: bool) -> Column:
+    """Visit the members in `top` and all below them, to any depth and within the row, one level per step.
 
     Gives `(path, <field>)` for each member whose value `describe` does not turn into null.
     """
@@ -117,8 +148,6 @@ def _walk(document: Column, path: str, describe: Callable[[Column], Column], fie
         below = F.flatten(F.array_compact(F.transform(state["level"], children)))
         return F.struct(below.alias("level"), F.concat(state["found"], found).alias("found"))
 
-    unquoted = F.try_variant_get(document, f"$[2].{path}".rstrip("."), _MEMBERS)
-    top = F.coalesce(_member_nodes(F.lit(""), F.coalesce(unquoted, value_at(document, path, _MEMBERS))), F.array())
     start = F.struct(top.alias("level"), F.array().cast(found_type).alias("found"))
     return _repeat_while(start, lambda state: F.size(state["level"]) > 0, descend)["found"]
 

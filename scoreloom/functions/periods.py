@@ -33,6 +33,11 @@ def in_window(lag: Column, horizon: int) -> Column:
     return lag.between(0, window_width(horizon))
 
 
+def starts_within(start: Column, end: Column, horizon: int) -> Column:
+    """Whether the `month_lag` from `start` to `end` is `in_window`, told from the days alone."""
+    return F.datediff(end, start).between(-math.floor(DAYS_PER_MONTH), window_days(horizon))
+
+
 def window_month_range(as_of: Column, horizon: int) -> tuple[Column, Column]:
     """The `month_index` of the first and of the last month that starts within a horizon."""
     day_before_window = F.date_sub(as_of, window_days(horizon) + 1)

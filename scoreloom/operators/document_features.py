@@ -30,11 +30,11 @@ from scoreloom.functions.credit import (
     monthly_payment,
     peak_overdraft_usage,
 )
-from scoreloom.functions.documents import json_scalar, value_at
-from scoreloom.functions.periods import in_window, month_lag, window_width
+from scoreloom.functions.documents import json_scalar, marked_leaves_at, value_at
+from scoreloom.functions.periods import starts_within, window_width
 from scoreloom.functions.values import read_number
 from scoreloom.operators.envelope import HISTORY_PATH
-from scoreloom.operators.history import contract_list, history_fields
+from scoreloom.operators.history import contract_list
 
 _LOAN_COLUMNS = (
     "contract_code",
@@ -81,7 +81,8 @@ def _features() -> dict[str, Column]:
 
 
 def _terminated_contracts() -> Column:
-    counters = F.filter(history_fields(), lambda field: field["path"].contains(TERMINATED_MARK))["value"]
+    summary_depth = len(RENOUNCED_CARDS_PATH.split("."))
+    counters = marked_leaves_at(F.col("document"), HISTORY_PATH, TERMINATED_MARK, summary_depth)
     return array_total(F.array_compact(F.transform(counters, lambda value: read_number(json_scalar(value)))))
 
 
@@ -160,4 +161,4 @@ def _within(profiles: Column, horizon: int) -> Column:
 
 
 def _is_within(profile: Column, horizon: int) -> Column:
-    return in_window(month_lag(profile["month"], F.col("as_of_date")), horizon)
+    return starts_within(profile["month"], F.col("as_of_date"), horizon)

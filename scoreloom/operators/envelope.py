@@ -33,12 +33,18 @@ def parse_requests(requests: DataFrame, time_pattern: str | None = None) -> Data
     The error is the first of 'bad_json', 'no_customer' and 'bad_time' that applies. A time that is not ISO
     text is read by `time_pattern`, if given. Nothing is shuffled, so this also works on a stream.
     """
-    parsed = with_computed_once(requests, {"document": parse_document(F.col("payload"))})
-    checked = parsed.withColumn("readable", is_single_object(F.col("document"), F.col("payload")))
+    document, readable = _parsing()
+    checked = with_computed_once(requests, {"document": document}).withColumn("readable", readable)
     error = F.when(F.col("readable"), envelope_error()).otherwise(BAD_JSON)
     return with_computed_once(checked, _envelope(time_pattern)).withColumn("error", error).drop("readable")
 
 
+@built_once
+def _parsing() -> tuple[Column, Column]:
+    payload = F.col("payload")
+    return parse_document(payload), is_single_object(F.col("document"), payload)
+
+
 @built_once
 def _envelope(time_pattern: str | None) -> dict[str, Column]:
     document = F.col("document")

@@ -93,6 +93,14 @@ CASES = {
         {"Contract": {"Cards": {"Summary": {"NumberOfTerminated": {"Early": 4, "OnTime": 3}}}}},
         {TERMINATED: 7},
     ),
+    "terminated counts above, at and below the depth of the summaries add up": (
+        {"Contract": {"Cards": {"Terminated": 1, "Summary": {"NumberOfTerminated": 2, "Old": {"Terminated": 4}}}}},
+        {TERMINATED: 7},
+    ),
+    "terminated counts below an undeclared summary key, but not in lists": (
+        {"A": {"B": {"C": {"D": {"Terminated": "3"}, "E": [{"Terminated": 9}]}, "F": 5}, "G": [1]}, "H": None},
+        {TERMINATED: 3},
+    ),
     "an escape elsewhere changes nothing": (
         {"Contract": {"Cards": {"Summary": {"NumberOfTerminated": {"Early": 4, "OnTime": 3}}}}, "Remark": "é"},
         {TERMINATED: 7},
