@@ -4,9 +4,11 @@ Each text is scanned within its row, so nothing is shuffled. Spans count code po
 """
 
 import math
+import re
 import string
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -27,7 +29,7 @@ class Pattern(NamedTuple):
 
 
 class CharacterClass(NamedTuple):
-    """A string in this alphabet looks random if some `window` characters of it carry `bits` each."""
+    """A run of these ASCII characters looks random if some `window` characters of it carry `bits` each."""
 
     alphabet: str
     window: int
@@ -40,8 +42,8 @@ PATTERNS = (
     Pattern("hex", r"[0-9a-f]{32,}"),
 )
 
-# Hexadecimal, base 32 and base 64 in both its spellings. The first that has all of a candidate's characters judges
-# it. Each threshold lies about two standard deviations below the mean of a random window.
+# Hexadecimal, base 32 and base 64 in both its spellings. Each threshold lies about two standard deviations below the
+# mean of a random window.
 CHARACTER_CLASSES = (
     CharacterClass(string.hexdigits, 20, 3.0),
     CharacterClass(string.ascii_uppercase + "234567", 20, 3.4),
@@ -62,6 +64,7 @@ ALLOW_LIST = (
 
 _CANDIDATE = r"[A-Za-z0-9+/_-]{20,}+={0,2}"
 _KINDS = (*(pattern.kind for pattern in PATTERNS), "entropy")
+_ASCII_CODES = 128
 _BYTE_ORDER_MARK = b"\x00\x00\xfe\xff"
 
 
@@ -72,17 +75,20 @@ def secret_spans(
 ) -> Column:
     """An array of `(kind, start, stop)`, ordered by start and then by kind as in `PATTERNS`, with "entropy" last.
 
-    Spans of different kinds may overlap. The regular expressions of `allow_list` suppress only finds by entropy. Null
-    and empty texts give an empty array.
+    A candidate is found by entropy if any class sees a random run in it, so a prefix such as `key_` cannot hide a
+    hexadecimal key behind the higher threshold of base 64. The regular expressions of `allow_list` suppress such
+    candidates and runs, but no find by pattern. Spans of different kinds may overlap. Null and empty texts give none.
     """
 
+    def is_suspect(value: Column) -> Column:
+        return ~_any(value.rlike(regex) for regex in allow_list)
+
+    def has_random_run(candidate: Column, alphabet: str, window: int, bits: float) -> Column:
+        runs = F.regexp_extract_all(candidate, F.lit(f"[{re.escape(alphabet)}]{{{window},}}+"), 0)
+        return F.exists(runs, lambda run: is_suspect(run) & (peak_entropy(run, window, enough=bits) >= bits))
+
     def looks_random(candidate: Column) -> Column:
-        allowed = reduce(lambda found, regex: found | candidate.rlike(regex), allow_list, F.lit(False))
-        verdict = F.when(allowed, False)
-        for alphabet, window, bits in classes:
-            fits = F.btrim(candidate, F.lit(alphabet)) == ""
-            verdict = verdict.when(fits, peak_entropy(candidate, alphabet, window) >= bits)
-        return verdict
+        return is_suspect(candidate) & _any(has_random_run(candidate, *of_class) for of_class in classes)
 
     def scan(text: Column) -> Column:
         found = [_secrets(text, pattern) for pattern in PATTERNS]
@@ -108,34 +114,49 @@ def redact_secrets(docs: DataFrame, marker: str = "[REDACTED]", **options) -> Da
     return with_text(docs, using(secret_spans(**options), cleaned))
 
 
-def peak_entropy(candidate: Column, alphabet: str, window: int) -> Column:
-    """The highest entropy, in bits per character, of `window` consecutive characters; null if there are fewer.
+def peak_entropy(run: Column, window: int, enough: float = math.inf) -> Column:
+    """The highest entropy, in bits per character, of `window` consecutive ASCII characters; null if there are fewer.
 
     With the counts `c` of its characters, a window's entropy is `log2(window) - Σ c·log2(c) / window`. Sliding on
-    changes two counts, and the sum is corrected for just those.
+    changes two counts, and the sum is corrected for just those. The counts are the bytes of one binary value, indexed
+    by character code. The window stops sliding once it has reached `enough` bits.
     """
+    if not 0 < window < _ASCII_CODES:
+        raise ValueError(f"a window has from 1 to {_ASCII_CODES - 1} characters")
     terms = F.lit([count * math.log2(max(count, 1)) for count in range(window + 1)])
 
-    def changed(state: Column, symbol: Column, by: int) -> Column:
-        count = state["counts"][symbol]
-        counts = F.transform(state["counts"], lambda other, at: F.when(at == symbol, other + by).otherwise(other))
-        total = state["total"] + terms[count + by] - terms[count]
-        return F.struct(counts.alias("counts"), total.alias("total"), state["lowest"].alias("lowest"))
+    def changed(state: Column, code: Column, by: int) -> Column:
+        def from_count(count: Column) -> Column:
+            counts = F.overlay(state["counts"], F.char(count + by).cast("binary"), code + 1)
+            total = state["total"] + terms[count + by] - terms[count]
+            return F.struct(counts.alias("counts"), total.alias("total"), state["peak"].alias("peak"))
 
-    def lowest_total(symbols: Column) -> Column:
-        def slide(state: Column, position: Column) -> Column:
+        return using(_byte_at(state["counts"], code), from_count)
+
+    def peak(codes: Column) -> Column:
+        def slide(state: Column, at: Column) -> Column:
             def noted(new: Column) -> Column:
-                return new.withField("lowest", F.when(position >= window - 1, F.least(new["lowest"], new["total"])))
+                entropy = math.log2(window) - new["total"] / window
+                return new.withField("peak", F.when(at >= window - 1, F.greatest(new["peak"], entropy)))
+
+            shrunk = F.when(at >= window, changed(state, _byte_at(codes, at - window), -1)).otherwise(state)
+            moved = using(using(shrunk, lambda rest: changed(rest, _byte_at(codes, at), 1)), noted)
+            return F.when(state["peak"] >= enough, state).otherwise(moved)
+
+        counts = F.lit(bytes(_ASCII_CODES)).alias("counts")
+        empty = F.struct(counts, F.lit(0.0).alias("total"), F.lit(None).cast("double").alias("peak"))
+        positions = F.when(F.length(codes) >= window, F.sequence(F.lit(0), F.length(codes) - 1))
+        return F.aggregate(positions, empty, slide)["peak"]
+
+    return using(run.cast("binary"), peak)
+
 
-            shrunk = F.when(position >= window, changed(state, symbols[position - window], -1)).otherwise(state)
-            return using(using(shrunk, lambda rest: changed(rest, symbols[position], 1)), noted)
+def _byte_at(data: Column, index: Column) -> Column:
+    return F.ascii(F.substring(data, index + 1, 1).cast("string"))
 
-        counts = F.array_repeat(F.lit(0), len(alphabet) + 1).alias("counts")
-        empty = F.struct(counts, F.lit(0.0).alias("total"), F.lit(None).cast("double").alias("lowest"))
-        return F.aggregate(F.transform(symbols, lambda _, position: position), empty, slide)["lowest"]
 
-    symbols = F.transform(F.split(candidate, ""), lambda character: F.position(character, F.lit(alphabet)))
-    return math.log2(window) - using(symbols, lowest_total) / window
+def _any(conditions: Iterable[Column]) -> Column:
+    return reduce(or_, conditions, F.lit(False))
 
 
 def _secrets(text: Column, pattern: Pattern) -> Column:

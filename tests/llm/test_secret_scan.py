@@ -57,8 +57,8 @@ def test_sliding_counts_give_the_entropy_of_the_best_window(spark):
         return -sum(count / 6 * math.log2(count / 6) for count in Counter(window).values())
 
     draw = random.Random(2)
-    texts = ["".join(draw.choices("aaabbcdef", k=length)) for length in range(1, 40)]
-    found = rows_of(documents(spark, list(enumerate(texts))), "doc_id", peak_entropy(F.col("text"), "abcdef", 6))
+    texts = ["".join(draw.choices("aaabbcdef", k=length)) for length in range(40)]
+    found = rows_of(documents(spark, list(enumerate(texts))), "doc_id", peak_entropy(F.col("text"), 6))
     expected = [max((entropy(text[at : at + 6]) for at in range(len(text) - 5)), default=None) for text in texts]
     assert [peak for _, peak in found] == pytest.approx(expected)
 
@@ -72,6 +72,22 @@ def test_entropy_finds_random_keys_of_each_class_and_leaves_harmless_strings(spa
     assert sum(("entropy", 2, 42) in spans for spans in found[-len(keys) :]) >= 0.97 * len(keys)
 
 
+def test_each_class_judges_its_own_runs_within_a_candidate(spark):
+    prefixed, numbered = f"key_{HEX[:24]}", "x1x_40685168925054687391"
+    assert scan(spark, [prefixed], classes=CHARACTER_CLASSES[1:]) == [[]]
+    assert scan(spark, [prefixed, numbered]) == [[("entropy", 0, len(prefixed))], []]
+
+
+def test_very_long_candidates_are_scanned_to_their_end(spark):
+    texts = [BASE64 * 200_000, "Zz1" * 30_000 + BASE64]
+    assert scan(spark, texts) == [[("entropy", 0, len(text))] for text in texts]
+
+
+def test_a_window_too_long_for_its_counts_is_refused(spark):
+    with pytest.raises(ValueError, match="127"):
+        peak_entropy(F.col("text"), 128)
+
+
 def test_an_allow_list_suppresses_only_finds_by_entropy(spark):
     assert scan(spark, [f"{HEX} {BASE64}"], allow_list=["^9f86"]) == [[("hex", 0, 32), ("entropy", 33, 57)]]
 
