@@ -41,7 +41,11 @@ class Ragged(NamedTuple):
 
     @classmethod
     def concatenate(cls, parts: list["Ragged"]) -> "Ragged":
-        return cls.of_lengths(np.concatenate([p.values for p in parts]), np.concatenate([p.lengths for p in parts]))
+        offsets, row = np.zeros(sum(part.n_rows for part in parts) + 1, np.int64), 0
+        for part in parts:
+            np.add(part.offsets[1:], offsets[row], out=offsets[row + 1 : row + 1 + part.n_rows])
+            row += part.n_rows
+        return cls(np.concatenate([part.values for part in parts]), offsets)
 
     @property
     def n_rows(self) -> int:

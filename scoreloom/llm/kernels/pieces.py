@@ -30,22 +30,24 @@ def _byte_set(members: Iterable[int]) -> np.ndarray:
     return np.isin(np.arange(256), list(members))
 
 
-_ENDS_VISIBLE_CHARACTER = ~_byte_set(chr(point).encode()[-1] for point in range(0x3001) if chr(point).isspace())
+# The UTF-8 bytes of each white-space character, read as one number.
+_SPACES = np.array([int.from_bytes(chr(point).encode()) for point in range(0x3001) if chr(point).isspace()])
+_MAY_END_SPACE = _byte_set(_SPACES & 0xFF)
 _ASCII_LETTER = _byte_set(value for value in range(128) if chr(value).isalpha())
 
 
 class PieceCache:
-    """Encodes whole texts by way of a function that encodes distinct pieces."""
+    """Encodes whole texts by way of a function that encodes distinct pieces. Ids are kept in as few bytes as fit."""
 
     def __init__(self, encode_pieces: Callable[[pa.Array], Ragged], added_tokens: Iterable[str]):
         self._encode_pieces = encode_pieces
         inside_tokens = set("".join(added_tokens).encode())
         self._cuts = [
-            (_ENDS_VISIBLE_CHARACTER, set(b" \n") - inside_tokens),
-            (_ASCII_LETTER, set(b".,!?;:") - inside_tokens),
+            (_ends_visible_character, set(b" \n") - inside_tokens),
+            (_is_ascii_letter, set(b".,!?;:") - inside_tokens),
         ]
         self._known = pa.array([], pa.binary())
-        self._ids = Ragged(np.empty(0, ID_TYPE), np.zeros(1, np.int64))
+        self._ids = Ragged(np.empty(0, np.uint8), np.zeros(1, np.int64))
 
     def encode(self, texts: Ragged) -> Ragged:
         parts = [self._encode_slice(part) for part in texts.slices(_SLICE_BYTES)]
@@ -56,7 +58,7 @@ class PieceCache:
         pieces = Ragged(texts.values, bounds).to_binary().dictionary_encode()
         ids = self._look_up(pieces.dictionary).take(pieces.indices.to_numpy())
         pa.default_memory_pool().release_unused()
-        return Ragged(ids.values, ids.offsets[np.searchsorted(bounds, texts.offsets)])
+        return Ragged(ids.values.astype(ID_TYPE), ids.offsets[np.searchsorted(bounds, texts.offsets)])
 
     def _piece_bounds(self, texts: Ragged) -> np.ndarray:
         data = texts.values
@@ -67,7 +69,7 @@ class PieceCache:
             for opener in openers:
                 opens |= data[1:] == opener
             before = np.flatnonzero(opens)
-            is_bound[before[may_precede[data[before]]] + 1] = True
+            is_bound[before[may_precede(data, before)] + 1] = True
         return np.flatnonzero(is_bound)
 
     def _look_up(self, pieces: pa.Array) -> Ragged:
@@ -79,7 +81,7 @@ class PieceCache:
             entries[missing] = len(places) + np.arange(len(missing))
             fresh = pieces.take(missing)
             lots = (fresh.slice(at, _PIECES_PER_LOT).cast(pa.string()) for at in range(0, len(fresh), _PIECES_PER_LOT))
-            self._ids = Ragged.concatenate([self._ids, *map(self._encode_pieces, lots)])
+            self._ids = Ragged.concatenate([self._ids, *(_narrowed(self._encode_pieces(lot)) for lot in lots)])
             self._known = pa.concat_arrays([self._known, fresh])
         ids = self._ids.take(entries[:-1])
         if self._known.nbytes + self._ids.values.nbytes + self._ids.offsets.nbytes > _CACHE_BYTES:
@@ -119,7 +121,7 @@ class LibraryEncoder:
     def _encode_pieces(self, pieces: pa.Array) -> Ragged:
         """A call costs more than a word, so ordinary words are strung together with a separator that is one token."""
         is_word = pc.match_substring_regex(pieces, r"^[ \n][^\s\pZ\pC~]+$").to_numpy(zero_copy_only=False)
-        words = pieces.filter(is_word).to_pylist()
+        words = pieces.filter(is_word).to_numpy(zero_copy_only=False).tolist()
         groups = (words[start : start + _PIECES_PER_CALL] for start in range(0, len(words), _PIECES_PER_CALL))
         strung = self._encode_each([_SEPARATOR.join([*group, ""]) for group in groups]).values
         separators = np.flatnonzero(np.isin(strung, self._separator))
@@ -130,6 +132,26 @@ class LibraryEncoder:
         return ids.take(np.where(is_word, np.cumsum(is_word), len(words) + np.cumsum(~is_word)) - 1)
 
 
+def _ends_visible_character(data: np.ndarray, positions: np.ndarray) -> np.ndarray:
+    """Many letters, such as é and ß, end in the same byte as some kind of space. The bytes before it then decide."""
+    is_space = _MAY_END_SPACE[data[positions]]
+    doubtful = np.flatnonzero(is_space)
+    tails, confirmed = np.zeros(len(doubtful), np.int64), np.zeros(len(doubtful), bool)
+    for back in range(3):
+        tails |= data.take(positions[doubtful] - back, mode="clip").astype(np.int64) << 8 * back
+        confirmed |= np.isin(tails, _SPACES)
+    is_space[doubtful] = confirmed
+    return ~is_space
+
+
+def _is_ascii_letter(data: np.ndarray, positions: np.ndarray) -> np.ndarray:
+    return _ASCII_LETTER[data[positions]]
+
+
+def _narrowed(ids: Ragged) -> Ragged:
+    return Ragged(ids.values.astype(np.min_scalar_type(ids.values.max(initial=0))), ids.offsets)
+
+
 @lru_cache(maxsize=1)
 def library_encoder(definition: str) -> LibraryEncoder:
     """The worker's encoder for a tokenizer file's content. It and its cache serve one task after another."""

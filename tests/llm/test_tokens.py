@@ -63,6 +63,24 @@ def test_encoding_by_pieces_equals_encoding_whole_texts(named_encoder, texts):
     assert as_lists(encoder.encode(pa.array(texts, pa.string()), 9)) == [[*library_ids(name, t), 9] for t in texts]
 
 
+def test_cutting_after_any_character_leaves_the_ids_unchanged(named_encoder):
+    name, encoder = named_encoder
+    texts = ["{0} a{0} b {0} c{0}\n\nd{0}  ".format(chr(point)) for point in range(0x3100)]
+    assert as_lists(encoder.encode(pa.array(texts), 9)) == [[*library_ids(name, text), 9] for text in texts]
+
+
+def test_words_are_cut_apart_after_accented_letters_but_not_within_white_space():
+    asked = []
+
+    def encode_pieces(lot: pa.Array) -> Ragged:
+        asked.extend(lot.to_pylist())
+        return Ragged.of_lengths(np.full(len(lot), 70_000, "<u4"), [1] * len(lot))
+
+    ids = pieces.PieceCache(encode_pieces, []).encode(as_ragged(["café groß à\u2029 x\u00a0 y"]))
+    assert asked == ["café", " groß", " à\u2029 x\u00a0 y"]
+    assert as_lists(ids) == [[70_000] * 3]
+
+
 def test_a_full_cache_starts_afresh(model, monkeypatch):
     monkeypatch.setattr(pieces, "_CACHE_BYTES", 500)
     for text in TEXTS:
