@@ -7,11 +7,11 @@ they are small and shuffles them beyond that.
 from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scoreloom.llm.runtime import interim_tables
+from scoreloom.llm.runtime import Store, interim_tables
+from scoreloom.operators.frames import stack
 from scoreloom.storage import materialize
 
 ALLOW, BLOCK = "allow", "block"
@@ -24,15 +24,13 @@ _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 class Mining:
     """A rule must fit at least `least_urls` blocked URLs, which must be a share `support` of all labelled ones.
 
-    FP-growth lists every frequent subset, which is exponential in the tokens that URLs have in common. Rules are
-    therefore sought among each labelled URL's `longest_rule` most telling tokens. They are then counted, pruned and
-    matched on all tokens.
+    Rules are sought among all tokens of a URL. They may have any number of tokens, unless `longest_rule` is given.
     """
 
     support: float = 0.001
     least_urls: int = 10
     confidence: float = 0.9
-    longest_rule: int = 6
+    longest_rule: int | None = None
 
 
 def url_host(url: Column | str = "url") -> Column:
@@ -80,29 +78,22 @@ def match_curated(urls: DataFrame, rules: DataFrame) -> DataFrame:
 def mine_rules(labelled: DataFrame, mining: Mining = Mining()) -> DataFrame:
     """`(tokens, key, n_blocked, confidence)`: token combinations that predict a block in the rows `(url, blocked)`.
 
-    A URL counts once, as blocked if any of its rows says so; rows with a null are ignored. A rule is dropped if it
-    holds with one token less. `key` is its rarest token, under which it is indexed.
+    A URL counts once, as blocked if any of its rows says so; rows with a null are ignored. A rule is dropped if a
+    part of it holds too. `key` is its rarest token, under which it is indexed.
     """
     examples = labelled.select("url", "blocked").dropna().groupBy("url").agg(F.bool_or("blocked").alias("blocked"))
     with interim_tables(labelled.sparkSession) as store:
         examples = store(examples.withColumn("url_tokens", url_tokens()))
-        n_urls = examples.count()
-        least = max(mining.least_urls, mining.support * n_urls)
-        evidence = F.count_if("blocked").alias("n_blocked"), F.avg(F.col("blocked").cast("int")).alias("confidence")
+        least = max(mining.least_urls, mining.support * examples.count())
+        counts = F.count("*").alias("n_urls"), F.count_if("blocked").alias("n_blocked")
         occurrences = examples.select("url", "blocked", F.explode("url_tokens").alias("token"))
-        frequent = occurrences.groupBy("token").agg(F.count("*").alias("n_urls"), *evidence)
-        frequent = store(frequent.where(F.col("n_blocked") >= least))
+        frequent = store(occurrences.groupBy("token").agg(*counts).where(F.col("n_blocked") >= least))
 
-        ranked = F.sort_array(F.collect_list(F.struct("confidence", "token")), asc=False)["token"]
-        label = F.array_compact(F.array(F.when(F.col("blocked"), BLOCK)))
-        items = F.concat(F.slice(ranked, 1, mining.longest_rule), label)
-        baskets = store(occurrences.join(frequent, "token").groupBy("url", "blocked").agg(items.alias("items")))
-        growth = FPGrowth(minSupport=min(1.0, (least - 0.5) / max(baskets.count(), 1)), minConfidence=mining.confidence)
-        found = growth.fit(baskets).associationRules.where(F.col("consequent")[0] == BLOCK)
-        candidates = _indexed(_shortest(store(found.select(F.sort_array("antecedent").alias("tokens")))), frequent)
-
-        counted = _matches(examples, store(candidates)).groupBy("tokens", "key").agg(*evidence)
-        return materialize(counted.where((F.col("n_blocked") >= least) & (F.col("confidence") >= mining.confidence)))
+        commonest_first = F.sort_array(F.collect_list(F.struct("n_urls", "token")), asc=False)["token"]
+        baskets = occurrences.join(frequent, "token").groupBy("url", "blocked").agg(commonest_first.alias("branch"))
+        rules = _grow_rules(store(baskets.groupBy("branch").agg(*counts)), least, mining, store)
+        tokens, rarest = F.sort_array("tokens").alias("tokens"), F.col("tokens")[0].alias("key")
+        return materialize(rules.select(tokens, rarest, "n_blocked", "confidence"))
 
 
 def judge_urls(pages: DataFrame, curated: DataFrame, mined: DataFrame) -> DataFrame:
@@ -126,15 +117,43 @@ def _part(url: Column | str, number: int) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), _PARTS, number)
 
 
-def _shortest(rules: DataFrame) -> DataFrame:
-    shorter = F.transform("tokens", lambda token: F.array_remove("tokens", token))
-    redundant = rules.withColumn("shorter", F.explode(shorter)).join(rules.toDF("shorter"), "shorter", "semi")
-    return rules.join(redundant, "tokens", "anti")
-
+def _grow_rules(branches: DataFrame, least: float, mining: Mining, store: Store) -> DataFrame:
+    """The shortest rules in the rows `(branch, n_urls, n_blocked)`, each with its tokens from the rarest on.
 
-def _indexed(rules: DataFrame, frequent: DataFrame) -> DataFrame:
-    entries = rules.withColumn("token", F.explode("tokens")).join(frequent, "token")
-    return entries.groupBy("tokens").agg(F.min(F.struct("n_urls", "token"))["token"].alias("key"))
+    This is the recursion of FP-growth, taken one token at a time for all patterns at once. A pattern's conditional base
+    is a table of branches: the commoner tokens of the URLs that hold it, with equal branches merged. Spark's `FPGrowth`
+    lists every frequent subset, which is exponential in the tokens that URLs have in common. Here a pattern stops
+    growing once it is a rule, or cannot be part of a shortest one.
+    """
+    counts = F.sum("n_urls").alias("n_urls"), F.sum("n_blocked").alias("n_blocked")
+    holds = F.col("confidence") >= mining.confidence
+    one_more = {"tokens": F.array_append("tokens", F.col("token")), "branch": F.slice("branch", 1, F.col("place"))}
+    bases, growing, rules = branches.withColumn("tokens", F.array().cast("array<string>")), None, []
+    while True:
+        grown = bases.select("*", F.posexplode("branch").alias("place", "token")).withColumns(one_more)
+        patterns = grown.groupBy("tokens").agg(*counts).where(F.col("n_blocked") >= least)
+        if growing is not None:
+            patterns = _without_needless_tokens(patterns, growing)
+        patterns = store(patterns.withColumn("confidence", F.col("n_blocked") / F.col("n_urls")))
+        rules.append(patterns.where(holds))
+        growing = patterns.where(~holds)
+        if len(rules) == mining.longest_rule or growing.isEmpty():
+            return stack(*rules)
+        going_on = grown.where(F.col("place") > 0).join(growing, "tokens", "semi")
+        bases = store(going_on.groupBy("tokens", "branch").agg(*counts))
+
+
+def _without_needless_tokens(patterns: DataFrame, growing: DataFrame) -> DataFrame:
+    """The patterns that, with any one token less, are still growing and fit more allowed URLs.
+
+    A token that shuts out no allowed URL can only cost blocked ones. Any rule that contains such a pattern therefore
+    holds without that token too.
+    """
+    n_allowed = F.col("n_urls") - F.col("n_blocked")
+    parts = growing.select(F.col("tokens").alias("part"), n_allowed.alias("n_allowed_by_part"))
+    one_less = F.explode(F.transform("tokens", lambda token: F.array_remove("tokens", token)))
+    needed = patterns.withColumn("part", one_less).join(parts, "part").where(n_allowed < F.col("n_allowed_by_part"))
+    return needed.groupBy(*patterns.columns).count().where(F.col("count") == F.size("tokens")).drop("count")
 
 
 def _matches(urls: DataFrame, rules: DataFrame) -> DataFrame:

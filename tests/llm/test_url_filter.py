@@ -1,7 +1,8 @@
 """Curated and mined URL rules. All URLs and their labels are made up."""
 
 import random
-from itertools import combinations
+from collections import defaultdict
+from itertools import combinations, product
 
 import pytest
 from pyspark.sql import functions as F
@@ -70,4 +71,48 @@ def test_curated_rules_come_first_and_mined_ones_judge_unseen_urls(spark, mined)
 def test_very_long_urls_with_all_tokens_in_common_do_not_blow_up_the_mining(spark):
     rows = [(f"https://spam.test/{prose(0, 300)}/{number}", True) for number in range(12)]
     rules = mine_rules(frame(spark, "url string, blocked boolean", rows), Mining(longest_rule=4))
-    assert [len(row.tokens) for row in rules.collect()] == [1] * 4
+    tokens = {"host:spam", "host:test", *(f"path:{word}" for word in prose(0, 300).split())}
+    assert sorted(row.tokens for row in rules.collect()) == [[token] for token in sorted(tokens)]
+
+
+def mine_paths(spark, examples: list[tuple[list[str], bool]], mining: Mining = Mining()):
+    rows = [(f"https://{number}/{'/'.join(words)}", blocked) for number, (words, blocked) in enumerate(examples)]
+    return mine_rules(frame(spark, "url string, blocked boolean", rows), mining)
+
+
+def by_words(rules) -> list[tuple]:
+    rows = rules.collect()
+    return sorted((tuple(t.removeprefix("path:") for t in row.tokens), row.n_blocked, row.confidence) for row in rows)
+
+
+def test_rules_from_urls_with_many_frequent_tokens_are_those_of_brute_force(spark):
+    draw, labels = random.Random(5), defaultdict(list)
+    paths = [sorted(draw.sample("abcdefghijklmnop", draw.randint(10, 11))) for _ in range(150)]
+    examples = [(words, {"a", "b", "c"} <= set(words) or draw.random() < 0.4) for words in paths]
+    for words, blocked in examples:
+        for rule in (rule for size in range(1, len(words) + 1) for rule in combinations(words, size)):
+            labels[rule].append(blocked)
+    holding = {rule: seen for rule, seen in labels.items() if sum(seen) >= 10 and sum(seen) / len(seen) >= 0.9}
+    shortest = [
+        (rule, sum(seen), sum(seen) / len(seen))
+        for rule, seen in holding.items()
+        if not any(part in holding for size in range(1, len(rule)) for part in combinations(rule, size))
+    ]
+    assert len(shortest) > 20 and by_words(mine_paths(spark, examples)) == sorted(shortest)
+
+
+def test_a_rule_is_as_long_as_it_needs_to_be_unless_the_caller_limits_it(spark):
+    words = list("abcdefgh")
+    examples = [(words, True)] * 10 + [(list(part), False) for part in combinations(words, 7)] * 2
+    rules = mine_paths(spark, examples)
+    assert by_words(rules) == [(tuple(words), 10, 1.0)]
+    pages = frame(spark, "page_id bigint, url string", [(n, f"https://new.test/{'/'.join(words[n:])}") for n in (0, 1)])
+    judged = judge_urls(pages, curated_rules(spark, URL_RULES), rules)
+    assert rows_of(judged, "page_id", "verdict") == [(0, "block"), (1, "allow")]
+    assert by_words(mine_paths(spark, examples, Mining(longest_rule=2))) == []
+
+
+def test_many_shared_tokens_that_also_occur_apart_do_not_blow_up_the_mining(spark):
+    words = ["".join(letters) for letters in product("abcdefg", repeat=2)]
+    examples = [(words, True)] * 10 + [([word], False) for word in words] * 2
+    assert by_words(mine_paths(spark, examples)) == [(pair, 10, 1.0) for pair in combinations(words, 2)]
