@@ -1,4 +1,4 @@
-"""BM25 retrieval within one shard of documents, and filling sequences with what it finds."""
+"""BM25 retrieval in shards of documents, and filling sequences with what it finds."""
 
 from typing import NamedTuple
 
@@ -21,19 +21,23 @@ class CorpusStatistics(NamedTuple):
         return cls(np.log1p((n_docs - document_counts + 0.5) / (document_counts + 0.5)), n_tokens / max(n_docs, 1))
 
 
-class Bm25Index:
-    """An inverted index from each term to the documents that hold it, with the term's BM25 weight in each.
+def term_weights(docs: Ragged, corpus: CorpusStatistics) -> tuple[Ragged, np.ndarray]:
+    """The distinct terms of each document, and their BM25 weights in it."""
+    terms, counts = count_per_row(docs)
+    damping = K1 * (1 - B + B * docs.lengths / corpus.mean_length)
+    weights = corpus.idf[terms.values] * counts * (K1 + 1) / (counts + damping[terms.row_numbers()])
+    return terms, weights.astype(np.float32)
+
+
+class _InvertedIndex:
+    """From each term to the documents that hold it, with the term's weight in each.
 
     The postings of a frequent term are kept as a dense row over all documents, which is faster to add up.
     """
 
-    def __init__(self, docs: Ragged, corpus: CorpusStatistics):
-        self._terms, counts = count_per_row(docs)
-        terms, holders = self._terms.values, self._terms.row_numbers()
-        damping = K1 * (1 - B + B * docs.lengths / corpus.mean_length)
-        weights = (corpus.idf[terms] * counts * (K1 + 1) / (counts + damping[holders])).astype(np.float32)
-
-        n_holders = np.bincount(terms, minlength=len(corpus.idf))
+    def __init__(self, docs: Ragged, weights: np.ndarray, n_terms: int):
+        self._terms, terms, holders = docs, docs.values, docs.row_numbers()
+        n_holders = np.bincount(terms, minlength=n_terms)
         is_frequent = n_holders > _DENSE_SHARE * docs.n_rows
         self._dense_rows = np.where(is_frequent, np.cumsum(is_frequent) - 1, -1)
         self._dense = np.zeros((np.count_nonzero(is_frequent), docs.n_rows), np.float32)
@@ -46,6 +50,13 @@ class Bm25Index:
         self._sizes = np.where(is_frequent, 0, n_holders)
         self._starts = offsets_of(self._sizes)
 
+
+class Bm25Index(_InvertedIndex):
+    """An index of documents, which scores them all for one seed at a time."""
+
+    def __init__(self, docs: Ragged, corpus: CorpusStatistics):
+        super().__init__(*term_weights(docs, corpus), len(corpus.idf))
+
     def scores(self, seed: int) -> np.ndarray:
         """Every document's score for the query that consists of all the seed's distinct terms."""
         terms = self._terms.row(seed)
@@ -54,6 +65,27 @@ class Bm25Index:
         return sparse + self._dense[rows[rows >= 0]].sum(axis=0)
 
 
+class SeedIndex(_InvertedIndex):
+    """An index of the distinct terms of many seeds, which scores passing documents for them all at once."""
+
+    def __init__(self, seeds: Ragged, n_terms: int):
+        super().__init__(seeds, np.ones(len(seeds.values), np.float32), n_terms)
+
+    def scores(self, terms: Ragged, weights: np.ndarray) -> np.ndarray:
+        """A row for each seed and a column for each document, given the documents' `term_weights`."""
+        docs, rows = terms.row_numbers(), self._dense_rows[terms.values]
+        # Rare terms land in a spare last column.
+        dense = np.zeros((terms.n_rows, len(self._dense) + 1), np.float32)
+        dense[docs, rows] = weights
+        scores = (self._dense.T @ dense[:, :-1].T).ravel()
+
+        rare = np.flatnonzero(rows < 0)
+        starts, sizes = self._starts[terms.values[rare]], self._sizes[terms.values[rare]]
+        cells = self._holders[ranges(starts, sizes)] * terms.n_rows + np.repeat(docs[rare], sizes)
+        np.add.at(scores, cells, np.repeat(weights[rare], sizes))
+        return scores.reshape(-1, terms.n_rows)
+
+
 def retrieval_order(docs: Ragged, corpus: CorpusStatistics, window: int, filled: int) -> np.ndarray:
     """The order in which to lay documents end to end, after `filled` tokens that are already in place.
 

@@ -1,9 +1,12 @@
 """Packing related documents into the same training sequence, by lexical retrieval (after Staniszewski et al. 2023).
 
-Searching a whole corpus for every seed would take quadratic time. The BM25 index is therefore sharded, and a seed
-draws on its own shard, where one task knows which documents are still unused. So that this shard is the right place to
-look, documents are ordered by a MinHash signature of their terms before they are cut into shards: the more terms two
-of them share, the closer they tend to lie. Terms are token ids, and their weights come from the whole corpus.
+The BM25 index is sharded, and every seed searches all shards. Many chains of windows grow side by side, so that one
+pass over the index serves a seed of each. This is exact, and takes time quadratic in the corpus. Terms are token ids,
+and their weights come from the whole corpus.
+
+A caller may keep seeds to their own shard instead, which takes linear time but misses better neighbours elsewhere.
+Documents are ordered by a MinHash signature of their terms before they are cut into shards: the more terms two of them
+share, the closer they tend to lie.
 """
 
 from collections.abc import Iterator
@@ -17,8 +20,10 @@ from pyspark.sql import functions as F
 from scoreloom.llm.documents import document_id, text_key, whole_text
 from scoreloom.llm.kernels.arrays import Ragged, count_per_row, mix, regroup
 from scoreloom.llm.kernels.bm25 import CorpusStatistics, retrieval_order
+from scoreloom.llm.kernels.chains import cut_chains, grow_chains
 from scoreloom.llm.kernels.pieces import ID_TYPE, library_encoder
-from scoreloom.llm.runtime import MOST_TASKS, deal_to_tasks, per_batch
+from scoreloom.llm.retrieval import ShardedIndex
+from scoreloom.llm.runtime import MOST_TASKS, deal_to_tasks, interim_tables, per_batch
 from scoreloom.llm.tokenizer_files import share_tokenizer
 from scoreloom.storage import materialize
 
@@ -26,22 +31,29 @@ _PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id lo
 _BATCH_BYTES = 8 << 20
 _SIGNATURE_HASHES, _BITS_PER_HASH = 4, 10
 _SAMPLES_PER_TASK = 64
+_WINDOWS_PER_CHAIN, _MOST_CHAINS = 32, 1 << 11
 
 
 def pack_documents(
-    docs: DataFrame, tokenizer_file: str, window: int = 4096, end_id: int = 2, shard_tokens: int = 1 << 21
+    docs: DataFrame,
+    tokenizer_file: str,
+    window: int = 4096,
+    end_id: int = 2,
+    shard_tokens: int = 1 << 21,
+    own_shard_only: bool = False,
 ) -> DataFrame:
     """One row per piece of a document: `(doc_id, start, length, doc_tokens, sequence_id, offset, ids)`.
 
     A document is its token ids followed by `end_id`, so a null or empty text is that id alone. Each row is packed as a
     document, even if it is repeated or has no id. `start` is the piece's place in its document and `offset` that in its
-    sequence; `ids` are little-endian unsigned 32-bit integers. All sequences are full but the last of each task. The
-    result depends on neither the order nor the partitioning of the input.
+    sequence; `ids` are little-endian unsigned 32-bit integers. All sequences are full but the last, or with
+    `own_shard_only` the last of each task. The result depends on neither the order nor the partitioning of the input.
     """
     tokenizer = share_tokenizer(docs.sparkSession, tokenizer_file)
     n_terms = max(library_encoder(tokenizer.value).vocabulary_size, end_id + 1)
     term_type = np.min_scalar_type(n_terms - 1)
-    tokens = materialize(_tokenize(docs, tokenizer, end_id, n_terms, term_type))
+    tokens = _tokenize(docs, tokenizer, end_id, n_terms, term_type)
+    tokens = materialize(tokens.withColumn("row", F.monotonically_increasing_id()))
     n_docs, n_tokens = tokens.agg(F.count("*"), F.coalesce(F.sum("n_tokens"), F.lit(0))).first()
     corpus = CorpusStatistics.of(_document_counts(tokens, n_terms, term_type), n_docs, n_tokens)
 
@@ -55,7 +67,16 @@ def pack_documents(
 
     n_tasks = min(max(1, -(-n_tokens // shard_tokens)), MOST_TASKS)
     ordered = _split_by_signature(tokens, n_tokens, n_tasks).sortWithinPartitions("signature", "doc_id", "terms")
-    return ordered.mapInArrow(pack, _PIECES)
+    if own_shard_only or not n_docs:
+        return ordered.mapInArrow(pack, _PIECES)
+    with interim_tables(docs.sparkSession) as store:
+        index = ShardedIndex(ordered, corpus, term_type, shard_tokens, store)
+        if index.n_shards == 1:
+            return ordered.mapInArrow(pack, _PIECES)
+        n_chains = min(-(-n_tokens // (window * _WINDOWS_PER_CHAIN)), _MOST_CHAINS)
+        pieces = cut_chains(grow_chains(index.lengths, window, n_chains, index.search), index.lengths, window)
+    pieces["row"] = index.rows[pieces.pop("doc")]
+    return _with_ids(materialize(docs.sparkSession.createDataFrame(pa.table(pieces))), tokens, term_type)
 
 
 def training_sequences(pieces: DataFrame, window: int = 4096, pad_id: int = 0) -> DataFrame:
@@ -120,6 +141,19 @@ def _split_by_signature(tokens: DataFrame, n_tokens: int, n_tasks: int) -> DataF
     return deal_to_tasks(tokens.withColumn("task", per_batch(task_of, "long", "signature")), "task", n_tasks)
 
 
+def _with_ids(pieces: DataFrame, tokens: DataFrame, term_type: np.dtype) -> DataFrame:
+    def widen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in regroup(batches, "terms", _BATCH_BYTES):
+            terms = Ragged.of_binary(rows["terms"], term_type)
+            ids = Ragged(terms.values.astype(ID_TYPE), terms.offsets).to_binary()
+            yield from rows.drop_columns("terms").append_column("ids", ids).combine_chunks().to_batches()
+
+    start, length = ((F.col(name) * term_type.itemsize).cast("int") for name in ("start", "length"))
+    place = "doc_id", "start", "length", F.col("n_tokens").alias("doc_tokens"), "sequence_id", "offset"
+    joined = tokens.join(pieces.hint("shuffle_hash"), "row")
+    return joined.select(*place, F.substring("terms", start + 1, length).alias("terms")).mapInArrow(widen, _PIECES)
+
+
 def _cut_pieces(docs: pa.Table, ids: Ragged, window: int, filled: int) -> pa.RecordBatch:
     """Cut documents that lie end to end, after `filled` tokens of their task, wherever a window ends."""
     cuts = np.union1d(ids.offsets, np.arange(-filled % window, ids.offsets[-1], window))

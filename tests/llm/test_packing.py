@@ -8,7 +8,8 @@ import numpy as np
 import pytest
 
 from scoreloom.llm.kernels.arrays import Ragged
-from scoreloom.llm.kernels.bm25 import Bm25Index, CorpusStatistics, retrieval_order
+from scoreloom.llm.kernels.bm25 import Bm25Index, CorpusStatistics, SeedIndex, retrieval_order, term_weights
+from scoreloom.llm.kernels.chains import cut_chains, grow_chains
 from scoreloom.llm.packing import pack_documents, training_sequences
 from scoreloom.llm.tokenizer_files import WORD_LEVEL, tokenizer_path
 from tests.llm.corpus import ODD_TEXTS, documents, ids_in, library_ids, prose
@@ -36,9 +37,12 @@ def test_scores_follow_the_bm25_formula():
         return idf * doc.count(term) * 2.2 / (doc.count(term) + 1.2 * (0.25 + 0.75 * len(doc) / mean))
 
     index = Bm25Index(*indexed(docs))
+    terms, weights = term_weights(*indexed(docs))
+    all_at_once = SeedIndex(terms, 501).scores(terms, weights)
     for seed in range(0, 80, 9):
         expected = [sum(weight(term, doc) for term in set(docs[seed])) for doc in docs]
         assert index.scores(seed) == pytest.approx(expected, rel=1e-5)
+        assert all_at_once[seed] == pytest.approx(expected, rel=1e-5)
 
 
 def test_the_best_unused_neighbours_fill_a_window_and_the_one_that_runs_over_seeds_the_next():
@@ -80,3 +84,31 @@ def test_sequences_are_gapless_nearly_all_full_and_keep_to_a_topic(packed):
 def test_the_order_of_the_input_does_not_matter(spark, packed):
     docs = documents(spark, ROWS[::-1]).coalesce(1)
     assert rows_of(pack_documents(docs, tokenizer_path(WORD_LEVEL), WINDOW, shard_tokens=1200)) == rows_of(packed)
+
+
+def test_a_seed_gets_its_best_unused_neighbours_from_all_shards(spark, monkeypatch):
+    monkeypatch.setattr("scoreloom.llm.retrieval._HITS_PER_SEARCH", 4)
+    rows = [(n, prose(n, 10)) for n in range(24)]
+    index = Bm25Index(*indexed([[*library_ids(WORD_LEVEL, text), 2] for _, text in rows]))
+    pieces = pack_documents(documents(spark, rows), tokenizer_path(WORD_LEVEL), 2 * WINDOW, shard_tokens=150)
+    unused = set(range(len(rows)))
+    for piece in sorted(pieces.collect(), key=lambda piece: (piece.sequence_id, piece.offset)):
+        if piece.offset == 0:
+            scores = index.scores(piece.doc_id)
+        else:
+            assert scores[piece.doc_id] == pytest.approx(scores[list(unused)].max(), rel=1e-5)
+        unused.discard(piece.doc_id)
+    assert not unused
+
+
+@pytest.mark.parametrize("n_chains", [1, 7, 100])
+def test_chains_that_want_the_same_neighbours_still_give_every_token_one_place(n_chains):
+    lengths = np.random.default_rng(4).integers(1, 20, 60)
+    chains = grow_chains(lengths, 8, n_chains, lambda seeds, used: np.tile(np.flatnonzero(~used)[:2], (len(seeds), 1)))
+    tokens, places = [], []
+    for doc, start, length, sequence, offset in zip(*cut_chains(chains, lengths, 8).values()):
+        assert offset + length == 8 or (offset + length < 8 and start + length == lengths[doc])
+        tokens += [(doc, start + n) for n in range(length)]
+        places += [8 * sequence + offset + n for n in range(length)]
+    assert sorted(tokens) == [(doc, n) for doc, length in enumerate(lengths) for n in range(length)]
+    assert places == list(range(lengths.sum()))
