@@ -6,12 +6,14 @@ from collections import Counter, defaultdict
 from itertools import accumulate, pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from scoreloom.llm.kernels.arrays import Ragged
 from scoreloom.llm.kernels.bm25 import Bm25Index, CorpusStatistics, SeedIndex, retrieval_order, term_weights
 from scoreloom.llm.kernels.chains import cut_chains, grow_chains
 from scoreloom.llm.packing import pack_documents, training_sequences
+from scoreloom.llm.retrieval import _collect
 from scoreloom.llm.tokenizer_files import WORD_LEVEL, tokenizer_path
 from tests.llm.corpus import ODD_TEXTS, documents, ids_in, library_ids, prose
 from tests.support import rows_of
@@ -58,6 +60,16 @@ def test_scoring_long_documents_never_holds_all_their_postings_at_once():
     assert scores[:, 0] == pytest.approx([weights[:1000].sum() * (n % 16 == 0) for n in range(1024)], rel=1e-4)
 
 
+def test_a_search_hands_large_rows_to_python_one_at_a_time(spark):
+    def sizes(batches):
+        return (pa.record_batch({"rows": [batch.num_rows]}) for batch in batches)
+
+    before = spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch")
+    shards = spark.range(4, numPartitions=1).selectExpr("binary(repeat(string(id), 2000000)) AS terms")
+    assert _collect(shards.mapInArrow(sizes, "rows long"))["rows"].to_pylist() == [1] * 4
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == before
+
+
 def test_the_best_unused_neighbours_fill_a_window_and_the_one_that_runs_over_seeds_the_next():
     docs = [[1, 2, 3], [7, 8, 9], [3, 5, 6], [1, 2, 4], [5, 6, 0]]
     assert retrieval_order(*indexed(docs), window=8, filled=0).tolist() == [0, 3, 2, 4, 1]
