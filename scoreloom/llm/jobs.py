@@ -90,7 +90,7 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The secrets in each document: counts and a digest of those found by pattern, and the spans of all."""
+    """The secrets in each document: counts and a digest of the patterns' whole matches, and the spans of all finds."""
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("found", lambda span: span["kind"].isin(*kinds))
@@ -99,7 +99,7 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["stop"])), ",")
 
     kinds = [pattern.kind for pattern in PATTERNS]
-    scanned = read_corpus_table(spark, data_dir).select("doc_id", secret_spans().alias("found"))
+    scanned = read_corpus_table(spark, data_dir).select("doc_id", secret_spans(whole_matches=True).alias("found"))
     return scanned.select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in kinds),

@@ -72,12 +72,15 @@ def secret_spans(
     text: Column | str = "text",
     classes: Sequence[CharacterClass] = CHARACTER_CLASSES,
     allow_list: Sequence[str] = ALLOW_LIST,
+    whole_matches: bool = False,
 ) -> Column:
     """An array of `(kind, start, stop)`, ordered by start and then by kind as in `PATTERNS`, with "entropy" last.
 
     A candidate is found by entropy if any class sees a random run in it, so a prefix such as `key_` cannot hide a
     hexadecimal key behind the higher threshold of base 64. The regular expressions of `allow_list` suppress such
     candidates and runs, but no find by pattern. Spans of different kinds may overlap. Null and empty texts give none.
+
+    A span covers just the secret, or with `whole_matches` all that its pattern matched, such as `token=` before it.
     """
 
     def is_suspect(value: Column) -> Column:
@@ -91,7 +94,7 @@ def secret_spans(
         return is_suspect(candidate) & _any(has_random_run(candidate, *of_class) for of_class in classes)
 
     def scan(text: Column) -> Column:
-        found = [_secrets(text, pattern) for pattern in PATTERNS]
+        found = [_secrets(text, pattern, whole_matches) for pattern in PATTERNS]
         candidates = _secrets(text, Pattern("entropy", _CANDIDATE))
         found.append(F.filter(candidates, lambda match: using(F.btrim(match["value"], F.lit("=")), looks_random)))
         return F.transform(F.sort_array(F.concat(*found)), lambda match: match.dropFields("rank", "value"))
@@ -159,18 +162,20 @@ def _any(conditions: Iterable[Column]) -> Column:
     return reduce(or_, conditions, F.lit(False))
 
 
-def _secrets(text: Column, pattern: Pattern) -> Column:
+def _secrets(text: Column, pattern: Pattern, whole_matches: bool = False) -> Column:
     """The leftmost matches that do not overlap. Their places follow from their lengths and those of the gaps."""
 
     def located(matches: Column) -> Column:
         steps = F.zip_with(F.split(text, pattern.regex), matches, lambda gap, match: F.length(gap) + F.length(match))
         stops = running(F.slice(steps, 1, F.size(matches)), lambda total, step: total + step)
         values = F.regexp_extract_all(text, F.lit(pattern.regex), pattern.group) if pattern.group else matches
-        return F.when(F.size(matches) > 0, F.zip_with(values, stops, described)).otherwise(F.array())
+        finds = F.zip_with(values, matches, lambda value, match: F.struct(value.alias("value"), match.alias("match")))
+        return F.when(F.size(matches) > 0, F.zip_with(finds, stops, described)).otherwise(F.array())
 
-    def described(value: Column, stop: Column) -> Column:
+    def described(find: Column, stop: Column) -> Column:
         kind = F.lit(_KINDS.index(pattern.kind)).alias("rank"), F.lit(pattern.kind).alias("kind")
-        return F.struct((stop - F.length(value)).alias("start"), *kind, stop.alias("stop"), value.alias("value"))
+        start = stop - F.length(find["match" if whole_matches else "value"])
+        return F.struct(start.alias("start"), *kind, stop.alias("stop"), find["value"].alias("value"))
 
     matches = using(F.regexp_extract_all(text, F.lit(pattern.regex), 0), located)
-    return F.filter(matches, lambda match: match["stop"] - match["start"] >= pattern.shortest)
+    return F.filter(matches, lambda match: F.length(match["value"]) >= pattern.shortest)

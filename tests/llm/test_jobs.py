@@ -41,7 +41,14 @@ def test_digests(spark, tmp_path):
     assert second(jobs.token_files) == (len(before) + 1, len(ids) + 1, zlib.crc32(id_bytes([*ids, 0])))
     assert second(jobs.retrieval_packing, "length", "ids_crc32") == (len(words) + 1, zlib.crc32(id_bytes([*words, 2])))
     assert second(jobs.bpe_codec) == (len(ids), sha256(id_bytes(ids)).hexdigest(), sha256(text.encode()).hexdigest())
-    assert second(jobs.secret_scan) == (1, 0, 0, sha256(b"assign:8:58").hexdigest(), "assign:8:58")
+    assert second(jobs.secret_scan) == (1, 0, 0, sha256(b"assign:2:58").hexdigest(), "assign:2:58")
+
+
+def test_an_assignment_is_reported_from_its_key_on_but_judged_by_its_value(spark, tmp_path):
+    # These credentials are made up for the test.
+    text, spans = f'😀 API_key": "{"a" * 32}" password=1234567', "assign:2:45,hex:13:45"
+    documents(spark, [(1, text)]).write.parquet(table_path(str(tmp_path), "documents"))
+    assert rows_of(jobs.secret_scan(spark, str(tmp_path))) == [(1, 1, 0, 1, sha256(spans.encode()).hexdigest(), spans)]
 
 
 def test_a_job_runs_from_the_command_line(spark, monkeypatch, capsys):
