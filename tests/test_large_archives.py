@@ -11,6 +11,7 @@ from scoreloom.plans.catalog import batch_jobs
 from scoreloom.plans.inputs import Inputs
 from scoreloom.plans.sql_definitions import SqlDefinitions
 from scoreloom.sources.tables import table_path
+from scoreloom.training.selection import lookback_candidates
 from tests.support import assert_same_table, duckdb_over, session_settings
 
 ALL_KEYS = "spark.sql.requireAllClusterKeysForCoPartition"
@@ -54,3 +55,8 @@ def test_features_come_from_tasks_of_bounded_size_that_hold_whole_reports(spark,
         assert placed.groupby("task").size().max() <= 4 * share
         assert placed.groupby("report_id").task.nunique().max() == 1
         checked_result(spark, messy_dir, "build_features")
+
+
+def test_candidates_of_dealt_profiles_need_no_further_shuffle(spark, messy_dir, shuffle_keys):
+    profiles = Inputs(spark, messy_dir).enriched_profiles
+    assert shuffle_keys(lookback_candidates(profiles, dealt_by_report=True)) == shuffle_keys(profiles)
