@@ -12,6 +12,7 @@ from scoreloom.definitions import ARREARS_STATUS, CONTRACT_ID, LONG_HORIZON
 from scoreloom.functions.periods import month_index, window_month_range
 from scoreloom.operators.frames import stack
 from scoreloom.operators.sequences import with_preceding
+from scoreloom.operators.shares import in_shares
 from scoreloom.storage import materialize
 
 _TERMS = ("phase", "credit_limit", "total_amount")
@@ -25,9 +26,11 @@ def worst_monthly_status(profiles: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def roll_rates(profiles: DataFrame) -> DataFrame:
     """How often loans, known by family and `contract_code`, move between statuses in adjacent months."""
-    loan = Window.partitionBy("family", "contract_code").orderBy("month")
+    keys = ["family", "contract_code"]
+    statuses = materialize(profiles.select(*keys, "month", "status").dropna())
+    loan = Window.partitionBy(*keys).orderBy("month")
     is_adjacent = F.lead("month").over(loan) == F.add_months("month", 1)
-    moves = worst_monthly_status(profiles, ["family", "contract_code"]).select(
+    moves = worst_monthly_status(in_shares(statuses, keys), keys).select(
         "family",
         F.col("status").alias("from_status"),
         F.when(is_adjacent, F.lead("status").over(loan)).alias("to_status"),
@@ -42,7 +45,7 @@ def arrears_spells(profiles: DataFrame) -> DataFrame:
     contract = Window.partitionBy(*CONTRACT_ID).orderBy("month")
     in_arrears = F.col("status") >= ARREARS_STATUS
     next_month = F.lead("month").over(contract)
-    months = worst_monthly_status(profiles, CONTRACT_ID).withColumns(
+    months = worst_monthly_status(in_shares(profiles, CONTRACT_ID), CONTRACT_ID).withColumns(
         {
             # Within a run, the calendar and the count of months in arrears advance together.
             "run": month_index(F.col("month")) - F.count_if(in_arrears).over(contract),

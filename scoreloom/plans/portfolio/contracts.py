@@ -9,6 +9,7 @@ from scoreloom.operators.drift import quantiles
 from scoreloom.operators.envelope import accepted, refused
 from scoreloom.operators.frames import split_by_time, stack
 from scoreloom.operators.profiles import attach_contracts
+from scoreloom.operators.shares import in_shares
 from scoreloom.plans.inputs import Inputs
 from scoreloom.sources.merge_table import MergeTable
 from scoreloom.storage import new_folder, write_table
@@ -19,7 +20,7 @@ _BALANCE_PERCENTILES = (50, 90, 99)
 def roll_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The month-to-month movement of loans between status groups, per contract family."""
     inputs = Inputs(spark, data_dir)
-    return contracts.roll_rates(attach_contracts(inputs.profiles, inputs.contracts, "inner"))
+    return contracts.roll_rates(attach_contracts(in_shares(inputs.profiles, CONTRACT_ID), inputs.contracts, "inner"))
 
 
 def arrears_spells(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -60,3 +60,12 @@ def test_features_come_from_tasks_of_bounded_size_that_hold_whole_reports(spark,
 def test_candidates_of_dealt_profiles_need_no_further_shuffle(spark, messy_dir, shuffle_keys):
     profiles = Inputs(spark, messy_dir).enriched_profiles
     assert shuffle_keys(lookback_candidates(profiles, dealt_by_report=True)) == shuffle_keys(profiles)
+
+
+def test_roll_rates_shuffle_the_months_of_a_loan_once(spark, messy_dir, shuffle_keys):
+    shuffles = shuffle_keys(checked_result(spark, messy_dir, "roll_rates"))
+    assert [keys for keys in shuffles if "contract_code" in keys] == ["family, contract_code"]
+
+
+def test_arrears_spells_shuffle_the_months_of_a_contract_once(spark, messy_dir, shuffle_keys):
+    assert shuffle_keys(checked_result(spark, messy_dir, "arrears_spells")) == ["report_id, family, contract_pos"]
