@@ -11,7 +11,9 @@ from scoreloom.definitions import CONTRACT_ID, FAMILIES, granted_path
 from scoreloom.functions.arithmetic import finite
 from scoreloom.functions.columns import using
 from scoreloom.operators.envelope import CUSTOMER_PATH, HISTORY_PATH, TIME_PATH
+from scoreloom.operators.frames import attach_by_report, stack
 from scoreloom.operators.history import CONTRACT_FIELDS, PROFILE_FIELDS, PROFILES_KEY
+from scoreloom.operators.shares import task_count
 
 _CONTRACT_PATHS = {name: field.paths[0] for name, field in CONTRACT_FIELDS.items()}
 _CONTRACT_PATHS["start_date"] = "CommonData.StartDate"
@@ -40,33 +42,49 @@ def flag_families(rows: DataFrame) -> DataFrame:
 
 def report_payloads(headers: DataFrame, counters: DataFrame, contracts: DataFrame, profiles: DataFrame) -> DataFrame:
     """`(report_id, payload, counter_rows)` for each raw header, from raw rows that have no error."""
-    values = counters.select("report_id", "path", _json(F.col("value")).alias("json"), F.lit(True).alias("is_counter"))
-    lists = _contract_lists(contracts, profiles).withColumn("is_counter", F.lit(False))
+    tasks = task_count(stack(counters, contracts, profiles), ["report_id"], weight=4)
     member = F.struct(F.split("path", r"\.").alias("keys"), "json")
-    histories = values.union(lists).groupBy("report_id")
-    histories = histories.agg(F.collect_list(member).alias("members"), F.count_if("is_counter").alias("counter_rows"))
-
-    history = using(F.sort_array(F.coalesce("members", F.array())), _nested_json)
+    values = _by_report(counters, tasks).withColumn("json", _json(F.col("value"))).groupBy("report_id")
+    values = values.agg(F.collect_list(member).alias("values"), F.count("*").alias("counter_rows"))
+    lists = _contract_lists(contracts, profiles, tasks).groupBy("report_id").agg(F.collect_list(member).alias("lists"))
+    # Spark judges their size by the files that they come from, and would broadcast far more JSON than it expects.
+    reports = attach_by_report(headers, lists.hint("merge"), values.hint("merge"))
+
+    gathered = F.concat(F.coalesce("values", F.array()), F.coalesce("lists", F.array()))
+    history = using(F.sort_array(gathered), _nested_json)
     parts = {CUSTOMER_PATH: _json(F.col("customer_id")), TIME_PATH: _json(F.col("disbursed_time"))}
     parts[HISTORY_PATH] = history
     members = (F.struct(F.lit(path.split(".")).alias("keys"), parts[path].alias("json")) for path in sorted(parts))
     payload = using(F.array(*members), _nested_json).alias("payload")
-    return headers.join(histories, "report_id", "left").select("report_id", payload, "counter_rows").fillna(0)
+    return reports.select("report_id", payload, "counter_rows").fillna(0)
+
+
+def _by_report(rows: DataFrame, tasks: int | None) -> DataFrame:
+    return rows.repartition(tasks, "report_id") if tasks else rows.repartition("report_id")
 
 
-def _contract_lists(contracts: DataFrame, profiles: DataFrame) -> DataFrame:
-    """`(report_id, path, json)` for each family. Profiles without a contract get one that holds nothing else."""
+def _contract_lists(contracts: DataFrame, profiles: DataFrame, tasks: int | None) -> DataFrame:
+    """`(report_id, path, json)` for each family. Profiles without a contract get one that holds nothing else.
+
+    Profiles are shuffled once, by report, and only then written as JSON, which is many times their size.
+    """
     types = dict(contracts.dtypes)
     fields = {
         path: finite(F.col(name)) if types[name] == "double" else F.col(name) for name, path in _CONTRACT_PATHS.items()
     }
     opened = contracts.select(*CONTRACT_ID, F.regexp_replace(_json(_record(fields)), r"\}\z", ",").alias("opening"))
-    profile = _json(_record({path: F.col(name) for name, path in _PROFILE_PATHS.items()}))
-    months = profiles.repartition("report_id").groupBy(*CONTRACT_ID).agg(F.collect_list(profile).alias("months"))
+    by_report = _by_report(stack(opened, profiles.select(*CONTRACT_ID, *_PROFILE_PATHS)), tasks)
+
+    is_profile = F.col("opening").isNull()
+    profile = F.when(is_profile, _json(_record({path: F.col(name) for name, path in _PROFILE_PATHS.items()})))
+    # A missing position matches no other, not even a missing one.
+    unplaced = (is_profile & F.col("contract_pos").isNull()).alias("unplaced")
+    positions = by_report.groupBy(*CONTRACT_ID, unplaced)
+    positions = positions.agg(F.collect_list("opening").alias("openings"), F.collect_list(profile).alias("months"))
 
     ending = F.lit(f'"{PROFILES_KEY}":'), _json_list(F.col("months")), F.lit("}")
     contract = F.struct("contract_pos", F.concat(F.coalesce("opening", F.lit("{")), *ending).alias("json"))
-    families = opened.join(months, list(CONTRACT_ID), "full").groupBy("report_id", "family")
+    families = positions.withColumn("opening", F.explode_outer("openings")).groupBy("report_id", "family")
     lists = families.agg(_json_list(F.sort_array(F.collect_list(contract))["json"]).alias("json"))
     return lists.select("report_id", F.format_string(granted_path("%s"), "family").alias("path"), "json")
 

@@ -11,7 +11,7 @@ from scoreloom.operators.frames import attach_by_report, stack
 from scoreloom.operators.history import contract_list
 from scoreloom.operators.scoring import with_score
 from scoreloom.plans.inputs import Inputs
-from scoreloom.storage import new_folder, write_table
+from scoreloom.storage import materialize, new_folder, write_table
 
 
 def export_reports(
@@ -32,9 +32,17 @@ def export_reports(
         row = F.to_json(F.struct(*inputs.raw(name).columns)).alias("row")
         return refused(rows).select(F.lit(name).alias("table"), "report_id", "error", row)
 
+    ids = stack(*(inputs.raw(name).select("report_id") for name in children)).distinct()
+    orphans = materialize(ids.join(headers, "report_id", "anti").withColumn("orphaned", F.lit(True)))
+
+    def left_out(rows: DataFrame) -> DataFrame:
+        """Reports without a usable header tend to be few, so their rows can be picked out without a shuffle."""
+        has_no_place = F.col("orphaned") | F.col("report_id").isNull() | F.col("error").isNotNull()
+        return attach_by_report(attach_by_report(rows, orphans).where(has_no_place), usable)
+
     usable = headers.select("report_id", F.lit(True).alias("usable"))
     error = F.when(F.col("usable"), F.col("error")).otherwise("no_usable_report")
-    flagged = {name: attach_by_report(rows, usable).withColumn("error", error) for name, rows in children.items()}
+    flagged = {name: left_out(rows).withColumn("error", error) for name, rows in children.items()}
     flagged["report_headers"] = inputs.headers
     write_table(stack(*(set_aside(name, rows) for name, rows in flagged.items())), output_dir, "set_aside")
 

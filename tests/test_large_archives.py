@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from scoreloom.operators.export import report_payloads
 from scoreloom.operators.shares import task_count
 from scoreloom.plans.catalog import batch_jobs
 from scoreloom.plans.inputs import Inputs
@@ -69,3 +70,8 @@ def test_roll_rates_shuffle_the_months_of_a_loan_once(spark, messy_dir, shuffle_
 
 def test_arrears_spells_shuffle_the_months_of_a_contract_once(spark, messy_dir, shuffle_keys):
     assert shuffle_keys(checked_result(spark, messy_dir, "arrears_spells")) == ["report_id, family, contract_pos"]
+
+
+def test_an_export_shuffles_its_inputs_once_and_no_gathered_json(spark, messy_dir, shuffle_keys):
+    names = "report_headers", "report_counters", "report_contracts", "report_profiles"
+    assert shuffle_keys(report_payloads(*map(Inputs(spark, messy_dir).raw, names))) == ["report_id"] * 3
