@@ -14,6 +14,7 @@ from scoreloom.operators.features import report_features
 from scoreloom.operators.frames import split_by_time
 from scoreloom.operators.pruning import KeyFilter
 from scoreloom.operators.scoring import with_score
+from scoreloom.operators.shares import in_shares
 from scoreloom.plans.inputs import Inputs
 from scoreloom.sources.merge_table import MergeTable
 from scoreloom.sources.monthly_table import MonthlyTable
@@ -90,8 +91,8 @@ def backfill_scores(
 def archive_by_step(inputs: Inputs, steps: Sequence[Sequence[date]]) -> Iterator[list[DataFrame]]:
     """For each list of as-of months: its reports, and the counters, contracts and profiles that these may need.
 
-    The archive is scanned once, and other reports' rows are dropped before any shuffle. What several steps need is
-    stored by step, so that each reads only its own.
+    The archive's values are read once, and other reports' rows are dropped before any shuffle. What several steps need
+    is stored by step, so that each reads only its own. That sorts a task's rows, so they are dealt in bounded shares.
     """
     numbers = F.lit([number for number, step in enumerate(steps) for _ in step])
     step_of = F.map_from_arrays(date_array(chain(*steps)), numbers)[month_start(F.col("as_of"))]
@@ -103,7 +104,8 @@ def archive_by_step(inputs: Inputs, steps: Sequence[Sequence[date]]) -> Iterator
     if len(steps) == 1:
         yield [reports, *children]
         return
-    staged = [materialize(rows.join(reports.select("report_id", "step"), "report_id"), "step") for rows in children]
+    report_steps = reports.select("report_id", "step")
+    staged = [materialize(in_shares(rows, ["report_id"]).join(report_steps, "report_id"), "step") for rows in children]
     for number in range(len(steps)):
         yield [rows.where(F.col("step") == number).drop("step") for rows in (reports, *staged)]
 

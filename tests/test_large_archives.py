@@ -1,6 +1,7 @@
 """Jobs that deal their rows to many tasks, tried on small tables with a very small share per task."""
 
 import re
+from datetime import date
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,6 +11,7 @@ from scoreloom.operators.export import report_payloads
 from scoreloom.operators.shares import task_count
 from scoreloom.plans.catalog import batch_jobs
 from scoreloom.plans.inputs import Inputs
+from scoreloom.plans.scoring.stored import archive_by_step
 from scoreloom.plans.sql_definitions import SqlDefinitions
 from scoreloom.sources.tables import table_path
 from scoreloom.training.selection import lookback_candidates
@@ -75,3 +77,10 @@ def test_arrears_spells_shuffle_the_months_of_a_contract_once(spark, messy_dir,
 def test_an_export_shuffles_its_inputs_once_and_no_gathered_json(spark, messy_dir, shuffle_keys):
     names = "report_headers", "report_counters", "report_contracts", "report_profiles"
     assert shuffle_keys(report_payloads(*map(Inputs(spark, messy_dir).raw, names))) == ["report_id"] * 3
+
+
+def test_a_backfill_sorts_profiles_by_step_in_tasks_of_bounded_size(spark, messy_dir, share):
+    steps = [[date(year, month, 1) for month in range(1, 13)] for year in (2024, 2025)]
+    *_, profiles = next(archive_by_step(Inputs(spark, messy_dir), steps))
+    sizes = [pq.read_metadata(path).num_rows for path in profiles.inputFiles()]
+    assert max(sizes) <= 4 * share < sum(sizes)
