@@ -45,7 +45,8 @@ def balance_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def contract_history_table(spark: SparkSession, output_dir: str) -> MergeTable:
     """One row per customer contract and month. The newest pull wins, and the values settle any tie."""
     precedence = ["process_date", "report_id", "status", "residual_amount", "utilization"]
-    return MergeTable(spark, f"{output_dir}/contract_history", ["customer_id", "contract_code", "month"], precedence)
+    contract = ["customer_id", "contract_code"]
+    return MergeTable(spark, f"{output_dir}/contract_history", [*contract, "month"], precedence, cluster_by=contract)
 
 
 def merge_contract_history(

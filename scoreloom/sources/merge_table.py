@@ -6,6 +6,7 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from scoreloom.operators.frames import keep_greatest
+from scoreloom.operators.shares import in_shares
 from scoreloom.storage import OwnFolders, list_folder, read_file, write_file, write_table
 
 _MANIFEST = "_manifest"
@@ -21,14 +22,24 @@ class MergeTable:
 
     Superseded folders that this very object wrote are removed one fold later, which gives readers time to finish. Those
     of earlier runs are never touched.
+
+    `cluster_by` names some of the keys. Rows of a large table that agree in them are shuffled and stored side by side,
+    where they compress far better than if all keys scatter them.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str], precedence: Sequence[str], fold_at: int = 16
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        precedence: Sequence[str],
+        fold_at: int = 16,
+        cluster_by: Sequence[str] = (),
     ):
         if fold_at < 2:
             raise ValueError("it takes at least two folders to fold them")
         self.spark, self.path, self.keys, self.precedence, self.fold_at = spark, path, keys, precedence, fold_at
+        self.cluster_by = cluster_by
         self._own = OwnFolders(spark, path)
 
     def exists(self) -> bool:
@@ -43,7 +54,7 @@ class MergeTable:
 
     def merge(self, batch: DataFrame) -> None:
         """Insert new keys, and update others where the batch has a greater row."""
-        tiers = self._commit(keep_greatest(batch, self.keys, self.precedence), 0, self._tiers())
+        tiers = self._commit(self._greatest(batch), 0, self._tiers())
         before, tier = set(tiers), 0
         while len(peers := [name for name in tiers if tiers[name] == tier]) >= self.fold_at:
             tier += 1
@@ -75,4 +86,7 @@ class MergeTable:
 
     def _current(self, folders: Collection[str]) -> DataFrame:
         rows = self.spark.read.parquet(*(f"{self.path}/{name}" for name in folders))
-        return rows if len(folders) == 1 else keep_greatest(rows, self.keys, self.precedence)
+        return rows if len(folders) == 1 else self._greatest(rows)
+
+    def _greatest(self, rows: DataFrame) -> DataFrame:
+        return keep_greatest(in_shares(rows, self.cluster_by) if self.cluster_by else rows, self.keys, self.precedence)

@@ -84,3 +84,7 @@ def test_a_backfill_sorts_profiles_by_step_in_tasks_of_bounded_size(spark, messy
     *_, profiles = next(archive_by_step(Inputs(spark, messy_dir), steps))
     sizes = [pq.read_metadata(path).num_rows for path in profiles.inputFiles()]
     assert max(sizes) <= 4 * share < sum(sizes)
+
+
+def test_the_merged_history_keeps_the_months_of_a_contract_together(spark, messy_dir, shuffle_keys):
+    assert shuffle_keys(checked_result(spark, messy_dir, "merge_contract_history")) == ["customer_id, contract_code"]
