@@ -13,6 +13,7 @@ from scoreloom.llm.kernels.arrays import (
     find_sorted,
     mix,
     ranges,
+    regroup,
     run_heads,
     run_offsets,
     stable_order,
@@ -26,6 +27,7 @@ FRAGMENTS = (
     "block long, route long, bytes binary, first_doc long, last_doc long, "
     "places array<struct<doc_id: long, text_key: long, start: long>>"
 )
+PARTS = "fragment binary, offset long, route long, bytes binary, first_doc long, last_doc long"
 RUNS = "digest binary, start long, stop long, first_doc long"
 SPANS = "doc_id long, text_key long, spans array<struct<start: long, stop: long>>"
 
@@ -33,6 +35,8 @@ _NO_ROUTE = -1
 _SECTIONS = 256
 _FRAGMENT_WINDOWS = 4096
 _CACHED_WINDOWS = 1 << 15
+_BYTES_PER_CUT = 1 << 18
+_ANCHOR_BUCKETS = 1 << 31
 _NO_DOC = np.iinfo(np.int64).max
 _DIGEST = np.dtype("V20")
 
@@ -130,6 +134,24 @@ def cut_fragments(block: pa.Table, replies: pa.Table, width: int, n_buckets: int
     )
 
 
+def cut_at_anchors(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    """Cut fragments into parts whose windows have one anchor, which is the part's route."""
+    for fragments in regroup(batches, "bytes", _BYTES_PER_CUT):
+        texts = Ragged.of_binary(fragments["bytes"])
+        anchors, starts, stops, rows = _stretches(texts, width, _ANCHOR_BUCKETS)
+        lengths = stops - starts + width - 1
+        yield pa.record_batch(
+            {
+                "fragment": fragments["digest"].take(rows).combine_chunks(),
+                "offset": starts - texts.offsets[rows],
+                "route": anchors,
+                "bytes": Ragged.of_lengths(texts.values[ranges(starts, lengths)], lengths).to_binary(),
+                "first_doc": fragments["first_doc"].to_numpy()[rows],
+                "last_doc": fragments["last_doc"].to_numpy()[rows],
+            }
+        )
+
+
 def first_holders(batches: Iterator[pa.RecordBatch], width: int, workspace: Workspace) -> Iterator[pa.RecordBatch]:
     """Sort the suffixes of a shard's fragments, to find the first document that holds each window.
 

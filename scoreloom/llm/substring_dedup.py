@@ -10,11 +10,13 @@ are dealt to shards in such a way that equal ones always meet:
 2. Each shared anchor is routed by the place where it first occurs. Neighbouring windows of a copied passage thus
    travel together as one *fragment*, and equal fragments are merged before they are sorted.
 3. An anchor that very many documents hold gets a route of its own. If a route still has more than a shard's worth of
-   fragments, they are taken apart into single windows, which are merged in turn and routed by their own hash.
+   fragments, they are cut wherever the anchor changes, merged in turn and routed by anchor. Near copies share most of
+   these parts. Only the parts of an anchor that is still too heavy are taken apart into single windows.
 4. Each shard's suffixes are sorted by external induced sorting. Common prefixes of `width` bytes mark equal
    windows, which gives each window its first document. Every removal is decided by that.
 """
 
+from collections.abc import Callable, Sequence
 from urllib.parse import urlparse
 
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
@@ -38,6 +40,9 @@ from scoreloom.llm.runtime import MOST_TASKS, Store, deal_to_tasks, interim_tabl
 from scoreloom.llm.spans import NO_SPANS, outside_spans, span
 from scoreloom.storage import materialize, qualified, shared_folder
 
+# Given distinct fragments and the width, their `repeats.PARTS`. Equal windows get equal routes.
+_Cut = Callable[[DataFrame, int], DataFrame]
+
 
 def repeated_spans(
     docs: DataFrame,
@@ -65,9 +70,8 @@ def repeated_spans(
     docs = docs.where(F.col("doc_id").isNotNull())
     n_blocks = count_blocks(docs, block_bytes)
     with interim_tables(spark) as store:
-        fragments = _fragments(docs, width, n_blocks, common_from)
-        fragments = store(fragments.withColumns({"digest": digest("bytes"), "size": F.length("bytes")}))
-        runs = store(_first_holders(fragments, width, shard_bytes, workspace, store))
+        fragments = store(_with_digest_and_size(_fragments(docs, width, n_blocks, common_from)))
+        runs = _first_holders(fragments, width, shard_bytes, workspace, store, [_cut_at_anchors, _cut_into_windows])
         answered = fragments.select("block", "digest", "places").join(runs, "digest").drop("digest")
         by_block = deal_to_tasks(answered, "block", n_blocks).groupBy("block")
         return materialize(by_block.applyInArrow(lambda rows: repeats.merge_spans(rows, width), repeats.SPANS))
@@ -117,27 +121,49 @@ def _fragments(docs: DataFrame, width: int, n_blocks: int, common_from: int) ->
     )
 
 
-def _first_holders(fragments: DataFrame, width: int, shard_bytes: int, workspace: Workspace, store: Store) -> DataFrame:
-    """Steps 3 and 4: `(digest, runs)`, the runs of each distinct fragment's windows that have one first document."""
+def _first_holders(
+    fragments: DataFrame, width: int, shard_bytes: int, workspace: Workspace, store: Store, cuts: Sequence[_Cut]
+) -> DataFrame:
+    """Steps 3 and 4: `(digest, runs)`, the runs of each distinct fragment's windows that have one first document.
+
+    The fragments of overloaded routes share no window with the others. Their parts by the first of the `cuts` are
+    therefore judged on their own, in the same way.
+    """
     holders = F.min("first_doc").alias("first_doc"), F.max("last_doc").alias("last_doc")
     loads = store(fragments.groupBy("route").agg(F.sum("size").alias("load")))
-    overloaded = store(loads.where(F.col("load") > shard_bytes).select("route"))
-    crowded = fragments.join(overloaded, "route", "semi").groupBy("digest", "bytes").agg(*holders)
-    crowded = crowded.withColumn("offset", F.explode(F.sequence(F.lit(0), F.length("bytes") - width)))
-    windows = store(crowded.withColumn("bytes", F.substring("bytes", F.col("offset") + 1, width)))
-    singles = windows.groupBy("bytes").agg(*holders)
-    singles = singles.withColumns({"route": F.xxhash64("bytes"), "digest": digest("bytes")})
-
-    pieces = fragments.join(overloaded, "route", "anti").select(singles.columns).union(singles)
-    total = loads.where(F.col("load") <= shard_bytes).select("load").union(singles.select(F.lit(width)))
-    n_shards = share_count(pieces.sparkSession, total.agg(F.sum("load")).first()[0], shard_bytes)
+    too_heavy = F.col("load") > shard_bytes if cuts else F.lit(False)
+    n_overloaded, total = loads.agg(F.count_if(too_heavy), F.sum(F.when(~too_heavy, F.col("load")))).first()
+    overloaded = store(loads.where(too_heavy).select("route"))
+
+    pieces = fragments.join(overloaded, "route", "anti")
+    n_shards = share_count(pieces.sparkSession, total, shard_bytes)
     shards = pieces.repartition(min(n_shards, MOST_TASKS), "route").groupBy("route", "digest", "bytes").agg(*holders)
     runs = store(shards.mapInArrow(lambda shard: repeats.first_holders(shard, width, workspace), repeats.RUNS))
 
-    origins = windows.select(F.col("digest").alias("fragment"), "offset", digest("bytes").alias("digest"))
-    reassembled = origins.join(runs, "digest").select("fragment", "offset", F.col("offset") + 1, "first_doc")
-    run = F.struct("start", "stop", "first_doc")
-    return runs.union(reassembled).groupBy("digest").agg(F.collect_list(run).alias("runs"))
+    if n_overloaded:
+        crowded = fragments.join(overloaded, "route", "semi").groupBy("digest", "bytes").agg(*holders)
+        parts = store(cuts[0](crowded, width))
+        merged = store(_with_digest_and_size(parts.groupBy("route", "bytes").agg(*holders)))
+        judged = _first_holders(merged, width, shard_bytes, workspace, store, cuts[1:])
+        origins = parts.select("fragment", "offset", digest("bytes").alias("digest"))
+        found = origins.join(judged, "digest").select("fragment", "offset", F.inline("runs"))
+        start, stop = (F.col("offset") + F.col(name) for name in ("start", "stop"))
+        runs = runs.union(found.select("fragment", start, stop, "first_doc"))
+    return store(runs.groupBy("digest").agg(F.collect_list(F.struct("start", "stop", "first_doc")).alias("runs")))
+
+
+def _with_digest_and_size(fragments: DataFrame) -> DataFrame:
+    return fragments.withColumns({"digest": digest("bytes"), "size": F.length("bytes")})
+
+
+def _cut_at_anchors(fragments: DataFrame, width: int) -> DataFrame:
+    return fragments.mapInArrow(lambda batches: repeats.cut_at_anchors(batches, width), repeats.PARTS)
+
+
+def _cut_into_windows(fragments: DataFrame, width: int) -> DataFrame:
+    starts = fragments.withColumn("offset", F.explode(F.sequence(F.lit(0), F.length("bytes") - width)))
+    windows = starts.withColumn("bytes", F.substring("bytes", F.col("offset") + 1, width))
+    return windows.withColumn("route", F.xxhash64("bytes")).withColumnRenamed("digest", "fragment")
 
 
 def _whole_characters(data: Column, found: Column) -> Column:

@@ -6,12 +6,14 @@ from collections import Counter
 from itertools import groupby, pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from scoreloom.llm.kernels.induced_sort import suffix_array
+from scoreloom.llm.kernels.repeats import cut_at_anchors
 from scoreloom.llm.kernels.spill import BucketQueue, Workspace
 from scoreloom.llm.substring_dedup import attach_spans, kept_bytes, remove_repeats, repeated_spans
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose
@@ -90,6 +92,21 @@ def test_exactly_the_repeated_bytes_are_found(spark, width, options):
     assert Counter(map(tuple, results)) == brute_force(ROWS, width)
 
 
+def test_near_copies_are_cut_into_far_fewer_parts_than_windows_and_equal_windows_still_meet():
+    texts = [edited(prose("near", 200), position).encode() for position in range(40)]
+    digests, ids = [bytes([n]) for n in range(40)], list(range(40))
+    fragments = pa.record_batch({"digest": digests, "bytes": texts, "first_doc": ids, "last_doc": ids})
+    parts = pa.Table.from_batches(cut_at_anchors([fragments], 50)).to_pylist()
+    windows = [
+        (part["first_doc"], part["offset"] + at, part["bytes"][at : at + 50], part["route"])
+        for part in parts
+        for at in range(len(part["bytes"]) - 49)
+    ]
+    expected = [(n, at, text[at : at + 50]) for n, text in enumerate(texts) for at in range(len(text) - 49)]
+    assert [window[:3] for window in windows] == expected and len(parts) < len(windows) / 5
+    assert len({window[2:] for window in windows}) == len({window[2] for window in windows})
+
+
 def test_removal_keeps_columns_and_whole_characters_and_drops_emptied_documents(spark):
     docs = documents(spark, [(1, TEXTS[-2]), (2, TEXTS[-1]), (3, TEXTS[-2]), (4, None), (5, ""), (None, TEXTS[-2])])
     cleaned = remove_repeats(docs)
