@@ -13,7 +13,8 @@ from scoreloom.llm.kernels.arrays import Ragged
 from scoreloom.llm.kernels.bm25 import Bm25Index, CorpusStatistics, SeedIndex, retrieval_order, term_weights
 from scoreloom.llm.kernels.chains import cut_chains, grow_chains
 from scoreloom.llm.packing import pack_documents, training_sequences
-from scoreloom.llm.retrieval import _collect
+from scoreloom.llm.retrieval import ShardedIndex, _collect, _shard_hits
+from scoreloom.llm.runtime import interim_tables, ship_library
 from scoreloom.llm.tokenizer_files import WORD_LEVEL, tokenizer_path
 from tests.llm.corpus import ODD_TEXTS, documents, ids_in, library_ids, prose
 from tests.support import rows_of
@@ -60,6 +61,46 @@ def test_scoring_long_documents_never_holds_all_their_postings_at_once():
     assert scores[:, 0] == pytest.approx([weights[:1000].sum() * (n % 16 == 0) for n in range(1024)], rel=1e-4)
 
 
+def test_documents_are_scored_only_for_seeds_whose_floor_they_could_reach(monkeypatch):
+    monkeypatch.setattr("scoreloom.llm.kernels.bm25._SEEDS_PER_GROUP", 1)
+    terms, weights = term_weights(*indexed([[0, *range(1, 4)], [0], [0, *range(4, 40)], [0], [0]]))
+    index, computed = SeedIndex(terms.take(np.array([0, 2])), 40), []
+    floors = index.scores(terms, weights).max(axis=1) * 0.99
+
+    def counted(*arguments):
+        scores = SeedIndex.scores(index, *arguments)
+        computed.append(np.count_nonzero(scores))
+        return scores
+
+    monkeypatch.setattr(index, "scores", counted)
+    (hits,) = _shard_hits(index, floors, terms, Ragged(weights, terms.offsets), 0, np.zeros(5, bool))
+    assert [(~hits.row(seed)).astype(np.uint32).tolist() for seed in range(2)] == [[0], [2]]
+    assert computed == [3]
+
+
+@pytest.mark.parametrize("depth", [1, 20, 3000])
+def test_floors_lose_no_neighbour_and_copies_tie_in_every_shard(spark, monkeypatch, depth):
+    draw, seeds = np.random.default_rng(5), np.arange(0, 3000, 5)
+    docs = [np.minimum(draw.zipf(1.2, draw.integers(1, 80)), 900).tolist() for _ in range(3000)]
+    docs[::2] = [list(range(1, 30))] * 1500
+    tokens, corpus = indexed(docs)
+    used = draw.random(3000) < 0.05
+    used[seeds] = True
+    monkeypatch.setattr("scoreloom.llm.retrieval._HITS_PER_SEARCH", depth * len(seeds))
+    ship_library(spark)
+    rows = spark.createDataFrame(pa.table({"task": [0] * 3000, "row": range(3000), "terms": tokens.to_binary()}))
+    with interim_tables(spark) as store:
+        found = ShardedIndex(rows.coalesce(1), corpus, tokens.values.dtype, 80_000, store).search(seeds, used)
+
+    whole, unused = Bm25Index(tokens, corpus), np.flatnonzero(~used)
+    for seed, neighbours in zip(seeds, found, strict=True):
+        scores, copies = whole.scores(seed), neighbours[neighbours % 2 == 0]
+        assert min(depth, 16) <= len(np.intersect1d(neighbours, unused)) == len(neighbours) <= depth
+        best = np.sort(scores[unused])[::-1][: len(neighbours)]
+        np.testing.assert_allclose(scores[neighbours], best, rtol=1e-5, atol=1e-4)
+        assert copies.tolist() == unused[unused % 2 == 0][: len(copies)].tolist()
+
+
 def test_a_search_hands_large_rows_to_python_one_at_a_time(spark):
     def sizes(batches):
         return (pa.record_batch({"rows": [batch.num_rows]}) for batch in batches)
