@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from scoreloom.operators.export import report_payloads
+from scoreloom.operators.features import feature_months
 from scoreloom.operators.shares import task_count
 from scoreloom.plans.catalog import batch_jobs
 from scoreloom.plans.inputs import Inputs
@@ -18,6 +19,9 @@ from scoreloom.training.selection import lookback_candidates
 from tests.support import assert_same_table, duckdb_over, session_settings
 
 ALL_KEYS = "spark.sql.requireAllClusterKeysForCoPartition"
+JOBS_ON_FEATURES = [
+    "bin_performance",
+]
 
 
 @pytest.fixture(autouse=True)
@@ -60,6 +64,19 @@ def test_features_come_from_tasks_of_bounded_size_that_hold_whole_reports(spark,
         checked_result(spark, messy_dir, "build_features")
 
 
+@pytest.mark.parametrize("name", JOBS_ON_FEATURES)
+def test_jobs_on_features_roll_up_months_in_tasks_of_bounded_size(spark, messy_dir, share, monkeypatch, name):
+    sizes = []
+
+    def measured(profiles):
+        sizes.extend(size for _, size in profiles.groupBy(F.spark_partition_id()).count().collect())
+        return feature_months(profiles)
+
+    monkeypatch.setattr("scoreloom.operators.features.feature_months", measured)
+    batch_jobs()[name](spark, messy_dir)
+    assert max(sizes) <= share < sum(sizes)
+
+
 def test_candidates_of_dealt_profiles_need_no_further_shuffle(spark, messy_dir, shuffle_keys):
     profiles = Inputs(spark, messy_dir).enriched_profiles
     assert shuffle_keys(lookback_candidates(profiles, dealt_by_report=True)) == shuffle_keys(profiles)
