@@ -21,6 +21,7 @@ from tests.support import assert_same_table, duckdb_over, session_settings
 ALL_KEYS = "spark.sql.requireAllClusterKeysForCoPartition"
 JOBS_ON_FEATURES = [
     "bin_performance",
+    "build_features",
 ]
 
 
