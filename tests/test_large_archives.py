@@ -22,6 +22,7 @@ ALL_KEYS = "spark.sql.requireAllClusterKeysForCoPartition"
 JOBS_ON_FEATURES = [
     "bin_performance",
     "build_features",
+    "calibrate_scores",
 ]
 
 
