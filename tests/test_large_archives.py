@@ -23,6 +23,7 @@ JOBS_ON_FEATURES = [
     "bin_performance",
     "build_features",
     "calibrate_scores",
+    "challenger_swap_sets",
 ]
 
 
