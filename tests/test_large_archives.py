@@ -25,6 +25,7 @@ JOBS_ON_FEATURES = [
     "calibrate_scores",
     "challenger_swap_sets",
     "customer_lookback",
+    "cutoff_table",
 ]
 
 
