@@ -26,6 +26,7 @@ JOBS_ON_FEATURES = [
     "challenger_swap_sets",
     "customer_lookback",
     "cutoff_table",
+    "feature_ablation",
 ]
 
 
