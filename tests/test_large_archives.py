@@ -27,6 +27,7 @@ JOBS_ON_FEATURES = [
     "customer_lookback",
     "cutoff_table",
     "feature_ablation",
+    "feature_coverage",
 ]
 
 
