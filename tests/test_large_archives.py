@@ -28,6 +28,7 @@ JOBS_ON_FEATURES = [
     "cutoff_table",
     "feature_ablation",
     "feature_coverage",
+    "feature_points",
 ]
 
 
