@@ -29,6 +29,7 @@ JOBS_ON_FEATURES = [
     "feature_ablation",
     "feature_coverage",
     "feature_points",
+    "feature_quantiles",
 ]
 
 
