@@ -30,6 +30,7 @@ JOBS_ON_FEATURES = [
     "feature_coverage",
     "feature_points",
     "feature_quantiles",
+    "feature_stability",
 ]
 
 
