@@ -31,6 +31,7 @@ JOBS_ON_FEATURES = [
     "feature_points",
     "feature_quantiles",
     "feature_stability",
+    "fit_bins",
 ]
 
 
