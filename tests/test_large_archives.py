@@ -32,6 +32,7 @@ JOBS_ON_FEATURES = [
     "feature_quantiles",
     "feature_stability",
     "fit_bins",
+    "fit_coefficients",
 ]
 
 
