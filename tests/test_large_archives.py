@@ -33,6 +33,7 @@ JOBS_ON_FEATURES = [
     "feature_stability",
     "fit_bins",
     "fit_coefficients",
+    "gini_interval",
 ]
 
 
