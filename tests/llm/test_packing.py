@@ -78,6 +78,16 @@ def test_documents_are_scored_only_for_seeds_whose_floor_they_could_reach(monkey
     assert computed == [3]
 
 
+def test_seeds_that_no_document_of_a_block_needs_get_no_scores():
+    draw = np.random.default_rng(6)
+    terms, weights = term_weights(*indexed([np.minimum(draw.zipf(1.2, 40), 900).tolist() for _ in range(1000)]))
+    index, block = SeedIndex(terms, 901), terms.take(np.arange(50))
+    weights = weights[: len(block.values)]
+    scores = index.scores(block, weights, np.full(50, 200))
+    assert 200 <= len(scores) <= 256
+    np.testing.assert_allclose(scores[:200], index.scores(block, weights)[:200], rtol=1e-5)
+
+
 @pytest.mark.parametrize("depth", [1, 20, 3000])
 def test_floors_lose_no_neighbour_and_copies_tie_in_every_shard(spark, monkeypatch, depth):
     draw, seeds = np.random.default_rng(5), np.arange(0, 3000, 5)
@@ -167,6 +177,21 @@ def test_a_seed_gets_its_best_unused_neighbours_from_all_shards(spark, monkeypat
     assert not unused
 
 
+def test_the_index_stays_on_the_executors_until_the_last_search_is_done(spark, monkeypatch, capsys):
+    passes = []
+
+    def explained(rows):
+        passes.append(rows)
+        rows.explain()
+        return _collect(rows)
+
+    monkeypatch.setattr("scoreloom.llm.retrieval._collect", explained)
+    pack_documents(documents(spark, ON_TOPIC[:24]), tokenizer_path(WORD_LEVEL), WINDOW, shard_tokens=150)
+    assert capsys.readouterr().out.count("InMemoryTableScan") == len(passes) > 3
+    passes[-1].select("*").explain()
+    assert "InMemoryTableScan" not in capsys.readouterr().out
+
+
 @pytest.mark.parametrize("n_chains", [1, 7, 100])
 def test_chains_that_want_the_same_neighbours_still_give_every_token_one_place(n_chains):
     lengths = np.random.default_rng(4).integers(1, 20, 60)
