@@ -13,7 +13,7 @@ from scoreloom.functions.columns import using
 from scoreloom.operators.envelope import CUSTOMER_PATH, HISTORY_PATH, TIME_PATH
 from scoreloom.operators.frames import attach_by_report, stack
 from scoreloom.operators.history import CONTRACT_FIELDS, PROFILE_FIELDS, PROFILES_KEY
-from scoreloom.operators.shares import task_count
+from scoreloom.operators.shares import deal, task_count
 
 _CONTRACT_PATHS = {name: field.paths[0] for name, field in CONTRACT_FIELDS.items()}
 _CONTRACT_PATHS["start_date"] = "CommonData.StartDate"
@@ -21,8 +21,18 @@ _PROFILE_PATHS = dict(zip(("ref_year", "ref_month"), PROFILE_FIELDS["month"].pat
 _PROFILE_PATHS |= {name: field.paths[0] for name, field in PROFILE_FIELDS.items() if name != "month"}
 
 
-def flag_counters(counters: DataFrame) -> DataFrame:
-    """Add an `error` to the raw counters for which a JSON object has no place."""
+def payload_tasks(counters: DataFrame, contracts: DataFrame, profiles: DataFrame) -> int | None:
+    """To how many tasks an export deals these raw rows by report, unless that is left to Spark."""
+    shares = task_count(stack(counters, contracts, profiles), ["report_id"], weight=4)
+    # Each sort is still full while the next one fills, so a task holds its rows twice and takes half a share.
+    return 2 * shares if shares else None
+
+
+def flag_counters(counters: DataFrame, tasks: int | None = None) -> DataFrame:
+    """Add an `error` to the raw counters for which a JSON object has no place.
+
+    Given the `payload_tasks`, the counters are sorted in the very tasks that then gather them.
+    """
     keys, inside = F.split("path", r"\."), F.concat("path", F.lit("."))
     # In the order of their keys, whatever lies below a path comes right after it.
     following = F.lead("path").over(Window.partitionBy("report_id").orderBy(keys, "value"))
@@ -32,7 +42,7 @@ def flag_counters(counters: DataFrame) -> DataFrame:
         .when(following.startswith(inside), "counter_below")
         .when(following == F.col("path"), "repeated_path")
     )
-    return counters.withColumn("error", error)
+    return deal(counters, ["report_id"], tasks).withColumn("error", error)
 
 
 def flag_families(rows: DataFrame) -> DataFrame:
@@ -40,13 +50,17 @@ def flag_families(rows: DataFrame) -> DataFrame:
     return rows.withColumn("error", F.when(F.col("family").isin(*FAMILIES), None).otherwise("unknown_family"))
 
 
-def report_payloads(headers: DataFrame, counters: DataFrame, contracts: DataFrame, profiles: DataFrame) -> DataFrame:
-    """`(report_id, payload, counter_rows)` for each raw header, from raw rows that have no error."""
-    tasks = task_count(stack(counters, contracts, profiles), ["report_id"], weight=4)
+def report_payloads(
+    headers: DataFrame, counters: DataFrame, contracts: DataFrame, profiles: DataFrame, tasks: int | None = None
+) -> DataFrame:
+    """`(report_id, payload, counter_rows)` for each raw header, from raw rows that have no error.
+
+    Pass the `payload_tasks` of large tables, so that the memory of a task does not grow with them.
+    """
     member = F.struct(F.split("path", r"\.").alias("keys"), "json")
     values = _by_report(counters, tasks).withColumn("json", _json(F.col("value"))).groupBy("report_id")
     values = values.agg(F.collect_list(member).alias("values"), F.count("*").alias("counter_rows"))
-    lists = _contract_lists(contracts, profiles, tasks).groupBy("report_id").agg(F.collect_list(member).alias("lists"))
+    lists = _contract_lists(contracts, profiles, tasks)
     # Spark judges their size by the files that they come from, and would broadcast far more JSON than it expects.
     reports = attach_by_report(headers, lists.hint("merge"), values.hint("merge"))
 
@@ -64,9 +78,10 @@ def _by_report(rows: DataFrame, tasks: int | None) -> DataFrame:
 
 
 def _contract_lists(contracts: DataFrame, profiles: DataFrame, tasks: int | None) -> DataFrame:
-    """`(report_id, path, json)` for each family. Profiles without a contract get one that holds nothing else.
+    """Per report, `lists` with a `(keys, json)` for each family. Profiles without a contract get an empty one.
 
-    Profiles are shuffled once, by report, and only then written as JSON, which is many times their size.
+    Profiles are shuffled once, by report, and only then written as JSON, which is many times their size. Every
+    aggregation sorts all that JSON twice, so the families are gathered side by side in a single one.
     """
     types = dict(contracts.dtypes)
     fields = {
@@ -84,9 +99,14 @@ def _contract_lists(contracts: DataFrame, profiles: DataFrame, tasks: int | None
 
     ending = F.lit(f'"{PROFILES_KEY}":'), _json_list(F.col("months")), F.lit("}")
     contract = F.struct("contract_pos", F.concat(F.coalesce("opening", F.lit("{")), *ending).alias("json"))
-    families = positions.withColumn("opening", F.explode_outer("openings")).groupBy("report_id", "family")
-    lists = families.agg(_json_list(F.sort_array(F.collect_list(contract))["json"]).alias("json"))
-    return lists.select("report_id", F.format_string(granted_path("%s"), "family").alias("path"), "json")
+
+    def listed(family: str) -> Column:
+        found = F.collect_list(F.when(F.col("family") == family, contract))
+        keys, json = F.lit(granted_path(family).split(".")), _json_list(F.sort_array(found)["json"])
+        return F.when(F.size(found) > 0, F.struct(keys.alias("keys"), json.alias("json")))
+
+    reports = positions.withColumn("opening", F.explode_outer("openings")).groupBy("report_id")
+    return reports.agg(F.array_compact(F.array(*map(listed, FAMILIES))).alias("lists"))
 
 
 def _nested_json(members: Column) -> Column:

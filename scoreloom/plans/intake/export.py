@@ -1,12 +1,14 @@
 """From the flat archive back to JSON reports."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoreloom.definitions import CHAMPION
 from scoreloom.operators.document_features import with_document_features
 from scoreloom.operators.envelope import accepted, parse_requests, refused
-from scoreloom.operators.export import flag_counters, flag_families, report_payloads
+from scoreloom.operators.export import flag_counters, flag_families, payload_tasks, report_payloads
 from scoreloom.operators.frames import attach_by_report, stack
 from scoreloom.operators.history import contract_list
 from scoreloom.operators.scoring import with_score
@@ -25,8 +27,10 @@ def export_reports(
     inputs, output_dir = Inputs(spark, data_dir), output_dir or new_folder(spark, "export_reports")
     scorecard, headers = inputs.scorecard(model_name), accepted(inputs.headers)
     flags = {"report_counters": flag_counters, "report_contracts": flag_families, "report_profiles": flag_families}
+    tasks = payload_tasks(*map(inputs.raw, flags))
+    flags["report_counters"] = partial(flag_counters, tasks=tasks)
     children = {name: flag(inputs.raw(name)) for name, flag in flags.items()}
-    payloads = write_table(report_payloads(headers, *map(accepted, children.values())), output_dir, "payloads")
+    payloads = write_table(report_payloads(headers, *map(accepted, children.values()), tasks), output_dir, "payloads")
 
     def set_aside(name: str, rows: DataFrame) -> DataFrame:
         row = F.to_json(F.struct(*inputs.raw(name).columns)).alias("row")

@@ -1,5 +1,6 @@
 """Jobs that deal their rows to many tasks, tried on small tables with a very small share per task."""
 
+import json
 import re
 from datetime import date
 
@@ -12,11 +13,13 @@ from scoreloom.operators.features import feature_months
 from scoreloom.operators.shares import task_count
 from scoreloom.plans.catalog import batch_jobs
 from scoreloom.plans.inputs import Inputs
+from scoreloom.plans.intake.export import export_reports
 from scoreloom.plans.scoring.stored import archive_by_step
 from scoreloom.plans.sql_definitions import SqlDefinitions
 from scoreloom.sources.tables import table_path
 from scoreloom.training.selection import lookback_candidates
-from tests.support import assert_same_table, duckdb_over, session_settings
+from tests.builders import AS_OF, archive_of, write_tables
+from tests.support import assert_same_table, duckdb_over, rows_of, session_settings
 
 ALL_KEYS = "spark.sql.requireAllClusterKeysForCoPartition"
 JOBS_ON_FEATURES = [
@@ -109,6 +112,50 @@ def test_an_export_shuffles_its_inputs_once_and_no_gathered_json(spark, messy_di
     assert shuffle_keys(report_payloads(*map(Inputs(spark, messy_dir).raw, names))) == ["report_id"] * 3
 
 
+def test_an_export_sorts_only_in_tasks_of_bounded_size_and_gathers_each_report_once(
+    spark, messy_dir, share, monkeypatch, capsys
+):
+    plans = {}
+
+    def explained(rows, _folder, name):
+        rows.explain()
+        plans[name] = capsys.readouterr().out
+        return rows
+
+    monkeypatch.setattr("scoreloom.plans.intake.export.write_table", explained)
+    export_reports(spark, messy_dir)
+    names = "report_counters", "report_contracts", "report_profiles"
+    rows = sum(pq.read_metadata(table_path(messy_dir, name)).num_rows for name in names)
+    tasks = re.findall(r"Exchange hashpartitioning\(report_id#\d+L, (\d+)\)", plans["payloads"])
+    assert len(tasks) == 3 and all(rows / int(count) <= share / 8 for count in tasks)
+    assert plans["payloads"].count("functions=[partial_collect_list") == 3
+    below_window = plans["set_aside"].partition("Window")[2]
+    assert re.findall(r"Exchange hashpartitioning\(.*, (\d+)\)", below_window)[0] == tasks[0]
+
+
+@pytest.mark.parametrize("rows_per_task", [32, 1 << 20])
+def test_an_export_keeps_repeated_and_unplaced_rows_however_it_is_dealt(spark, tmp_path, monkeypatch, rows_per_task):
+    monkeypatch.setattr("scoreloom.operators.shares.ROWS_PER_TASK", rows_per_task)
+    archive = archive_of([{}] * 2, [(n, "C1", AS_OF, date(2025, 3, 17)) for n in (0, 1, 1)])
+    card, loan = ({"report_id": 0, "family": family} for family in ("Cards", "Instalments"))
+    archive["report_counters"] = [(0, "A", "1"), (0, "A", "1"), (0, "B", None), (None, "A", "1")]
+    archive["report_contracts"] = [card | {"contract_pos": position} for position in (1, 1, None)]
+    archive["report_profiles"] = [card | {"contract_pos": 1}] * 3 + [card, card, loan, {"report_id": 0}, {}]
+
+    result = export_reports(spark, write_tables(tmp_path, **archive), str(tmp_path / "out"))
+    exported = rows_of(result, "report_id", "counter_rows", "contract_rows", "profile_rows", "payload")
+    assert [row[:4] for row in exported] == [(0, 2, 5, 9), (1, 0, 0, 0), (1, 0, 0, 0)]
+    families = json.loads(exported[0][4])["pcb_info"]["pcb_output"]["CI_Req_Output"]["CreditHistory"]["Contract"]
+    months = {name: [len(one["Profiles"]) for one in lists["GrantedContract"]] for name, lists in families.items()}
+    assert months == {"Cards": [0, 2, 3, 3], "Instalments": [1]}
+    assert rows_of(spark.read.parquet(str(tmp_path / "out" / "set_aside")), "table", "error") == [
+        ("report_counters", "no_usable_report"),
+        ("report_counters", "repeated_path"),
+        ("report_profiles", "no_usable_report"),
+        ("report_profiles", "unknown_family"),
+    ]
+
+
 def test_a_backfill_sorts_profiles_by_step_in_tasks_of_bounded_size(spark, messy_dir, share):
     steps = [[date(year, month, 1) for month in range(1, 13)] for year in (2024, 2025)]
     *_, profiles = next(archive_by_step(Inputs(spark, messy_dir), steps))
