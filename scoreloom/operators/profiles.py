stream_profile_features: join in tasks that grow with the archive

Symptom: A stream keeps its first number of partitions, so each joining task held more as the tables grew, until it had to spill.
Evidence: On 8.1 million profiles the contract join ran in 12 tasks of up to 130 MB, each holding its sorted profiles, its sorted contracts and a 156-value partial state per report.
Fix: Deal the reports and contracts to a number of tasks that follows their row count, and hash each task's contracts so that profiles pass that join without a sort. Small tables and those with a hot key keep the earlier plan.
Effect: at 1 GB of input CPU 2187 -> 2223 s, shuffle 7.51 -> 7.87 GB, spill 0.27 -> 0.00 GB, read 2.28 -> 2.34 GB, longest task 25 -> 25 s, peak JVM execution memory of a task 973 -> 552 MB; at 6 GB of input CPU 14005 -> 13588 s, shuffle 51.12 -> 53.66 GB, spill 35.11 -> 20.63 GB, read 13.77 -> 14.09 GB, longest task 215 -> 230 s, peak JVM execution memory of a task 2875 -> 2922 MB; with hot keys, at 1 GB of input CPU 2137 -> 2292 s, shuffle 7.42 -> 7.67 GB, spill 0.14 -> 0.00 GB, read 2.48 -> 2.53 GB, longest task 23 -> 24 s, peak JVM execution memory of a task 1141 -> 552 MB.

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from scoreloom.definitions import CONTRACT_ID, FRESH_MONTHS
 from scoreloom.functions.credit import is_stale, monthly_payment
 from scoreloom.functions.periods import month_lag
-from scoreloom.operators.shares import deal
+from scoreloom.operators.frames import stack
+from scoreloom.operators.shares import deal, task_count
 
 _CONTRACT_ATTRIBUTES = ("contract_code", "financing_type", "last_update", "credit_limit")
 _JOINS_NEED_ALL_KEYS = "spark.sql.requireAllClusterKeysForCoPartition"
@@ -57,6 +58,24 @@ def join_profiles(
     return attach_contracts(dated, contracts, also_on=also_on)
 
 
+def dealt_for_stream(
+    reports: DataFrame, contracts: DataFrame, also_on: Sequence[str], weight: int
+) -> tuple[DataFrame, DataFrame]:
+    """The reports and contracts, dealt so that `join_profiles` joins a stream to them in tasks of bounded size.
+
+    A stream cannot be counted and keeps its first number of partitions, but Spark shuffles it to match these tables.
+    Each of their rows counts as `weight` narrow ones. A task's contracts are then few enough to be hashed, and the
+    profiles pass them without a sort. Small tables, and those with a hot key, are left to Spark.
+    """
+    settings, by_report = contracts.sparkSession.conf, ["report_id", *also_on]
+    by_contract = [*CONTRACT_ID, *also_on] if settings.get(_JOINS_NEED_ALL_KEYS).lower() == "true" else by_report
+    tasks = task_count(stack(reports.select(by_report), contracts.select(by_contract)), by_contract, weight)
+    if not tasks:
+        return reports, contracts
+    tasks = max(tasks, int(settings.get("spark.sql.shuffle.partitions")))
+    return deal(reports, by_report, tasks), deal(contracts, by_contract, tasks).hint("shuffle_hash")
+
+
 def flag_stale(rows: DataFrame, fresh_months: int = FRESH_MONTHS) -> DataFrame:
     """Add `update_lag`, from `last_update` to `process_date`, and `stale` if that is unknown or too long."""
     days = F.col("last_update"), F.col("process_date")

@@ -1,5 +1,7 @@
 """Keeping features current while monthly profiles arrive piecemeal."""
 
+from functools import cached_property
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -11,10 +13,13 @@ from scoreloom.functions.credit import is_card, is_overdraft, is_paying_loan
 from scoreloom.functions.periods import month_index, month_lag, window_width
 from scoreloom.operators.cleaning import clean_profiles
 from scoreloom.operators.features import model_aggregates, model_profiles, per_report
+from scoreloom.operators.profiles import dealt_for_stream
 from scoreloom.streaming.job import BATCH_ID, StreamJob, once_per_salt, salt
 
 # A window reaches 30 days ahead, which can be two calendar months.
 _MONTHS_AHEAD = 2
+# A joining task holds a partial state for each report that it meets. Its 156 values are as wide as 20 narrow rows.
+_STATE_WEIGHT = 20
 
 
 class ProfileFeatures(StreamJob):
@@ -35,9 +40,13 @@ class ProfileFeatures(StreamJob):
         self.salts = salts
         self._features = self._keyed_table("features", "report_id")
 
+    @cached_property
+    def _dealt_tables(self) -> tuple[DataFrame, DataFrame]:
+        return dealt_for_stream(self.reports, self.contracts, ["salt"], _STATE_WEIGHT)
+
     def _writer(self, profiles: DataFrame) -> DataStreamWriter:
         typed = clean_profiles(profiles.withColumn("salt", salt(self.salts, *profiles.columns)))
-        joined = model_profiles(typed, self.reports, self.contracts, also_on=["salt"])
+        joined = model_profiles(typed, *self._dealt_tables, also_on=["salt"])
         slot = month_index(F.col("as_of_date")) - month_index(F.col("month")) + _MONTHS_AHEAD
         states = per_report(joined.select("report_id", "as_of_date", slot.alias("slot"), *named(_terms())), _state())
         return states.writeStream.outputMode("update").foreachBatch(self._refresh)

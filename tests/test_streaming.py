@@ -1,9 +1,11 @@
 """Streaming jobs under late rows, restarts and replayed batches."""
 
+import re
 import uuid
 from datetime import datetime, timedelta
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -20,7 +22,7 @@ from scoreloom.streaming.intake import IngestStream, RequestBursts
 from scoreloom.streaming.job import StreamJob, read_table_stream
 from scoreloom.streaming.scoring import CustomerState, DailyMonitor, DistinctReports, OutcomeJoin, ScoreStream
 from tests.builders import CHAMPION_CARD, RECEIVED_AT, archive_of, arrow_table, payload, worked_history, write_tables
-from tests.support import assert_same_table, rows_of, session_settings
+from tests.support import AS_IF_LARGE, assert_same_table, rows_of, session_settings
 
 # Histories that score 574 and 530.
 EMPTY, WORKED = {}, worked_history()
@@ -140,6 +142,36 @@ def test_features_from_piecemeal_profiles_equal_batch_features(spark, messy_dir,
     assert_same_table(job.result().toArrow(), expected.toArrow())
 
 
+@pytest.mark.parametrize(("all_keys", "salts", "shuffles"), [("true", 1, 4), ("false", 2, 3)])
+def test_streamed_profiles_are_joined_in_tasks_that_grow_with_the_archive(
+    spark, tmp_path, monkeypatch, capsys, all_keys, salts, shuffles
+):
+    archive = archive_of([WORKED] * 30)
+    contracts, profiles = archive["report_contracts"], archive["report_profiles"]
+    contracts += [contracts[0], contracts[0] | {"report_id": None}, contracts[1] | {"contract_pos": None}]
+    profiles += [profiles[0], *(profiles[0] | {key: None} for key in ("report_id", "family", "contract_pos")), {}]
+    folder = write_tables(tmp_path / "tables", **archive)
+    inputs, inbox = Inputs(spark, folder), tmp_path / "inbox"
+    inbox.mkdir()
+    pq.write_table(arrow_table(SCHEMAS["report_profiles"], profiles), inbox / "0.parquet")
+
+    def run(rows_per_task: int) -> tuple[str, pa.Table]:
+        monkeypatch.setattr("scoreloom.operators.shares.ROWS_PER_TASK", rows_per_task)
+        job = ProfileFeatures(spark, str(tmp_path / str(rows_per_task)), inputs.reports, inputs.contracts, salts)
+        query = job.start(read_table_stream(spark, str(inbox), "report_profiles"))
+        query.awaitTermination()
+        query.explain()
+        return capsys.readouterr().out, job.result().toArrow()
+
+    settings = {"spark.sql.shuffle.partitions": "2", "spark.sql.requireAllClusterKeysForCoPartition": all_keys}
+    with session_settings(spark, AS_IF_LARGE | settings):
+        (_, undealt), (plan, dealt) = run(1 << 20), run(2 * len(contracts) * salts)
+    tasks = re.findall(r"Exchange hashpartitioning\(.*salt#\d+, (\d+)\)", plan)
+    assert len(tasks) == shuffles and min(map(int, tasks)) >= 10
+    assert re.search(r"ShuffledHashJoin .*contract_pos.*BuildRight", plan)
+    assert_same_table(dealt, undealt)
+
+
 def test_a_batch_of_profiles_updates_only_its_own_reports_however_many_came_before(spark, tmp_path):
     archive = archive_of([WORKED] * 30)
     inputs, inbox = Inputs(spark, write_tables(tmp_path / "tables", **archive)), tmp_path / "inbox"
