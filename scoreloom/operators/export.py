@@ -21,9 +21,9 @@ _PROFILE_PATHS = dict(zip(("ref_year", "ref_month"), PROFILE_FIELDS["month"].pat
 _PROFILE_PATHS |= {name: field.paths[0] for name, field in PROFILE_FIELDS.items() if name != "month"}
 
 
-def payload_tasks(counters: DataFrame, contracts: DataFrame, profiles: DataFrame) -> int | None:
+def payload_tasks(headers: DataFrame, counters: DataFrame, contracts: DataFrame, profiles: DataFrame) -> int | None:
     """To how many tasks an export deals these raw rows by report, unless that is left to Spark."""
-    shares = task_count(stack(counters, contracts, profiles), ["report_id"], weight=4)
+    shares = task_count(stack(headers, counters, contracts, profiles), ["report_id"], weight=4)
     # Each sort is still full while the next one fills, so a task holds its rows twice and takes half a share.
     return 2 * shares if shares else None
 
@@ -61,8 +61,12 @@ def report_payloads(
     values = _by_report(counters, tasks).withColumn("json", _json(F.col("value"))).groupBy("report_id")
     values = values.agg(F.collect_list(member).alias("values"), F.count("*").alias("counter_rows"))
     lists = _contract_lists(contracts, profiles, tasks)
-    # Spark judges their size by the files that they come from, and would broadcast far more JSON than it expects.
-    reports = attach_by_report(headers, lists.hint("merge"), values.hint("merge"))
+    if tasks:
+        # A task's headers and counters are bounded, so they are hashed and the far larger lists need no sort.
+        reports = attach_by_report(headers.hint("shuffle_hash"), lists, values.hint("shuffle_hash"))
+    else:
+        # Spark judges their size by the files that they come from, and would broadcast far more JSON than it expects.
+        reports = attach_by_report(headers, lists.hint("merge"), values.hint("merge"))
 
     gathered = F.concat(F.coalesce("values", F.array()), F.coalesce("lists", F.array()))
     history = using(F.sort_array(gathered), _nested_json)

@@ -27,7 +27,7 @@ def export_reports(
     inputs, output_dir = Inputs(spark, data_dir), output_dir or new_folder(spark, "export_reports")
     scorecard, headers = inputs.scorecard(model_name), accepted(inputs.headers)
     flags = {"report_counters": flag_counters, "report_contracts": flag_families, "report_profiles": flag_families}
-    tasks = payload_tasks(*map(inputs.raw, flags))
+    tasks = payload_tasks(inputs.raw("report_headers"), *map(inputs.raw, flags))
     flags["report_counters"] = partial(flag_counters, tasks=tasks)
     children = {name: flag(inputs.raw(name)) for name, flag in flags.items()}
     payloads = write_table(report_payloads(headers, *map(accepted, children.values()), tasks), output_dir, "payloads")

@@ -129,6 +129,7 @@ def test_an_export_sorts_only_in_tasks_of_bounded_size_and_gathers_each_report_o
     tasks = re.findall(r"Exchange hashpartitioning\(report_id#\d+L, (\d+)\)", plans["payloads"])
     assert len(tasks) == 3 and all(rows / int(count) <= share / 8 for count in tasks)
     assert plans["payloads"].count("functions=[partial_collect_list") == 3
+    assert plans["payloads"].count("ShuffledHashJoin") == 2 and "SortMergeJoin" not in plans["payloads"]
     below_window = plans["set_aside"].partition("Window")[2]
     assert re.findall(r"Exchange hashpartitioning\(.*, (\d+)\)", below_window)[0] == tasks[0]
 
@@ -136,7 +137,7 @@ def test_an_export_sorts_only_in_tasks_of_bounded_size_and_gathers_each_report_o
 @pytest.mark.parametrize("rows_per_task", [32, 1 << 20])
 def test_an_export_keeps_repeated_and_unplaced_rows_however_it_is_dealt(spark, tmp_path, monkeypatch, rows_per_task):
     monkeypatch.setattr("scoreloom.operators.shares.ROWS_PER_TASK", rows_per_task)
-    archive = archive_of([{}] * 2, [(n, "C1", AS_OF, date(2025, 3, 17)) for n in (0, 1, 1)])
+    archive = archive_of([{}] * 2, [(n, "C1", AS_OF, date(2025, 3, 17)) for n in (0, 1, 1, None)])
     card, loan = ({"report_id": 0, "family": family} for family in ("Cards", "Instalments"))
     archive["report_counters"] = [(0, "A", "1"), (0, "A", "1"), (0, "B", None), (None, "A", "1")]
     archive["report_contracts"] = [card | {"contract_pos": position} for position in (1, 1, None)]
@@ -144,8 +145,8 @@ def test_an_export_keeps_repeated_and_unplaced_rows_however_it_is_dealt(spark, t
 
     result = export_reports(spark, write_tables(tmp_path, **archive), str(tmp_path / "out"))
     exported = rows_of(result, "report_id", "counter_rows", "contract_rows", "profile_rows", "payload")
-    assert [row[:4] for row in exported] == [(0, 2, 5, 9), (1, 0, 0, 0), (1, 0, 0, 0)]
-    families = json.loads(exported[0][4])["pcb_info"]["pcb_output"]["CI_Req_Output"]["CreditHistory"]["Contract"]
+    assert [row[:4] for row in exported] == [(None, 0, 0, 0), (0, 2, 5, 9), (1, 0, 0, 0), (1, 0, 0, 0)]
+    families = json.loads(exported[1][4])["pcb_info"]["pcb_output"]["CI_Req_Output"]["CreditHistory"]["Contract"]
     months = {name: [len(one["Profiles"]) for one in lists["GrantedContract"]] for name, lists in families.items()}
     assert months == {"Cards": [0, 2, 3, 3], "Instalments": [1]}
     assert rows_of(spark.read.parquet(str(tmp_path / "out" / "set_aside")), "table", "error") == [
